@@ -41,16 +41,6 @@ def jaccard(n_shared: Column, n_left: Column, n_right: Column) -> Column:
     return n_shared / F.greatest(n_left + n_right - n_shared, F.lit(1))
 
 
-def set_similarity(left: Column, right: Column) -> Column:
-    """Intersection over union of two arrays without repeats."""
-    return jaccard(F.array_size(F.array_intersect(left, right)), F.array_size(left), F.array_size(right))
-
-
-def similarity(left: Column | str, right: Column | str) -> Column:
-    """Trigram similarity of two texts, from 0 to 1; null if either is null."""
-    return set_similarity(trigrams(left), trigrams(right))
-
-
 @cache
 def _accent_folding() -> tuple[str, str]:
     """The lower-case letters that decompose into one base letter and accents, and those base letters."""

@@ -86,3 +86,6 @@ def recommend_secondary_activities(spark: SparkSession, data_dir: str, k: int =
     held_out = materialize_if_large(rows.filter(is_held_out_company()).select(COMPANY, MAIN).distinct())
     suggestions = materialize_if_large(suggest_activities(observed, held_out.select(MAIN).distinct(), k))
     return skew_join(held_out, suggestions, [MAIN]).select(COMPANY, MAIN, "place", "suggested_cnae")
+
+
+JOBS = [predict_activity_from_name, recommend_secondary_activities]

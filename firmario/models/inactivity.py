@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
@@ -13,13 +12,14 @@ from pyspark.sql import functions as F
 
 from firmario.functions.values import number, valid_date
 from firmario.models.holdout import is_held_out_company
+from firmario.models.storage import store_model
 from firmario.operators.joins import skew_join
 from firmario.register import AS_OF, COMPANY, ESTABLISHMENT_KEY, division, is_active, read_table
 from firmario.workspace import materialize, materialize_if_large
 
 FEATURES = ["log_age", "age_unknown", "log_capital", "no_capital", "division", "unit_kind", "legal_form", "size_class"]
 N_HASHED_FEATURES = 1 << 12
-# Numbers enter as logarithms of their ratio to a typical value, so that a missing one is simply 0.
+# Numbers enter as coarse logarithms of their ratio to a typical value, so that a missing one is simply 0.
 TYPICAL_AGE_DAYS = 2_000
 TYPICAL_CAPITAL = 10_000
 
@@ -30,12 +30,12 @@ def describe_establishments(establishments: DataFrame, companies: DataFrame, as_
     keyed = establishments.dropna(subset=ESTABLISHMENT_KEY)
     units = keyed.groupBy(*ESTABLISHMENT_KEY).agg(
         (F.count_if(is_active()) == 0).cast("double").alias("inactive"),
-        F.log(F.max(age_days) / TYPICAL_AGE_DAYS).alias("log_age"),
+        F.round(F.log(F.max(age_days) / TYPICAL_AGE_DAYS), 1).alias("log_age"),
         F.min(division()).alias("division"),
         F.min("identificador_matriz_filial").alias("unit_kind"),
     )
     owners = companies.groupBy(COMPANY).agg(
-        F.log10(F.max(number("capital_social")) / TYPICAL_CAPITAL).alias("log_capital"),
+        F.round(F.log10(F.max(number("capital_social")) / TYPICAL_CAPITAL)).alias("log_capital"),
         F.min("natureza_juridica").alias("legal_form"),
         F.min("porte_da_empresa").alias("size_class"),
     )
@@ -43,18 +43,22 @@ def describe_establishments(establishments: DataFrame, companies: DataFrame, as_
     return skew_join(materialize_if_large(units), owners, [COMPANY], "left").withColumns(gaps)
 
 
-def train_inactivity_model(examples: DataFrame) -> PipelineModel:
-    """Fit a logistic regression on rows of :func:`describe_establishments`."""
+def predict_inactive_establishments(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, model_folder: str | None = None
+) -> DataFrame:
+    """Score held-out establishments by age, activity and company, with a logistic regression."""
+    establishments, companies = (read_table(spark, data_dir, name) for name in ("estabelecimentos", "empresas"))
+    examples = materialize(describe_establishments(establishments, companies, as_of))
+    # Equal examples are counted, so the iterations cost no more for a larger register.
+    training = materialize(examples.filter(~is_held_out_company()).groupBy(*FEATURES, "inactive").count())
     hasher = FeatureHasher(inputCols=FEATURES, outputCol="features", numFeatures=N_HASHED_FEATURES)
     # Without standardisation the penalty holds rare categories back, where it would otherwise spare them.
-    regression = LogisticRegression(labelCol="inactive", regParam=0.002, standardization=False, maxIter=40, tol=1e-4)
-    return Pipeline(stages=[hasher, regression]).fit(examples)
+    regression = LogisticRegression(
+        labelCol="inactive", weightCol="count", regParam=0.002, standardization=False, maxIter=40, tol=1e-4
+    )
+    model = store_model(spark, regression.fit(hasher.transform(training)), model_folder)
+    scored = model.transform(hasher.transform(examples.filter(is_held_out_company()).drop("inactive")))
+    return scored.select(*ESTABLISHMENT_KEY, vector_to_array(F.col("probability"))[1].alias("p_inactive"))
 
 
-def predict_inactive_establishments(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """Score held-out establishments by age, activity and company; their status is never an input."""
-    establishments, companies = (read_table(spark, data_dir, name) for name in ("estabelecimentos", "empresas"))
-    examples = materialize(describe_establishments(establishments, companies, as_of))
-    model = train_inactivity_model(examples.filter(~is_held_out_company()))
-    scored = model.transform(examples.filter(is_held_out_company()).drop("inactive"))
-    return scored.select(*ESTABLISHMENT_KEY, vector_to_array(F.col("probability"))[1].alias("p_inactive"))
+JOBS = [predict_inactive_establishments]

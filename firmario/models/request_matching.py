@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from firmario.functions.text import fold
 from firmario.models.holdout import is_held_out_request
+from firmario.models.storage import store_model
 from firmario.operators.joins import join_children, skew_join
 from firmario.operators.ranking import top_k
 from firmario.operators.similarity_join import similarity_join
@@ -26,6 +27,7 @@ MIN_CONFIDENCE = 0.2
 # Legal forms and kinds of unit, which customers add or drop at will.
 _FILLER_WORDS = r"\b(?:ltda|eireli|epp|me|s[./]?a|matriz|filial)\b"
 _ASKED = ["asked", "municipio"]
+_CONFIRMED = "confirmed_cnpj_basico"
 
 
 def core_name(name: str) -> Column:
@@ -60,38 +62,43 @@ def _similar_names(questions: DataFrame, names: DataFrame, threshold: float, wit
 def find_candidates(requests: DataFrame, names: DataFrame) -> DataFrame:
     """Candidate companies with their ``features``, per distinct core name ``asked`` and municipality.
 
-    The municipality may be wrong, so the whole register is searched unless it holds a perfect match.
+    The municipality may be wrong, so the whole register is searched unless it holds a close match.
     """
     questions = materialize_if_large(requests.select(*_ASKED).dropna().distinct())
     local = materialize(_similar_names(questions, names, LOCAL_THRESHOLD, ["municipio"]))
-    unsettled = materialize_if_large(questions.join(local.filter("score = 1"), _ASKED, "anti"))
+    close = local.filter(F.col("score") >= NATIONAL_THRESHOLD)
+    unsettled = materialize_if_large(questions.join(close, _ASKED, "anti"))
     national = materialize_if_large(_similar_names(unsettled, names, NATIONAL_THRESHOLD, []))
     candidates = materialize(local.unionByName(join_children(unsettled, national, ["asked"])))
     signals = [F.col(name) for name in ("score", "is_local", "is_legal", "is_shared")] + [F.startswith("name", "asked")]
     return candidates.withColumn("features", array_to_vector(F.array(*[signal.cast("double") for signal in signals])))
 
 
-def score_candidates(candidates: DataFrame, confirmed: DataFrame) -> DataFrame:
+def score_candidates(candidates: DataFrame, confirmed: DataFrame, model_folder: str | None = None) -> DataFrame:
     """Add ``confidence``, learned from confirmed requests; plain similarity if those teach nothing."""
-    votes = confirmed.groupBy(*_ASKED, "confirmed_cnpj_basico").agg(F.count("*").alias("weight"))
-    is_right = F.col(COMPANY) == F.col("confirmed_cnpj_basico")
-    examples = join_children(votes, candidates, _ASKED).select("features", "weight", is_right.cast("int").alias("label"))
+    votes = confirmed.groupBy(*_ASKED, _CONFIRMED).agg(F.count("*").alias("weight"))
+    label = (F.col(COMPANY) == F.col(_CONFIRMED)).cast("int").alias("label")
+    examples = join_children(votes, candidates, _ASKED).select("features", "weight", label)
     examples, n_right = materialize_counting(examples, F.col("label") == 1)
     if n_right == 0 or examples.filter("label = 0").isEmpty():
         return candidates.withColumn("confidence", F.col("score"))
     model = LogisticRegression(weightCol="weight", regParam=0.01, maxIter=30, tol=1e-4).fit(examples)
-    return model.transform(candidates).withColumn("confidence", vector_to_array(F.col("probability"))[1])
+    scored = store_model(candidates.sparkSession, model, model_folder).transform(candidates)
+    return scored.withColumn("confidence", vector_to_array(F.col("probability"))[1])
 
 
-def learn_request_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+def learn_request_matching(spark: SparkSession, data_dir: str, model_folder: str | None = None) -> DataFrame:
     """The most likely company for each held-out request, from its typed name and municipality alone."""
     requests = read_table(spark, data_dir, "match_requests").fillna({"municipio": ""})
-    requests = requests.select("request_id", core_name("typed_name").alias("asked"), "municipio", "confirmed_cnpj_basico")
-    requests = materialize(requests.filter(is_held_out_request() | F.isnotnull("confirmed_cnpj_basico")).distinct())
+    requests = requests.withColumn("asked", core_name("typed_name")).select("request_id", *_ASKED, _CONFIRMED)
+    requests = materialize(requests.filter(is_held_out_request() | F.isnotnull(_CONFIRMED)).distinct())
     names = known_names(read_table(spark, data_dir, "empresas"), read_table(spark, data_dir, "estabelecimentos"))
 
-    scored = score_candidates(find_candidates(requests, names), requests.filter(~is_held_out_request()))
+    scored = score_candidates(find_candidates(requests, names), requests.filter(~is_held_out_request()), model_folder)
     likely = scored.filter(F.col("confidence") >= MIN_CONFIDENCE).select(*_ASKED, COMPANY, "confidence")
     best = top_k(likely, [F.desc("confidence"), F.asc(COMPANY)], 1, by=_ASKED)
     answered = skew_join(requests.filter(is_held_out_request()), best, _ASKED, "left")
     return answered.select("request_id", COMPANY, "confidence")
+
+
+JOBS = [learn_request_matching]

@@ -48,3 +48,6 @@ def segment_municipalities(spark: SparkSession, data_dir: str, k: int = 5) -> Da
     segment = F.col("prediction") + 1
     segmented = model.transform(points).withColumns({"segment": segment, "distance": distance})
     return segmented.select("municipio", "n_establishments", "segment", "distance")
+
+
+JOBS = [segment_municipalities]

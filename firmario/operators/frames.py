@@ -6,7 +6,7 @@ from collections.abc import Iterable, Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -24,6 +24,14 @@ def literal_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | S
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
 
+def with_fields_once(df: DataFrame, fields: Column) -> DataFrame:
+    """Add the fields of a costly struct, computed once per row.
+
+    Spark would copy a plain column's expression into every later filter on it; a generator prevents that.
+    """
+    return df.select("*", F.inline(F.array(fields)))
+
+
 def status_counts(df: DataFrame, column: str, statuses: Sequence[str]) -> DataFrame:
     """One row with a count per status, zeros included."""
     return df.agg(*[F.count_if(F.col(column) == status).alias(status) for status in statuses])

@@ -1,4 +1,4 @@
-"""Connected components by repeated contraction."""
+"""Connected components by collapsing the graph level after level."""
 
 from __future__ import annotations
 
@@ -53,7 +53,7 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
     length takes a logarithmic number of levels, and the edges of a hub may be spread over many tasks.
     """
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return map(_chunk_roots, _chunks(batches, edges_per_chunk))
 
     node_type = edges.schema["src"].dataType.simpleString()
@@ -61,7 +61,7 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
     while n_ambiguous:
         at_both_ends = edges.select("src", "dst", F.explode(F.array("src", "dst")).alias("end"))
         neighbourhoods = at_both_ends.hint("rebalance", "end").select("src", "dst")
-        roots = neighbourhoods.mapInArrow(contract, f"node {node_type}, root {node_type}")
+        roots = neighbourhoods.mapInArrow(collapse, f"node {node_type}, root {node_type}")
         # A node has at most one root per chunk, however many edges it has.
         level = roots.groupBy("node").agg(F.sort_array(F.collect_set("root")).alias("roots"))
         level, n_ambiguous = materialize_counting(level, F.size("roots") > 1)

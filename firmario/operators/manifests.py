@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from firmario.functions.markup import attribute_value, decode_entities, href_attributes
 from firmario.functions.text import last_segment
 from firmario.functions.values import matches_whole
+from firmario.sizing import spread
 
 ARCHIVE_SUFFIX = ".zip"
 SNAPSHOT_PATTERN = "[0-9]{4}-[0-9]{2}"
@@ -19,7 +20,7 @@ SYNC_ACTIONS = ("new", "refresh", "skip")
 def extract_links(pages: DataFrame, html: str = "html") -> DataFrame:
     """One row per anchor with an ``href``: the page's other columns, ``link_no`` from 1, and ``href``."""
     kept = [column for column in pages.columns if column != html]
-    anchors = pages.select(*kept, F.posexplode(href_attributes(html)).alias("position", "attribute"))
+    anchors = spread(pages).select(*kept, F.posexplode(href_attributes(html)).alias("position", "attribute"))
     link_no = F.col("position") + 1
     links = anchors.select(*kept, link_no.alias("link_no"), attribute_value("attribute").alias("href"))
     return links.withColumn("href", decode_entities(F.col("href")))

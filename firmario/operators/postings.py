@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from firmario.functions.text import jaccard
 from firmario.operators.joins import join_children
+from firmario.sources.tables import write_parquet
 
 # Up to this many probe terms are pushed into the scan of a stored index; more are only joined.
 MAX_PUSHED_TERMS = 200
@@ -22,18 +23,17 @@ def build_postings(df: DataFrame, entry: Sequence[str], terms: Column) -> DataFr
     return sized.select(*entry, "n_terms", F.explode_outer("_terms").alias("term")).dropna(subset="term")
 
 
-def write_postings(postings: DataFrame, path: str, scope: Sequence[str], entry: str) -> DataFrame:
-    """Replace a stored index and open it. Postings are ordered by scope and term across all files.
+def write_postings(postings: DataFrame, path: str, order: Sequence[str] = ("term",)) -> DataFrame:
+    """Replace a stored index and open it.
 
-    The entry column is part of the ranges, so the postings of a very common term fill several files.
+    The index is sharded by entry: each file holds all postings of its entries, in the given order.
+    So postings are never shuffled, and a very common term is shared out evenly among the files.
     """
-    order = [*scope, "term", entry]
-    postings.repartitionByRange(*order).sortWithinPartitions(*order).write.parquet(path, mode="overwrite")
-    return postings.sparkSession.read.schema(postings.schema).parquet(path)
+    return write_parquet(postings.sortWithinPartitions(*order), path)
 
 
 def prune_postings(postings: DataFrame, probes: DataFrame) -> DataFrame:
-    """Let the scan of a stored index skip the row groups that hold none of a few probes' terms."""
+    """Let the scan of a stored index skip the pages that hold none of a few probes' terms."""
     terms = [row.term for row in probes.select("term").distinct().take(MAX_PUSHED_TERMS + 1)]
     return postings.filter(F.col("term").isin(terms)) if len(terms) <= MAX_PUSHED_TERMS else postings
 

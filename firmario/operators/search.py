@@ -7,8 +7,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmario.functions.text import count_contained, similarity, trigrams, words
+from firmario.functions.text import count_contained, jaccard, trigrams, words
 from firmario.functions.values import all_of
+from firmario.operators.frames import with_fields_once
 from firmario.operators.joins import join_children
 from firmario.operators.ranking import top_k
 from firmario.workspace import materialize_if_large
@@ -28,7 +29,10 @@ def text_search(df: DataFrame, column: str, query: str) -> DataFrame:
 
 def with_similarity(df: DataFrame, column: str, query: str) -> DataFrame:
     """Add ``score``, the trigram similarity of a column to the query."""
-    return df.withColumn("score", similarity(column, F.lit(query)))
+    terms = trigrams(F.lit(query))
+    sizes = F.struct(count_contained(column, terms).alias("_shared"), F.array_size(trigrams(column)).alias("_size"))
+    score = F.when(F.isnotnull(column), jaccard(F.col("_shared"), F.col("_size"), F.array_size(terms)))
+    return with_fields_once(df, sizes).withColumn("score", score).drop("_shared", "_size")
 
 
 def fuzzy_filter(df: DataFrame, column: str, query: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:

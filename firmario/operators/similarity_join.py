@@ -11,20 +11,20 @@ rest are scored on their whole trigram sets. None of these steps can lose a pair
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firmario.functions.text import set_similarity, trigrams
+from firmario.functions.text import jaccard, trigrams
+from firmario.operators.frames import with_fields_once
 from firmario.operators.joins import SkewedTable, skew_join
 from firmario.sizing import spread
 from firmario.workspace import materialize, materialize_if_large
 
 # Trigrams in fewer texts than this are all treated as equally rare, which keeps the frequency table small.
 RARE_BELOW = 4
-# From this many texts on, the comparisons that a trigram causes cost more than pairing it with a second.
+# From this many texts of a group on, the comparisons that a trigram causes cost more than pairing it.
 COMMON_FROM = 512
 # Comparisons grow with the square of a key's rows, so keys are split much earlier than in other joins.
 HOT_KEY_ROWS = 2_000
@@ -43,7 +43,7 @@ def similar_pairs(
 
     Returns ``(*within, text_a, text_b, score)`` with ``text_a`` before ``text_b``.
     """
-    sets = _trigram_sets(_distinct_texts(df, column, within, "a"))
+    sets = _trigram_sets(_distinct_texts(df, column, within, "a"), within, can_pair=F.count("*") > 1)
     keys = _join_keys(sets, within, threshold, common_from)
     # A text that is compared with no shorter one needs more overlap, and so fewer keys.
     as_shorter = keys.filter(F.col("reach") >= _needed_overlap(threshold, F.col("size"), F.col("size")))
@@ -66,8 +66,8 @@ def similarity_join(
 
     Returns ``(*within, left_column, right_column, score)``, once per distinct pair.
     """
-    left_texts = _distinct_texts(left, left_column, within, "a")
-    sets = _trigram_sets(left_texts.unionByName(_distinct_texts(right, right_column, within, "b")))
+    texts = _distinct_texts(left, left_column, within, "a").union(_distinct_texts(right, right_column, within, "b"))
+    sets = _trigram_sets(texts, within, can_pair=F.bool_or(F.col("side") == "a") & F.bool_or(F.col("side") == "b"))
     keys = _join_keys(sets, within, threshold, common_from)
     candidates = _candidates(keys.filter("side = 'a'"), keys.filter("side = 'b'"), threshold)
     return _scored(candidates, sets, within, threshold).toDF(*within, left_column, right_column, "score")
@@ -77,7 +77,16 @@ def _distinct_texts(df: DataFrame, column: str, within: Sequence[str], side: str
     return df.select(*within, F.col(column).alias("text")).dropna().distinct().withColumn("side", F.lit(side))
 
 
-def _trigram_sets(texts: DataFrame) -> DataFrame:
+def _trigram_sets(texts: DataFrame, within: Sequence[str], can_pair: Column) -> DataFrame:
+    """The texts of the groups that can hold a pair, each with an id, its trigrams and its group's share."""
+    if within:
+        texts = materialize_if_large(texts)
+        groups = texts.groupBy(*within).agg(F.count("*").alias("n"), can_pair.alias("can_pair"))
+        groups = materialize_if_large(groups.filter("can_pair"))
+        share = F.col("n") / groups.agg(F.sum("n")).scalar()
+        texts = skew_join(texts, groups.select(*within, share.alias("share")), within)
+    else:
+        texts = texts.withColumn("share", F.lit(1.0))
     columns = {"set_id": F.monotonically_increasing_id(), "terms": trigrams("text")}
     return materialize(spread(texts).withColumns(columns))
 
@@ -89,8 +98,8 @@ def _needed_overlap(threshold: float, size_a: Column, size_b: Column) -> Column:
 def _ordered_sets(sets: DataFrame, within: Sequence[str], threshold: float) -> DataFrame:
     """Per set: its bitmap and its rarest trigrams, as numbers whose high bits grow with their frequency."""
     terms = sets.withColumn("size", F.size("terms")).withColumn("term", F.explode("terms"))
-    hashed = F.shiftrightunsigned(F.xxhash64(*within, "term"), 64 - _HASH_BITS)
-    tokens = terms.select("set_id", "side", "size", hashed.alias("token"))
+    group, token = F.xxhash64(F.lit(0), *within), F.shiftrightunsigned(F.xxhash64("term"), 64 - _HASH_BITS)
+    tokens = terms.select("set_id", "side", "size", "share", group.alias("group"), token.alias("token"))
     frequent = tokens.groupBy("token").count().filter(F.col("count") >= RARE_BELOW)
     levels = frequent.select("token", F.floor(F.log2("count") * _LEVELS_PER_DOUBLING).alias("level"))
     rank = F.shiftleft(F.coalesce("level", F.lit(0)), _HASH_BITS) + F.col("token")
@@ -98,7 +107,7 @@ def _ordered_sets(sets: DataFrame, within: Sequence[str], threshold: float) -> D
     word = F.shiftright("token", 6) % len(_BITMAP)
     ordered = (
         skew_join(tokens, materialize_if_large(levels), ["token"], "left")
-        .groupBy("set_id", "side", "size")
+        .groupBy("set_id", "side", "size", "share", "group")
         .agg(
             F.sort_array(F.collect_list(rank)).alias("ranks"),
             *[F.bit_or(F.when(word == i, bit).otherwise(0)).alias(name) for i, name in enumerate(_BITMAP)],
@@ -116,7 +125,8 @@ def _join_keys(sets: DataFrame, within: Sequence[str], threshold: float, common_
     ordered = materialize_if_large(_ordered_sets(sets, within, threshold))
     firsts = ordered.select("*", F.posexplode(F.slice("ranks", 1, F.col("n_leading"))).alias("i", "first"))
     i, j, size = F.col("i"), F.col("j"), F.col("size")
-    is_rare = F.shiftright("first", _HASH_BITS) < int(math.log2(common_from) * _LEVELS_PER_DOUBLING)
+    frequency = F.pow(2.0, F.shiftright("first", _HASH_BITS) / _LEVELS_PER_DOUBLING)
+    is_rare = frequency * F.col("share") < common_from
     # j = i stands for a key of one trigram: for rare ones, and for sets that one shared trigram can satisfy.
     seconds = (
         F.when(is_rare, F.array(i))
@@ -124,7 +134,7 @@ def _join_keys(sets: DataFrame, within: Sequence[str], threshold: float, common_
         .otherwise(F.sequence(i + 1, F.col("n_leading")))
     )
     return firsts.withColumn("j", F.explode(seconds)).select(
-        F.xxhash64("first", F.col("ranks")[j]).alias("key"),
+        F.xxhash64("group", "first", F.col("ranks")[j]).alias("key"),
         (size - j + (j > i).cast("int")).alias("reach"),
         "set_id",
         "side",
@@ -154,12 +164,13 @@ def _candidates(left_keys: DataFrame, right_keys: DataFrame, threshold: float) -
 
 def _scored(candidates: DataFrame, sets: DataFrame, within: Sequence[str], threshold: float) -> DataFrame:
     columns = ["set_id", "text", "terms"]
-    score = set_similarity(F.col("terms_a"), F.col("terms_b"))
+    score = jaccard(F.col("n_shared"), F.size("terms_a"), F.size("terms_b"))
     return (
         candidates.select("set_id_a", "set_id_b")
         .distinct()
         .join(_suffixed(sets, "a", columns, keep=within), "set_id_a")
         .join(_suffixed(sets, "b", columns, keep=within), ["set_id_b", *within])
+        .transform(with_fields_once, F.struct(F.size(F.array_intersect("terms_a", "terms_b")).alias("n_shared")))
         .select(*within, "text_a", "text_b", score.alias("score"))
         .filter(F.col("score") >= threshold)
     )

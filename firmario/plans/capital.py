@@ -49,3 +49,6 @@ def approx_capital_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     approx_capital = F.coalesce("capital", F.col("amount").try_cast(MONEY)).alias("approx_capital")
     traced = estimates.join(originals, ["form", "amount"], "left")
     return traced.select("form.natureza_juridica", "pct", "n_amounts", approx_capital)
+
+
+JOBS = [capital_by_form_and_size, approx_capital_quantiles]

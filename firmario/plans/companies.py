@@ -116,3 +116,6 @@ def flag_shell_companies(spark: SparkSession, data_dir: str, as_of: date = AS_OF
     scored = materialize(evidence.withColumns({"shell_score": score, "reasons": reasons}))
     ranked = assign_serial_ids(scored.withColumn("_rank", -F.col("shell_score")), ["_rank", COMPANY], "place")
     return ranked.drop("_rank")
+
+
+JOBS = [company_summary, shared_contacts_and_addresses, flag_shell_companies]

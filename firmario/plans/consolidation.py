@@ -151,3 +151,6 @@ class ResumableConsolidation:
         if self.ledger.exists():
             return self.ledger.read()
         return literal_frame(self.spark, [], "path STRING, size_bytes BIGINT, status STRING, last_run INT")
+
+
+JOBS = [audit_archives, consolidate_configured_layout]

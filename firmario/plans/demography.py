@@ -71,3 +71,6 @@ def cohort_survival(spark: SparkSession, data_dir: str, as_of: date = AS_OF) ->
         .filter(F.col("start_year") + F.col("horizon") < as_of.year)
         .withColumn("survival", F.col("n_survived") / F.col("n_started"))
     )
+
+
+JOBS = [openings_and_closures_by_month, cohort_survival]

@@ -111,3 +111,13 @@ def decode_companies(spark: SparkSession, data_dir: str) -> DataFrame:
         .transform(decode_lookups, lookups)
         .select(COMPANY, "razao_social", "capital", *lookups, "porte", *TAX_REGIME_FLAGS)
     )
+
+
+JOBS = [
+    filter_establishments,
+    filter_companies_in_municipality,
+    join_company_contacts,
+    join_company_partners,
+    decode_establishments,
+    decode_companies,
+]

@@ -11,7 +11,7 @@ from firmario.operators.postings import build_postings, prune_postings, search_p
 from firmario.operators.search import text_search
 from firmario.plans.documents import read_company_documents
 from firmario.register import ACTIVE, read_table
-from firmario.workspace import materialize, output_folder
+from firmario.workspace import output_folder
 
 WORD_FIELD = "razao_social"
 # The array values that are indexed, by the name that saved searches use for them.
@@ -61,7 +61,7 @@ def find_documents_by_partner_pattern(spark: SparkSession, data_dir: str, patter
     path = VALUE_FIELDS["socio"]
     found = find_regex(read_company_documents(spark, data_dir, "razao_social", path), path, pattern)
     matching = found.withColumn("names", F.filter(path, lambda name: name.rlike(pattern)))
-    return matching.selectExpr(DOCUMENT_ID, "razao_social", "size(names) AS n_matching", "get(names, 0) AS first_partner")
+    return matching.selectExpr(DOCUMENT_ID, "razao_social", "size(names) AS n_matching", "names[0] AS first_partner")
 
 
 def find_simples_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,11 +76,10 @@ def index_documents(docs: DataFrame, path: str) -> DataFrame:
     terms = {WORD_FIELD: words(WORD_FIELD)}
     terms |= {name: F.array_distinct(F.array_compact(values)) for name, values in VALUE_FIELDS.items()}
     fields = F.create_map(*[part for name, values in terms.items() for part in (F.lit(name), values)])
-    # Sorting into ranges reads its input twice, and the documents should be parsed only once.
-    listed = materialize(docs.select(DOCUMENT_ID, F.explode(fields).alias("target_field", "terms")))
+    listed = docs.select(DOCUMENT_ID, F.explode(fields).alias("target_field", "terms"))
     postings = build_postings(listed, ["target_field", DOCUMENT_ID], F.col("terms"))
-    postings = postings.select("target_field", "term", DOCUMENT_ID, "n_terms")
-    return write_postings(postings, path, ["target_field"], DOCUMENT_ID)
+    order = ["target_field", "term"]
+    return write_postings(postings.select(*order, DOCUMENT_ID, "n_terms"), path, order)
 
 
 def build_document_indexes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -103,3 +102,15 @@ def search_document_indexes(spark: SparkSession, data_dir: str, index: str | Non
     """Answer all saved word and exact-value searches from a stored index, built first if none is named."""
     postings = spark.read.parquet(index) if index else build_document_indexes(spark, data_dir)
     return search_indexed_documents(postings, read_table(spark, data_dir, "saved_searches"))
+
+
+JOBS = [
+    search_document_words,
+    find_active_documents_in_state,
+    find_documents_by_activity,
+    find_documents_by_registry_id,
+    find_documents_by_partner_pattern,
+    find_simples_documents,
+    build_document_indexes,
+    search_document_indexes,
+]

@@ -190,3 +190,12 @@ def flatten_document_establishments(spark: SparkSession, data_dir: str) -> DataF
         "razao_social",
         *[F.col(f"col.{path}").alias(name) for name, path in fields.items()],
     )
+
+
+JOBS = [
+    build_company_documents,
+    export_company_documents,
+    load_company_documents,
+    document_collection_stats,
+    flatten_document_establishments,
+]

@@ -117,3 +117,6 @@ def prospect_list(
     contacts = contacts.select("cnpj", "razao_social", "email", "municipio_nome", "is_main").distinct()
     dialect = replace(REGISTER.dialect, encoding="utf-8")
     return write_csv(contacts, output or output_folder(spark, "prospects"), dialect)
+
+
+JOBS = [export_and_reload_csv, export_to_relational_database, write_clustered_establishments, prospect_list]

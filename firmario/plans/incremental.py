@@ -149,7 +149,12 @@ class TradeNameIndex:
 
     def start(self, establishments: DataFrame) -> None:
         """Begin with a full dump; a repeated key gets the trigrams of all its names."""
-        self.table.replace(self._postings(establishments).distinct())
+        names = establishments.select(*ESTABLISHMENT_KEY, "nome_fantasia").dropna()
+        names = materialize_if_large(names.distinct())
+        # Only the few keys with several names can repeat a posting, so only theirs are shuffled.
+        renamed = materialize_if_large(names.groupBy(*ESTABLISHMENT_KEY).count().filter("count > 1"))
+        single, several = (skew_join(names, renamed, ESTABLISHMENT_KEY, how) for how in ("anti", "semi"))
+        self.table.replace(self._postings(single).union(self._postings(several).distinct()))
 
     def apply(self, deliveries: DataFrame) -> DataFrame:
         """Add and remove just the postings that the deliveries change, and return those with their action."""
@@ -176,3 +181,6 @@ def refresh_trigram_index(spark: SparkSession, data_dir: str, output: str | None
     if not index.table.exists():
         index.start(read_table(spark, data_dir, "estabelecimentos"))
     return index.apply(read_table(spark, data_dir, "estabelecimentos_monthly"))
+
+
+JOBS = [upsert_establishments, refresh_company_documents, refresh_trigram_index]

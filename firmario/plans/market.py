@@ -124,3 +124,13 @@ def activity_pairs(spark: SparkSession, data_dir: str, min_support: int = 5) ->
     lift = F.col("n_both").cast("double") * n_baskets / (F.col("n_a").cast("double") * F.col("n_b"))
     counted = pairs.join(totals.toDF("cnae_a", "n_a"), "cnae_a").join(totals.toDF("cnae_b", "n_b"), "cnae_b")
     return counted.select("cnae_a", "cnae_b", "n_both", "n_a", "n_b", lift.alias("lift"))
+
+
+JOBS = [
+    establishment_rollup,
+    approx_company_counts,
+    top_activities_per_municipality,
+    local_competition,
+    tax_regime_adoption,
+    activity_pairs,
+]

@@ -60,9 +60,12 @@ def similar_legal_name_pairs(spark: SparkSession, data_dir: str, threshold: floa
 
 
 def approx_similar_legal_names(spark: SparkSession, data_dir: str, threshold: float = 0.7) -> DataFrame:
-    """Look-alike legal names at a looser threshold."""
-    pairs = similar_pairs(read_table(spark, data_dir, "empresas"), "razao_social", threshold)
-    return pairs.withColumnsRenamed(_NAME_PAIR)
+    """Screen the whole register for look-alike legal names at a looser threshold.
+
+    A screen could afford a few misses, but has none: min-hash bands would fill up with the words that
+    most names share, such as their legal form, whereas the exact join keys on what is rare in a name.
+    """
+    return similar_legal_name_pairs(spark, data_dir, threshold)
 
 
 def similar_trade_names_in_municipality(spark: SparkSession, data_dir: str, threshold: float = 0.7) -> DataFrame:
@@ -90,3 +93,12 @@ def similar_trade_names_in_municipality(spark: SparkSession, data_dir: str, thre
         .agg(n_companies.alias("n_companies"))
         .filter(F.col("n_companies") >= 2)
     )
+
+
+JOBS = [
+    lookup_registry_ids,
+    link_requests_by_name,
+    similar_legal_name_pairs,
+    approx_similar_legal_names,
+    similar_trade_names_in_municipality,
+]

@@ -60,7 +60,7 @@ class NameIndex:
         numbered = spread(names.distinct()).withColumn("entry_id", F.monotonically_increasing_id())
         entries = write_parquet(numbered, table_path(folder, "entries"))
         postings = build_postings(entries, ["target_field", "entry_id", COMPANY], trigrams("name"))
-        return cls(entries, write_postings(postings, table_path(folder, "postings"), ["target_field"], "entry_id"))
+        return cls(entries, write_postings(postings, table_path(folder, "postings"), ["term", "target_field"]))
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> NameIndex:
@@ -138,3 +138,12 @@ def saved_search_top_contacts(
     their_contacts = skew_join(contacts, best.select(COMPANY).distinct(), [COMPANY], "semi")
     pairs = skew_join(best, ranked(their_contacts, COMPANY).drop("place"), [COMPANY])
     return ranked(pairs, "search_id").select("search_id", "place", *CONTACT_COLUMNS, "score")
+
+
+JOBS = [
+    fuzzy_company_contacts,
+    fuzzy_filter_all_names,
+    build_trigram_index,
+    search_trigram_index,
+    saved_search_top_contacts,
+]

@@ -69,3 +69,6 @@ def ownership_influence(spark: SparkSession, data_dir: str, iterations: int = 20
     scores = page_rank(links.selectExpr("dst AS src", "src AS dst"), iterations)
     owned = links.groupBy(F.col("src").alias("node")).agg(F.count("*").alias("n_owned"))
     return scores.join(owned, "node", "left").fillna({"n_owned": 0}).withColumnRenamed("node", COMPANY)
+
+
+JOBS = [economic_groups, ultimate_owners, ownership_rings, ownership_influence]

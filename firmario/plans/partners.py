@@ -79,9 +79,7 @@ def resolve_partner_identities(spark: SparkSession, data_dir: str, threshold: fl
     The most used spelling becomes the identity's name.
     """
     rows = person_rows(read_table(spark, data_dir, "socios")).select(*PERSON, COMPANY)
-    spellings = materialize_if_large(rows.select(*PERSON).distinct())
-    ambiguous = skew_join(spellings, spellings.groupBy(DOCUMENT).count().filter("count > 1"), [DOCUMENT], "semi")
-    similar = similar_pairs(ambiguous, NAME, threshold, within=[DOCUMENT])
+    similar = similar_pairs(rows, NAME, threshold, within=[DOCUMENT])
     merged = connected_components(similar.select(_spelling("text_a"), _spelling("text_b")).toDF("src", "dst"))
 
     labelled = skew_join(rows.withColumn("node", _spelling(NAME)), merged, ["node"], "left")
@@ -93,3 +91,6 @@ def resolve_partner_identities(spark: SparkSession, data_dir: str, threshold: fl
     )
     companies = labelled.groupBy("identity").agg(F.count_distinct(COMPANY).alias("n_companies"))
     return skew_join(uses, names.join(companies, "identity"), ["identity"]).drop("identity", "count")
+
+
+JOBS = [partner_portfolios, companies_sharing_partners, distance_to_suspended_companies, resolve_partner_identities]

@@ -55,3 +55,6 @@ def approx_frequent_values(spark: SparkSession, data_dir: str, share: float = 0.
     """The dominant values of the searched establishment columns, which reveal skew and placeholders."""
     establishments = read_table(spark, data_dir, "estabelecimentos")
     return profiling.frequent_values(establishments.select(*SEARCHED_COLUMNS), share)
+
+
+JOBS = [profile_output_tables, profile_columns, preview_tables, approx_column_statistics, approx_frequent_values]

@@ -89,3 +89,6 @@ def check_head_offices(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     companies = read_table(spark, data_dir, "empresas").select(COMPANY).dropna().distinct()
     return companies.join(counts, COMPANY, "left").fillna(0).filter(F.col("n_head_offices") != 1)
+
+
+JOBS = [check_value_lengths, check_primary_keys, orphans_and_unknown_codes, check_registry_digits, check_head_offices]

@@ -79,3 +79,6 @@ def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = moves.groupBy(*moves.columns).agg(F.count("*").alias("n_establishments"))
     from_status_total = F.sum("n_establishments").over(Window.partitionBy("snapshot", "from_status"))
     return counts.withColumn("share", F.col("n_establishments") / from_status_total)
+
+
+JOBS = [diff_monthly_snapshots, establishment_history, status_transitions]

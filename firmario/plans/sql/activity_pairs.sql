@@ -1,5 +1,6 @@
 WITH baskets AS MATERIALIZED (
-    SELECT row_number() OVER () AS basket, list_append(split(cnae_fiscal_secundaria, ','), cnae_fiscal_principal) AS codes
+    SELECT row_number() OVER () AS basket,
+           list_append(split(cnae_fiscal_secundaria, ','), cnae_fiscal_principal) AS codes
     FROM estabelecimentos
 ), items AS (
     SELECT *, count(*) OVER (PARTITION BY code) AS n

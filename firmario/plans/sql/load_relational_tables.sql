@@ -2,7 +2,8 @@ WITH checked AS (
     SELECT 'empresas' AS table_name, cnpj_basico IS NULL OR count(*) OVER (PARTITION BY cnpj_basico) > 1 AS bad_key,
            length(rtrim(cnpj_basico, ' ')) > 8 OR length(rtrim(natureza_juridica, ' ')) > 10
            OR length(rtrim(qualificacao_do_responsavel, ' ')) > 10 OR length(rtrim(capital_social, ' ')) > 20
-           OR length(rtrim(porte_da_empresa, ' ')) > 2 OR length(rtrim(ente_federativo_responsavel, ' ')) > 255 AS too_long
+           OR length(rtrim(porte_da_empresa, ' ')) > 2 OR length(rtrim(ente_federativo_responsavel, ' ')) > 255
+           AS too_long
     FROM empresas
     UNION ALL
     SELECT 'estabelecimentos',

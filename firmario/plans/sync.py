@@ -99,3 +99,6 @@ def snapshot_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
         "n_unrouted",
         F.array_join(missing, ",").alias("missing_tables"),
     )
+
+
+JOBS = [extract_page_links, latest_snapshots, sync_snapshot_plan, sync_action_counts, snapshot_completeness]

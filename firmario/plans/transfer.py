@@ -41,6 +41,10 @@ def download_latest_snapshot(
 
 
 def fetch_archives(spark: SparkSession, remote: str, incoming: str) -> DataFrame:
-    """Mirror a site's newest snapshot if ``remote`` is a web address, or else the folder that it names."""
+    """Mirror a site's newest snapshot, or a folder; after trying every file, fail if one could not be copied."""
     is_site = remote.startswith(("http://", "https://"))
-    return (download_latest_snapshot if is_site else transfer_archives)(spark, remote, incoming)
+    files = (download_latest_snapshot if is_site else transfer_archives)(spark, remote, incoming)
+    failure = files.filter(F.col("status") == "failed").first()
+    if failure:
+        raise OSError(f"Not all archives could be copied; {failure.path}: {failure.error}")
+    return files

@@ -42,6 +42,7 @@ _UNPACKED = (
 )
 # What the ZIP library raises for a damaged, encrypted or unsupported archive.
 _DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, RuntimeError, ValueError, OverflowError)
+_READ_WHOLE_BYTES = 1 << 20
 _BLOCKS_PER_BATCH = 8
 # Small row groups let the scan split the blocks of one shard among tasks.
 _BLOCK_STORAGE = {
@@ -78,13 +79,23 @@ def _member_records(archive_file: BinaryIO, blocks: CsvBlocks) -> Iterator[list[
         raise _Rejected("corrupt", str(error)) from error
 
 
+def _open_archive(file: Record) -> BinaryIO:
+    if "content" in file:
+        return io.BytesIO(file["content"])
+    if file["size_bytes"] > _READ_WHOLE_BYTES:
+        return open_file(file["location"])
+    # The ZIP library probes before the start of a tiny file, which only a buffer tolerates.
+    with open_file(file["location"]) as source:
+        return io.BytesIO(source.read())
+
+
 def _unpack(file: Record, tables: Mapping[str, CsvBlocks], keep_blocks: bool) -> Iterator[Record]:
     """Yield a row per block of a shard, if blocks are wanted, and last a row with the file's status."""
     shard = {"path": file["path"], "table_name": file["table_name"]}
     status, reason, n_rows = IGNORED, None, 0
     if file["table_name"] is not None:
         try:
-            with io.BytesIO(file["content"]) if "content" in file else open_file(file["location"]) as source:
+            with _open_archive(file) as source:
                 for records in _member_records(source, tables[file["table_name"]]):
                     if keep_blocks:
                         yield {**shard, "first_row": n_rows + 1, "block": "".join(records).encode()}

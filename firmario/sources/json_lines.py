@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
+from firmario.operators.frames import with_fields_once
 from firmario.operators.joins import skew_join
 from firmario.operators.nesting import DOCUMENT_ID
 from firmario.operators.ranking import top_k
@@ -52,8 +53,7 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     # Spark's parser ignores whatever follows the first value, so the line is read inside an envelope.
     wrapped = F.concat(F.lit('{"_values":['), "line", F.lit('],"_end":true}'))
     envelope = StructType().add("_values", ArrayType(schema)).add("_end", "boolean").add("_unread", "string")
-    # A generator keeps later filters from parsing the line again.
-    parsed = spread(lines).select("*", F.inline(F.array(F.from_json(wrapped, envelope, _STRICT_JSON))))
+    parsed = with_fields_once(spread(lines), F.from_json(wrapped, envelope, _STRICT_JSON))
     document = F.get("_values", 0)
     # A field of another type also marks the line as unread, although it is whole.
     is_json = F.isnull("_unread") | F.json_object_keys("_unread").isNotNull()
@@ -94,9 +94,9 @@ def load_documents(
     firsts = keyed.dropna(subset="_key").groupBy("_key").agg(F.min("line_id").alias("_first"), F.count("*").alias("n"))
     repeated = materialize_if_large(firsts.filter("n > 1").drop("n"))
     status = F.coalesce("fault", F.when(F.col("line_id") > F.col("_first"), "duplicate"), F.lit("loaded"))
-    judged = skew_join(keyed, repeated, ["_key"], "left").withColumn("status", status)
+    classified = skew_join(keyed, repeated, ["_key"], "left").withColumn("status", status)
 
-    documents = write_parquet(judged.filter("status = 'loaded'").select("document.*"), table)
-    write_parquet(judged.filter("status NOT IN ('loaded', 'blank')").select(*lines.columns, "status"), quarantine)
+    documents = write_parquet(classified.filter("status = 'loaded'").select("document.*"), table)
+    write_parquet(classified.filter("status NOT IN ('loaded', 'blank')").select(*lines.columns, "status"), quarantine)
     log.info("Loaded %d documents into %s", documents.count(), table)
-    return DocumentLoad(documents, judged.select("line_id", "status", f"document.{DOCUMENT_ID}"))
+    return DocumentLoad(documents, classified.select("line_id", "status", f"document.{DOCUMENT_ID}"))

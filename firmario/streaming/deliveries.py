@@ -66,7 +66,8 @@ class DeactivationAlerts(StreamingJob):
     def transform(self, stream: DataFrame) -> DataFrame:
         # A delivery bears on two alerts: that of its own month and, as the earlier status, that of the next.
         months = F.posexplode(F.array("snapshot", _month_after("snapshot"))).alias("age", "snapshot")
-        delivery = F.struct("delivery_id", is_active().alias("active"), "situacao_cadastral", "motivo_situacao_cadastral")
+        active = is_active().alias("active")
+        delivery = F.struct("delivery_id", active, "situacao_cadastral", "motivo_situacao_cadastral")
         rows = stream.select(*ESTABLISHMENT_KEY, delivery.alias("delivery"), months).dropna()
         now, before = (F.when(F.col("age") == age, F.col("delivery")) for age in (0, 1))
         pairs = rows.groupBy(*self.table.key).agg(

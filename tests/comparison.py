@@ -39,11 +39,13 @@ def _comparable(value: object) -> object:
     return value
 
 
+def _tally(rows: DataFrame | Iterable) -> Counter:
+    return Counter(map(_comparable, rows.collect() if isinstance(rows, DataFrame) else rows))
+
+
 def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterable) -> None:
     """The same rows equally often, in any order; floats agree to eight digits."""
-    found, wanted = (
-        Counter(map(_comparable, rows.collect() if isinstance(rows, DataFrame) else rows)) for rows in (actual, expected)
-    )
+    found, wanted = _tally(actual), _tally(expected)
     unexpected, missing = list(found - wanted), list(wanted - found)
     assert (unexpected[:3], missing[:3]) == ([], []), f"{len(unexpected)} unexpected, {len(missing)} missing"
 
