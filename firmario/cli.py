@@ -21,7 +21,6 @@ from firmario.plans.monthly_refresh import STAGES, RefreshConfig, run_refresh
 from firmario.plans.transfer import fetch_archives
 from firmario.register import REGISTER, read_table
 from firmario.session import build_session
-from firmario.sources.tables import write_parquet
 from firmario.streaming.archives import ShardIngest
 from firmario.streaming.base import read_table_stream, watch_archives
 from firmario.streaming.deliveries import DeactivationAlerts, LatestEstablishments, WatchedNames
@@ -83,7 +82,10 @@ def _load_documents(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     job = find_jobs()[args.job]
     result = job(spark, args.data_dir, **_job_arguments(job, args.set))
-    return write_parquet(result, args.save) if args.save else result
+    if args.save is None:
+        return result
+    result.write.parquet(args.save)
+    return spark.read.parquet(args.save)
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -134,7 +136,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=sorted(find_jobs()), metavar="job")
     run.add_argument("data_dir")
     run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="an argument of the job")
-    run.add_argument("--save", metavar="PATH", help="write the whole result there as Parquet")
+    run.add_argument("--save", metavar="PATH", help="write the whole result to this new folder as Parquet")
 
     stream = command("stream", _stream, "keep a table up to date from the files that land in a folder")
     stream.add_argument("job", choices=STREAMS)

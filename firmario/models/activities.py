@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import CountVectorizer, StringIndexer
 from pyspark.ml.functions import vector_to_array
@@ -15,7 +15,7 @@ from firmario.operators.frames import union_all
 from firmario.operators.joins import skew_join
 from firmario.operators.ranking import top_k
 from firmario.register import COMPANY, division, is_head_office, read_table
-from firmario.workspace import materialize, materialize_if_large
+from firmario.workspace import materialize, materialize_counting, materialize_if_large
 
 MAIN = "cnae_fiscal_principal"
 # Together with the number of divisions, this bounds the size of the name model.
@@ -25,21 +25,21 @@ MIN_NAMES_PER_WORD = 3
 BACKOFF_WEIGHTS = {"activity": 1.0, "division": 1.0, "all": 0.01}
 
 
-def train_division_model(examples: DataFrame) -> PipelineModel:
-    """Fit naive Bayes on the words of ``nome_fantasia`` to predict ``division``."""
+def predict_divisions(training: DataFrame, names: DataFrame) -> DataFrame:
+    """Add ``predicted_division`` and its probability, ``confidence``, by naive Bayes on a trade name's words."""
+    # Every name also has the empty word, so the model works even if no real word is common enough.
+    name_words = F.array_append(words("nome_fantasia"), "").alias("words")
+    training, n_examples = materialize_counting(training.select("division", name_words))
+    if n_examples == 0:
+        return names.selectExpr("*", "string(NULL) AS predicted_division", "0D AS confidence")
+    min_names = min(MIN_NAMES_PER_WORD, n_examples)
     stages = [
         StringIndexer(inputCol="division", outputCol="label"),
-        CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE, minDF=MIN_NAMES_PER_WORD),
+        CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE, minDF=min_names),
         NaiveBayes(smoothing=0.3),
     ]
-    return Pipeline(stages=stages).fit(materialize(examples.select("division", words("nome_fantasia").alias("words"))))
-
-
-def predict_divisions(model: PipelineModel, names: DataFrame) -> DataFrame:
-    """Add ``predicted_division`` and its probability, ``confidence``, from ``nome_fantasia`` alone."""
-    indexer, vectorizer, classifier = model.stages
-    scored = classifier.transform(vectorizer.transform(names.withColumn("words", words("nome_fantasia"))))
-    return scored.select(
+    indexer, vectorizer, classifier = Pipeline(stages=stages).fit(training).stages
+    return classifier.transform(vectorizer.transform(names.select("*", name_words))).select(
         *names.columns,
         F.lit(indexer.labels)[F.col("prediction").cast("int")].alias("predicted_division"),
         F.array_max(vector_to_array(F.col("probability"))).alias("confidence"),
@@ -51,8 +51,8 @@ def predict_activity_from_name(spark: SparkSession, data_dir: str) -> DataFrame:
     heads = read_table(spark, data_dir, "estabelecimentos").filter(is_head_office())
     named = heads.dropna(subset=[COMPANY, "nome_fantasia", MAIN])
     examples = named.groupBy(COMPANY, "nome_fantasia").agg(F.min(division()).alias("division"))
-    model = train_division_model(examples.filter(~is_held_out_company()))
-    return predict_divisions(model, examples.filter(is_held_out_company()).drop("division"))
+    held_out = is_held_out_company()
+    return predict_divisions(examples.filter(~held_out), examples.filter(held_out).drop("division"))
 
 
 def _peer_groups(df: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from firmario.models.holdout import is_held_out_company
 from firmario.models.storage import store_model
 from firmario.operators.joins import skew_join
 from firmario.register import AS_OF, COMPANY, ESTABLISHMENT_KEY, division, is_active, read_table
-from firmario.workspace import materialize, materialize_if_large
+from firmario.workspace import materialize, materialize_counting, materialize_if_large
 
 FEATURES = ["log_age", "age_unknown", "log_capital", "no_capital", "division", "unit_kind", "legal_form", "size_class"]
 N_HASHED_FEATURES = 1 << 12
@@ -43,22 +43,28 @@ def describe_establishments(establishments: DataFrame, companies: DataFrame, as_
     return skew_join(materialize_if_large(units), owners, [COMPANY], "left").withColumns(gaps)
 
 
+def score_inactivity(training: DataFrame, units: DataFrame, model_folder: str | None = None) -> DataFrame:
+    """Add ``p_inactive`` to described establishments, by a logistic regression; even odds without training."""
+    # Equal examples are counted, so the iterations cost no more for a larger register.
+    training, n_examples = materialize_counting(training.groupBy(*FEATURES, "inactive").count())
+    if n_examples == 0:
+        return units.withColumn("p_inactive", F.lit(0.5))
+    hasher = FeatureHasher(inputCols=FEATURES, outputCol="features", numFeatures=N_HASHED_FEATURES)
+    regression = LogisticRegression(labelCol="inactive", weightCol="count", family="binomial", maxIter=40, tol=1e-4)
+    # Without standardisation the penalty holds rare categories back, where it would otherwise spare them.
+    model = regression.setRegParam(0.002).setStandardization(False).fit(hasher.transform(training))
+    scored = store_model(units.sparkSession, model, model_folder).transform(hasher.transform(units))
+    return scored.select(*units.columns, vector_to_array(F.col("probability"))[1].alias("p_inactive"))
+
+
 def predict_inactive_establishments(
     spark: SparkSession, data_dir: str, as_of: date = AS_OF, model_folder: str | None = None
 ) -> DataFrame:
-    """Score held-out establishments by age, activity and company, with a logistic regression."""
+    """Score how likely held-out establishments are to be inactive, from their age, activity and company."""
     establishments, companies = (read_table(spark, data_dir, name) for name in ("estabelecimentos", "empresas"))
-    examples = materialize(describe_establishments(establishments, companies, as_of))
-    # Equal examples are counted, so the iterations cost no more for a larger register.
-    training = materialize(examples.filter(~is_held_out_company()).groupBy(*FEATURES, "inactive").count())
-    hasher = FeatureHasher(inputCols=FEATURES, outputCol="features", numFeatures=N_HASHED_FEATURES)
-    # Without standardisation the penalty holds rare categories back, where it would otherwise spare them.
-    regression = LogisticRegression(
-        labelCol="inactive", weightCol="count", regParam=0.002, standardization=False, maxIter=40, tol=1e-4
-    )
-    model = store_model(spark, regression.fit(hasher.transform(training)), model_folder)
-    scored = model.transform(hasher.transform(examples.filter(is_held_out_company()).drop("inactive")))
-    return scored.select(*ESTABLISHMENT_KEY, vector_to_array(F.col("probability"))[1].alias("p_inactive"))
+    examples, held_out = materialize(describe_establishments(establishments, companies, as_of)), is_held_out_company()
+    scored = score_inactivity(examples.filter(~held_out), examples.filter(held_out).drop("inactive"), model_folder)
+    return scored.select(*ESTABLISHMENT_KEY, "p_inactive")
 
 
 JOBS = [predict_inactive_establishments]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from firmario.operators.frames import union_all
 from firmario.operators.joins import SkewedTable, join_children, skew_join
-from firmario.workspace import materialize, materialize_counting
+from firmario.workspace import materialize, materialize_counting, materialize_if_large
 
 
 def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
@@ -23,7 +23,7 @@ def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     levels = [frontier]
     while n_reached:
         groups = by_node.join(frontier).groupBy("group").agg(F.min("source").alias("source"))
-        reached = by_group.join(groups).groupBy("node").agg(F.min("source").alias("source"))
+        reached = by_group.join(materialize_if_large(groups)).groupBy("node").agg(F.min("source").alias("source"))
         # Steps go both ways, so a node seen before lies in one of the last two levels.
         frontier, n_reached = materialize_counting(reached.join(union_all(levels[-2:]), "node", "anti"))
         levels.append(frontier)

@@ -12,7 +12,7 @@ from firmario.layout import ORIGIN_COLUMNS, Layout, TableLayout
 from firmario.operators.frames import literal_frame
 from firmario.operators.joins import skew_join
 from firmario.operators.manifests import route_files
-from firmario.operators.profiling import column_totals, for_each_table
+from firmario.operators.profiling import column_totals
 from firmario.register import REGISTER, read_table
 from firmario.reporting import log, report_counts, report_problems
 from firmario.session import run_concurrently
@@ -20,7 +20,7 @@ from firmario.sources import archives, paths
 from firmario.sources.archives import ACCEPTED, ARCHIVE_STATUSES, rejected_shards, scan_zipped_csv
 from firmario.sources.files import discover_archives
 from firmario.sources.keyed_table import KeyedTable
-from firmario.sources.tables import scan_csv, table_path, write_csv, write_parquet
+from firmario.sources.tables import output_table, scan_csv, table_path, write_csv, write_parquet
 from firmario.workspace import materialize_counting, output_folder
 
 AUDIT_FOLDER = "shard_audit"
@@ -69,7 +69,7 @@ def read_consolidated(spark: SparkSession, folder: str, name: str, layout: Layou
 def consolidation_totals(audit: DataFrame, output: str, layout: Layout = REGISTER) -> DataFrame:
     """Control totals of a consolidation: shards per table, and rows, nulls and characters per column."""
     tables = {name: read_consolidated(audit.sparkSession, output, name, layout) for name in layout.tables}
-    totals = for_each_table({name: column_totals(df.drop(*ORIGIN_COLUMNS)) for name, df in tables.items()})
+    totals = column_totals({name: df.drop(*ORIGIN_COLUMNS) for name, df in tables.items()})
     is_accepted = F.col("status") == ACCEPTED
     shards = audit.groupBy("table_name").agg(
         F.count_if(is_accepted).alias("n_accepted"), F.count_if(~is_accepted).alias("n_rejected")
@@ -81,7 +81,7 @@ def consolidation_totals(audit: DataFrame, output: str, layout: Layout = REGISTE
 def audit_archives(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Route every incoming file to its table and say whether it can be loaded; the stored audit says why."""
     audit = archives.audit_archives(read_table(spark, data_dir, "archives"), REGISTER)
-    audit = write_parquet(audit, output or output_folder(spark, "audit"))
+    audit = write_parquet(audit, output_table(spark, output, "audit"))
     report_counts("Incoming files", audit, "status", ARCHIVE_STATUSES)
     return audit.drop("reason")
 

@@ -11,8 +11,10 @@ from firmario.operators.postings import build_postings, prune_postings, search_p
 from firmario.operators.search import text_search
 from firmario.plans.documents import read_company_documents
 from firmario.register import ACTIVE, read_table
-from firmario.workspace import output_folder
+from firmario.sizing import spread
+from firmario.sources.tables import output_table, table_path
 
+INDEX_TABLE = "document_postings"
 WORD_FIELD = "razao_social"
 # The array values that are indexed, by the name that saved searches use for them.
 VALUE_FIELDS = {
@@ -76,7 +78,7 @@ def index_documents(docs: DataFrame, path: str) -> DataFrame:
     terms = {WORD_FIELD: words(WORD_FIELD)}
     terms |= {name: F.array_distinct(F.array_compact(values)) for name, values in VALUE_FIELDS.items()}
     fields = F.create_map(*[part for name, values in terms.items() for part in (F.lit(name), values)])
-    listed = docs.select(DOCUMENT_ID, F.explode(fields).alias("target_field", "terms"))
+    listed = spread(docs).select(DOCUMENT_ID, F.explode(fields).alias("target_field", "terms"))
     postings = build_postings(listed, ["target_field", DOCUMENT_ID], F.col("terms"))
     order = ["target_field", "term"]
     return write_postings(postings.select(*order, DOCUMENT_ID, "n_terms"), path, order)
@@ -85,7 +87,7 @@ def index_documents(docs: DataFrame, path: str) -> DataFrame:
 def build_document_indexes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Build the stored word and array-value indexes of the document collection."""
     docs = read_company_documents(spark, data_dir, WORD_FIELD, *VALUE_FIELDS.values())
-    return index_documents(docs, output or output_folder(spark, "document-index"))
+    return index_documents(docs, output_table(spark, output, INDEX_TABLE))
 
 
 def search_indexed_documents(index: DataFrame, searches: DataFrame) -> DataFrame:
@@ -99,8 +101,8 @@ def search_indexed_documents(index: DataFrame, searches: DataFrame) -> DataFrame
 
 
 def search_document_indexes(spark: SparkSession, data_dir: str, index: str | None = None) -> DataFrame:
-    """Answer all saved word and exact-value searches from a stored index, built first if none is named."""
-    postings = spark.read.parquet(index) if index else build_document_indexes(spark, data_dir)
+    """Answer all saved word and exact-value searches from the index in a folder, built first if none is named."""
+    postings = spark.read.parquet(table_path(index, INDEX_TABLE)) if index else build_document_indexes(spark, data_dir)
     return search_indexed_documents(postings, read_table(spark, data_dir, "saved_searches"))
 
 

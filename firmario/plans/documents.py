@@ -25,7 +25,7 @@ from firmario.operators.ranking import greatest_per_key
 from firmario.plans.directory import HEAD_OFFICE_FLAG, TAX_REGIME_FLAGS
 from firmario.register import COMPANY, ESTABLISHMENT_KEY, LABELS, read_code_lists, read_main_tables, read_table
 from firmario.sources.json_lines import load_documents, prune_schema, read_documents, scan_lines, write_jsonl
-from firmario.sources.tables import table_path
+from firmario.sources.tables import output_table, table_path
 from firmario.workspace import output_folder
 
 _CODED = "STRUCT<codigo: STRING, descricao: STRING>"
@@ -126,7 +126,7 @@ def build_documents(
 def load_exported_documents(spark: SparkSession, export: str, output: str) -> DataFrame:
     """Replace the collection in a folder from JSON Lines files; a missing export fails before any write."""
     schema = StructType.fromDDL(f"{DOCUMENT_SCHEMA}, {PART} INT")
-    table, quarantine = table_path(output, "empresas"), table_path(output, "quarantine")
+    table, quarantine = table_path(output, "documents"), table_path(output, "quarantine")
     return load_documents(scan_lines(spark, export), schema, table, quarantine, [DOCUMENT_ID, PART]).documents
 
 
@@ -148,15 +148,15 @@ def _overview(documents: DataFrame) -> DataFrame:
 
 def export_company_documents(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write all company documents as JSON Lines for a document store, and list what the lines hold."""
-    output, documents = output or output_folder(spark, "export"), build_company_documents(spark, data_dir)
-    write_jsonl(documents, output)
-    return _overview(spark.read.json(output, documents.schema, mode="FAILFAST"))
+    export, documents = output_table(spark, output, "empresas", "jsonl"), build_company_documents(spark, data_dir)
+    write_jsonl(documents, export)
+    return _overview(spark.read.json(export, documents.schema, mode="FAILFAST"))
 
 
 def load_company_documents(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Replace the document collection from the table of lines, and say what became of every line."""
     output = output or output_folder(spark, "documents")
-    table, quarantine = table_path(output, "empresas"), table_path(output, "quarantine")
+    table, quarantine = table_path(output, "documents"), table_path(output, "quarantine")
     lines = read_table(spark, data_dir, "company_lines")
     load = load_documents(lines, StructType.fromDDL(DOCUMENT_SCHEMA), table, quarantine)
     is_loaded = F.col("status") == "loaded"

@@ -27,8 +27,8 @@ from firmario.reporting import report_problems
 from firmario.session import is_local
 from firmario.sizing import spread
 from firmario.sources.jdbc import scan_jdbc, write_jdbc
-from firmario.sources.tables import write_clustered, write_csv, write_parquet
-from firmario.workspace import materialize_if_large, output_folder
+from firmario.sources.tables import output_table, write_clustered, write_csv, write_parquet
+from firmario.workspace import materialize_if_large
 
 JDBC_URL_SETTING = "spark.firmario.jdbc.url"
 # A database inside the session's own JVM, for trying an export without a server.
@@ -43,7 +43,7 @@ def export_and_reload_csv(
     Columns are read back by position under their relational names. Null and the empty string stay apart.
     """
     rows = spread(read_raw_table(spark, data_dir, table_name).drop(*ORIGIN_COLUMNS))
-    stored = write_csv(rows, output or output_folder(spark, table_name), REGISTER.dialect)
+    stored = write_csv(rows, output_table(spark, output, table_name, "csv"), REGISTER.dialect)
     return rename_by_position(stored, REGISTER.tables[table_name].relational_names)
 
 
@@ -65,9 +65,9 @@ def export_to_relational_database(
     table, url = REGISTER.tables[table_name], url or _database_url(spark)
     rows, limits = to_relational(read_raw_table(spark, data_dir, table_name), table), table.relational_limits
 
-    output = output or output_folder(spark, "left-out")
-    left_out = write_parquet(check_lengths(rows, limits, keep=table.relational_key), output)
-    report_problems("Row left out of the export", left_out, output)
+    left_out_path = output_table(spark, output, "left_out")
+    left_out = write_parquet(check_lengths(rows, limits, keep=table.relational_key), left_out_path)
+    report_problems("Row left out of the export", left_out, left_out_path)
 
     # Only trailing spaces can still lie beyond a limit.
     cut = {column: F.substring(column, 1, limit) for column, limit in limits.items()}
@@ -80,7 +80,7 @@ def write_clustered_establishments(spark: SparkSession, data_dir: str, output: s
     """Store establishments so that filters on state, status and activity read little; returns a summary."""
     stored = write_clustered(
         read_table(spark, data_dir, "estabelecimentos"),
-        output or output_folder(spark, "clustered"),
+        output_table(spark, output, "estabelecimentos_by_state"),
         partition_by="uf",
         sort_by=["situacao_cadastral", "cnae_fiscal_principal", COMPANY],
     )
@@ -116,7 +116,7 @@ def prospect_list(
     contacts = decode_lookups(skew_join(prospects, names, [COMPANY]), towns)
     contacts = contacts.select("cnpj", "razao_social", "email", "municipio_nome", "is_main").distinct()
     dialect = replace(REGISTER.dialect, encoding="utf-8")
-    return write_csv(contacts, output or output_folder(spark, "prospects"), dialect)
+    return write_csv(contacts, output_table(spark, output, "prospects", "csv"), dialect)
 
 
 JOBS = [export_and_reload_csv, export_to_relational_database, write_clustered_establishments, prospect_list]

@@ -15,8 +15,8 @@ from firmario.operators.profiling import SKETCH_BITS
 from firmario.operators.ranking import count_rows_before, top_k
 from firmario.plans.directory import TAX_REGIME_FLAGS
 from firmario.register import AS_OF, COMPANY, division, is_active, is_head_office, read_code_lists, read_table
-from firmario.sources.tables import write_parquet
-from firmario.workspace import materialize_if_large, output_folder
+from firmario.sources.tables import output_table, write_parquet
+from firmario.workspace import materialize_if_large
 
 
 def read_local_activities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +47,7 @@ def approx_company_counts(spark: SparkSession, data_dir: str, output: str | None
     sketches = cells.agg(
         F.count("*").alias("n_establishments"), F.hll_sketch_agg(F.xxhash64(COMPANY), SKETCH_BITS).alias("sketch")
     )
-    return roll_up_company_sketches(write_parquet(sketches, output or output_folder(spark, "company-sketches")))
+    return roll_up_company_sketches(write_parquet(sketches, output_table(spark, output, "company_sketches")))
 
 
 def roll_up_company_sketches(sketches: DataFrame) -> DataFrame:

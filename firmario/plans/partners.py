@@ -14,7 +14,7 @@ from firmario.operators.joins import skew_join
 from firmario.operators.overlap import overlapping_sets
 from firmario.operators.similarity_join import similar_pairs
 from firmario.register import AS_OF, COMPANY, PERSON_PARTNER, SUSPENDED, is_active, is_head_office, read_table
-from firmario.workspace import materialize_if_large
+from firmario.workspace import materialize, materialize_if_large
 
 NAME, DOCUMENT = "nome_do_socio", "cnpj_ou_cpf_do_socio"
 PERSON = [NAME, DOCUMENT]
@@ -62,9 +62,11 @@ def distance_to_suspended_companies(spark: SparkSession, data_dir: str) -> DataF
     """For compliance screening: the fewest shared-partner steps from each company to a suspended one."""
     is_suspended = is_head_office() & (F.col("situacao_cadastral") == SUSPENDED)
     suspended = read_table(spark, data_dir, "estabelecimentos").filter(is_suspended).select(COMPANY)
-    links = materialize_if_large(memberships(read_table(spark, data_dir, "socios")).toDF("node", "group"))
-    # Most persons have a single company and lead nowhere.
-    links = skew_join(links, links.groupBy("group").count().filter("count > 1"), ["group"], "semi")
+    links = materialize_if_large(memberships(read_table(spark, data_dir, "socios")))
+    # Most persons have a single company and lead nowhere; the others get a number, which is cheaper to join on.
+    shared = links.groupBy("person").count().filter("count > 1")
+    numbered = materialize(shared.select("person", F.monotonically_increasing_id().alias("group")))
+    links = skew_join(links, numbered, ["person"]).select(F.col(COMPANY).alias("node"), "group")
     reached = nearest_sources(links, suspended.dropna().distinct().toDF("node"))
     return reached.toDF(COMPANY, "distance", "nearest_suspended")
 

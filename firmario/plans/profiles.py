@@ -2,14 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 
 from firmario.operators import profiling
 from firmario.register import CODE_LISTS, MAIN_TABLES, has_stacked_code_lists, read_main_tables, read_table
-from firmario.sources.tables import write_parquet
-from firmario.workspace import output_folder
+from firmario.sources.tables import output_table, write_parquet
 
 # The establishment columns that users filter and join on.
 SEARCHED_COLUMNS = [
@@ -24,11 +21,6 @@ SEARCHED_COLUMNS = [
 ]
 
 
-def _describe(spark: SparkSession, data_dir: str, describe: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    tables = read_main_tables(spark, data_dir)
-    return profiling.for_each_table({name: describe(table) for name, table in tables.items()})
-
-
 def profile_output_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, columns and size on disk of each of the register's Parquet tables."""
     lookups = ["code_lists"] if has_stacked_code_lists(spark, data_dir) else CODE_LISTS
@@ -37,24 +29,25 @@ def profile_output_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Position, type, nulls, exact distinct values and longest value of every column of the main tables."""
-    return _describe(spark, data_dir, profiling.profile_columns)
+    return profiling.profile_columns(read_main_tables(spark, data_dir))
 
 
 def preview_tables(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
     """The first records of each main table, as column and value pairs."""
-    return _describe(spark, data_dir, lambda table: profiling.preview(table, n))
+    tables = read_main_tables(spark, data_dir)
+    return profiling.for_each_table({name: profiling.preview(table, n) for name, table in tables.items()})
 
 
 def approx_column_statistics(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store null counts and estimated distinct counts for every column; cheap enough for every load."""
-    statistics = _describe(spark, data_dir, profiling.estimate_columns)
-    return write_parquet(statistics, output or output_folder(spark, "statistics"))
+    statistics = profiling.estimate_columns(read_main_tables(spark, data_dir))
+    return write_parquet(statistics, output_table(spark, output, "column_statistics"))
 
 
 def approx_frequent_values(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
     """The dominant values of the searched establishment columns, which reveal skew and placeholders."""
-    establishments = read_table(spark, data_dir, "estabelecimentos")
-    return profiling.frequent_values(establishments.select(*SEARCHED_COLUMNS), share)
+    searched = read_table(spark, data_dir, "estabelecimentos").select(*SEARCHED_COLUMNS)
+    return profiling.frequent_values({"estabelecimentos": searched}, share).drop("table_name")
 
 
 JOBS = [profile_output_tables, profile_columns, preview_tables, approx_column_statistics, approx_frequent_values]

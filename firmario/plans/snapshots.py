@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from firmario.operators.joins import skew_join
 from firmario.operators.ranking import greatest_per_key
 from firmario.register import ESTABLISHMENT_KEY, ESTABLISHMENT_VALUES, read_table
-from firmario.sources.tables import write_parquet
-from firmario.workspace import materialize_if_large, output_folder
+from firmario.sources.tables import output_table, write_parquet
+from firmario.workspace import materialize_if_large
 
 TRACKED_COLUMNS = ["situacao_cadastral", "municipio", "cnae_fiscal_principal", "nome_fantasia"]
 
@@ -67,7 +67,7 @@ def establishment_history(spark: SparkSession, data_dir: str, output: str | None
         .agg(F.min("snapshot").alias("valid_from"), F.max_by("next_snapshot", "snapshot").alias("valid_to"))
         .select(*ESTABLISHMENT_KEY, "version", "valid_from", "valid_to", "now.*")
     )
-    return write_parquet(history, output or output_folder(spark, "history"))
+    return write_parquet(history, output_table(spark, output, "establishment_history"))
 
 
 def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:

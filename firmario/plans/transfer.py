@@ -9,13 +9,14 @@ from firmario.operators.frames import literal_frame
 from firmario.operators.manifests import archive_urls, extract_links, plan_sync
 from firmario.plans.sync import newest_folders
 from firmario.reporting import report_counts
+from firmario.sources import paths
 from firmario.sources.files import COPY_STATUSES, Opener, copy_files, discover_archives, open_file
 from firmario.sources.web import Requester, fetch_pages, probe_sizes, request_url
 
 
 def _fetch(remote: DataFrame, incoming: str, opener: Opener, verify_skipped: bool) -> DataFrame:
-    local = discover_archives(remote.sparkSession, incoming, missing_ok=True)
-    plan = plan_sync(remote, local, ["path"])
+    paths.make_folder(remote.sparkSession, incoming)
+    plan = plan_sync(remote, discover_archives(remote.sparkSession, incoming), ["path"])
     files = plan.selectExpr("path", "location", "remote_size AS size_bytes", "action = 'skip' AS skip")
     results = copy_files(files, incoming, opener, verify_skipped)
     report_counts("Archives", results, "status", COPY_STATUSES)

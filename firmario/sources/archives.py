@@ -42,6 +42,7 @@ _UNPACKED = (
 )
 # What the ZIP library raises for a damaged, encrypted or unsupported archive.
 _DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, RuntimeError, ValueError, OverflowError)
+_BZIP2_DAMAGE = "Invalid data stream"
 _READ_WHOLE_BYTES = 1 << 20
 _BLOCKS_PER_BATCH = 8
 # Small row groups let the scan split the blocks of one shard among tasks.
@@ -77,6 +78,10 @@ def _member_records(archive_file: BinaryIO, blocks: CsvBlocks) -> Iterator[list[
                     raise _Rejected("unparsable", str(error)) from error
     except _DAMAGE as error:
         raise _Rejected("corrupt", str(error)) from error
+    except OSError as error:
+        if str(error) != _BZIP2_DAMAGE:
+            raise
+        raise _Rejected("corrupt", str(error)) from error
 
 
 def _open_archive(file: Record) -> BinaryIO:

@@ -31,7 +31,9 @@ from firmario.operators.manifests import ARCHIVE_SUFFIX
 from firmario.sources import paths
 from firmario.workspace import materialize
 
-BYTES_PER_TASK = 64 << 20
+MIN_BYTES_PER_TASK = 1 << 20
+MAX_BYTES_PER_TASK = 64 << 20
+OPEN_COST_BYTES = 4 << 10
 COPY_STATUSES = ("downloaded", "skipped", "failed")
 
 _MANIFEST = "path STRING, location STRING, size_bytes BIGINT"
@@ -58,11 +60,12 @@ def for_each_file(
 
 
 def balance_files(manifest: DataFrame) -> DataFrame:
-    """Deal a manifest's files out to as many tasks as their total size calls for."""
-    n_files, n_bytes = manifest.agg(F.count("*"), F.sum("size_bytes")).first()
+    """Deal a manifest's files out to as many tasks as their number and total size call for."""
+    cost = F.coalesce("size_bytes", F.lit(MAX_BYTES_PER_TASK)) + OPEN_COST_BYTES
+    n_files, total = manifest.agg(F.count("*"), F.coalesce(F.sum(cost), F.lit(0))).first()
     cores = manifest.sparkSession.sparkContext.defaultParallelism
-    n_tasks = max(cores, math.ceil((n_bytes or 0) / BYTES_PER_TASK))
-    return manifest.repartition(max(1, min(n_files, n_tasks)))
+    bytes_per_task = min(max(total / cores, MIN_BYTES_PER_TASK), MAX_BYTES_PER_TASK)
+    return manifest.repartition(max(1, min(n_files, math.ceil(total / bytes_per_task))))
 
 
 def locate(location: str) -> tuple[fs.FileSystem, str]:
@@ -92,11 +95,9 @@ def _list_entry(entry: Record, recursive: bool) -> Iterator[Record]:
             }
 
 
-def list_files(spark: SparkSession, root: str, missing_ok: bool = False) -> DataFrame:
+def list_files(spark: SparkSession, root: str) -> DataFrame:
     """The manifest of a folder and its subfolders, which are listed in parallel, as of this call."""
     if not paths.exists(spark, root):
-        if missing_ok:
-            return literal_frame(spark, [], _MANIFEST)
         raise FileNotFoundError(root)
     start = literal_frame(spark, [("", paths.to_uri(spark, root), None)], _MANIFEST)
     top_level = for_each_file(start, partial(_list_entry, recursive=False), _MANIFEST)
@@ -104,9 +105,9 @@ def list_files(spark: SparkSession, root: str, missing_ok: bool = False) -> Data
     return materialize(for_each_file(dealt, partial(_list_entry, recursive=True), _MANIFEST))
 
 
-def discover_archives(spark: SparkSession, root: str, missing_ok: bool = False) -> DataFrame:
+def discover_archives(spark: SparkSession, root: str) -> DataFrame:
     """The manifest of all files under a folder whose names end in ``.zip``, in lower case."""
-    return list_files(spark, root, missing_ok).filter(F.col("path").endswith(ARCHIVE_SUFFIX))
+    return list_files(spark, root).filter(F.col("path").endswith(ARCHIVE_SUFFIX))
 
 
 def _digest(source: BinaryIO, sink: BinaryIO | None = None) -> Record:

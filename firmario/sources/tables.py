@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from firmario.layout import Dialect
 from firmario.session import run_concurrently
 from firmario.sources import paths
+from firmario.workspace import output_folder
 
 # A CSV file with line breaks inside values is read by a single task, so files are kept to this many rows.
 CSV_ROWS_PER_FILE = 500_000
@@ -23,6 +24,11 @@ def table_path(folder: str, name: str, file_format: str = "parquet") -> str:
     return paths.join(folder, f"{name}.{file_format}")
 
 
+def output_table(spark: SparkSession, output: str | None, name: str, file_format: str = "parquet") -> str:
+    """Where a job stores a table: inside its output folder, whose other contents are left alone."""
+    return table_path(output or output_folder(spark, name), name, file_format)
+
+
 def scan_parquet(spark: SparkSession, folder: str, names: Sequence[str] | None = None) -> dict[str, DataFrame]:
     """The named ``*.parquet`` tables of a folder, by default all in name order, with their stored schemas."""
     if names is None:

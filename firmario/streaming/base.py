@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from firmario.operators.manifests import ARCHIVE_SUFFIX
 from firmario.register import SCHEMAS
 from firmario.sources import paths
+from firmario.sources.keyed_table import KeyedTable
 
 FILES_PER_BATCH = 1_000
 
@@ -62,3 +63,19 @@ class StreamingJob(ABC):
     def catch_up(self, stream: DataFrame) -> None:
         """Process everything that has arrived, and return."""
         self.start(stream).awaitTermination()
+
+
+class UpsertingJob(StreamingJob):
+    """A stream whose batches are upserted into a table with one row per ``key``."""
+
+    key: list[str]
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(spark, folder)
+        self.table = KeyedTable(spark, self.table_folder, self.key)
+
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        self.table.upsert(batch)
+
+    def result(self) -> DataFrame:
+        return self.table.read()

@@ -15,18 +15,15 @@ from firmario.operators.search import DEFAULT_THRESHOLD
 from firmario.plans.incremental import DELIVERY_ORDER
 from firmario.plans.name_search import match_saved_searches
 from firmario.register import ESTABLISHMENT_KEY, is_active
-from firmario.sources.keyed_table import REMOVED, KeyedTable
-from firmario.streaming.base import StreamingJob
+from firmario.sources.keyed_table import REMOVED
+from firmario.streaming.base import UpsertingJob
 
 
-class LatestEstablishments(StreamingJob):
+class LatestEstablishments(UpsertingJob):
     """The current state of each establishment; an older snapshot never overwrites a newer one."""
 
     output_mode = "update"
-
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder)
-        self.table = KeyedTable(spark, self.table_folder, ESTABLISHMENT_KEY)
+    key = ESTABLISHMENT_KEY
 
     def transform(self, stream: DataFrame) -> DataFrame:
         state = F.struct(*DELIVERY_ORDER, "situacao_cadastral", "nome_fantasia", "municipio")
@@ -39,29 +36,20 @@ class LatestEstablishments(StreamingJob):
             )
         )
 
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.upsert(batch)
-
-    def result(self) -> DataFrame:
-        return self.table.read()
-
 
 def _month_after(snapshot: str) -> Column:
     first_day = F.when(matches_whole(snapshot, SNAPSHOT_PATTERN), F.col(snapshot).try_cast("date"))
     return F.substring(F.add_months(first_day, 1).cast("string"), 1, 7)
 
 
-class DeactivationAlerts(StreamingJob):
+class DeactivationAlerts(UpsertingJob):
     """Standing alerts for establishments that were active one month and are not the next.
 
     A late row or a correction of either month raises, changes or withdraws the alert.
     """
 
     output_mode = "update"
-
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder)
-        self.table = KeyedTable(spark, self.table_folder, [*ESTABLISHMENT_KEY, "snapshot"])
+    key = [*ESTABLISHMENT_KEY, "snapshot"]
 
     def transform(self, stream: DataFrame) -> DataFrame:
         # A delivery bears on two alerts: that of its own month and, as the earlier status, that of the next.
@@ -70,48 +58,40 @@ class DeactivationAlerts(StreamingJob):
         delivery = F.struct("delivery_id", active, "situacao_cadastral", "motivo_situacao_cadastral")
         rows = stream.select(*ESTABLISHMENT_KEY, delivery.alias("delivery"), months).dropna()
         now, before = (F.when(F.col("age") == age, F.col("delivery")) for age in (0, 1))
-        pairs = rows.groupBy(*self.table.key).agg(
+        pairs = rows.groupBy(*self.key).agg(
             F.max(now).alias("now"),
             F.max(before).alias("before"),
             (F.bool_or(~now["active"]) & F.bool_or(before["active"])).alias("may_have_alerted"),
         )
         stands = F.coalesce(F.col("before.active") & ~F.col("now.active"), F.lit(False))
         return pairs.filter("may_have_alerted").select(
-            *self.table.key,
+            *self.key,
             F.col("now.situacao_cadastral").alias("new_status"),
             F.col("now.motivo_situacao_cadastral").alias("reason"),
             (~stands).alias(REMOVED),
         )
 
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.upsert(batch)
-
-    def result(self) -> DataFrame:
-        return self.table.read()
 
-
-class WatchedNames(StreamingJob):
+class WatchedNames(UpsertingJob):
     """Hits of arriving trade names on saved fuzzy searches, one per search and establishment."""
 
+    key = ["search_id", *ESTABLISHMENT_KEY]
+
     def __init__(
         self, spark: SparkSession, folder: str, searches: DataFrame, threshold: float = DEFAULT_THRESHOLD
     ) -> None:
         super().__init__(spark, folder)
         self.searches = searches
         self.threshold = threshold
-        self.table = KeyedTable(spark, self.table_folder, ["search_id", *ESTABLISHMENT_KEY])
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream.select(*ESTABLISHMENT_KEY, "snapshot", "nome_fantasia").dropna()
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         matches = match_saved_searches(batch, "nome_fantasia", self.searches, self.threshold)
-        hits = matches.selectExpr(*self.table.key, "snapshot AS first_snapshot", "score AS best_score")
+        hits = matches.selectExpr(*self.key, "snapshot AS first_snapshot", "score AS best_score")
         if self.table.exists():
             delivered = batch.select(*ESTABLISHMENT_KEY).distinct()
             hits = hits.unionByName(self.table.read().join(delivered, ESTABLISHMENT_KEY, "semi"))
         merged = [F.min("first_snapshot").alias("first_snapshot"), F.max("best_score").alias("best_score")]
-        self.table.upsert(hits.groupBy(*self.table.key).agg(*merged))
-
-    def result(self) -> DataFrame:
-        return self.table.read()
+        self.table.upsert(hits.groupBy(*self.key).agg(*merged))

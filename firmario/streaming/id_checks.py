@@ -8,25 +8,25 @@ from pyspark.sql import functions as F
 from firmario.functions.identifiers import typed_id
 from firmario.operators.joins import skew_join
 from firmario.plans.matching import registered_ids
-from firmario.sources.keyed_table import KeyedTable
-from firmario.streaming.base import StreamingJob
+from firmario.streaming.base import UpsertingJob
 from firmario.workspace import materialize
 
 
-class HourlyIdChecks(StreamingJob):
+class HourlyIdChecks(UpsertingJob):
     """The number of requests per hour of request time and outcome: no_id, unknown, active or inactive.
 
     Each request counts once, however late it or a repeat of it arrives. That takes state for every request;
     with ``max_lateness``, such as ``"7 days"``, older state is freed and requests later than that are lost.
     """
 
+    key = ["request_hour", "outcome"]
+
     def __init__(
         self, spark: SparkSession, folder: str, establishments: DataFrame, max_lateness: str | None = None
     ) -> None:
         super().__init__(spark, folder)
         self.establishments = establishments
         self.max_lateness = max_lateness
-        self.table = KeyedTable(spark, self.table_folder, ["request_hour", "outcome"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
         requests = stream.select(
@@ -52,8 +52,8 @@ class HourlyIdChecks(StreamingJob):
         if self.table.exists():
             stored = self.table.read().withColumnRenamed("n_requests", "n_stored")
             # A count that this batch has already raised is left alone when the batch is replayed.
-            due = counts.join(stored, self.table.key, "left").filter(~F.col("last_batch").eqNullSafe(batch_id))
-            counts = due.selectExpr(*self.table.key, "n_requests + coalesce(n_stored, 0) AS n_requests")
+            due = counts.join(stored, self.key, "left").filter(~F.col("last_batch").eqNullSafe(batch_id))
+            counts = due.selectExpr(*self.key, "n_requests + coalesce(n_stored, 0) AS n_requests")
         self.table.upsert(counts.withColumn("last_batch", F.lit(batch_id).cast("bigint")))
 
     def result(self) -> DataFrame:

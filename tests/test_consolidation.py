@@ -94,6 +94,16 @@ def test_audit_agrees_with_the_standard_library(spark, data_dir):
     assert_same_rows(audit_archives(spark, data_dir), expected)
 
 
+def test_no_damage_to_an_archive_stops_the_audit_or_passes_wrong_rows(spark, tmp_path):
+    # Every byte of an archive is overwritten in turn, for each kind of compression.
+    kinds = (zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED, zipfile.ZIP_BZIP2, zipfile.ZIP_LZMA)
+    sound = [zipped("1;a\n2;b\n" * 9, compression=kind) for kind in kinds]
+    damaged = [data[:i] + byte + data[i + 1 :] for data in sound for i in range(len(data)) for byte in (b"\1", b"\xff")]
+    files = [{"path": f"Paises{number}.zip", "content": content} for number, content in enumerate(damaged)]
+    outcomes = audit_archives(spark, write_tables(spark, tmp_path, archives=files)).select("status", "n_rows")
+    assert_same_rows(outcomes.distinct(), [("ok", 18), ("corrupt", 0)])
+
+
 def test_configured_layout_types_numbers_and_marks_nulls(spark, tmp_path):
     content = zipped('1;"NA";x;null; -1,255 ;na\n\n2;n/a;;;1.500,00\n3;;;;7.5')
     data_dir = write_tables(spark, tmp_path, archives=[{"path": "a/Empresa.zip", "content": content}])

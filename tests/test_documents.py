@@ -124,7 +124,7 @@ def test_every_line_is_accounted_for(spark, tmp_path):
     lines = [{"line_id": number, "line": line} for number, line in enumerate(statuses)]
     account = load_company_documents(spark, write_tables(spark, tmp_path, company_lines=lines), str(tmp_path / "out"))
     assert dict(account.select("line_id", "status").collect()) == dict(enumerate(statuses.values()))
-    assert ids(spark.read.parquet(str(tmp_path / "out" / "empresas.parquet"))) == {"1", "2"}
+    assert ids(spark.read.parquet(str(tmp_path / "out" / "documents.parquet"))) == {"1", "2"}
     quarantine = spark.read.parquet(str(tmp_path / "out" / "quarantine.parquet")).select("line", "status")
     assert_same_rows(quarantine, [entry for entry in statuses.items() if entry[1] not in ("loaded", "blank")])
 

@@ -83,7 +83,7 @@ def test_an_empty_nested_table_is_still_described(spark, tmp_path):
     empty = literal_frame(spark, [], "a STRING, b ARRAY<STRUCT<c: INT, d: INT>>")
     empty.write.parquet(str(tmp_path / "empty.parquet"))
     assert profiling.profile_tables(spark, str(tmp_path)).collect() == [("empty", 0, 3, "a,b.c,b.d", 0.0)]
-    assert profiling.profile_columns(empty.select("a")).collect() == [("a", 1, "string", 0, 0, None)]
-    assert profiling.estimate_columns(empty.select("a")).collect() == [("a", 0, 0, 0)]
-    assert profiling.estimate_columns(literal_frame(spark, [("",)], "a STRING")).collect() == [("a", 1, 0, 1)]
+    assert profiling.profile_columns({"t": empty.select("a")}).collect() == [("t", "a", 1, "string", 0, 0, None)]
+    tables = {"t": empty.select("a"), "u": literal_frame(spark, [("",)], "a STRING")}
+    assert_same_rows(profiling.estimate_columns(tables), [("t", "a", 0, 0, 0), ("u", "a", 1, 0, 1)])
     assert profiling.preview(empty).isEmpty()

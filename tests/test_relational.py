@@ -1,5 +1,4 @@
 import uuid
-from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -66,7 +65,7 @@ def test_database_export_replaces_and_leaves_out_overlong_rows(spark, tmp_path,
     for _ in range(2):
         loaded = export_to_relational_database(spark, data_dir, url=database_url, output=left_out)
         assert loaded.collect() == [("00000001", "S", None, None, None, None, None)]
-    assert spark.read.parquet(left_out).collect() == [("9", "opcao_mei", 3, 1)]
+    assert spark.read.parquet(f"{left_out}/left_out.parquet").collect() == [("9", "opcao_mei", 3, 1)]
 
 
 @pytest.mark.parametrize("refused", [[("2", "a"), ("2", "b")], [("2", "too long")], [(None, "a")]])
@@ -82,10 +81,11 @@ def test_a_load_that_the_database_refuses_keeps_the_old_table(spark, database_ur
 
 def test_clustered_files_are_sorted_and_separated_by_state(spark, dirty_dir, tmp_path):
     write_clustered_establishments(spark, dirty_dir, str(tmp_path))
-    files = list(Path(tmp_path).glob("uf=*/*.parquet"))
+    table = tmp_path / "estabelecimentos_by_state.parquet"
+    files = list(table.glob("uf=*/*.parquet"))
     assert len(files) > 10
     for file in files:
         rows = pq.ParquetFile(file).read(["situacao_cadastral", "cnae_fiscal_principal", "cnpj_basico"]).to_pylist()
         keys = [[(value is not None, value) for value in row.values()] for row in rows]
         assert keys == sorted(keys)
-    assert "PartitionFilters: [isnotnull(uf" in plan_of(spark.read.parquet(str(tmp_path)).filter("uf = 'SP'"))
+    assert "PartitionFilters: [isnotnull(uf" in plan_of(spark.read.parquet(str(table)).filter("uf = 'SP'"))
