@@ -9,13 +9,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _WORD_CHARACTER = r"[\p{L}\p{Nd}]"
-_SEPARATORS = r"[^\p{L}\p{Nd}]+"
+SEPARATORS = r"[^\p{L}\p{Nd}]+"
 # Every window of three characters, except those that end in the gap between two words.
-_WINDOWS = r"(?=(.(?!  )..))."
+WINDOWS = r"(?=(.(?!  )..))."
 
 
 def _padded_words(text: Column | str) -> Column:
-    return F.concat(F.lit("  "), F.regexp_replace(F.lower(text), _SEPARATORS, "  "), F.lit(" "))
+    return F.concat(F.lit("  "), F.regexp_replace(F.lower(text), SEPARATORS, "  "), F.lit(" "))
 
 
 def trigrams(text: Column | str) -> Column:
@@ -24,7 +24,7 @@ def trigrams(text: Column | str) -> Column:
     Words are lower-cased runs of letters and digits, padded with two spaces before and one after.
     Accents count. Null gives null.
     """
-    return F.array_distinct(F.regexp_extract_all(_padded_words(text), F.lit(_WINDOWS), 1))
+    return F.array_distinct(F.regexp_extract_all(_padded_words(text), F.lit(WINDOWS), 1))
 
 
 def count_contained(text: Column | str, terms: Column) -> Column:

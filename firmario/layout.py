@@ -127,7 +127,13 @@ class Layout:
 
     @classmethod
     def from_dict(cls, config: Mapping[str, Any]) -> Layout:
-        """Build and check a layout; ``register.yaml`` shows every setting."""
+        """Build and check a layout; ``register.yaml`` shows every setting.
+
+        A flat form is accepted too: ``csv_sep``, ``csv_dec``, ``csv_quote``, ``csv_enc``, ``export_format``,
+        and ``dtypes`` with the column types of each table.
+        """
+        if "dtypes" in config:
+            config = _nested_form(config)
         dialect = dict(config.get("dialect", {}))
         dialect["null_markers"] = tuple(dialect.get("null_markers", ()))
         tables = {name: _table_layout(name, table) for name, table in config["tables"].items()}
@@ -140,6 +146,15 @@ class Layout:
         return cls.from_dict(yaml.safe_load(source.read_text(encoding="utf-8")))
 
 
+def _nested_form(flat: Mapping[str, Any]) -> dict[str, Any]:
+    names = {"csv_sep": "separator", "csv_dec": "decimal_mark", "csv_quote": "quote", "csv_enc": "encoding"}
+    return {
+        "dialect": {setting: flat[name] for name, setting in names.items() if name in flat},
+        "output_format": flat.get("export_format", "parquet").lower(),
+        "tables": {table: {"columns": columns} for table, columns in flat["dtypes"].items()},
+    }
+
+
 def _column_layout(name: str, config: str | Mapping[str, Any]) -> ColumnLayout:
     settings = {"type": config} if isinstance(config, str) else config
     return ColumnLayout(name=name, **{"relational_name": name, **settings})

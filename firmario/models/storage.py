@@ -15,7 +15,7 @@ Fitted = TypeVar("Fitted", bound=Model)
 def store_model(spark: SparkSession, model: Fitted, folder: str | None = None) -> Fitted:
     """Save a model in a new folder and return the saved copy.
 
-    Score with the copy: it lacks the training summary, which holds the session and cannot be sent to tasks.
+    Score with the copy: it lacks the training summary, which holds the session and cannot always be sent to tasks.
     """
     folder = folder or output_folder(spark, "model")
     model.save(folder)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmario.operators.joins import skew_join
-from firmario.workspace import materialize, materialize_counting
+from firmario.workspace import materialize
 
 EDGES_PER_CHUNK = 2_000_000
 
@@ -57,14 +57,14 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
         return map(_chunk_roots, _chunks(batches, edges_per_chunk))
 
     node_type = edges.schema["src"].dataType.simpleString()
-    levels, n_ambiguous = [], 1
-    while n_ambiguous:
+    levels, is_collapsed = [], False
+    while not is_collapsed:
         at_both_ends = edges.select("src", "dst", F.explode(F.array("src", "dst")).alias("end"))
         neighbourhoods = at_both_ends.hint("rebalance", "end").select("src", "dst")
         roots = neighbourhoods.mapInArrow(collapse, f"node {node_type}, root {node_type}")
         # A node has at most one root per chunk, however many edges it has.
-        level = roots.groupBy("node").agg(F.sort_array(F.collect_set("root")).alias("roots"))
-        level, n_ambiguous = materialize_counting(level, F.size("roots") > 1)
+        level = materialize(roots.groupBy("node").agg(F.sort_array(F.collect_set("root")).alias("roots")))
+        is_collapsed = level.filter(F.size("roots") > 1).isEmpty()
         levels.append(level.select("node", F.col("roots")[0].alias("component")))
         links = level.select(F.col("roots")[0].alias("src"), F.explode("roots").alias("dst"))
         edges = links.filter(F.col("src") != F.col("dst")).distinct()

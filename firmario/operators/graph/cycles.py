@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from firmario.operators.frames import union_all
 from firmario.operators.joins import SkewedTable, skew_join
-from firmario.workspace import materialize_counting, materialize_if_large
+from firmario.workspace import materialize, materialize_counting, materialize_if_large
 
 # Trimming goes on while a pass leaves less than this share of the edges; labelling handles the rest.
 _WORTH_TRIMMING = 0.7
@@ -58,14 +58,14 @@ def _first_nodes_both_ways(edges: DataFrame) -> DataFrame:
     outgoing = SkewedTable(arcs, ["forward", "node"])
     first_offers = arcs.selectExpr("forward", "stack(2, node, node, next, least(node, next)) AS (node, label)")
     labels = first_offers.groupBy("forward", "node").agg(F.min("label").alias("label"))
-    labels, n_changed = materialize_counting(labels)
-    while n_changed:
+    labels, is_stable = materialize(labels), False
+    while not is_stable:
         pushed = outgoing.join(labels).selectExpr("forward", "next AS node", "label AS offer")
         jumped = skew_join(labels, labels.toDF("forward", "label", "offer"), ["forward", "label"])
         offers = jumped.unionByName(pushed, allowMissingColumns=True)
         best = offers.groupBy("forward", "node").agg(F.min("offer").alias("offer"), F.min("label").alias("old"))
-        best, n_changed = materialize_counting(best, F.col("offer") != F.col("old"))
-        labels = best.selectExpr("forward", "node", "offer AS label")
+        best = materialize(best)
+        labels, is_stable = best.selectExpr("forward", "node", "offer AS label"), best.filter("offer != old").isEmpty()
     upstream = F.min(F.when(F.col("forward"), F.col("label"))).alias("upstream")
     downstream = F.min(F.when(~F.col("forward"), F.col("label"))).alias("downstream")
     return labels.groupBy("node").agg(F.struct(upstream, downstream).alias("ends"))

@@ -19,13 +19,13 @@ def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     """
     memberships = materialize(memberships)
     by_node, by_group = SkewedTable(memberships, ["node"]), SkewedTable(memberships, ["group"])
-    frontier, n_reached = materialize_counting(sources.select("node", F.col("node").alias("source")))
+    frontier = materialize(sources.select("node", F.col("node").alias("source")))
     levels = [frontier]
-    while n_reached:
+    while not frontier.isEmpty():
         groups = by_node.join(frontier).groupBy("group").agg(F.min("source").alias("source"))
         reached = by_group.join(materialize_if_large(groups)).groupBy("node").agg(F.min("source").alias("source"))
         # Steps go both ways, so a node seen before lies in one of the last two levels.
-        frontier, n_reached = materialize_counting(reached.join(union_all(levels[-2:]), "node", "anti"))
+        frontier = materialize(reached.join(union_all(levels[-2:]), "node", "anti"))
         levels.append(frontier)
     return union_all(
         level.select("node", F.lit(distance).alias("distance"), "source")
@@ -49,13 +49,13 @@ def root_distances(edges: DataFrame) -> DataFrame:
     links = materialize(links.groupBy("anchor", "node").agg(F.min("length").alias("length")))
 
     roots = edges.select("src").distinct().join(parents.selectExpr("dst AS src"), "src", "anti")
-    frontier, n_improved = materialize_counting(roots.selectExpr("src AS node", "src AS root", "0L AS depth"))
+    frontier = materialize(roots.selectExpr("src AS node", "src AS root", "0L AS depth"))
     layers = [frontier]
-    while n_improved:
+    while not frontier.isEmpty():
         known = union_all(layers).toDF("known_node", "known_root", "known_depth")
         no_better = F.expr("node = known_node AND root = known_root AND depth >= known_depth")
         improved = _shortest(_extend(frontier, links)).join(known, no_better, "anti")
-        frontier, n_improved = materialize_counting(improved)
+        frontier = materialize(improved)
         layers.append(frontier)
     junctions = _shortest(union_all(layers))
     return junctions.filter("depth > 0").unionByName(_extend(junctions, runs))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from firmario.operators.joins import skew_join
-from firmario.workspace import materialize
+from firmario.workspace import materialize, materialize_if_large
 
 # monotonically_increasing_id() keeps the position within a partition in this many low bits.
 _POSITION_BITS = 33
@@ -79,3 +79,17 @@ def count_rows_before(df: DataFrame, by: Sequence[str], step: str) -> DataFrame:
     n_before = F.sum("count").over(group.orderBy(step)) - F.col("count")
     steps = df.groupBy(*by, step).count()
     return steps.select(*by, step, n_before.alias("n_before"), F.sum("count").over(group).alias("n_total"))
+
+
+def with_latest_before(rows: DataFrame, events: DataFrame, by: Sequence[str], step: str, value: str) -> DataFrame:
+    """As-of join: give each row the ``value`` of its group's last event at a smaller ``step``, or drop it.
+
+    Of events at the same step the greatest counts. The window runs over distinct steps, such as days, so a
+    group's rows and events are never paired.
+    """
+    asked = rows.select(*by, step).withColumn("_asked", F.lit(True))
+    both = events.select(*by, step, value).unionByName(asked, allowMissingColumns=True)
+    steps = both.groupBy(*by, step).agg(F.max(value).alias(value), F.max("_asked").alias("_asked"))
+    earlier = Window.partitionBy(*by).orderBy(step).rowsBetween(Window.unboundedPreceding, -1)
+    answers = steps.withColumn(value, F.last(value, ignorenulls=True).over(earlier)).dropna().drop("_asked")
+    return skew_join(rows, materialize_if_large(answers), [*by, step])

@@ -20,7 +20,7 @@ from firmario.functions.text import jaccard, trigrams
 from firmario.operators.frames import with_fields_once
 from firmario.operators.joins import SkewedTable, skew_join
 from firmario.sizing import spread
-from firmario.workspace import materialize, materialize_if_large
+from firmario.workspace import materialize, materialize_counting, materialize_if_large
 
 # Trigrams in fewer texts than this are all treated as equally rare, which keeps the frequency table small.
 RARE_BELOW = 4
@@ -80,11 +80,9 @@ def _distinct_texts(df: DataFrame, column: str, within: Sequence[str], side: str
 def _trigram_sets(texts: DataFrame, within: Sequence[str], can_pair: Column) -> DataFrame:
     """The texts of the groups that can hold a pair, each with an id, its trigrams and its group's share."""
     if within:
-        texts = materialize_if_large(texts)
-        groups = texts.groupBy(*within).agg(F.count("*").alias("n"), can_pair.alias("can_pair"))
-        groups = materialize_if_large(groups.filter("can_pair"))
-        share = F.col("n") / groups.agg(F.sum("n")).scalar()
-        texts = skew_join(texts, groups.select(*within, share.alias("share")), within)
+        texts, n_texts = materialize_counting(texts)
+        shares = texts.groupBy(*within).agg(F.when(can_pair, F.count("*") / n_texts).alias("share"))
+        texts = skew_join(texts, materialize_if_large(shares.dropna()), within)
     else:
         texts = texts.withColumn("share", F.lit(1.0))
     columns = {"set_id": F.monotonically_increasing_id(), "terms": trigrams("text")}
@@ -122,7 +120,7 @@ def _join_keys(sets: DataFrame, within: Sequence[str], threshold: float, common_
     """One row per set and key. ``reach`` caps the overlap with a set whose rarest shared trigrams it is."""
     if not 0 < threshold <= 1:
         raise ValueError(f"The threshold must be above 0 and at most 1, not {threshold}")
-    ordered = materialize_if_large(_ordered_sets(sets, within, threshold))
+    ordered = materialize(_ordered_sets(sets, within, threshold))
     firsts = ordered.select("*", F.posexplode(F.slice("ranks", 1, F.col("n_leading"))).alias("i", "first"))
     i, j, size = F.col("i"), F.col("j"), F.col("size")
     frequency = F.pow(2.0, F.shiftright("first", _HASH_BITS) / _LEVELS_PER_DOUBLING)
@@ -166,8 +164,7 @@ def _scored(candidates: DataFrame, sets: DataFrame, within: Sequence[str], thres
     columns = ["set_id", "text", "terms"]
     score = jaccard(F.col("n_shared"), F.size("terms_a"), F.size("terms_b"))
     return (
-        candidates.select("set_id_a", "set_id_b")
-        .distinct()
+        materialize_if_large(candidates.select("set_id_a", "set_id_b").distinct())
         .join(_suffixed(sets, "a", columns, keep=within), "set_id_a")
         .join(_suffixed(sets, "b", columns, keep=within), ["set_id_b", *within])
         .transform(with_fields_once, F.struct(F.size(F.array_intersect("terms_a", "terms_b")).alias("n_shared")))

@@ -11,7 +11,7 @@ from firmario.functions.text import digits, tidy
 from firmario.functions.values import number
 from firmario.operators.joins import skew_join
 from firmario.operators.ranking import assign_serial_ids
-from firmario.plans.demography import with_lifespan
+from firmario.plans.demography import company_lifespans
 from firmario.plans.partners import memberships
 from firmario.register import AS_OF, COMPANY, COMPANY_PARTNER, OPTED_IN, is_active, legal_names, read_table
 from firmario.workspace import materialize, materialize_if_large
@@ -99,8 +99,8 @@ def flag_shell_companies(spark: SparkSession, data_dir: str, as_of: date = AS_OF
     companies = numbered.groupBy(COMPANY).agg(
         F.max("razao_social").alias("razao_social"), F.max(number("capital_social")).alias("capital")
     )
-    lived = F.when(F.count("closed_on") == F.count("*"), F.datediff(F.max("closed_on"), F.min("started_on")))
-    lives = with_lifespan(establishments, as_of).groupBy(COMPANY).agg(lived.alias("days_until_closed"))
+    lived = F.datediff("closed_on", "started_on").alias("days_until_closed")
+    lives = company_lifespans(establishments, as_of).select(COMPANY, lived)
     crowds = _crowds(establishments, read_table(spark, data_dir, "socios"))
     evidence = companies.join(crowds, COMPANY, "left").fillna(1, crowds.columns[1:]).join(lives, COMPANY, "left")
 

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import uuid
+from functools import partial
 from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmario.layout import ORIGIN_COLUMNS, Layout, TableLayout
+from firmario.layout import ORIGIN_COLUMNS, Layout
 from firmario.operators.frames import literal_frame
 from firmario.operators.joins import skew_join
 from firmario.operators.manifests import route_files
@@ -17,11 +18,11 @@ from firmario.register import REGISTER, read_table
 from firmario.reporting import log, report_counts, report_problems
 from firmario.session import run_concurrently
 from firmario.sources import archives, paths
-from firmario.sources.archives import ACCEPTED, ARCHIVE_STATUSES, rejected_shards, scan_zipped_csv
+from firmario.sources.archives import ACCEPTED, ARCHIVE_STATUSES, ShardScan, rejected_shards, scan_zipped_csv
 from firmario.sources.files import discover_archives
 from firmario.sources.keyed_table import KeyedTable
 from firmario.sources.tables import output_table, scan_csv, table_path, write_csv, write_parquet
-from firmario.workspace import materialize_counting, output_folder
+from firmario.workspace import materialize_counting, materialize_if_large, output_folder, scratch_scope
 
 AUDIT_FOLDER = "shard_audit"
 
@@ -37,25 +38,27 @@ def consolidate_manifest(manifest: DataFrame, output: str, layout: Layout = REGI
     Nothing is trimmed or deduplicated. A table without an accepted shard keeps its old output.
     """
     spark, audit_path = manifest.sparkSession, paths.join(output, AUDIT_FOLDER)
-    scan = scan_zipped_csv(manifest, layout)
-    audit = write_parquet(scan.audit, audit_path)
-    report_problems("Rejected shard", rejected_shards(audit), audit_path)
-    accepted = audit.filter(F.col("status") == ACCEPTED)
-    n_accepted = report_counts("Accepted shards", accepted, "table_name", list(layout.tables))
-
-    def write(table: TableLayout) -> None:
-        path = table_path(output, table.name, layout.output_format)
-        if not n_accepted[table.name]:
-            log.warning("No shard of %s was accepted; %s is left as it was", table.name, path)
-        elif layout.output_format == "csv":
-            write_csv(scan.records(table.name).drop(*ORIGIN_COLUMNS), path, layout.dialect)
-        else:
-            write_parquet(scan.records(table.name).drop(*(() if table.keep_origin else ORIGIN_COLUMNS)), path)
-
-    run_concurrently(spark, write, layout.tables.values())
+    with scratch_scope(spark):
+        scan = scan_zipped_csv(manifest, layout)
+        audit = write_parquet(scan.audit, audit_path)
+        report_problems("Rejected shard", rejected_shards(audit), audit_path)
+        accepted = audit.filter(F.col("status") == ACCEPTED)
+        n_accepted = report_counts("Accepted shards", accepted, "table_name", list(layout.tables))
+        run_concurrently(spark, partial(_write_table, scan, output), [name for name, n in n_accepted.items() if n])
+    if unchanged := [name for name, n in n_accepted.items() if not n]:
+        log.warning("Left as they were, for lack of an accepted shard: %s", ", ".join(unchanged))
     return audit
 
 
+def _write_table(scan: ShardScan, output: str, name: str) -> None:
+    layout, records = scan.layout, scan.records(name)
+    path = table_path(output, name, layout.output_format)
+    if layout.output_format == "csv":
+        write_csv(records.drop(*ORIGIN_COLUMNS), path, layout.dialect)
+    else:
+        write_parquet(records if layout.tables[name].keep_origin else records.drop(*ORIGIN_COLUMNS), path)
+
+
 def read_consolidated(spark: SparkSession, folder: str, name: str, layout: Layout = REGISTER) -> DataFrame:
     """A table as the consolidation stored it; empty if it has never had an accepted shard."""
     table, path = layout.tables[name], table_path(folder, name, layout.output_format)
@@ -86,6 +89,15 @@ def audit_archives(spark: SparkSession, data_dir: str, output: str | None = None
     return audit.drop("reason")
 
 
+def find_copied_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shards that repeat another of their table byte for byte, and whose records would be loaded twice."""
+    shards = route_files(read_table(spark, data_dir, "archives"), REGISTER.tables).dropna(subset="table_name")
+    files = shards.filter(F.length("content") > 0).select("path", "table_name", F.sha2("content", 256).alias("sha256"))
+    files, same_file = materialize_if_large(files), ["table_name", "sha256"]
+    originals = files.groupBy(*same_file).agg(F.min("path").alias("copy_of"))
+    return skew_join(files, originals, same_file).filter("path != copy_of").select("path", "table_name", "copy_of")
+
+
 def consolidate_configured_layout(
     spark: SparkSession, data_dir: str, layout_file: str | None = None, output: str | None = None
 ) -> DataFrame:
@@ -153,4 +165,4 @@ class ResumableConsolidation:
         return literal_frame(self.spark, [], "path STRING, size_bytes BIGINT, status STRING, last_run INT")
 
 
-JOBS = [audit_archives, consolidate_configured_layout]
+JOBS = [audit_archives, find_copied_shards, consolidate_configured_layout]

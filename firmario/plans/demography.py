@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from firmario.functions.values import valid_date
-from firmario.register import AS_OF, CLOSED, division, read_table
+from firmario.register import AS_OF, CLOSED, COMPANY, division, read_table
 
 HORIZON_YEARS = (1, 2, 5, 10)
 
@@ -23,6 +23,13 @@ def with_lifespan(establishments: DataFrame, as_of: date) -> DataFrame:
     return started.withColumn("closed_on", F.when(is_closed, valid_date(_STATUS_DATE, as_of)))
 
 
+def company_lifespans(establishments: DataFrame, as_of: date) -> DataFrame:
+    """Per company, its first valid start and, if all its establishments have closed, the last closure."""
+    all_closed = F.count("closed_on") == F.count("*")
+    ends = [F.min("started_on").alias("started_on"), F.when(all_closed, F.max("closed_on")).alias("closed_on")]
+    return with_lifespan(establishments, as_of).groupBy(COMPANY).agg(*ends)
+
+
 def _month_number(day: Column | str) -> Column:
     return F.year(day) * 12 + F.month(day) - 1
 

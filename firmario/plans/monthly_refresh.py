@@ -24,6 +24,7 @@ from firmario.reporting import log
 from firmario.sources import paths
 from firmario.sources.json_lines import write_jsonl
 from firmario.sources.tables import write_parquet
+from firmario.workspace import scratch_scope
 
 _COUNTS = "stage STRING, item STRING, n BIGINT"
 
@@ -97,7 +98,8 @@ def run_refresh(spark: SparkSession, config: RefreshConfig, stop_after: str = "d
         if paths.is_complete(spark, record):
             log.info("Stage %s of %s has already finished", stage, config.month)
             continue
-        counts = STAGES[stage](spark, config)
+        with scratch_scope(spark):
+            counts = STAGES[stage](spark, config)
         rows = [(stage, item, n) for item, n in counts.items()]
         write_parquet(literal_frame(spark, rows, _COUNTS).coalesce(1), record)
         log.info("Stage %s of %s finished: %s", stage, config.month, counts)

@@ -12,7 +12,9 @@ from firmario.operators.graph.components import connected_components
 from firmario.operators.graph.distances import nearest_sources
 from firmario.operators.joins import skew_join
 from firmario.operators.overlap import overlapping_sets
+from firmario.operators.ranking import with_latest_before
 from firmario.operators.similarity_join import similar_pairs
+from firmario.plans.demography import company_lifespans
 from firmario.register import AS_OF, COMPANY, PERSON_PARTNER, SUSPENDED, is_active, is_head_office, read_table
 from firmario.workspace import materialize, materialize_if_large
 
@@ -71,6 +73,25 @@ def distance_to_suspended_companies(spark: SparkSession, data_dir: str) -> DataF
     return reached.toDF(COMPANY, "distance", "nearest_suspended")
 
 
+def successor_companies(spark: SparkSession, data_dir: str, within_days: int = 180, as_of: date = AS_OF) -> DataFrame:
+    """Companies that started soon after another company of one of their partners closed, as phoenix firms do.
+
+    Each is listed with the latest such closure; ties go to the greatest company number.
+    """
+    lives = company_lifespans(read_table(spark, data_dir, "estabelecimentos"), as_of)
+    links = materialize_if_large(memberships(read_table(spark, data_dir, "socios")))
+    careers = materialize(skew_join(links, lives, [COMPANY]))
+    starts = careers.select("person", COMPANY, F.col("started_on").alias("day")).dropna()
+    closure = F.struct("closed_on", F.col(COMPANY).alias("predecessor")).alias("closure")
+    closures = careers.select("person", F.col("closed_on").alias("day"), closure).dropna()
+    latest = with_latest_before(starts, closures, ["person"], "day", "closure").groupBy(COMPANY, "day")
+    return (
+        latest.agg(F.max("closure").alias("closure"))
+        .selectExpr(COMPANY, "day AS started_on", "closure.predecessor", "datediff(day, closure.closed_on) AS gap_days")
+        .filter(F.col("gap_days") <= within_days)
+    )
+
+
 def _spelling(name: str) -> Column:
     return F.to_json(F.array(DOCUMENT, name))
 
@@ -95,4 +116,10 @@ def resolve_partner_identities(spark: SparkSession, data_dir: str, threshold: fl
     return skew_join(uses, names.join(companies, "identity"), ["identity"]).drop("identity", "count")
 
 
-JOBS = [partner_portfolios, companies_sharing_partners, distance_to_suspended_companies, resolve_partner_identities]
+JOBS = [
+    partner_portfolios,
+    companies_sharing_partners,
+    distance_to_suspended_companies,
+    successor_companies,
+    resolve_partner_identities,
+]

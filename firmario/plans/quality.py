@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmario.functions.identifiers import check_digits, is_well_formed
+from firmario.functions.values import any_of, valid_date
 from firmario.operators.constraints import check_lengths, check_primary_key, missing_values
 from firmario.operators.profiling import for_each_table
 from firmario.register import (
+    AS_OF,
     COMPANY,
     ESTABLISHMENT_KEY,
     REGISTER,
@@ -36,6 +40,11 @@ FOREIGN_KEYS = {
     },
     "simples": {COMPANY: "empresas"},
 }
+# Per table, pairs of dates whose second should not lie before the first.
+DATE_ORDER = {
+    "estabelecimentos": [("data_de_inicio_da_atividade", "data_situacao_cadastral")],
+    "simples": [("data_opcao_simples", "data_exclusao_simples"), ("data_opcao_mei", "data_exclusao_mei")],
+}
 
 
 def _all_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
@@ -91,4 +100,30 @@ def check_head_offices(spark: SparkSession, data_dir: str) -> DataFrame:
     return companies.join(counts, COMPANY, "left").fillna(0).filter(F.col("n_head_offices") != 1)
 
 
-JOBS = [check_value_lengths, check_primary_keys, orphans_and_unknown_codes, check_registry_digits, check_head_offices]
+def check_date_order(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """Rows on which a valid date lies before another that it should follow, such as a closure before the start."""
+
+    def reversed_dates(table: DataFrame, pairs: list[tuple[str, str]]) -> DataFrame:
+        dated = [
+            F.struct(
+                F.lit(later).alias("column_name"),
+                valid_date(later, as_of).alias("stated_on"),
+                valid_date(earlier, as_of).alias("not_before"),
+            )
+            for earlier, later in pairs
+        ]
+        suspects = table.filter(any_of(F.col(later) < F.col(earlier) for earlier, later in pairs))
+        return suspects.select(COMPANY, F.inline(F.array(*dated))).filter("stated_on < not_before")
+
+    tables = read_main_tables(spark, data_dir)
+    return for_each_table({name: reversed_dates(tables[name], pairs) for name, pairs in DATE_ORDER.items()})
+
+
+JOBS = [
+    check_value_lengths,
+    check_primary_keys,
+    orphans_and_unknown_codes,
+    check_registry_digits,
+    check_head_offices,
+    check_date_order,
+]

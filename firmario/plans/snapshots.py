@@ -81,4 +81,16 @@ def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.withColumn("share", F.col("n_establishments") / from_status_total)
 
 
-JOBS = [diff_monthly_snapshots, establishment_history, status_transitions]
+def municipality_relocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many establishments moved into and out of each municipality between consecutive snapshots."""
+    rows = timeline(read_table(spark, data_dir, "estabelecimentos_monthly"), ["municipio"])
+    moves = rows.filter("now.municipio != before.municipio")
+    ends = moves.selectExpr("snapshot", "stack(2, now.municipio, 1, before.municipio, -1) AS (municipio, change)")
+    return ends.groupBy("snapshot", "municipio").agg(
+        F.count_if(F.col("change") > 0).alias("n_arrived"),
+        F.count_if(F.col("change") < 0).alias("n_left"),
+        F.sum("change").alias("net_gain"),
+    )
+
+
+JOBS = [diff_monthly_snapshots, establishment_history, status_transitions, municipality_relocations]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -20,6 +21,11 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join partition even when the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Stream state grows with the register, so it is kept off the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording a Python call site for every column makes plans over thirty columns slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -42,5 +48,5 @@ def run_concurrently(
 ) -> list[Result]:
     """Submit one independent job per item at the same time, so small tables don't leave cores idle."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in futures]

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 
 SMALL_INPUT_SETTING = "spark.firmario.smallInputBytes"
 DEFAULT_SMALL_INPUT_BYTES = 16 << 20
+# Half a usual Parquet row group: with less than this per core, most cores would have nothing to read.
+_BUSY_BYTES_PER_CORE = 64 << 20
 
 
 def input_bytes(df: DataFrame) -> int:
@@ -27,7 +29,7 @@ def fits_broadcast(df: DataFrame) -> bool:
 
 
 def task_count(df: DataFrame) -> int:
-    """Number of tasks for heavy per-row work: one per core, or the shuffle width for a large input."""
+    """How many tasks can usefully share the frame: one per core, or the shuffle width for a large input."""
     cores = df.sparkSession.sparkContext.defaultParallelism
     if is_small(df):
         return cores
@@ -35,5 +37,6 @@ def task_count(df: DataFrame) -> int:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Deal a small input out to all cores before heavy per-row work; a large one has splits enough."""
-    return df.repartition(task_count(df)) if is_small(df) else df
+    """Deal the rows out to all cores before heavy per-row work, unless the input has row groups enough."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if input_bytes(df) < cores * _BUSY_BYTES_PER_CORE else df

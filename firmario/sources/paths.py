@@ -57,10 +57,16 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     filesystem.mkdirs(hadoop_path)
 
 
-def make_temporary_folder(spark: SparkSession, parent: str) -> str:
-    """Create a folder with a new random name, which is removed again when the application ends."""
-    folder = join(parent, f"scratch-{uuid.uuid4().hex}")
-    filesystem, hadoop_path = _resolve(spark, folder)
-    filesystem.mkdirs(hadoop_path)
-    filesystem.deleteOnExit(hadoop_path)
-    return folder
+class TemporaryFolder:
+    """A folder made under a new random name, which is removed at the latest when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        self.path = join(parent, f"scratch-{uuid.uuid4().hex}")
+        self._filesystem, self._made = _resolve(spark, self.path)
+        self._filesystem.mkdirs(self._made)
+        self._filesystem.deleteOnExit(self._made)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._filesystem.delete(self._made, True)
+        self._filesystem.cancelDeleteOnExit(self._made)

@@ -12,6 +12,7 @@ from firmario.operators.manifests import ARCHIVE_SUFFIX
 from firmario.register import SCHEMAS
 from firmario.sources import paths
 from firmario.sources.keyed_table import KeyedTable
+from firmario.workspace import scratch_scope
 
 FILES_PER_BATCH = 1_000
 
@@ -58,12 +59,16 @@ class StreamingJob(ABC):
         """Process a batch at every interval, such as ``"1 minute"``, or else stop once the input is used up."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.transform(stream).writeStream.outputMode(self.output_mode).trigger(**trigger)
-        return writer.foreachBatch(self.store).start(checkpointLocation=paths.join(self.folder, "progress"))
+        return writer.foreachBatch(self._run_batch).start(checkpointLocation=paths.join(self.folder, "progress"))
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process everything that has arrived, and return."""
         self.start(stream).awaitTermination()
 
+    def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(self.spark):
+            self.store(batch, batch_id)
+
 
 class UpsertingJob(StreamingJob):
     """A stream whose batches are upserted into a table with one row per ``key``."""

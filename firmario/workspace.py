@@ -4,15 +4,19 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from firmario.session import is_local
 from firmario.sizing import is_small
 from firmario.sources import paths
 
+_scoped_scratch: ContextVar[paths.TemporaryFolder | None] = ContextVar("scoped_scratch", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``; only a local session may do without one."""
@@ -32,8 +36,20 @@ def output_folder(spark: SparkSession, name: str) -> str:
 
 
 @cache
-def _scratch_folder(spark: SparkSession) -> str:
-    return paths.make_temporary_folder(spark, shared_folder(spark))
+def _session_scratch(spark: SparkSession, parent: str) -> paths.TemporaryFolder:
+    return paths.TemporaryFolder(spark, parent)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the tables materialized within the block at its end, instead of when the application ends."""
+    scratch = paths.TemporaryFolder(spark, shared_folder(spark))
+    token = _scoped_scratch.set(scratch)
+    try:
+        yield
+    finally:
+        _scoped_scratch.reset(token)
+        scratch.remove()
 
 
 def materialize(df: DataFrame, **write_options: str) -> DataFrame:
@@ -42,16 +58,16 @@ def materialize(df: DataFrame, **write_options: str) -> DataFrame:
     This cuts the lineage, fixes generated ids, and tells later joins the true size of the result.
     """
     spark = df.sparkSession
-    path = paths.join(_scratch_folder(spark), uuid.uuid4().hex)
+    scratch = _scoped_scratch.get() or _session_scratch(spark, shared_folder(spark))
+    path = paths.join(scratch.path, uuid.uuid4().hex)
     df.write.options(**write_options).option(paths.SUCCESS_MARKER_OPTION, "false").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
 def materialize_counting(df: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:
-    """Materialize the frame and, in the same pass, count its rows or those that meet a condition."""
-    observation = Observation()
-    counter = F.count_if(F.lit(True) if condition is None else condition).alias("n")
-    return materialize(df.observe(observation, counter)), observation.get["n"]
+    """Materialize the frame and count its rows, or those that meet a condition."""
+    stored = materialize(df)
+    return stored, (stored if condition is None else stored.filter(condition)).count()
 
 
 def materialize_if_large(df: DataFrame) -> DataFrame:

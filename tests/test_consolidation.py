@@ -4,7 +4,7 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from firmario.layout import Layout
+from firmario.layout import Dialect, Layout
 from firmario.plans.consolidation import (
     ResumableConsolidation,
     audit_archives,
@@ -89,6 +89,11 @@ def test_a_bad_layout_is_refused(config, message):
         Layout.from_dict(config)
 
 
+def test_a_flat_layout_means_the_same():
+    flat = {"csv_sep": "|", "export_format": "CSV", "dtypes": {"lojas": {"a": "string", "b": "str", "c": "string"}}}
+    assert Layout.from_dict(flat) == replace(LAYOUT, dialect=Dialect(separator="|"), output_format="csv")
+
+
 def test_audit_agrees_with_the_standard_library(spark, data_dir):
     expected = [(s.path, s.table, s.status, len(s.records), len(s.content)) for s in read_shards(data_dir)]
     assert_same_rows(audit_archives(spark, data_dir), expected)

@@ -3,8 +3,9 @@
 import pytest
 
 from firmario.cli import find_jobs
+from firmario.session import run_concurrently
 from firmario.sources import paths
-from firmario.workspace import materialize, shared_folder
+from firmario.workspace import materialize, scratch_scope, shared_folder
 from tests.support import plan_of
 
 JOBS = find_jobs()
@@ -40,3 +41,11 @@ def test_text_and_documents_need_no_python_worker(spark, tiny_dir, job):
 def test_intermediate_tables_lie_in_the_shared_folder(spark):
     files = [paths.absolute(spark, file) for file in materialize(spark.range(3)).inputFiles()]
     assert files and all(file.startswith(paths.absolute(spark, shared_folder(spark))) for file in files)
+
+
+def test_a_scope_frees_only_its_own_tables(spark):
+    kept = materialize(spark.range(3))
+    with scratch_scope(spark):
+        (files,) = run_concurrently(spark, lambda n: materialize(spark.range(n)).inputFiles(), [3])
+        assert paths.exists(spark, files[0])
+    assert not paths.exists(spark, files[0]) and kept.count() == 3

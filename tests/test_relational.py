@@ -4,12 +4,14 @@ import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 
+from firmario.functions.sql import register_sql_functions
 from firmario.layout import Dialect
 from firmario.operators.constraints import rename_by_position, split_valid_rows
 from firmario.operators.frames import literal_frame
+from firmario.operators.search import fuzzy_filter
 from firmario.plans.exports import export_to_relational_database, write_clustered_establishments
 from firmario.plans.relational import load_relational_tables
-from firmario.register import REGISTER
+from firmario.register import REGISTER, read_table
 from firmario.sources.jdbc import scan_jdbc, write_jdbc
 from firmario.sources.tables import write_csv
 from tests.comparison import assert_same_rows
@@ -39,6 +41,22 @@ def test_a_rejected_table_keeps_its_previous_contents(spark, tmp_path):
     assert_same_rows(spark.sql("SELECT id, nome FROM reloaded.socios"), [(1, "B"), (2, "A"), (3, "A")])
 
 
+def test_sql_users_get_the_same_similarity(spark, dirty_dir):
+    register_sql_functions(spark)
+    companies = read_table(spark, dirty_dir, "empresas").select("razao_social")
+    best = spark.sql(
+        """
+        SELECT razao_social, similarity(razao_social, :text) AS score FROM {companies}
+        WHERE similarity(razao_social, :text) >= 0.3 ORDER BY score DESC
+        """,
+        args={"text": "Restaurante Ltda"},
+        companies=companies,
+    )
+    assert not best.isEmpty()
+    assert_same_rows(best, fuzzy_filter(companies, "razao_social", "Restaurante Ltda"))
+    assert spark.sql("SELECT similarity('-', '?'), similarity(NULL, 'a')").collect() == [(0.0, None)]
+
+
 def test_renaming_refuses_another_number_of_columns(spark):
     with pytest.raises(ValueError, match="Expected the 2 columns"):
         rename_by_position(spark.range(1), ["a", "b"])
