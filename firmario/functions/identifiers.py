@@ -31,17 +31,17 @@ def is_well_formed(company: str, order: str, check: str) -> Column:
     return F.coalesce(all_of(matches_whole(part, f"[0-9]{{{n}}}") for part, n in parts), F.lit(False))
 
 
-def _check_digit(figures: Column, weights: Sequence[int]) -> Column:
-    products = F.zip_with(F.split(figures, ""), F.lit(list(weights)), lambda figure, by: figure.cast("int") * by)
-    total = F.aggregate(products, F.lit(0), lambda so_far, product: so_far + product)
+def _check_digit(figures: Sequence[Column], weights: Sequence[int]) -> Column:
     # Ten times the sum is its negative modulo 11; the last step turns remainders 0 and 1 into digit 0.
-    return (total * 10 % 11 % 10).cast("string")
+    return sum(figure * weight for figure, weight in zip(figures, weights, strict=True)) * 10 % 11 % 10
 
 
 def check_digits(company: str, order: str) -> Column:
-    """The two check digits that belong to a well-formed company and establishment number."""
-    first = _check_digit(F.concat(company, order), FIRST_WEIGHTS)
-    return F.concat(first, _check_digit(F.concat(company, order, first), SECOND_WEIGHTS))
+    """The two check digits that belong to a company and establishment number; meaningless for other text."""
+    stem = F.concat_ws("", company, order)
+    figures = [F.ascii(F.substring(stem, i + 1, 1)) - ord("0") for i in range(len(FIRST_WEIGHTS))]
+    first = _check_digit(figures, FIRST_WEIGHTS)
+    return F.concat(first.cast("string"), _check_digit([*figures, first], SECOND_WEIGHTS).cast("string"))
 
 
 def typed_id(text: Column | str) -> Column:

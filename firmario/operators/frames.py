@@ -29,7 +29,7 @@ def with_fields_once(df: DataFrame, fields: Column) -> DataFrame:
 
     Spark would copy a plain column's expression into every later filter on it; a generator prevents that.
     """
-    return df.select("*", F.inline(F.array(fields)))
+    return df.withColumn("_fields", fields).select("*", F.inline(F.array("_fields"))).drop("_fields")
 
 
 def status_counts(df: DataFrame, column: str, statuses: Sequence[str]) -> DataFrame:

@@ -20,6 +20,8 @@ from firmario.sizing import fits_broadcast, is_small, task_count
 
 HOT_KEY_SETTING = "spark.firmario.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
+# Where both sides repeat a key, work grows with the square of its rows, so it is split much earlier.
+HOT_KEY_ROWS_WHEN_PAIRING = 2_000
 MAX_HOT_KEYS = 1_000
 # A key that is just hot appears this often in the sample.
 _SAMPLED_PER_HOT_KEY = 50

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmario.functions.text import jaccard
-from firmario.operators.joins import SkewedTable, skew_join
-from firmario.operators.similarity_join import HOT_KEY_ROWS
+from firmario.operators.joins import HOT_KEY_ROWS_WHEN_PAIRING, SkewedTable, skew_join
 from firmario.workspace import materialize, materialize_if_large
 
 
@@ -30,7 +29,7 @@ def overlapping_sets(memberships: DataFrame, owner: str, member: str, min_shared
     def side(suffix: str) -> SkewedTable:
         described = [F.col(name).alias(f"{name}_{suffix}") for name in ("owner", "size", "commonest")]
         rarer = shared.filter(F.col("member") != F.col("commonest")).select("member", *described)
-        return SkewedTable(rarer, ["member"], HOT_KEY_ROWS)
+        return SkewedTable(rarer, ["member"], HOT_KEY_ROWS_WHEN_PAIRING)
 
     # Only the rarer of the two members left out can also belong to the other owner.
     a_is_rarer = F.col("commonest_a") <= F.col("commonest_b")

@@ -1,56 +1,20 @@
-"""Joins of texts by trigram similarity that never compare all pairs.
-
-Each text's trigrams are put in one global order, rarest first. Two similar texts must share a trigram
-near the start of both lists, so only those trigrams become join keys (Bayardo, Ma and Srikant, "Scaling
-Up All Pairs Similarity Search", 2007). There are only so many trigrams, and in a large table even the
-rare ones are common; a common trigram is therefore combined with a second one into a much rarer key (Wang
-et al., "Local Similarity Search for Unstructured Text", 2016). Positions and a small bitmap (Sandes,
-Teodoro and Melo, "Bitmap Filter", 2020) discard nearly all false candidates inside the join, and the
-rest are scored on their whole trigram sets. None of these steps can lose a pair.
-"""
+"""Exact joins and groupings of texts by trigram similarity that never compare all pairs."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmario.functions.text import jaccard, trigrams
-from firmario.operators.frames import with_fields_once
-from firmario.operators.joins import SkewedTable, skew_join
-from firmario.sizing import spread
-from firmario.workspace import materialize, materialize_counting, materialize_if_large
-
-# Trigrams in fewer texts than this are all treated as equally rare, which keeps the frequency table small.
-RARE_BELOW = 4
-# From this many texts of a group on, the comparisons that a trigram causes cost more than pairing it.
-COMMON_FROM = 512
-# Comparisons grow with the square of a key's rows, so keys are split much earlier than in other joins.
-HOT_KEY_ROWS = 2_000
-
-_BITMAP = ("bits_0", "bits_1")
-_LEVELS_PER_DOUBLING = 8
-_HASH_BITS = 54
-# Keeps floating-point error from tightening a bound.
-_SLACK = 1e-9
+from firmario.operators.graph.components import connected_components
+from firmario.operators.joins import skew_join
+from firmario.operators.ranking import greatest_per_key
+from firmario.operators.trigram_keys import COMMON_FROM, KeyedTexts
+from firmario.workspace import materialize
 
-
-def similar_pairs(
-    df: DataFrame, column: str, threshold: float, within: Sequence[str] = (), common_from: int = COMMON_FROM
-) -> DataFrame:
-    """All pairs of distinct texts that agree on the ``within`` columns and reach the threshold.
-
-    Returns ``(*within, text_a, text_b, score)`` with ``text_a`` before ``text_b``.
-    """
-    sets = _trigram_sets(_distinct_texts(df, column, within, "a"), within, can_pair=F.count("*") > 1)
-    keys = _join_keys(sets, within, threshold, common_from)
-    # A text that is compared with no shorter one needs more overlap, and so fewer keys.
-    as_shorter = keys.filter(F.col("reach") >= _needed_overlap(threshold, F.col("size"), F.col("size")))
-    in_order = F.struct("size_a", "set_id_a") < F.struct("size_b", "set_id_b")
-    pairs = _scored(_candidates(as_shorter, keys, threshold).filter(in_order), sets, within, threshold)
-    first, second = F.least("text_a", "text_b"), F.greatest("text_a", "text_b")
-    return pairs.select(*within, first.alias("text_a"), second.alias("text_b"), "score")
+# Texts that need no comparing with each other are worth keeping apart from this many on.
+LARGE_FAMILY = 200
 
 
 def similarity_join(
@@ -66,108 +30,90 @@ def similarity_join(
 
     Returns ``(*within, left_column, right_column, score)``, once per distinct pair.
     """
-    texts = _distinct_texts(left, left_column, within, "a").union(_distinct_texts(right, right_column, within, "b"))
-    sets = _trigram_sets(texts, within, can_pair=F.bool_or(F.col("side") == "a") & F.bool_or(F.col("side") == "b"))
-    keys = _join_keys(sets, within, threshold, common_from)
-    candidates = _candidates(keys.filter("side = 'a'"), keys.filter("side = 'b'"), threshold)
-    return _scored(candidates, sets, within, threshold).toDF(*within, left_column, right_column, "score")
+
+    def side(df: DataFrame, column: str, name: str) -> DataFrame:
+        return df.select(*within, F.col(column).alias("text"), F.lit(name).alias("side"))
+
+    both = side(left, left_column, "a").union(side(right, right_column, "b")).dropna().distinct()
+    is_left = F.col("side") == "a"
+    texts = KeyedTexts(both, within, threshold, F.bool_or(is_left) & F.bool_or(~is_left), common_from)
+    pairs = texts.verified(texts.candidates(texts.keys.filter(is_left), texts.keys.filter(~is_left)))
+    return pairs.select(*within, F.col("text_a").alias(left_column), F.col("text_b").alias(right_column), "score")
+
+
+def similar_pairs(
+    df: DataFrame,
+    column: str,
+    threshold: float,
+    within: Sequence[str] = (),
+    owner: str | None = None,
+    common_from: int = COMMON_FROM,
+) -> DataFrame:
+    """All pairs of distinct texts that agree on the ``within`` columns and reach the threshold.
+
+    Returns ``(*within, text_a, text_b, score)`` with ``text_a`` before ``text_b``. With an ``owner`` column,
+    two texts that only one and the same owner uses are no pair, such as the numbered branches of a chain.
+    """
+    texts = _keyed_texts(df, column, threshold, within, owner, common_from)
+    family = [*within, "owner"]
+    if owner and _has_large_family(texts.sets.dropna(subset="owner"), family):
+        firsts = texts.sets.groupBy(*family).agg(F.min("set_id").alias("family"))
+        candidates = _candidates_across(texts, skew_join(texts.sets, firsts, family).select("set_id", "family"))
+    else:
+        candidates = _all_candidates(texts)
+    pairs = texts.verified(candidates).filter("(owner_a = owner_b) IS NOT TRUE")
+    return pairs.selectExpr(*within, "least(text_a, text_b) AS text_a", "greatest(text_a, text_b) AS text_b", "score")
 
 
-def _distinct_texts(df: DataFrame, column: str, within: Sequence[str], side: str) -> DataFrame:
-    return df.select(*within, F.col(column).alias("text")).dropna().distinct().withColumn("side", F.lit(side))
+def similar_groups(df: DataFrame, column: str, threshold: float, within: Sequence[str] = ()) -> DataFrame:
+    """``(*within, column, component)`` for the texts that a chain of similar texts links to another.
 
+    A large group of near copies is not paired. Its texts are first linked to one leader per key, which
+    connects nearly all of them, and afterwards only texts that are still apart are compared.
+    """
+    texts = _keyed_texts(df, column, threshold, within, None, COMMON_FROM)
+
+    def links(candidates: DataFrame) -> DataFrame:
+        return texts.verified(candidates).selectExpr("set_id_a AS src", "set_id_b AS dst")
 
-def _trigram_sets(texts: DataFrame, within: Sequence[str], can_pair: Column) -> DataFrame:
-    """The texts of the groups that can hold a pair, each with an id, its trigrams and its group's share."""
-    if within:
-        texts, n_texts = materialize_counting(texts)
-        shares = texts.groupBy(*within).agg(F.when(can_pair, F.count("*") / n_texts).alias("share"))
-        texts = skew_join(texts, materialize_if_large(shares.dropna()), within)
+    if _has_large_family(texts.sets, within):
+        leaders = materialize(greatest_per_key(texts.keys, ["key"], ["reach", "set_id"]))
+        to_leaders = materialize(links(texts.candidates(texts.keys, leaders).filter("set_id_a != set_id_b")))
+        edges = to_leaders.union(links(_candidates_across(texts, connected_components(to_leaders))))
     else:
-        texts = texts.withColumn("share", F.lit(1.0))
-    columns = {"set_id": F.monotonically_increasing_id(), "terms": trigrams("text")}
-    return materialize(spread(texts).withColumns(columns))
-
-
-def _needed_overlap(threshold: float, size_a: Column, size_b: Column) -> Column:
-    return (size_a + size_b) * (threshold / (1 + threshold)) - _SLACK
-
-
-def _ordered_sets(sets: DataFrame, within: Sequence[str], threshold: float) -> DataFrame:
-    """Per set: its bitmap and its rarest trigrams, as numbers whose high bits grow with their frequency."""
-    terms = sets.withColumn("size", F.size("terms")).withColumn("term", F.explode("terms"))
-    group, token = F.xxhash64(F.lit(0), *within), F.shiftrightunsigned(F.xxhash64("term"), 64 - _HASH_BITS)
-    tokens = terms.select("set_id", "side", "size", "share", group.alias("group"), token.alias("token"))
-    frequent = tokens.groupBy("token").count().filter(F.col("count") >= RARE_BELOW)
-    levels = frequent.select("token", F.floor(F.log2("count") * _LEVELS_PER_DOUBLING).alias("level"))
-    rank = F.shiftleft(F.coalesce("level", F.lit(0)), _HASH_BITS) + F.col("token")
-    bit = F.expr("shiftleft(1L, int(token % 64))")
-    word = F.shiftright("token", 6) % len(_BITMAP)
-    ordered = (
-        skew_join(tokens, materialize_if_large(levels), ["token"], "left")
-        .groupBy("set_id", "side", "size", "share", "group")
-        .agg(
-            F.sort_array(F.collect_list(rank)).alias("ranks"),
-            *[F.bit_or(F.when(word == i, bit).otherwise(0)).alias(name) for i, name in enumerate(_BITMAP)],
-        )
-    )
-    # The rarest trigram shared with any similar set is among this many first ones, the next one place later.
-    n_leading = (F.col("size") - F.ceil(F.col("size") * threshold - _SLACK) + 1).cast("int")
-    return ordered.withColumns({"n_leading": n_leading, "ranks": F.slice("ranks", 1, n_leading + 1)})
-
-
-def _join_keys(sets: DataFrame, within: Sequence[str], threshold: float, common_from: int) -> DataFrame:
-    """One row per set and key. ``reach`` caps the overlap with a set whose rarest shared trigrams it is."""
-    if not 0 < threshold <= 1:
-        raise ValueError(f"The threshold must be above 0 and at most 1, not {threshold}")
-    ordered = materialize(_ordered_sets(sets, within, threshold))
-    firsts = ordered.select("*", F.posexplode(F.slice("ranks", 1, F.col("n_leading"))).alias("i", "first"))
-    i, j, size = F.col("i"), F.col("j"), F.col("size")
-    frequency = F.pow(2.0, F.shiftright("first", _HASH_BITS) / _LEVELS_PER_DOUBLING)
-    is_rare = frequency * F.col("share") < common_from
-    # j = i stands for a key of one trigram: for rare ones, and for sets that one shared trigram can satisfy.
-    seconds = (
-        F.when(is_rare, F.array(i))
-        .when(F.col("n_leading") == size, F.sequence(i, size - 1))
-        .otherwise(F.sequence(i + 1, F.col("n_leading")))
-    )
-    return firsts.withColumn("j", F.explode(seconds)).select(
-        F.xxhash64("group", "first", F.col("ranks")[j]).alias("key"),
-        (size - j + (j > i).cast("int")).alias("reach"),
-        "set_id",
-        "side",
-        "size",
-        *_BITMAP,
-    )
-
-
-def _suffixed(df: DataFrame, suffix: str, columns: Sequence[str], keep: Sequence[str]) -> DataFrame:
-    return df.select(*keep, *[F.col(name).alias(f"{name}_{suffix}") for name in columns])
-
-
-def _candidates(left_keys: DataFrame, right_keys: DataFrame, threshold: float) -> DataFrame:
-    def side(keys: DataFrame, suffix: str) -> SkewedTable:
-        columns = _suffixed(keys, suffix, ["set_id", "size", "reach", *_BITMAP], keep=["key"])
-        return SkewedTable(columns, ["key"], HOT_KEY_ROWS)
-
-    def overlap_cap(own: str, other: str) -> Column:
-        # Each bit that only one set has stands for at least one trigram that the other lacks.
-        lacking = sum(F.expr(f"bit_count({word}_{own} & ~{word}_{other})") for word in _BITMAP)
-        return F.least(F.col(f"reach_{own}"), F.col(f"size_{own}") - lacking)
-
-    needed = _needed_overlap(threshold, F.col("size_a"), F.col("size_b"))
-    sharing_a_key = side(left_keys, "a").join_skewed(side(right_keys, "b"))
-    return sharing_a_key.filter((overlap_cap("a", "b") >= needed) & (overlap_cap("b", "a") >= needed))
-
-
-def _scored(candidates: DataFrame, sets: DataFrame, within: Sequence[str], threshold: float) -> DataFrame:
-    columns = ["set_id", "text", "terms"]
-    score = jaccard(F.col("n_shared"), F.size("terms_a"), F.size("terms_b"))
-    return (
-        materialize_if_large(candidates.select("set_id_a", "set_id_b").distinct())
-        .join(_suffixed(sets, "a", columns, keep=within), "set_id_a")
-        .join(_suffixed(sets, "b", columns, keep=within), ["set_id_b", *within])
-        .transform(with_fields_once, F.struct(F.size(F.array_intersect("terms_a", "terms_b")).alias("n_shared")))
-        .select(*within, "text_a", "text_b", score.alias("score"))
-        .filter(F.col("score") >= threshold)
-    )
+        edges = links(_all_candidates(texts))
+    labelled = texts.sets.join(connected_components(edges).withColumnRenamed("node", "set_id"), "set_id")
+    return labelled.select(*within, F.col("text").alias(column), "component")
+
+
+def _keyed_texts(
+    df: DataFrame, column: str, threshold: float, within: Sequence[str], owner: str | None, common_from: int
+) -> KeyedTexts:
+    sole_owner = F.when(F.min(owner) == F.max(owner), F.min(owner)) if owner else F.lit(None).cast("string")
+    uses = df.dropna(subset=[*within, column]).groupBy(*within, F.col(column).alias("text"))
+    texts = uses.agg(sole_owner.alias("owner"), F.lit("a").alias("side"))
+    return KeyedTexts(texts, within, threshold, F.count("*") > 1, common_from)
+
+
+def _has_large_family(sets: DataFrame, family: Sequence[str]) -> bool:
+    return not sets.groupBy(*family).count().filter(F.col("count") >= LARGE_FAMILY).isEmpty()
+
+
+def _all_candidates(texts: KeyedTexts) -> DataFrame:
+    # A text that is compared with no shorter one needs more overlap, and so fewer keys.
+    as_shorter = texts.keys.filter(F.col("reach") >= texts.needed_overlap(F.col("size"), F.col("size")))
+    in_order = F.struct("size_a", "set_id_a") < F.struct("size_b", "set_id_b")
+    return texts.candidates(as_shorter, texts.keys).filter(in_order)
+
+
+def _candidates_across(texts: KeyedTexts, families: DataFrame) -> DataFrame:
+    """The candidates from different families; ``families`` maps set ids to the id of one of their family.
+
+    At each key the largest family stands on one side of the join only, so its texts never meet each other.
+    """
+    keys = texts.keys.join(families.toDF("set_id", "family"), "set_id", "left")
+    keys = materialize(keys.withColumn("family", F.coalesce("family", "set_id")))
+    largest = greatest_per_key(keys.groupBy("key", "family").count(), ["key"], ["count", "family"])
+    outsiders = materialize(skew_join(keys, largest, ["key", "family"], "anti"))
+    across = texts.candidates(outsiders, keys).filter("family_a != family_b")
+    return across.selectExpr("least(set_id_a, set_id_b) AS set_id_a", "greatest(set_id_a, set_id_b) AS set_id_b")

@@ -130,18 +130,12 @@ class ResumableConsolidation:
 
     def run(self, incoming: str) -> int:
         """Read the shards whose path is new or whose size has changed, and return their number."""
-        shards = route_files(discover_archives(self.spark, incoming), self.layout.tables)
-        finished = self._finished()
-        pending = shards.dropna(subset="table_name").join(finished, ["path", "size_bytes"], "anti")
-        pending, n_pending = materialize_counting(pending)
-        log.info("%d shards of %s are new or changed", n_pending, self.table.name)
-        if n_pending:
-            run, attempt = (finished.agg(F.max("last_run")).first()[0] or 0) + 1, uuid.uuid4().hex
-            scan = scan_zipped_csv(pending, self.layout)
-            write_parquet(scan.records(self.table.name), paths.join(self.records_folder, f"attempt={attempt}"))
-            entries = scan.audit.select("path", "size_bytes", "status", "reason")
-            self.ledger.upsert(entries.withColumns({"last_run": F.lit(run), "attempt": F.lit(attempt)}))
-            report_problems("Rejected shard", rejected_shards(scan.audit), self.ledger.folder)
+        with scratch_scope(self.spark):
+            shards = route_files(discover_archives(self.spark, incoming), self.layout.tables).dropna()
+            pending, n_pending = materialize_counting(shards.join(self._finished(), ["path", "size_bytes"], "anti"))
+            log.info("%d shards of %s are new or changed", n_pending, self.table.name)
+            if n_pending:
+                self._read(pending)
         return n_pending
 
     def records(self) -> DataFrame:
@@ -159,6 +153,14 @@ class ResumableConsolidation:
         entries = self._finished().select("path", "last_run", (F.col("status") == ACCEPTED).alias("accepted"))
         return entries.join(counts, "path", "left").fillna({"n_rows": 0})
 
+    def _read(self, shards: DataFrame) -> None:
+        run, attempt = (self._finished().agg(F.max("last_run")).first()[0] or 0) + 1, uuid.uuid4().hex
+        scan = scan_zipped_csv(shards, self.layout)
+        write_parquet(scan.records(self.table.name), paths.join(self.records_folder, f"attempt={attempt}"))
+        entries = scan.audit.select("path", "size_bytes", "status", "reason")
+        self.ledger.upsert(entries.withColumns({"last_run": F.lit(run), "attempt": F.lit(attempt)}))
+        report_problems("Rejected shard", rejected_shards(scan.audit), self.ledger.folder)
+
     def _finished(self) -> DataFrame:
         if self.ledger.exists():
             return self.ledger.read()

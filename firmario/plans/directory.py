@@ -18,6 +18,7 @@ from firmario.register import (
     HEAD_OFFICE,
     LABELS,
     OPTED_IN,
+    legal_names,
     read_code_lists,
     read_table,
 )
@@ -32,6 +33,11 @@ def read_company_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "empresas").select(COMPANY, "razao_social")
 
 
+def legal_names_for(rows: DataFrame, companies: DataFrame) -> DataFrame:
+    """One legal name for each company number in ``rows``; while those are few, companies are not shuffled."""
+    return legal_names(skew_join(companies, rows.select(COMPANY).distinct(), [COMPANY], "semi"))
+
+
 def read_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The key, phone and email of every establishment row."""
     establishments = read_table(spark, data_dir, "estabelecimentos")

@@ -12,13 +12,13 @@ from firmario.layout import ORIGIN_COLUMNS
 from firmario.operators.constraints import check_lengths, exceeds_limits, rename_by_position
 from firmario.operators.decoding import decode_lookups
 from firmario.operators.joins import skew_join
+from firmario.plans.directory import legal_names_for, read_company_names
 from firmario.plans.relational import to_relational
 from firmario.register import (
     COMPANY,
     ESTABLISHMENT_KEY,
     REGISTER,
     is_active,
-    legal_names,
     read_code_lists,
     read_raw_table,
     read_table,
@@ -110,8 +110,7 @@ def prospect_list(
             is_main.alias("is_main"),
         )
     )
-    companies = read_table(spark, data_dir, "empresas").select(COMPANY, "razao_social")
-    names = legal_names(skew_join(companies, prospects.select(COMPANY).distinct(), [COMPANY], "semi"))
+    names = legal_names_for(prospects, read_company_names(spark, data_dir))
     towns = {"municipio_nome": ("municipio", read_code_lists(spark, data_dir)["municipios"])}
     contacts = decode_lookups(skew_join(prospects, names, [COMPANY]), towns)
     contacts = contacts.select("cnpj", "razao_social", "email", "municipio_nome", "is_main").distinct()

@@ -9,8 +9,8 @@ from firmario.functions.identifiers import typed_id, whole_id
 from firmario.operators.joins import join_children, skew_join
 from firmario.operators.ranking import top_k
 from firmario.operators.similarity_join import similar_pairs, similarity_join
-from firmario.plans.directory import read_company_names
-from firmario.register import COMPANY, ESTABLISHMENT_KEY, is_active, legal_names, read_table
+from firmario.plans.directory import legal_names_for, read_company_names
+from firmario.register import COMPANY, ESTABLISHMENT_KEY, is_active, read_table
 from firmario.workspace import materialize, materialize_if_large
 
 _NAME_PAIR = {"text_a": "name_a", "text_b": "name_b"}
@@ -33,7 +33,7 @@ def lookup_registry_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = read_table(spark, data_dir, "match_requests")
     requests = requests.select("request_id", typed_id("typed_id").alias("cnpj")).distinct()
     found = materialize_if_large(registered_ids(requests, read_table(spark, data_dir, "estabelecimentos")))
-    named = skew_join(found, legal_names(read_company_names(spark, data_dir)), [COMPANY], "left")
+    named = skew_join(found, legal_names_for(found, read_company_names(spark, data_dir)), [COMPANY], "left")
     outcome = F.when(F.isnull("cnpj"), "no_id").when(F.isnull(COMPANY), "unknown").otherwise("found")
     return skew_join(requests, named, ["cnpj"], "left").select(
         "request_id", "cnpj", outcome.alias("outcome"), "situacao_cadastral", "razao_social"
@@ -72,7 +72,7 @@ def similar_trade_names_in_municipality(spark: SparkSession, data_dir: str, thre
     """Confusable trade names that different active companies use in the same municipality."""
     active = read_table(spark, data_dir, "estabelecimentos").filter(is_active())
     uses = materialize_if_large(active.selectExpr("municipio", "nome_fantasia AS name", COMPANY).dropna().distinct())
-    pairs = similar_pairs(uses, "name", threshold, within=["municipio"]).withColumnsRenamed(_NAME_PAIR)
+    pairs = similar_pairs(uses, "name", threshold, within=["municipio"], owner=COMPANY).withColumnsRenamed(_NAME_PAIR)
     users = uses.groupBy("municipio", "name").count()
     for side in "ab":
         pairs = pairs.join(users.toDF("municipio", f"name_{side}", f"n_{side}"), ["municipio", f"name_{side}"])
@@ -91,7 +91,6 @@ def similar_trade_names_in_municipality(spark: SparkSession, data_dir: str, thre
         rarer_users.join(other_users, ["municipio", "other", COMPANY], "left")
         .groupBy("municipio", "name_a", "name_b", "score")
         .agg(n_companies.alias("n_companies"))
-        .filter(F.col("n_companies") >= 2)
     )
 
 

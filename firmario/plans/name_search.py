@@ -42,7 +42,8 @@ def fuzzy_probes(searches: DataFrame) -> DataFrame:
 def match_saved_searches(rows: DataFrame, field: str, searches: DataFrame, threshold: float) -> DataFrame:
     """Pair each row with every saved fuzzy search on a name column that it hits, adding id and score."""
     probes = fuzzy_probes(searches.filter(F.col("target_field") == field)).drop("target_field")
-    names = build_postings(spread(rows.select(field).dropna().distinct()), [field], trigrams(field))
+    # The names stay partitioned by themselves, so counting their shared trigrams needs no shuffle.
+    names = build_postings(spread(rows.select(field).dropna().distinct(), field), [field], trigrams(field))
     hits = materialize_if_large(search_postings(names, probes, threshold=threshold))
     return join_children(hits, rows, [field])
 

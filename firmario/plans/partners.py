@@ -4,16 +4,15 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmario.functions.values import valid_date
-from firmario.operators.graph.components import connected_components
 from firmario.operators.graph.distances import nearest_sources
 from firmario.operators.joins import skew_join
 from firmario.operators.overlap import overlapping_sets
 from firmario.operators.ranking import with_latest_before
-from firmario.operators.similarity_join import similar_pairs
+from firmario.operators.similarity_join import similar_groups
 from firmario.plans.demography import company_lifespans
 from firmario.register import AS_OF, COMPANY, PERSON_PARTNER, SUSPENDED, is_active, is_head_office, read_table
 from firmario.workspace import materialize, materialize_if_large
@@ -92,22 +91,15 @@ def successor_companies(spark: SparkSession, data_dir: str, within_days: int = 1
     )
 
 
-def _spelling(name: str) -> Column:
-    return F.to_json(F.array(DOCUMENT, name))
-
-
 def resolve_partner_identities(spark: SparkSession, data_dir: str, threshold: float = 0.6) -> DataFrame:
     """Merge the spellings of one person: the same document, and names linked by a chain of similar ones.
 
     The most used spelling becomes the identity's name.
     """
     rows = person_rows(read_table(spark, data_dir, "socios")).select(*PERSON, COMPANY)
-    similar = similar_pairs(rows, NAME, threshold, within=[DOCUMENT])
-    merged = connected_components(similar.select(_spelling("text_a"), _spelling("text_b")).toDF("src", "dst"))
-
-    labelled = skew_join(rows.withColumn("node", _spelling(NAME)), merged, ["node"], "left")
-    identity = F.coalesce("component", "node").alias("identity")
-    labelled = materialize_if_large(labelled.select(*PERSON, COMPANY, identity))
+    merged = materialize_if_large(similar_groups(rows, NAME, threshold, within=[DOCUMENT]))
+    identity = F.struct("component", F.when(F.isnull("component"), F.struct(*PERSON)).alias("alone")).alias("identity")
+    labelled = materialize(skew_join(rows, merged, PERSON, "left").select(*PERSON, COMPANY, identity))
     uses = materialize_if_large(labelled.groupBy("identity", *PERSON).count())
     names = uses.groupBy("identity").agg(
         F.min(F.struct(-F.col("count"), NAME))[NAME].alias("canonical_name"), F.count("*").alias("n_spellings")

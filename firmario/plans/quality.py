@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from firmario.functions.identifiers import check_digits, is_well_formed
 from firmario.functions.values import any_of, valid_date
 from firmario.operators.constraints import check_lengths, check_primary_key, missing_values
+from firmario.operators.frames import with_fields_once
 from firmario.operators.profiling import for_each_table
 from firmario.register import (
     AS_OF,
@@ -79,12 +80,13 @@ def orphans_and_unknown_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_registry_digits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Establishment keys that are malformed or whose check digits are wrong."""
-    expected = F.when(is_well_formed(*ESTABLISHMENT_KEY), check_digits(COMPANY, "cnpj_ordem"))
-    keys = read_table(spark, data_dir, "estabelecimentos").withColumn("expected_dv", expected)
-    problem = F.when(F.isnull("expected_dv"), "malformed").otherwise("wrong_digits")
+    due_digits, is_id = check_digits(COMPANY, "cnpj_ordem").alias("dv"), F.col("is_id")
+    checks = F.struct(is_well_formed(*ESTABLISHMENT_KEY).alias("is_id"), due_digits)
+    problem = F.when(is_id, "wrong_digits").otherwise("malformed")
     return (
-        keys.filter(F.coalesce(F.col("expected_dv") != F.col("cnpj_dv"), F.lit(True)))
-        .groupBy(*ESTABLISHMENT_KEY, problem.alias("problem"), "expected_dv")
+        with_fields_once(read_table(spark, data_dir, "estabelecimentos"), checks)
+        .filter(~is_id | (F.col("dv") != F.col("cnpj_dv")))
+        .groupBy(*ESTABLISHMENT_KEY, problem.alias("problem"), F.when(is_id, F.col("dv")).alias("expected_dv"))
         .agg(F.count("*").alias("n_rows"))
     )
 

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 
 SMALL_INPUT_SETTING = "spark.firmario.smallInputBytes"
 DEFAULT_SMALL_INPUT_BYTES = 16 << 20
-# Half a usual Parquet row group: with less than this per core, most cores would have nothing to read.
-_BUSY_BYTES_PER_CORE = 64 << 20
+# With less input than this per core, most cores would get no row group to read.
+_BUSY_BYTES_PER_CORE = 8 << 20
 
 
 def input_bytes(df: DataFrame) -> int:
@@ -36,7 +36,7 @@ def task_count(df: DataFrame) -> int:
     return max(cores, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
-def spread(df: DataFrame) -> DataFrame:
+def spread(df: DataFrame, *by: str) -> DataFrame:
     """Deal the rows out to all cores before heavy per-row work, unless the input has row groups enough."""
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if input_bytes(df) < cores * _BUSY_BYTES_PER_CORE else df
+    return df.repartition(cores, *by) if input_bytes(df) < cores * _BUSY_BYTES_PER_CORE else df

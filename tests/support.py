@@ -12,6 +12,7 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager, redirect_stdout
 from dataclasses import dataclass
 from datetime import datetime
+from functools import cache
 from pathlib import Path
 
 import pyarrow as pa
@@ -160,6 +161,7 @@ def expected_refresh_counts(shards: list[Shard]) -> list[tuple]:
     ]
 
 
+@cache
 def plain_trigrams(text: str | None) -> set[str]:
     words = "".join(c if c.isalpha() or c.isdecimal() else " " for c in (text or "").lower()).split()
     return {f"  {word} "[i : i + 3] for word in words for i in range(len(word) + 1)}

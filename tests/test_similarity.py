@@ -1,13 +1,15 @@
 import random
+from collections import defaultdict
 from itertools import combinations, product
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from firmario.operators.frames import literal_frame
 from firmario.operators.overlap import overlapping_sets
 from firmario.operators.search import fuzzy_filter
-from firmario.operators.similarity_join import similar_pairs, similarity_join
+from firmario.operators.similarity_join import similar_groups, similar_pairs, similarity_join
 from firmario.plans.matching import approx_similar_legal_names
 from firmario.plans.name_search import NameIndex, read_names
 from tests.comparison import assert_same_rows
@@ -36,10 +38,42 @@ def distinct(rows):
 @pytest.mark.parametrize("threshold, common_from", [(0.2, 0), (0.5, 20), (0.7, 0), (0.8, 10_000), (1.0, 0)])
 def test_no_similar_pair_is_missed(spark, threshold, common_from):
     rows = random_texts(1, 300)
-    pairs = similar_pairs(literal_frame(spark, rows, "g STRING, t STRING"), "t", threshold, ["g"], common_from)
+    texts = literal_frame(spark, rows, "g STRING, t STRING")
+    pairs = similar_pairs(texts, "t", threshold, ["g"], common_from=common_from)
     assert_same_rows(pairs, scored(combinations(distinct(rows), 2), threshold))
 
 
+@pytest.mark.parametrize("n_texts", [100, 1200])
+def test_texts_of_one_sole_owner_are_no_pair(spark, n_texts):
+    rows = [(*row, "chain" if i % 5 else str(i % 3)) for i, row in enumerate(random_texts(5, n_texts))]
+    owners = defaultdict(set)
+    for group, text, owner in rows:
+        owners[group, text].add(owner)
+    similar = scored(combinations(distinct(owners), 2), 0.7)
+    expected = [(group, a, b, score) for group, a, b, score in similar if len(owners[group, a] | owners[group, b]) > 1]
+    texts = literal_frame(spark, rows, "g STRING, t STRING, o STRING")
+    assert_same_rows(similar_pairs(texts, "t", 0.7, ["g"], owner="o"), expected)
+
+
+@pytest.mark.parametrize("n_texts", [150, 900])
+def test_groups_are_the_chains_of_similar_texts(spark, n_texts):
+    rows = random_texts(6, n_texts)
+    groups = {row: frozenset([row]) for row in distinct(rows)}
+    for group, a, b, _ in scored(combinations(distinct(rows), 2), 0.65):
+        merged = groups[group, a] | groups[group, b]
+        groups.update(dict.fromkeys(merged, merged))
+    labelled = similar_groups(literal_frame(spark, rows, "g STRING, t STRING"), "t", 0.65, ["g"])
+    found = labelled.groupBy("component").agg(F.sort_array(F.collect_list(F.struct("g", "t")))).drop("component")
+    assert_same_rows(found, [(sorted(members),) for members in set(groups.values()) if len(members) > 1])
+
+
+def test_a_crowd_of_near_copies_is_not_paired(spark):
+    name = "concat('PADARIA E CONFEITARIA SOL NASCENTE FILIAL ', id) AS t"
+    branches = spark.range(50_000).selectExpr(name, "if(id = 0, 'imitator', 'chain') AS o")
+    assert similar_groups(branches, "t", 0.6).groupBy("component").count().select("count").collect() == [(50_000,)]
+    assert similar_pairs(branches, "t", 0.6, owner="o").count() == 49_999
+
+
 def test_two_tables_are_joined_exactly_with_split_keys(spark, as_if_large):
     left, right = random_texts(2, 100), random_texts(3, 300)
     frames = literal_frame(spark, left, "g STRING, l STRING"), literal_frame(spark, right, "g STRING, r STRING")
