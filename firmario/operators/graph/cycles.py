@@ -23,9 +23,7 @@ def strong_components(edges: DataFrame) -> DataFrame:
     rest of the graph falls into smaller pieces, which are treated likewise.
     """
     # Hash order makes labels spread along a chain in a logarithmic number of passes, whatever its ids.
-    scrambled = [
-        F.struct(F.xxhash64(end).alias("hash"), F.col(end).alias("id")).alias(end) for end in ("src", "dst")
-    ]
+    scrambled = [F.struct(F.xxhash64(end).alias("hash"), F.col(end).alias("id")).alias(end) for end in ("src", "dst")]
     found = [edges.select(F.col("src").alias("node"), F.col("src").alias("component")).limit(0)]
     edges, n_edges = _trim(edges.select(*scrambled))
     while n_edges:

@@ -23,6 +23,7 @@ DEFAULT_HOT_KEY_ROWS = 100_000
 # Where both sides repeat a key, work grows with the square of its rows, so it is split much earlier.
 HOT_KEY_ROWS_WHEN_PAIRING = 2_000
 MAX_HOT_KEYS = 1_000
+MAX_BROADCAST_ROWS = 250_000
 # A key that is just hot appears this often in the sample.
 _SAMPLED_PER_HOT_KEY = 50
 
@@ -66,6 +67,9 @@ class SkewedTable:
         return self._salted_join(other.rows, other.hot_keys, "inner")
 
     def _salted_join(self, other: DataFrame, other_hot_keys: Mapping[int, int], how: str) -> DataFrame:
+        if self.rows.select(*self.keys).dtypes != other.select(*self.keys).dtypes:
+            # Equal keys of different types have different hashes, and would get different salts.
+            return self.rows.join(other, self.keys, how)
         max_salts = 4 * max(task_count(self.rows), task_count(other))
         shares = []
         for key in self.hot_keys.keys() | other_hot_keys.keys():
@@ -86,6 +90,14 @@ class SkewedTable:
         return marked.select(*rows.columns, salt.alias("_salt"))
 
 
+def broadcast_if_few(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Count a table of narrow rows, and mark it for a broadcast if they are few or else for a shuffle.
+
+    This is for exploded tables, which Spark takes to be as small as they were before the explosion.
+    """
+    return F.broadcast(df) if fits_broadcast(df) and df.count() <= max_rows else df.hint("merge")
+
+
 def skew_join(many: DataFrame, few: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join a table whose keys may be hot with one that has few rows per key."""
     return SkewedTable(many, keys).join(few, how)

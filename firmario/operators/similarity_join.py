@@ -78,7 +78,7 @@ def similar_groups(df: DataFrame, column: str, threshold: float, within: Sequenc
 
     if _has_large_family(texts.sets, within):
         leaders = materialize(greatest_per_key(texts.keys, ["key"], ["reach", "set_id"]))
-        to_leaders = materialize(links(texts.candidates(texts.keys, leaders).filter("set_id_a != set_id_b")))
+        to_leaders = materialize(links(texts.candidates(leaders, texts.keys).filter("set_id_a != set_id_b")))
         edges = to_leaders.union(links(_candidates_across(texts, connected_components(to_leaders))))
     else:
         edges = links(_all_candidates(texts))

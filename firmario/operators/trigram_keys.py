@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from firmario.functions.text import jaccard, trigrams
 from firmario.operators.frames import with_fields_once
-from firmario.operators.joins import HOT_KEY_ROWS_WHEN_PAIRING, SkewedTable, skew_join
+from firmario.operators.joins import HOT_KEY_ROWS_WHEN_PAIRING, SkewedTable, broadcast_if_few, skew_join
 from firmario.sizing import spread
 from firmario.workspace import materialize, materialize_counting, materialize_if_large
 
@@ -54,7 +54,7 @@ class KeyedTexts:
         self.threshold = threshold
         numbered = {"set_id": F.monotonically_increasing_id(), "terms": trigrams("text")}
         self.sets = materialize(spread(self._with_group_share(texts, can_pair)).withColumns(numbered))
-        self.keys = self._keys(materialize(self._rarest_trigrams()), common_from)
+        self.keys = self._keys(materialize(spread(self._rarest_trigrams())), common_from)
 
     def needed_overlap(self, size_a: Column, size_b: Column) -> Column:
         """How many trigrams two sets of these sizes must share."""
@@ -72,7 +72,7 @@ class KeyedTexts:
             return F.expr(f"least(reach_{own}, size_{own} - ({lacking}))")
 
         needed = self.needed_overlap(F.col("size_a"), F.col("size_b"))
-        sharing_a_key = side(left_keys, "a").join_skewed(side(right_keys, "b"))
+        sharing_a_key = side(broadcast_if_few(left_keys), "a").join_skewed(side(right_keys, "b"))
         return sharing_a_key.filter((overlap_cap("a", "b") >= needed) & (overlap_cap("b", "a") >= needed))
 
     def verified(self, candidates: DataFrame) -> DataFrame:

@@ -47,7 +47,7 @@ _READ_WHOLE_BYTES = 1 << 20
 _BLOCKS_PER_BATCH = 8
 # Small row groups let the scan split the blocks of one shard among tasks.
 _BLOCK_STORAGE = {
-    "parquet.block.size": str(8 << 20),
+    "parquet.block.size": str(4 << 20),
     "parquet.page.size.row.check.min": "1",
     "parquet.page.size.row.check.max": "4",
     "parquet.enable.dictionary": "false",
@@ -120,7 +120,8 @@ def _unpack_all(manifest: DataFrame, layout: Layout, keep_blocks: bool) -> DataF
         files = balance_files(routed.select("path", "table_name", "size_bytes", "location"))
     tables = {name: CsvBlocks(table.column_names, layout.dialect) for name, table in layout.tables.items()}
     work = partial(_unpack, tables=tables, keep_blocks=keep_blocks)
-    return for_each_file(files, work, _UNPACKED, _BLOCKS_PER_BATCH)
+    # With the blocks of one table stored together, the scan for another table skips them.
+    return for_each_file(files.sortWithinPartitions("table_name"), work, _UNPACKED, _BLOCKS_PER_BATCH)
 
 
 def _parse_blocks(batches: Iterator[pa.RecordBatch], blocks: CsvBlocks) -> Iterator[pa.RecordBatch]:

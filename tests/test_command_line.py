@@ -46,3 +46,12 @@ def test_archives_are_fetched_consolidated_and_profiled(spark, tmp_path, capsys)
     capsys.readouterr()
     main(["profile", str(tmp_path / "tables")])
     assert "|paises|2|2|codigo,descricao|" in capsys.readouterr().out.replace(" ", "")
+
+
+@pytest.mark.parametrize("command", [["consolidate", "--resume", "paises"], ["stream", "--table", "paises", "shards"]])
+def test_a_second_run_picks_up_new_shards(spark, tmp_path, capsys, command):
+    for name in ("Paises0.zip", "Paises1.zip"):
+        capsys.readouterr()
+        main([*command, write_files(tmp_path / "incoming", {name: zipped("1;a")}), str(tmp_path / "output")])
+    shown = capsys.readouterr().out
+    assert shown.count("Paises0.zip") == shown.count("Paises1.zip") == 1
