@@ -1,3 +1,4 @@
+-- Decodes only the entity for an ampersand; the job decodes all.
 WITH tags AS (
     SELECT url, source_name, base_url, regexp_extract_all(
         regexp_replace(html, '(?is)<!--.*?-->|<script\b.*?</script>', '', 'g'),

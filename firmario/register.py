@@ -80,7 +80,8 @@ def has_stacked_code_lists(spark: SparkSession, data_dir: str) -> bool:
 def read_code_lists(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """The six ``(codigo, descricao)`` lookup tables by name, however the folder keeps them."""
     if not has_stacked_code_lists(spark, data_dir):
-        return {name: read_table(spark, data_dir, name) for name in CODE_LISTS}
+        lists = {name: spark.read.parquet(paths.join(data_dir, f"{name}.parquet")) for name in CODE_LISTS}
+        return {name: codes.toDF("codigo", "descricao") for name, codes in lists.items()}
     stacked = read_table(spark, data_dir, "code_lists")
     return {name: stacked.filter(F.col("list_name") == name).drop("list_name") for name in CODE_LISTS}
 

@@ -11,18 +11,23 @@ from pyspark.sql.types import StructType
 
 from firmario.operators.frames import union_all
 from firmario.operators.ranking import greatest_per_key
+from firmario.sizing import input_bytes
 from firmario.sources import paths
 
 REMOVED = "_removed"
-_VERSION = re.compile(r"[0-9]{8}-(full|changes)")
+# The table is written in full again once its changes take this share of its size.
+REWRITE_SHARE = 0.25
+
+# A folder holds the full table, one upsert's changes, or all changes since the full table, merged.
+_FOLDER_NAME = re.compile(r"[0-9]{8}-(full|changes|merged)")
 
 
 class KeyedTable:
     """A table with one row per non-null key, kept as a full version and the changes made since.
 
     Every write goes to a new numbered folder and counts only once it is complete, so a stopped job leaves
-    the previous table readable. An upsert costs as much as its changes; after ``max_changes`` of them the
-    table is written in full again. Nothing is ever deleted: see :meth:`superseded_folders`.
+    the previous table readable. An upsert costs as much as its changes, and after ``max_changes`` of them
+    they are merged. There must be one writer at a time. Nothing is deleted: see :meth:`superseded_folders`.
     """
 
     def __init__(
@@ -41,21 +46,11 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The table as of now; later writes do not affect the frame."""
-        folders = self._current_folders()
-        if not folders:
-            raise FileNotFoundError(f"No complete version in {self.folder}")
-        if self._schema is None:
-            self._schema = self.spark.read.parquet(folders[0]).schema
-        full = self.spark.read.schema(self._schema).parquet(folders[0])
-        if len(folders) == 1:
+        full, changes = self._full_and_changes()
+        if changes is None:
             return full
-        reader = self.spark.read.schema(StructType(list(self._schema)).add(REMOVED, "boolean"))
-        changes = union_all(
-            reader.parquet(folder).withColumn("_version", F.lit(i)) for i, folder in enumerate(folders[1:])
-        )
-        latest = changes if len(folders) == 2 else greatest_per_key(changes, self.key, ["_version"])
-        kept = full.join(changes.select(*self.key), self.key, "anti")
-        return latest.filter(~F.col(REMOVED)).selectExpr(*full.columns).unionByName(kept)
+        kept = full.join(changes, self.key, "anti")
+        return changes.filter(~F.col(REMOVED)).selectExpr(*full.columns).unionByName(kept)
 
     def replace(self, rows: DataFrame) -> None:
         """Make the given rows the whole table."""
@@ -69,26 +64,50 @@ class KeyedTable:
         n_folders = len(self._current_folders())
         if n_folders == 0:
             self.replace(changes.filter(~F.col(REMOVED)).drop(REMOVED))
-            return
-        self._write(changes, "changes")
+        else:
+            self._write(changes, "changes")
         if n_folders >= self.max_changes:
-            self.replace(self.read())
+            self._merge_changes()
 
     def superseded_folders(self) -> list[str]:
-        """Folders older than the current full version, which may be expired once no job still reads them."""
+        """Folders that the table no longer needs, which may be expired once no job still reads them."""
         current = self._current_folders()
-        return [folder for folder in self._all_folders() if current and folder < current[0]]
+        return [folder for folder in self._all_folders() if current and folder < current[-1] and folder not in current]
+
+    def _merge_changes(self) -> None:
+        full, changes = self._full_and_changes()
+        if input_bytes(changes) < REWRITE_SHARE * input_bytes(full):
+            self._write(changes, "merged")
+        else:
+            self.replace(self.read())
+
+    def _full_and_changes(self) -> tuple[DataFrame, DataFrame | None]:
+        """The last full version, and the latest change of each key since then if there are any."""
+        folders = self._current_folders()
+        if not folders:
+            raise FileNotFoundError(f"No complete version in {self.folder}")
+        if self._schema is None:
+            self._schema = self.spark.read.parquet(folders[0]).schema
+        full = self.spark.read.schema(self._schema).parquet(folders[0])
+        reader = self.spark.read.schema(StructType(list(self._schema)).add(REMOVED, "boolean"))
+        upserts = [reader.parquet(folder) for folder in folders[1:]]
+        if len(upserts) <= 1:
+            return full, next(iter(upserts), None)
+        numbered = union_all(changes.withColumn("_order", F.lit(i)) for i, changes in enumerate(upserts))
+        return full, greatest_per_key(numbered, self.key, ["_order"]).drop("_order")
 
     def _all_folders(self) -> list[str]:
-        names = filter(_VERSION.fullmatch, paths.child_names(self.spark, self.folder))
+        names = filter(_FOLDER_NAME.fullmatch, paths.child_names(self.spark, self.folder))
         return [paths.join(self.folder, name) for name in names]
 
     def _current_folders(self) -> list[str]:
-        current = []
+        current: list[str] = []
         for folder in reversed(self._all_folders()):
-            if paths.is_complete(self.spark, folder):
+            is_full = folder.endswith("-full")
+            was_merged = bool(current) and current[0].endswith("-merged") and not is_full
+            if not was_merged and paths.is_complete(self.spark, folder):
                 current.insert(0, folder)
-                if folder.endswith("-full"):
+                if is_full:
                     break
         return current
 

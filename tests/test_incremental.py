@@ -22,16 +22,19 @@ def deliveries(spark, *units):
     return register_rows(spark, "estabelecimentos_monthly", units)
 
 
-def test_upserts_and_removals_survive_reopening_and_rewriting(spark, tmp_path):
-    expected = {}
-    for step in range(6):
-        changes = [(step % 3, step, False), (step + 10, step, False), (step + 8, None, True)]
+@pytest.mark.parametrize("n_bystanders, written", [(0, "00000005-full"), (20_000, "00000005-merged")])
+def test_upserts_and_removals_survive_reopening_and_merging(spark, tmp_path, n_bystanders, written):
+    expected = {8: 0, 9: 0} | {-key: key for key in range(1, n_bystanders)}
+    KeyedTable(spark, str(tmp_path), ["k"]).upsert(literal_frame(spark, expected.items(), "k INT, v INT"))
+    for step in range(4):
+        changes = [(step % 2, step, False), (step + 10, step, False), (step + 8, None, True)]
         table = KeyedTable(spark, str(tmp_path), ["k"], max_changes=3)
         table.upsert(literal_frame(spark, changes, "k INT, v INT, _removed BOOLEAN"))
-        expected |= {step % 3: step, step + 10: step}
-        expected.pop(step + 8, None)
+        expected |= {step % 2: step, step + 10: step}
+        del expected[step + 8]
         assert_same_rows(table.read(), expected.items())
-    assert len(table.superseded_folders()) == 4
+    assert (tmp_path / written).exists()
+    assert len(table.superseded_folders()) == (3 if n_bystanders else 4)
 
 
 def test_a_failed_write_leaves_the_previous_table(spark, tmp_path):
