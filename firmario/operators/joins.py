@@ -27,75 +27,66 @@ MAX_BROADCAST_ROWS = 250_000
 # A key that is just hot appears this often in the sample.
 _SAMPLED_PER_HOT_KEY = 50
 
+HotKeys = Mapping[int, int]
+
+
+def find_hot_keys(rows: DataFrame, keys: Sequence[str], hot_key_rows: int | None = None) -> HotKeys:
+    """Hashes of the hottest keys, at most ``MAX_HOT_KEYS``, and how many tasks' worth of rows each holds."""
+    configured = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    rows_per_task = min(configured, hot_key_rows or configured)
+    fraction = min(1.0, _SAMPLED_PER_HOT_KEY / rows_per_task)
+    sample = rows.select(F.xxhash64(*keys).alias("key")).sample(fraction, seed=0)
+    counts = sample.groupBy("key").count().filter(F.col("count") > rows_per_task * fraction)
+    hottest = counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS)
+    return {key: math.ceil(count / fraction / rows_per_task) for key, count in hottest}
+
+
+def _with_salt(rows: DataFrame, keys: Sequence[str], salts: DataFrame, side: str) -> DataFrame:
+    # Unlike a random number, the partition id is the same when a lost task is run again; unlike a hash of
+    # the row, it also separates identical copies.
+    own_salt = F.array(F.spark_partition_id() % F.col("_n_salts"))
+    every_salt = F.sequence(F.lit(0), F.coalesce(F.col("_n_salts") - 1, F.lit(0)))
+    salt = F.explode(F.when(F.col("_spread_side") == side, own_salt).otherwise(every_salt))
+    # The broadcast table has at most MAX_HOT_KEYS rows per side.
+    marked = rows.join(F.broadcast(salts), F.xxhash64(*keys) == F.col("_hash"), "left")
+    return marked.select(*rows.columns, salt.alias("_salt"))
+
+
+def _shuffle_join(
+    left: DataFrame, hot_left: HotKeys, right: DataFrame, hot_right: HotKeys, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join by shuffling both sides; each hot key is spread on its heavier side and copied on the other."""
+    # Equal keys of different types have different hashes, and would get different salts.
+    if not (hot_left or hot_right) or left.select(*keys).dtypes != right.select(*keys).dtypes:
+        return left.join(right.hint("merge"), list(keys), how)
+    max_salts, shares = 4 * max(task_count(left), task_count(right)), []
+    for key in hot_left.keys() | hot_right.keys():
+        n_left, n_right = hot_left.get(key, 0), hot_right.get(key, 0)
+        shares.append((key, min(max(n_left, n_right), max_salts), "left" if n_left >= n_right else "right"))
+    salts = literal_frame(left.sparkSession, shares, "_hash BIGINT, _n_salts INT, _spread_side STRING")
+    left, right = _with_salt(left, keys, salts, "left"), _with_salt(right, keys, salts, "right")
+    return left.join(right.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
 
 class SkewedTable:
-    """One side of a join whose keys may be hot. It is sampled at most once, however often it is joined."""
+    """A table whose keys may be hot. It is sampled at most once, however often it is joined."""
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], hot_key_rows: int | None = None) -> None:
-        configured = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
         self.rows = rows
         self.keys = list(keys)
-        self.hot_key_rows = min(configured, hot_key_rows or configured)
-
-    @cached_property
-    def _is_small(self) -> bool:
-        return is_small(self.rows)
+        self._is_small = is_small(rows)
 
     @cached_property
-    def hot_keys(self) -> dict[int, int]:
-        """Hashes of the hottest keys, at most ``MAX_HOT_KEYS``, and how many tasks' worth each holds."""
-        if self._is_small:
-            return {}
-        fraction = min(1.0, _SAMPLED_PER_HOT_KEY / self.hot_key_rows)
-        sample = self.rows.select(F.xxhash64(*self.keys).alias("key")).sample(fraction, seed=0)
-        counts = sample.groupBy("key").count().filter(F.col("count") > self.hot_key_rows * fraction)
-        hottest = counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS)
-        return {key: math.ceil(count / fraction / self.hot_key_rows) for key, count in hottest}
+    def _hot_keys(self) -> HotKeys:
+        return find_hot_keys(self.rows, self.keys)
 
     def join(self, other: DataFrame, how: str = "inner") -> DataFrame:
         """Inner, left, semi or anti join with a table that has few rows per key."""
         if how not in ("inner", "left", "semi", "anti"):
             raise ValueError(f"A {how} join would repeat the copied rows")
-        if self._is_small or fits_broadcast(other) or not self.hot_keys:
+        if self._is_small or fits_broadcast(other) or not self._hot_keys:
             return self.rows.join(other, self.keys, how)
-        return self._salted_join(other, {}, how)
-
-    def join_skewed(self, other: SkewedTable) -> DataFrame:
-        """Inner join where either side may have hot keys; each key is spread on its heavier side."""
-        if not self.hot_keys and not other.hot_keys:
-            return self.rows.join(other.rows, self.keys)
-        return self._salted_join(other.rows, other.hot_keys, "inner")
-
-    def _salted_join(self, other: DataFrame, other_hot_keys: Mapping[int, int], how: str) -> DataFrame:
-        if self.rows.select(*self.keys).dtypes != other.select(*self.keys).dtypes:
-            # Equal keys of different types have different hashes, and would get different salts.
-            return self.rows.join(other, self.keys, how)
-        max_salts = 4 * max(task_count(self.rows), task_count(other))
-        shares = []
-        for key in self.hot_keys.keys() | other_hot_keys.keys():
-            left, right = self.hot_keys.get(key, 0), other_hot_keys.get(key, 0)
-            shares.append((key, min(max(left, right), max_salts), "left" if left >= right else "right"))
-        salts = literal_frame(other.sparkSession, shares, "_hash BIGINT, _n_salts INT, _spread_side STRING")
-        left, right = self._with_salt(self.rows, salts, "left"), self._with_salt(other, salts, "right")
-        return left.join(right, [*self.keys, "_salt"], how).drop("_salt")
-
-    def _with_salt(self, rows: DataFrame, salts: DataFrame, side: str) -> DataFrame:
-        # Unlike a random number, the partition id is the same when a lost task is run again; unlike a
-        # hash of the row, it also separates identical copies.
-        own_salt = F.array(F.spark_partition_id() % F.col("_n_salts"))
-        every_salt = F.sequence(F.lit(0), F.coalesce(F.col("_n_salts") - 1, F.lit(0)))
-        salt = F.explode(F.when(F.col("_spread_side") == side, own_salt).otherwise(every_salt))
-        # The broadcast table has at most MAX_HOT_KEYS rows per side.
-        marked = rows.join(F.broadcast(salts), F.xxhash64(*self.keys) == F.col("_hash"), "left")
-        return marked.select(*rows.columns, salt.alias("_salt"))
-
-
-def broadcast_if_few(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Count a table of narrow rows, and mark it for a broadcast if they are few or else for a shuffle.
-
-    This is for exploded tables, which Spark takes to be as small as they were before the explosion.
-    """
-    return F.broadcast(df) if fits_broadcast(df) and df.count() <= max_rows else df.hint("merge")
+        return _shuffle_join(self.rows, self._hot_keys, other, {}, self.keys, how)
 
 
 def skew_join(many: DataFrame, few: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -104,8 +95,21 @@ def skew_join(many: DataFrame, few: DataFrame, keys: Sequence[str], how: str = "
 
 
 def join_children(parent: DataFrame, child: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Pair each parent row with each child row of the same non-null key; either side may repeat keys."""
+    """Pair each parent row with each child row of the same non-null key; either side may have hot keys."""
     parent, child = parent.dropna(subset=list(keys)), child.dropna(subset=list(keys))
     if (is_small(parent) and is_small(child)) or fits_broadcast(parent) or fits_broadcast(child):
         return parent.join(child, list(keys))
-    return SkewedTable(parent, keys).join_skewed(SkewedTable(child, keys))
+    return _shuffle_join(parent, find_hot_keys(parent, keys), child, find_hot_keys(child, keys), keys)
+
+
+def join_many_to_many(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], max_broadcast_rows: int = MAX_BROADCAST_ROWS
+) -> DataFrame:
+    """Inner join of narrow tables that both repeat their keys, such as exploded terms; ``left`` is the smaller.
+
+    Spark takes an exploded table to be as small as it was before, so rows are counted before any broadcast.
+    """
+    if fits_broadcast(left) and left.count() <= max_broadcast_rows:
+        return F.broadcast(left).join(right, list(keys))
+    hot_left, hot_right = (find_hot_keys(side, keys, HOT_KEY_ROWS_WHEN_PAIRING) for side in (left, right))
+    return _shuffle_join(left, hot_left, right, hot_right, keys)

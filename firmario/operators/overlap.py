@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmario.functions.text import jaccard
-from firmario.operators.joins import HOT_KEY_ROWS_WHEN_PAIRING, SkewedTable, skew_join
+from firmario.operators.joins import join_many_to_many, skew_join
+from firmario.sizing import spread
 from firmario.workspace import materialize, materialize_if_large
 
 
@@ -26,16 +27,14 @@ def overlapping_sets(memberships: DataFrame, owner: str, member: str, min_shared
     shared = ranked.filter(F.col("member.count") > 1)
     shared = materialize(skew_join(shared, owners.filter(F.col("size") >= min_shared), ["owner"]))
 
-    def side(suffix: str) -> SkewedTable:
+    def side(suffix: str) -> DataFrame:
         described = [F.col(name).alias(f"{name}_{suffix}") for name in ("owner", "size", "commonest")]
-        rarer = shared.filter(F.col("member") != F.col("commonest")).select("member", *described)
-        return SkewedTable(rarer, ["member"], HOT_KEY_ROWS_WHEN_PAIRING)
+        return shared.filter(F.col("member") != F.col("commonest")).select("member", *described)
 
     # Only the rarer of the two members left out can also belong to the other owner.
     a_is_rarer = F.col("commonest_a") <= F.col("commonest_b")
     pairs = (
-        side("a")
-        .join_skewed(side("b"))
+        join_many_to_many(side("a"), spread(side("b")), ["member"])
         .filter(F.col("owner_a") < F.col("owner_b"))
         .withColumn("member", F.least("commonest_a", "commonest_b"))
         .withColumn("owner", F.when(a_is_rarer, F.col("owner_b")).otherwise(F.col("owner_a")))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmario.functions.text import jaccard
-from firmario.operators.joins import broadcast_if_few, join_children
+from firmario.operators.joins import join_many_to_many
 from firmario.sources.tables import write_parquet
 
 # Up to this many probe terms are pushed into the scan of a stored index; more are only joined.
@@ -47,8 +47,7 @@ def search_postings(
     intersection over union reaches the threshold: the columns of both, ``n_matched`` and ``score``.
     """
     n_entry, n_probe = F.col("n_terms"), F.col("_probe_terms")
-    probes = broadcast_if_few(probes.withColumnRenamed("n_terms", "_probe_terms"))
-    matches = join_children(probes, postings, [*scope, "term"])
+    matches = join_many_to_many(probes.withColumnRenamed("n_terms", "_probe_terms"), postings, [*scope, "term"])
     comparable = matches.filter(F.least(n_entry, n_probe) / F.greatest(n_entry, n_probe) >= threshold)
     pair = [column for column in matches.columns if column != "term"]
     counted = comparable.groupBy(*pair).agg(F.count("*").cast("int").alias("n_matched"))

@@ -45,6 +45,12 @@ def fuzzy_filter(df: DataFrame, column: str, query: str, threshold: float = DEFA
     return with_similarity(df.filter(ceiling >= threshold), column, query).filter(F.col("score") >= threshold)
 
 
+def best_scores(df: DataFrame, tie_break: Sequence[str], k: int, by: Sequence[str] = ()) -> DataFrame:
+    """The first ``k`` rows by falling ``score`` and then by ``tie_break``, as far as the table has those columns."""
+    order = {"score": F.desc("score")} | {name: F.asc_nulls_last(name) for name in tie_break}
+    return top_k(df, [rule for name, rule in order.items() if name in df.columns], k, by)
+
+
 def fuzzy_top_k(
     parents: DataFrame,
     children: DataFrame,
@@ -59,12 +65,7 @@ def fuzzy_top_k(
 
     Pairs rank by score, then ascending by the ``tie_break`` columns of either table, nulls last.
     """
-
-    def order(df: DataFrame) -> list:
-        return [F.desc("score"), *[F.asc_nulls_last(name) for name in tie_break if name in df.columns]]
-
     hits = fuzzy_filter(parents, column, query, threshold)
     # No key can place more than k of its parent rows, and the true size of the hits decides the join.
-    hits = materialize_if_large(top_k(hits, order(hits), k, by=[key]).drop("place"))
-    pairs = join_children(hits, children, [key])
-    return top_k(pairs, order(pairs), k)
+    hits = materialize_if_large(best_scores(hits, tie_break, k, by=[key]).drop("place"))
+    return best_scores(join_children(hits, children, [key]), tie_break, k)

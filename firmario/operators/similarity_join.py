@@ -11,7 +11,7 @@ from firmario.operators.graph.components import connected_components
 from firmario.operators.joins import skew_join
 from firmario.operators.ranking import greatest_per_key
 from firmario.operators.trigram_keys import COMMON_FROM, KeyedTexts
-from firmario.workspace import materialize
+from firmario.workspace import materialize, materialize_if_large
 
 # Texts that need no comparing with each other are worth keeping apart from this many on.
 LARGE_FAMILY = 200
@@ -28,7 +28,7 @@ def similarity_join(
 ) -> DataFrame:
     """All pairs of a left and a right text that agree on the ``within`` columns and reach the threshold.
 
-    Returns ``(*within, left_column, right_column, score)``, once per distinct pair.
+    Returns ``(*within, left_column, right_column, score)``, once per distinct pair. Put the smaller table left.
     """
 
     def side(df: DataFrame, column: str, name: str) -> DataFrame:
@@ -37,7 +37,8 @@ def similarity_join(
     both = side(left, left_column, "a").union(side(right, right_column, "b")).dropna().distinct()
     is_left = F.col("side") == "a"
     texts = KeyedTexts(both, within, threshold, F.bool_or(is_left) & F.bool_or(~is_left), common_from)
-    pairs = texts.verified(texts.candidates(texts.keys.filter(is_left), texts.keys.filter(~is_left)))
+    left_keys = materialize_if_large(texts.keys.filter(is_left))
+    pairs = texts.verified(texts.candidates(left_keys, texts.keys.filter(~is_left)))
     return pairs.select(*within, F.col("text_a").alias(left_column), F.col("text_b").alias(right_column), "score")
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from firmario.functions.text import jaccard, trigrams
 from firmario.operators.frames import with_fields_once
-from firmario.operators.joins import HOT_KEY_ROWS_WHEN_PAIRING, SkewedTable, broadcast_if_few, skew_join
+from firmario.operators.joins import join_many_to_many, skew_join
 from firmario.sizing import spread
 from firmario.workspace import materialize, materialize_counting, materialize_if_large
 
@@ -63,16 +63,14 @@ class KeyedTexts:
     def candidates(self, left_keys: DataFrame, right_keys: DataFrame) -> DataFrame:
         """Join two selections of ``keys``, keeping what may be similar; columns end in ``_a`` and ``_b``."""
 
-        def side(keys: DataFrame, suffix: str) -> SkewedTable:
-            return SkewedTable(_suffixed(keys.drop("side"), suffix, ["key"]), ["key"], HOT_KEY_ROWS_WHEN_PAIRING)
-
         def overlap_cap(own: str, other: str) -> Column:
             # Each bit that only one set has stands for at least one trigram that the other lacks.
             lacking = " + ".join(f"bit_count({word}_{own} & ~{word}_{other})" for word in _BITMAP)
             return F.expr(f"least(reach_{own}, size_{own} - ({lacking}))")
 
         needed = self.needed_overlap(F.col("size_a"), F.col("size_b"))
-        sharing_a_key = side(broadcast_if_few(left_keys), "a").join_skewed(side(right_keys, "b"))
+        left, right = _suffixed(left_keys, "a", keep=["key"]), _suffixed(right_keys, "b", keep=["key"])
+        sharing_a_key = join_many_to_many(left, right, ["key"])
         return sharing_a_key.filter((overlap_cap("a", "b") >= needed) & (overlap_cap("b", "a") >= needed))
 
     def verified(self, candidates: DataFrame) -> DataFrame:

@@ -11,8 +11,7 @@ from firmario.functions.text import trigrams
 from firmario.operators.frames import union_all
 from firmario.operators.joins import join_children, skew_join
 from firmario.operators.postings import build_postings, prune_postings, search_postings, write_postings
-from firmario.operators.ranking import top_k
-from firmario.operators.search import DEFAULT_THRESHOLD, fuzzy_filter, fuzzy_top_k
+from firmario.operators.search import DEFAULT_THRESHOLD, best_scores, fuzzy_filter, fuzzy_top_k
 from firmario.plans.directory import CONTACT_COLUMNS, read_company_names, read_contacts
 from firmario.register import COMPANY, read_table
 from firmario.sizing import spread
@@ -130,9 +129,7 @@ def saved_search_top_contacts(
     hits = materialize_if_large(match_saved_searches(companies, "razao_social", searches, threshold))
 
     def ranked(df: DataFrame, by: str) -> DataFrame:
-        order = [F.desc("score")] if "score" in df.columns else []
-        order += [F.asc_nulls_last(column) for column in CONTACT_COLUMNS if column in df.columns]
-        return top_k(df, order, k, by=[by])
+        return best_scores(df, CONTACT_COLUMNS, k, [by])
 
     reachable = skew_join(hits, contacts.select(COMPANY).distinct(), [COMPANY], "semi")
     best = materialize(ranked(reachable, "search_id").drop("place"))

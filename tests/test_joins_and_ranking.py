@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from firmario.operators.frames import literal_frame
-from firmario.operators.joins import broadcast_if_few, join_children, skew_join
+from firmario.operators.joins import join_children, join_many_to_many, skew_join
 from firmario.operators.ranking import assign_serial_ids, top_k, with_lower_median
 from tests.comparison import assert_same_rows
 from tests.support import plan_of, settings
@@ -44,8 +44,8 @@ def test_keys_of_different_types_still_match(spark, as_if_large):
 
 def test_an_exploded_table_is_broadcast_only_if_its_rows_are_few(spark):
     exploded = spark.range(1).selectExpr("explode(sequence(id, 99)) AS id")
-    assert "Broadcast" in plan_of(spark.range(9).join(broadcast_if_few(exploded, max_rows=100), "id"))
-    assert "Broadcast" not in plan_of(spark.range(9).join(broadcast_if_few(exploded, max_rows=99), "id"))
+    assert "Broadcast" in plan_of(join_many_to_many(exploded, exploded, ["id"], max_broadcast_rows=100))
+    assert "Broadcast" not in plan_of(join_many_to_many(exploded, exploded, ["id"], max_broadcast_rows=99))
 
 
 def test_a_join_that_keeps_the_copied_side_is_refused(spark):
