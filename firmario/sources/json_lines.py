@@ -56,7 +56,7 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     parsed = with_fields_once(spread(lines), F.from_json(wrapped, envelope, _STRICT_JSON))
     document = F.get("_values", 0)
     # A field of another type also marks the line as unread, although it is whole.
-    is_json = F.isnull("_unread") | F.json_object_keys("_unread").isNotNull()
+    is_json = F.isnull("_unread") | F.try_parse_json("_unread").isNotNull()
     is_object = is_json & F.col("_end") & (F.array_size("_values") == 1) & document.isNotNull()
     fault = (
         F.when(is_object, F.when(document[DOCUMENT_ID].isNull(), "no_id"))

@@ -7,9 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from firmario.operators.joins import HOT_KEY_SETTING
-from firmario.sizing import SMALL_INPUT_SETTING
-from tests.support import local_session, settings, write_dirty_copy
+from tests.support import AS_IF_LARGE, local_session, settings, write_dirty_copy
 
 
 @pytest.fixture(scope="session")
@@ -34,7 +32,5 @@ def dirty_dir(tiny_dir: str, tmp_path_factory: pytest.TempPathFactory) -> str:
 
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
-    """Make small tables take the paths of large ones: no broadcasts, stored steps and salted keys."""
-    large = {SMALL_INPUT_SETTING: "0", HOT_KEY_SETTING: "5", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    with settings(spark, large):
+    with settings(spark, AS_IF_LARGE):
         yield

@@ -21,8 +21,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from firmario.operators.frames import literal_frame
+from firmario.operators.joins import HOT_KEY_SETTING
 from firmario.register import CODE_LISTS, REGISTER, SCHEMAS
 from firmario.session import build_session
+from firmario.sizing import SMALL_INPUT_SETTING
+
+# These make small tables take the paths of large ones: no broadcasts, stored steps and salted keys.
+AS_IF_LARGE = {SMALL_INPUT_SETTING: "0", HOT_KEY_SETTING: "5", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 def local_session() -> SparkSession:

@@ -116,6 +116,7 @@ def test_every_line_is_accounted_for(spark, tmp_path):
         '{"_id":"3"}{"_id":"4"}': "malformed",
         '{"_id":"3"},{"_id":"4"}': "malformed",
         '{"_id":"3","socios":[{"nome":tru}]}': "malformed",
+        '{"_id":"3","razao_social":"raw\ttab"}': "malformed",
         '[{"_id":"3"}]': "malformed",
         "{'_id':'3'}": "malformed",
         "null": "malformed",
