@@ -12,6 +12,8 @@ _WORD_CHARACTER = r"[\p{L}\p{Nd}]"
 SEPARATORS = r"[^\p{L}\p{Nd}]+"
 # Every window of three characters, except those that end in the gap between two words.
 WINDOWS = r"(?=(.(?!  )..))."
+# Unicode's letters and digits all lie in its first four planes.
+_LETTER_BITS = 18
 
 
 def _padded_words(text: Column | str) -> Column:
@@ -27,6 +29,12 @@ def trigrams(text: Column | str) -> Column:
     return F.array_distinct(F.regexp_extract_all(_padded_words(text), F.lit(WINDOWS), 1))
 
 
+def trigram_number(term: Column | str) -> Column:
+    """A 54-bit number that orders like the trigram. Spark sorts by one number much faster than by text."""
+    letters = [F.ascii(F.substring(term, position, 1)).cast("bigint") for position in (1, 2, 3)]
+    return F.shiftleft(letters[0], 2 * _LETTER_BITS) + F.shiftleft(letters[1], _LETTER_BITS) + letters[2]
+
+
 def count_contained(text: Column | str, terms: Column) -> Column:
     """How many of the given trigrams a text has; much cheaper than listing the text's own."""
     # The one-element array binds the padded text, which would otherwise be rebuilt for every term.

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmario.operators.frames import union_all
+from firmario.operators.graph.runs import fold_runs
 from firmario.operators.joins import SkewedTable, skew_join
 from firmario.workspace import materialize, materialize_counting, materialize_if_large
 
@@ -31,6 +32,8 @@ def strong_components(edges: DataFrame) -> DataFrame:
         is_settled = F.col("ends.upstream") == F.col("ends.downstream")
         found.append(labels.filter(is_settled).select("node.id", "ends.upstream.id").toDF("node", "component"))
         edges, n_edges = _trim(_within_pieces(edges, labels.filter(~is_settled)))
+        if n_edges:
+            edges, n_edges = _trim(_without_loose_chains(edges))
     return union_all(found)
 
 
@@ -48,6 +51,13 @@ def _trim(edges: DataFrame) -> tuple[DataFrame, int]:
     return edges, n_edges
 
 
+def _without_loose_chains(edges: DataFrame) -> DataFrame:
+    """Drop whole chains that hang from a node without parents, which trimming only shortens link by link."""
+    entered = edges.select(F.col("dst").alias("anchor")).distinct()
+    loose = skew_join(fold_runs(edges), entered, ["anchor"], "anti")
+    return skew_join(edges, loose.selectExpr("node AS dst"), ["dst"], "anti")
+
+
 def _first_nodes_both_ways(edges: DataFrame) -> DataFrame:
     """Per node, ``ends``: the least node that reaches it and the least that it reaches, itself included."""
     columns = ("forward", "node", "next")

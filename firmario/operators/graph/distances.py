@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmario.operators.frames import union_all
+from firmario.operators.graph.runs import fold_runs
 from firmario.operators.joins import SkewedTable, join_children, skew_join
-from firmario.workspace import materialize, materialize_counting, materialize_if_large
+from firmario.workspace import materialize, materialize_if_large
 
 
 def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
@@ -40,9 +41,8 @@ def root_distances(edges: DataFrame) -> DataFrame:
     parent are first folded onto the junction above them, so the search only steps between junctions.
     """
     edges = materialize(edges)
-    parents = edges.groupBy("dst").agg(F.count("*").alias("n"), F.min("src").alias("anchor"))
-    runs = _fold_runs(parents.filter("n = 1").selectExpr("dst AS node", "anchor", "1L AS length"))
-    into_junctions = skew_join(edges, parents.filter("n > 1"), ["dst"], "semi")
+    runs, parents = fold_runs(edges), edges.groupBy("dst").count()
+    into_junctions = skew_join(edges, parents.filter("count > 1"), ["dst"], "semi")
     links = skew_join(into_junctions, runs.withColumnRenamed("node", "src"), ["src"], "left").selectExpr(
         "coalesce(anchor, src) AS anchor", "dst AS node", "coalesce(length, 0) + 1 AS length"
     )
@@ -61,23 +61,6 @@ def root_distances(edges: DataFrame) -> DataFrame:
     return junctions.filter("depth > 0").unionByName(_extend(junctions, runs))
 
 
-def _fold_runs(runs: DataFrame) -> DataFrame:
-    """Move each node's anchor up to the first node without a single parent, doubling the stride each pass."""
-    n_moved, n_before = None, None
-    while n_moved is None or n_moved not in (0, n_before):
-        above = runs.selectExpr("node AS anchor", "anchor AS next", "length AS extra")
-        jumped = skew_join(runs, above, ["anchor"], "left").selectExpr(
-            "node",
-            "coalesce(next, anchor) AS anchor",
-            "length + coalesce(extra, 0) AS length",
-            "next IS NOT NULL AS moved",
-        )
-        n_before = n_moved
-        runs, n_moved = materialize_counting(jumped, F.col("moved"))
-    # Anchors that keep moving circle a ring that nothing leads into.
-    return runs.filter(~F.col("moved")).drop("moved")
-
-
 def _extend(paths: DataFrame, links: DataFrame) -> DataFrame:
     extended = join_children(paths.withColumnRenamed("node", "anchor"), links, ["anchor"])
     return extended.selectExpr("node", "root", "depth + length AS depth")

@@ -8,11 +8,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmario.functions.text import jaccard
+from firmario.functions.values import any_of
 from firmario.operators.joins import join_many_to_many
 from firmario.sources.tables import write_parquet
 
 # Up to this many probe terms are pushed into the scan of a stored index; more are only joined.
 MAX_PUSHED_TERMS = 200
+# For a longer list, Parquet reads every page between its least and its greatest term.
+_TERMS_PER_LIST = 10
 
 
 def build_postings(df: DataFrame, entry: Sequence[str], terms: Column) -> DataFrame:
@@ -23,7 +26,7 @@ def build_postings(df: DataFrame, entry: Sequence[str], terms: Column) -> DataFr
     return sized.select(*entry, "n_terms", F.explode_outer("_terms").alias("term")).dropna(subset="term")
 
 
-def write_postings(postings: DataFrame, path: str, order: Sequence[str] = ("term",)) -> DataFrame:
+def write_postings(postings: DataFrame, path: str, order: Sequence[Column | str] = ("term",)) -> DataFrame:
     """Replace a stored index and open it.
 
     The index is sharded by entry: each file holds all postings of its entries, in the given order.
@@ -35,7 +38,10 @@ def write_postings(postings: DataFrame, path: str, order: Sequence[str] = ("term
 def prune_postings(postings: DataFrame, probes: DataFrame) -> DataFrame:
     """Let the scan of a stored index skip the pages that hold none of a few probes' terms."""
     terms = [row.term for row in probes.select("term").distinct().take(MAX_PUSHED_TERMS + 1)]
-    return postings.filter(F.col("term").isin(terms)) if len(terms) <= MAX_PUSHED_TERMS else postings
+    if len(terms) > MAX_PUSHED_TERMS:
+        return postings
+    lists = [terms[start : start + _TERMS_PER_LIST] for start in range(0, len(terms), _TERMS_PER_LIST)]
+    return postings.filter(any_of(F.col("term").isin(short_list) for short_list in lists))
 
 
 def search_postings(

@@ -27,7 +27,7 @@ RARE_BELOW = 4
 # From this many texts of a group on, the comparisons that a trigram causes cost more than pairing it.
 COMMON_FROM = 512
 
-_BITMAP = ("bits_0", "bits_1")
+_BITMAP = ("bits_0", "bits_1", "bits_2", "bits_3")
 _LEVELS_PER_DOUBLING = 8
 _HASH_BITS = 54
 # Keeps floating-point error from tightening a bound.

@@ -8,7 +8,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmario.functions.text import trigrams
+from firmario.functions.text import trigram_number, trigrams
 from firmario.functions.values import any_null
 from firmario.operators.joins import skew_join
 from firmario.operators.nesting import (
@@ -145,7 +145,7 @@ class TradeNameIndex:
     """The trigrams of each establishment's trade name, one posting per establishment and trigram."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.table = KeyedTable(spark, folder, [*ESTABLISHMENT_KEY, "term"], sort_by=["term"])
+        self.table = KeyedTable(spark, folder, [*ESTABLISHMENT_KEY, "term"], sort_by=[trigram_number("term")])
 
     def start(self, establishments: DataFrame) -> None:
         """Begin with a full dump; a repeated key gets the trigrams of all its names."""

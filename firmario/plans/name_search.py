@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmario.functions.text import trigrams
+from firmario.functions.text import trigram_number, trigrams
 from firmario.operators.frames import union_all
 from firmario.operators.joins import join_children, skew_join
 from firmario.operators.postings import build_postings, prune_postings, search_postings, write_postings
@@ -60,7 +60,9 @@ class NameIndex:
         numbered = spread(names.distinct()).withColumn("entry_id", F.monotonically_increasing_id())
         entries = write_parquet(numbered, table_path(folder, "entries"))
         postings = build_postings(entries, ["target_field", "entry_id", COMPANY], trigrams("name"))
-        return cls(entries, write_postings(postings, table_path(folder, "postings"), ["term", "target_field"]))
+        field_number = F.array_position(F.lit(sorted(NAME_FIELDS)), F.col("target_field"))
+        by_term_and_field = trigram_number("term") * (len(NAME_FIELDS) + 1) + field_number
+        return cls(entries, write_postings(postings, table_path(folder, "postings"), [by_term_and_field]))
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> NameIndex:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -31,7 +31,12 @@ class KeyedTable:
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, key: Sequence[str], sort_by: Sequence[str] = (), max_changes: int = 8
+        self,
+        spark: SparkSession,
+        folder: str,
+        key: Sequence[str],
+        sort_by: Sequence[Column | str] = (),
+        max_changes: int = 8,
     ) -> None:
         self.spark = spark
         self.folder = folder

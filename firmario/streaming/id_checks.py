@@ -19,6 +19,7 @@ class HourlyIdChecks(UpsertingJob):
     with ``max_lateness``, such as ``"7 days"``, older state is freed and requests later than that are lost.
     """
 
+    output_mode = "update"
     key = ["request_hour", "outcome"]
 
     def __init__(
@@ -35,9 +36,12 @@ class HourlyIdChecks(UpsertingJob):
             F.substring(F.col("requested_at").cast("string"), 1, len("yyyy-MM-dd HH")).alias("request_hour"),
             typed_id("typed_id").alias("cnpj"),
         )
-        if self.max_lateness is None:
-            return requests.dropDuplicates(["request_id"])
-        return requests.withWatermark("requested_at", self.max_lateness).dropDuplicates(["request_id", "requested_at"])
+        if self.max_lateness:
+            requests = requests.withWatermark("requested_at", self.max_lateness)
+        # Unlike dropDuplicates, an aggregate merges the copies of a much-repeated request before the shuffle.
+        # The current time is that of the batch, also when the batch is replayed.
+        arrivals = requests.withColumn("batch_time", F.current_timestamp()).groupBy(*requests.columns)
+        return arrivals.agg((F.min("batch_time") == F.max("batch_time")).alias("is_new")).filter("is_new")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         asked = materialize(batch.select("request_hour", "cnpj"))

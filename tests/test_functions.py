@@ -4,7 +4,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from firmario.functions.identifiers import check_digits, formatted_id, is_well_formed, typed_id
-from firmario.functions.text import list_items, trigrams, words
+from firmario.functions.text import list_items, trigram_number, trigrams, words
 from firmario.functions.values import label, number, valid_date
 from firmario.operators.frames import literal_frame
 from firmario.operators.search import fuzzy_filter, text_search, with_similarity
@@ -25,6 +25,11 @@ def test_trigrams_follow_their_definition(spark):
     assert_maps(spark, trigrams("text"), {None: None})
 
 
+def test_trigram_numbers_order_like_trigrams(spark):
+    terms = sorted(plain_trigrams("zebra ação 9 a aa aaa яя 𠀀𠀁 𝒜"))
+    assert [row.text for row in texts(spark, terms[::-1]).orderBy(trigram_number("text")).collect()] == terms
+
+
 def test_similarity_ignores_case_order_and_separators(spark):
     expected = {
         "PADARIA SOL NASCENTE LTDA": 21 / 26,
