@@ -18,7 +18,7 @@ _SKETCH_ACCURACY = 10_000
 def top_k(df: DataFrame, order: Sequence[Column], k: int, by: Sequence[str] = ()) -> DataFrame:
     """The first ``k`` rows, overall or per group, numbered from 1 in a new column ``place``.
 
-    Spark keeps only ``k`` rows per group and task before the shuffle, so a hot group stays small.
+    For ``k`` up to 1,000, Spark keeps only ``k`` rows per group and task before the shuffle.
     """
     candidates = df if by else df.orderBy(*order).limit(k)
     place = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
@@ -56,8 +56,7 @@ def with_lower_median(
     value, margin = F.col(column).cast("double"), 3 / _SKETCH_ACCURACY
     rows = df.withColumn("_group", F.struct(*by))
     bracket = F.percentile_approx(value, [0.5 - margin, 0.5 + margin], _SKETCH_ACCURACY)
-    groups = rows.groupBy("_group").agg(bracket.alias("_bracket"), *aggregates)
-    groups = materialize(groups)
+    groups = materialize(rows.groupBy("_group").agg(bracket.alias("_bracket"), *aggregates))
 
     values = rows.select("_group", column).dropna(subset=column)
     bracketed = skew_join(values, groups.select("_group", "_bracket"), ["_group"])

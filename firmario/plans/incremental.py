@@ -100,7 +100,10 @@ class DocumentStore:
         self.table.replace(self._nest(ids, materialize_if_large(elements)))
 
     def apply(self, deliveries: DataFrame) -> DataFrame:
-        """Rewrite the documents that the deliveries change; returns their ``_id`` and old size, ``n_before``."""
+        """Rewrite the documents that the deliveries change; returns their ``_id`` and old size, ``n_before``.
+
+        Pass all deliveries so far: documents keep no versions, so a late row alone would replace a newer one.
+        """
         delivered = materialize_if_large(self._elements(latest_deliveries(deliveries)))
         stored = materialize(self.table.read().join(delivered.select(DOCUMENT_ID).distinct(), DOCUMENT_ID, "semi"))
         old = stored.select(DOCUMENT_ID, F.inline("estabelecimentos"))
@@ -157,7 +160,7 @@ class TradeNameIndex:
         self.table.replace(self._postings(single).union(self._postings(several).distinct()))
 
     def apply(self, deliveries: DataFrame) -> DataFrame:
-        """Add and remove just the postings that the deliveries change, and return those with their action."""
+        """Add and remove just the postings that all deliveries so far change, and return those with their action."""
         names = materialize_if_large(latest_deliveries(deliveries).select(*ESTABLISHMENT_KEY, "nome_fantasia"))
         old = self.table.read().join(names, ESTABLISHMENT_KEY, "semi").withColumn("weight", F.lit(-1))
         new = self._postings(names).withColumn("weight", F.lit(1))

@@ -146,8 +146,8 @@ class ShardScan:
         """The records of a table's accepted shards, followed by ``source_file`` and ``source_row``."""
         table, dialect = self.layout.tables[table_name], self.layout.dialect
         of_table = F.col("table_name") == table_name
-        rejected = self.audit.filter(of_table & (F.col("status") != ACCEPTED)).select("path")
-        blocks = skew_join(self.blocks.filter(of_table), rejected, ["path"], "anti")
+        rejected = materialize_if_large(rejected_shards(self.audit.filter(of_table)))
+        blocks = skew_join(self.blocks.filter(of_table), rejected.select("path"), ["path"], "anti")
         file_column, row_column = ORIGIN_COLUMNS
         texts = ", ".join(f"`{name}` STRING" for name in [*table.column_names, file_column])
         parse = partial(_parse_blocks, blocks=CsvBlocks(table.column_names, dialect))

@@ -69,7 +69,9 @@ def test_old_output_survives_a_run_without_a_good_shard(spark, tmp_path):
 
 def test_a_large_shard_is_split_and_a_late_fault_still_rejects_it(spark, tmp_path, as_if_large):
     text = "".join(f'{number};"two\nlines";{"x" * 100}\n' for number in range(1, 30_001))
-    incoming = write_files(tmp_path, {"Lojas0.zip": zipped(text), "Lojas1.zip": zipped(text + "1;2;3;4\n")})
+    large = zipped(text, compression=zipfile.ZIP_STORED)
+    faulty = {"Lojas1.zip": zipped(text + "1;2;3;4\n"), "Lojas2.zip": large[:-30], "Lojas3.zip": large[30:]}
+    incoming = write_files(tmp_path, {"Lojas0.zip": large, **faulty})
     scan = scan_zipped_csv(discover_archives(spark, incoming), LAYOUT)
     assert scan.blocks.filter("path = 'Lojas0.zip'").count() > 2
     in_place = scan.records("lojas").groupBy("source_file", F.col("a") == F.col("source_row")).count()
@@ -100,7 +102,7 @@ def test_audit_agrees_with_the_standard_library(spark, data_dir):
 
 
 def test_no_damage_to_an_archive_stops_the_audit_or_passes_wrong_rows(spark, tmp_path):
-    # Every byte of an archive is overwritten in turn, for each kind of compression.
+    # Damage made up for the test: every byte of an archive is overwritten in turn, for each kind of compression.
     kinds = (zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED, zipfile.ZIP_BZIP2, zipfile.ZIP_LZMA)
     sound = [zipped("1;a\n2;b\n" * 9, compression=kind) for kind in kinds]
     damaged = [data[:i] + byte + data[i + 1 :] for data in sound for i in range(len(data)) for byte in (b"\1", b"\xff")]

@@ -1,3 +1,5 @@
+"""Cutting and parsing CSV, on sound and broken text that is made up for these tests."""
+
 import csv
 import io
 

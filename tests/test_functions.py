@@ -1,3 +1,5 @@
+"""Column expressions, on names and registry ids that are made up for these tests."""
+
 from datetime import date
 from decimal import Decimal
 

@@ -1,3 +1,5 @@
+"""Streaming jobs, on deliveries, shards and requests that are made up for these tests."""
+
 from datetime import datetime
 
 import pytest
