@@ -29,6 +29,16 @@ def _chunks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
         yield pending
 
 
+def smallest_connected(n_nodes: int, src: np.ndarray, dst: np.ndarray) -> np.ndarray:
+    """For each of the nodes 0 to ``n_nodes - 1`` of a graph in memory, the smallest node connected to it."""
+    root = np.arange(n_nodes)
+    while not np.array_equal(root[src], root[dst]):
+        np.minimum.at(root, np.maximum(root[src], root[dst]), np.minimum(root[src], root[dst]))
+        while not np.array_equal(root[root], root):
+            root = root[root]
+    return root
+
+
 def _chunk_roots(edges: pa.Table) -> pa.RecordBatch:
     """Map each node of some edges to the first node connected to it, in a scrambled global order."""
     ends = pa.chunked_array(edges["src"].chunks + edges["dst"].chunks)
@@ -37,12 +47,7 @@ def _chunk_roots(edges: pa.Table) -> pa.RecordBatch:
     order = [("hash", "ascending"), ("node", "ascending")]
     nodes = nodes.take(pc.sort_indices(pa.table({"hash": hashes, "node": nodes}), order))
     src, dst = np.split(pc.index_in(ends, nodes).to_numpy(), 2)
-    root = np.arange(len(nodes))
-    while not np.array_equal(root[src], root[dst]):
-        np.minimum.at(root, np.maximum(root[src], root[dst]), np.minimum(root[src], root[dst]))
-        while not np.array_equal(root[root], root):
-            root = root[root]
-    return pa.record_batch({"node": nodes, "root": nodes.take(root)})
+    return pa.record_batch({"node": nodes, "root": nodes.take(smallest_connected(len(nodes), src, dst))})
 
 
 def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUNK) -> DataFrame:

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -64,6 +64,13 @@ def materialize(df: DataFrame, **write_options: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def materialize_result(spark: SparkSession, job: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what a job returns, and free the tables that it materialized on the way."""
+    outside = copy_context()
+    with scratch_scope(spark):
+        return outside.run(materialize, job())
+
+
 def materialize_counting(df: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:
     """Materialize the frame and count its rows, or those that meet a condition."""
     stored = materialize(df)
