@@ -3,15 +3,20 @@
 A Spark row per hash would move several times the corpus. Tasks therefore combine their hashes first, and send
 each range of the hash space, a shard, one packed array. The number of shards grows with the input, so every
 shard fits in memory, and a hash that is everywhere reaches its shard only a few times per task.
+
+With very many shards those parcels would be tiny. A task then addresses whole spans of shards, and relays split
+the spans further, so that no sender ever makes more than ``MAX_PARCELS``.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -20,6 +25,7 @@ from firmario.operators.joins import skew_join
 from firmario.workspace import materialize
 
 ENTRIES_PER_SHARD = 1_000_000
+MAX_PARCELS = 1024
 # Most languages spend at least this much text on a word; it serves only to choose the number of shards.
 BYTES_PER_WORD = 6
 COUNTED = np.dtype([("hash", "u8"), ("count", "i8")])
@@ -29,6 +35,8 @@ _PARCELS = "shard INT, data BINARY"
 
 # Turns the batches of a task into arrays of moderate size.
 Producer = Callable[[Iterator[pa.RecordBatch]], Iterable[np.ndarray]]
+# From entries that belong in a span of shards to fewer entries, and for each its shard, in order of those.
+_Router = Callable[[np.ndarray, range], tuple[np.ndarray, np.ndarray]]
 
 
 def count_shards(n_entries: float) -> int:
@@ -78,13 +86,45 @@ def _flushes(arrays: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
         yield np.concatenate(pending)
 
 
-def _send(entries: np.ndarray, shards: np.ndarray) -> pa.RecordBatch:
-    numbers, parcels = zip(*[(shard, pack(entries[span])) for shard, span in shard_spans(shards)], strict=True)
-    return pa.record_batch({"shard": pa.array(numbers, pa.int32()), "data": pa.array(parcels, pa.binary())})
+def _receive(parcels: pa.Table, dtype: np.dtype) -> np.ndarray:
+    """The entries of some parcels, in an order that does not depend on how those arrived."""
+    return np.concatenate([unpack(data, dtype) for data in sorted(parcels["data"].to_pylist())])
+
 
+def _shuffle(rows: DataFrame, entries_of: Producer, route: _Router, dtype: np.dtype, n_shards: int) -> GroupedData:
+    """Send the entries to their shards, and return the parcels of each shard."""
 
-def _receive(parcels: pa.Table, dtype: np.dtype) -> np.ndarray:
-    return np.concatenate([unpack(data.as_py(), dtype) for data in parcels["data"]])
+    def send(entries: np.ndarray, within: range, width: int) -> pa.RecordBatch:
+        """One parcel for each span of ``width`` shards. Any shard of the span can relay it, so a checksum picks one."""
+        entries, shards = route(entries, within)
+        addresses, parcels = [], []
+        for first, span in shard_spans(shards // width * width):
+            parcels.append(pack(entries[span]))
+            addresses.append(first + zlib.crc32(parcels[-1]) % min(width, n_shards - first))
+        return pa.record_batch({"shard": pa.array(addresses, pa.int32()), "data": pa.array(parcels, pa.binary())})
+
+    def start(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (send(entries, range(n_shards), width) for entries in entries_of(batches))
+
+    def relayed(parcels: DataFrame, width: int) -> DataFrame:
+        def relay(received: pa.Table) -> pa.Table:
+            first = received["shard"][0].as_py() // width * width
+            within = range(first, min(first + width, n_shards))
+            return pa.table(send(_receive(received, dtype), within, width // MAX_PARCELS))
+
+        return parcels.groupBy("shard").applyInArrow(relay, _PARCELS)
+
+    widths = [1]
+    while widths[-1] * MAX_PARCELS < n_shards:
+        widths.append(widths[-1] * MAX_PARCELS)
+    sent = rows.mapInArrow(partial(start, widths[-1]), _PARCELS)
+    return reduce(relayed, reversed(widths[1:]), sent).groupBy("shard")
+
+
+def _add_counts(entries: np.ndarray) -> np.ndarray:
+    entries = entries.take(np.argsort(entries["hash"], kind="stable"))
+    starts, _ = runs(entries["hash"])
+    return records(COUNTED, hash=entries["hash"][starts], count=np.add.reduceat(entries["count"], starts))
 
 
 def count_hashes(
@@ -95,22 +135,23 @@ def count_hashes(
     ``data`` is what ``store`` makes of the shard's sorted distinct hashes and their counts.
     """
 
-    def send_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for hashes in _flushes(hashes_of(batches)):
             hashes.sort()
             starts, counts = runs(hashes)
-            yield _send(records(COUNTED, hash=hashes[starts], count=counts), shard_of(hashes[starts], n_shards))
+            yield records(COUNTED, hash=hashes[starts], count=counts)
 
-    def add_counts(parcels: pa.Table) -> pa.Table:
-        entries = _receive(parcels, COUNTED)
-        entries = entries.take(np.argsort(entries["hash"], kind="stable"))
-        starts, _ = runs(entries["hash"])
-        counts = np.add.reduceat(entries["count"], starts)
-        summary = {"data": [store(entries["hash"][starts], counts)], "n_distinct": [len(counts)]}
-        return pa.table({"shard": parcels["shard"][:1], **summary, "total": [counts.sum()]})
+    def route(entries: np.ndarray, within: range) -> tuple[np.ndarray, np.ndarray]:
+        entries = _add_counts(entries)
+        return entries, shard_of(entries["hash"], n_shards)
 
-    parcels = rows.mapInArrow(send_counts, _PARCELS)
-    return parcels.groupBy("shard").applyInArrow(add_counts, f"{_PARCELS}, n_distinct BIGINT, total BIGINT")
+    def store_shard(parcels: pa.Table) -> pa.Table:
+        entries = _add_counts(_receive(parcels, COUNTED))
+        summary = {"n_distinct": [len(entries)], "total": [entries["count"].sum()]}
+        return pa.table({"shard": parcels["shard"][:1], "data": [store(entries["hash"], entries["count"])], **summary})
+
+    shards = _shuffle(rows, counted, route, COUNTED, n_shards)
+    return shards.applyInArrow(store_shard, f"{_PARCELS}, n_distinct BIGINT, total BIGINT")
 
 
 def _sort_entries(entries: np.ndarray, then_by: Sequence[str]) -> np.ndarray:
@@ -135,24 +176,28 @@ def repeated_entries(
     A task that sees a hash often knows that it repeats. It sends the hash's shard a few witnesses and deals the
     other entries out evenly; those get their totals through a join.
     """
-    weighted = np.dtype([*dtype.descr, ("weight", "i4")])
+    weighted = np.dtype([*dtype.descr, ("weight", "i8")])
     totals = {"n": pa.int64()} | {f"first_{name}": pa.from_numpy_dtype(dtype[name]) for name in first_by}
     fields = {"hash": pa.int64()} | {name: pa.from_numpy_dtype(dtype[name]) for name in dtype.names[1:]}
     schema = pa.schema(fields | totals | {"leads": pa.bool_()})
 
-    def send_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def with_weights(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for entries in _flushes(entries_of(batches)):
-            entries = records(weighted, weight=1, **{name: entries[name] for name in dtype.names})
-            entries = _sort_entries(entries, first_by)
-            starts, lengths = runs(entries["hash"])
-            starts, n_dealt = starts[lengths > _WITNESSES], lengths[lengths > _WITNESSES] - _WITNESSES
-            dealt = ranges(starts + _WITNESSES, n_dealt)
-            entries["weight"][starts] += n_dealt
-            entries["weight"][dealt] = 0
-            shards = shard_of(entries["hash"], n_shards)
-            shards[dealt] = dealt % n_shards
-            order = np.argsort(shards, kind="stable")
-            yield _send(entries.take(order), shards[order])
+            yield records(weighted, weight=1, **{name: entries[name] for name in dtype.names})
+
+    def route(entries: np.ndarray, within: range) -> tuple[np.ndarray, np.ndarray]:
+        """A hash's first witness carries the weight of all its entries, and those dealt out have none."""
+        own = _sort_entries(entries.compress(entries["weight"] > 0), first_by)
+        starts, lengths = runs(own["hash"])
+        n_witnesses, weights = np.minimum(lengths, _WITNESSES), np.add.reduceat(own["weight"], starts)
+        own["weight"] = 1
+        own["weight"][starts] += weights - n_witnesses
+        own["weight"][ranges(starts + n_witnesses, lengths - n_witnesses)] = 0
+        entries = np.concatenate([own, entries.compress(entries["weight"] == 0)])
+        shards, dealt = shard_of(entries["hash"], n_shards), np.flatnonzero(entries["weight"] == 0)
+        shards[dealt] = within.start + np.arange(len(dealt)) * len(within) // max(1, len(dealt))
+        order = np.argsort(shards, kind="stable")
+        return entries.take(order), shards[order]
 
     def as_columns(entries: np.ndarray) -> dict[str, np.ndarray]:
         return {name: entries[name].astype(kind.to_pandas_dtype()) for name, kind in fields.items()}
@@ -161,7 +206,7 @@ def repeated_entries(
         received = _receive(parcels, weighted)
         own = _sort_entries(received.compress(received["weight"] > 0), first_by)
         starts, lengths = runs(own["hash"])
-        n = np.add.reduceat(own["weight"].astype(np.int64), starts)
+        n = np.add.reduceat(own["weight"], starts)
         starts, lengths, n = starts[n > 1], lengths[n > 1], n[n > 1]
         places, firsts = ranges(starts, lengths), np.repeat(starts, lengths)
         columns = as_columns(own.take(places)) | {"n": np.repeat(n, lengths)}
@@ -170,8 +215,8 @@ def repeated_entries(
         dealt = pa.table(as_columns(received.compress(received["weight"] == 0)))
         return pa.concat_tables([pa.table(columns, schema), dealt], promote_options="default").combine_chunks()
 
-    parcels = rows.mapInArrow(send_entries, _PARCELS)
-    found = materialize(parcels.groupBy("shard").applyInArrow(keep_repeated, from_arrow_schema(schema)))
+    shards = _shuffle(rows, with_weights, route, weighted, n_shards)
+    found = materialize(shards.applyInArrow(keep_repeated, from_arrow_schema(schema)))
     leaders = found.filter("leads").select("hash", *totals)
     dealt = skew_join(found.filter(F.col("n").isNull()).select(*fields), leaders, ["hash"])
     return found.filter(F.col("n").isNotNull()).drop("leads").unionByName(dealt)
