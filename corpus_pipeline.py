@@ -18,11 +18,11 @@ from firmario.llm.near_dedup import drop_near_duplicates
 from firmario.llm.queries import MIX, NEAR_COPY, learn_languages, place_in_sequences
 from firmario.workspace import materialize_result
 
-MIN_LANGUAGE_SCORE = 0.4
+MIN_LANGUAGE_SCORE = 0.5
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null or have no letter, and those in which no language has a clear share."""
+    """Drop texts that are null or have no letter, and those in which no language has a clear majority."""
     return keep_identified(docs, learn_languages(docs), MIN_LANGUAGE_SCORE)
 
 
