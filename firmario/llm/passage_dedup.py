@@ -34,9 +34,8 @@ from firmario.sizing import spread
 from firmario.workspace import materialize, materialize_result
 
 # A window's stretches start from ``before`` places ahead of its centre, and there are ``n_starts`` of them.
-_WINDOW = np.dtype(
-    [("hash", "u8"), ("id", "i8"), ("variant", "i8"), ("centre", "i4"), ("before", "i2"), ("n_starts", "i2")]
-)
+_PLACE_FIELDS = [("centre", "i4"), ("before", "i2"), ("n_starts", "i4"), ("is_run", "i1")]
+_WINDOW = np.dtype([("hash", "u8"), ("id", "i8"), ("variant", "i8"), *_PLACE_FIELDS])
 _DOCUMENT = ["id", "variant"]
 _PAGE = [*_DOCUMENT, "page"]
 _SOURCE_PAGE = ["first_id", "first_variant", "first_page"]
@@ -73,18 +72,31 @@ def _longs(*names: str) -> str:
 
 
 def _windows(rule: PassageRule, batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """The compact windows under each hash.
+
+    In a run of one word, every place would be a window. They are merged into one, which then cannot tell how two
+    runs align. So it always votes: an empty twin makes sure that its hash counts as repeated.
+    """
     for block in text_blocks(batches, 1 << 20):
         words = split_words(block["text"])
         shingles = shingle_hashes(words.hashes, rule.shingle_words)
         starts, stops = words.bounds[:-1], words.bounds[1:] - rule.shingle_words + 1
+        run_number = np.cumsum(words.hashes != np.roll(words.hashes, 1))
         for multiplier in permutations(rule.n_hashes):
             values = shingles * multiplier
             left, centre, right = compact_windows(values, starts, stops, rule.span)
             owner = np.searchsorted(words.bounds, centre, "right") - 1
-            first, last = np.maximum(left, centre - rule.span + 1), np.minimum(centre, right - rule.span)
+            is_run = run_number[centre] == run_number[centre + rule.shingle_words - 1]
+            heads, n_merged = runs(np.where(is_run, -1 - run_number[centre] - owner, centre))
+            first = np.maximum(left, centre - rule.span + 1)[heads]
+            last = np.minimum(centre, right - rule.span)[heads + n_merged - 1]
+            centre, owner, is_run = centre[heads], owner[heads], is_run[heads]
             document = {name: block[name].to_numpy()[owner] for name in _DOCUMENT}
             place = {"centre": centre - starts[owner], "before": centre - first, "n_starts": last - first + 1}
-            yield records(_WINDOW, hash=mix(values[centre]), **document, **place)
+            windows = records(_WINDOW, hash=mix(values[centre]), **document, **place, is_run=is_run)
+            twins = windows.compress(is_run)
+            twins["n_starts"] = 0
+            yield from (windows, twins)
 
 
 def _collisions(texts: DataFrame, n_bytes: int, rule: PassageRule) -> DataFrame:
@@ -95,7 +107,8 @@ def _collisions(texts: DataFrame, n_bytes: int, rule: PassageRule) -> DataFrame:
     stop, page_start = start + F.col("n_starts"), F.col("page") * rule.page_words
     is_first = (F.col("id") == F.col("first_id")) & (F.col("variant") == F.col("first_variant")) & (shift == 0)
     pages = F.sequence(F.floor(start / rule.page_words), F.floor((stop - 1) / rule.page_words))
-    on_pages = repeated.filter(~is_first).withColumn("page", F.explode(pages)).select(
+    voting = repeated.filter(F.when(F.col("is_run") == 1, F.col("n_starts") > 0).otherwise(~is_first))
+    on_pages = voting.withColumn("page", F.explode(pages)).select(
         *_PAGE,
         "first_id",
         "first_variant",
@@ -191,9 +204,11 @@ def _verify_page(rule: PassageRule, page: dict) -> Iterator[dict]:
                 yield {"start": start, "end": end, "source": excerpt["first_id"]}
     if is_unexplained.any():
         starts = np.flatnonzero(is_unexplained)
-        stretches = words[starts[:, None] + np.arange(rule.min_words)]
-        for start, content in zip(starts + origin, stretches @ permutations(rule.min_words), strict=True):
-            yield {"start": start, "end": start + rule.min_words, "content": content.view(np.int64)}
+        contents = (words[starts[:, None] + np.arange(rule.min_words)] @ permutations(rule.min_words)).view(np.int64)
+        # Neighbouring stretches with the same content, as in a run of one word, make one row.
+        for head, n_starts in zip(*runs(contents + starts - np.arange(len(starts))), strict=True):
+            start = origin + starts[head]
+            yield {"start": start, "end": start + n_starts - 1 + rule.min_words, "content": contents[head]}
 
 
 def _verify(rule: PassageRule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -24,12 +24,12 @@ from firmario.llm.arrays import ranges, runs
 from firmario.operators.joins import skew_join
 from firmario.workspace import materialize
 
-ENTRIES_PER_SHARD = 1_000_000
+ENTRIES_PER_SHARD = 500_000
 MAX_PARCELS = 1024
 # Most languages spend at least this much text on a word; it serves only to choose the number of shards.
 BYTES_PER_WORD = 6
 COUNTED = np.dtype([("hash", "u8"), ("count", "i8")])
-_ENTRIES_PER_FLUSH = 3_000_000
+_BYTES_PER_FLUSH = 12 << 20
 _WITNESSES = 4
 _PARCELS = "shard INT, data BINARY"
 
@@ -78,8 +78,8 @@ def _flushes(arrays: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
     pending, n_pending = [], 0
     for array in arrays:
         pending.append(array)
-        n_pending += len(array)
-        if n_pending >= _ENTRIES_PER_FLUSH:
+        n_pending += array.nbytes
+        if n_pending >= _BYTES_PER_FLUSH:
             full, pending, n_pending = np.concatenate(pending), [], 0
             yield full
     if n_pending:
