@@ -137,6 +137,20 @@ def _star_tiles(candidates: DataFrame, rule: Resemblance) -> DataFrame:
     return skew_join(members, candidates, ["node"]).withColumns(added)
 
 
+def _list_tiles(candidates: DataFrame, rule: Resemblance) -> DataFrame:
+    """Tiles in which any two sets of different parts meet if they share a prefix list.
+
+    Similar sets share many lists. Of lists with the very same members only the first is needed, as all their pairs
+    collide there first.
+    """
+    postings = _in_prefix_lists(candidates, rule).select("group", "node", "part", "rank", "n_shingles")
+    members, place = F.bit_xor(F.xxhash64("node")).alias("members"), F.min("rank").alias("place")
+    lists = postings.groupBy("group").agg(members, place, (F.min("part") < F.max("part")).alias("is_mixed"))
+    needed = materialize(lists.filter("is_mixed").groupBy("members").agg(F.min_by("group", "place").alias("group")))
+    tiles = assign_tiles(materialize(skew_join(postings, needed, ["group"], "semi")), _load(), rule.block_load)
+    return tiles.join(candidates.select("node", "lists"), "node")
+
+
 def _colliding_pairs(
     lists: np.ndarray, rank: np.ndarray, left: np.ndarray, right: np.ndarray, min_collisions: int
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -234,11 +248,10 @@ def _verdicts(docs: DataFrame, rule: Resemblance) -> DataFrame:
     # Rows with equal sets form a class, and one of them stands for it in the search.
     firsts = F.min("node").alias("node"), F.min(F.struct("key", "doc_id")).alias("first")
     classes, n_classes = materialize_counting(worded.groupBy("digest").agg(*firsts))
-    candidates = _candidates(worded.join(classes, "node", "semi"), n_classes, rule)
+    represented = worded.select("node").join(classes, "node", "anti")
+    candidates = _candidates(filter_by_keys(worded, represented, "anti"), n_classes, rule)
     links = _links(_star_tiles(candidates, rule), candidates, texts, rule)
-    postings = _in_prefix_lists(materialize(_with_parts(candidates, links)), rule)
-    tiles = assign_tiles(postings.select("group", "node", "part", "rank", "n_shingles"), _load(), rule.block_load)
-    links = links.union(_links(tiles.join(candidates.select("node", "lists"), "node"), candidates, texts, rule))
+    links = links.union(_links(_list_tiles(materialize(_with_parts(candidates, links)), rule), candidates, texts, rule))
 
     classes = materialize(_with_parts(classes, links))
     keepers = materialize(classes.groupBy("part").agg(F.min("first").alias("keeper")))
