@@ -1,70 +1,96 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows.
 
 Adaptive execution only splits a join whose two sides come straight from a shuffle, which leaves out the
-common join against an aggregate. These joins find hot keys in a sample instead, spread their rows over
-several tasks, and copy the other side's rows for those keys to each. The sample only steers where rows
-go; the result is always that of the plain join.
+common join against an aggregate. These joins find hot keys in a sample instead and lay each out on a grid:
+every left row falls into one row of the grid and is copied along it, every right row likewise into one
+column. The sample only steers where rows go; the result is always that of the plain join.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, DataType, DateType, IntegralType, StringType, StructType
 
-from firmario.operators.frames import literal_frame
+from firmario.operators.frames import literal_frame, union_all
 from firmario.sizing import fits_broadcast, is_small, task_count
+from firmario.workspace import materialize
 
 HOT_KEY_SETTING = "spark.firmario.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
 # Where both sides repeat a key, work grows with the square of its rows, so it is split much earlier.
 HOT_KEY_ROWS_WHEN_PAIRING = 2_000
-MAX_HOT_KEYS = 1_000
+# More hot keys than these are stored and joined like any other table.
+MAX_BROADCAST_HOT_KEYS = 10_000
 MAX_BROADCAST_ROWS = 250_000
 # A key that is just hot appears this often in the sample.
 _SAMPLED_PER_HOT_KEY = 50
+_SIDES = ("_n_left", "_n_right")
 
-HotKeys = Mapping[int, int]
 
+def _hot_key_grids(
+    sides: Sequence[DataFrame], keys: Sequence[str], hot_key_rows: int | None = None
+) -> DataFrame | None:
+    """Per ``_hash`` of a hot key, into how many shares to split its left and its right rows; None if none is hot.
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str], hot_key_rows: int | None = None) -> HotKeys:
-    """Hashes of the hottest keys, at most ``MAX_HOT_KEYS``, and how many tasks' worth of rows each holds."""
-    configured = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    Without a second side, only the left is sampled and split.
+    """
+    spark = sides[0].sparkSession
+    configured = int(spark.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
     rows_per_task = min(configured, hot_key_rows or configured)
     fraction = min(1.0, _SAMPLED_PER_HOT_KEY / rows_per_task)
-    sample = rows.select(F.xxhash64(*keys).alias("key")).sample(fraction, seed=0)
-    counts = sample.groupBy("key").count().filter(F.col("count") > rows_per_task * fraction)
-    hottest = counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS)
-    return {key: math.ceil(count / fraction / rows_per_task) for key, count in hottest}
+    sample = union_all(
+        rows.select(F.xxhash64(*keys).alias("_hash"), F.lit(name).alias("side")).sample(fraction, seed=0)
+        for name, rows in zip(_SIDES, sides)
+    )
+
+    def n_shares(name: str) -> Column:
+        wanted = F.ceil(F.count_if(F.col("side") == name) / (fraction * rows_per_task))
+        return F.least(F.greatest(wanted, F.lit(1)), F.lit(4 * max(map(task_count, sides)))).alias(name)
+
+    grids = sample.groupBy("_hash").agg(*map(n_shares, _SIDES)).filter("_n_left * _n_right > 1")
+    first_grids = grids.orderBy("_hash").take(MAX_BROADCAST_HOT_KEYS + 1)
+    if len(first_grids) > MAX_BROADCAST_HOT_KEYS:
+        return materialize(grids)
+    return F.broadcast(literal_frame(spark, first_grids, grids.schema)) if first_grids else None
+
+
+def _is_reproducible(data_type: DataType) -> bool:
+    """Whether values come out the same in a task that runs again, unlike sums of floats or collected arrays."""
+    if isinstance(data_type, StructType):
+        return all(_is_reproducible(field.dataType) for field in data_type)
+    return isinstance(data_type, IntegralType | StringType | BinaryType | DateType)
 
 
-def _with_salt(rows: DataFrame, keys: Sequence[str], salts: DataFrame, side: str) -> DataFrame:
-    # Unlike a random number, the partition id is the same when a lost task is run again; unlike a hash of
-    # the row, it also separates identical copies.
-    own_salt = F.array(F.spark_partition_id() % F.col("_n_salts"))
-    every_salt = F.sequence(F.lit(0), F.coalesce(F.col("_n_salts") - 1, F.lit(0)))
-    salt = F.explode(F.when(F.col("_spread_side") == side, own_salt).otherwise(every_salt))
-    # The broadcast table has at most MAX_HOT_KEYS rows per side.
-    marked = rows.join(F.broadcast(salts), F.xxhash64(*keys) == F.col("_hash"), "left")
-    return marked.select(*rows.columns, salt.alias("_salt"))
+def _with_salt(rows: DataFrame, keys: Sequence[str], grids: DataFrame, is_left: bool) -> DataFrame:
+    n_own, n_other = (F.coalesce(name, F.lit(1)) for name in (_SIDES if is_left else reversed(_SIDES)))
+    # The row's values split a key within one input partition, and the partition id separates identical copies.
+    values = [F.col(f"`{field.name}`") for field in rows.schema if _is_reproducible(field.dataType)]
+    own = F.when(n_own > 1, F.pmod(F.xxhash64(F.spark_partition_id(), *values), n_own)).otherwise(0)
+    first, step = (own * n_other, F.lit(1)) if is_left else (own, n_own)
+    marked = rows.join(grids, F.xxhash64(*keys) == F.col("_hash"), "left")
+    copies = marked.withColumn("_copy", F.explode(F.sequence(F.lit(0), n_other - 1)))
+    return copies.select(*rows.columns, (first + F.col("_copy") * step).alias("_salt"))
 
 
 def _shuffle_join(
-    left: DataFrame, hot_left: HotKeys, right: DataFrame, hot_right: HotKeys, keys: Sequence[str], how: str = "inner"
+    left: DataFrame,
+    right: DataFrame,
+    grids: DataFrame | None,
+    keys: Sequence[str],
+    how: str = "inner",
+    n_tasks: int | None = None,
 ) -> DataFrame:
-    """Join by shuffling both sides; each hot key is spread on its heavier side and copied on the other."""
+    """Join by shuffling both sides, with each hot key spread over its grid."""
     # Equal keys of different types have different hashes, and would get different salts.
-    if not (hot_left or hot_right) or left.select(*keys).dtypes != right.select(*keys).dtypes:
+    if grids is None or left.select(*keys).dtypes != right.select(*keys).dtypes:
         return left.join(right.hint("merge"), list(keys), how)
-    max_salts, shares = 4 * max(task_count(left), task_count(right)), []
-    for key in hot_left.keys() | hot_right.keys():
-        n_left, n_right = hot_left.get(key, 0), hot_right.get(key, 0)
-        shares.append((key, min(max(n_left, n_right), max_salts), "left" if n_left >= n_right else "right"))
-    salts = literal_frame(left.sparkSession, shares, "_hash BIGINT, _n_salts INT, _spread_side STRING")
-    left, right = _with_salt(left, keys, salts, "left"), _with_salt(right, keys, salts, "right")
+    left, right = _with_salt(left, keys, grids, True), _with_salt(right, keys, grids, False)
+    if n_tasks:
+        left, right = (side.repartition(n_tasks, *keys, "_salt") for side in (left, right))
     return left.join(right.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
@@ -77,16 +103,16 @@ class SkewedTable:
         self._is_small = is_small(rows)
 
     @cached_property
-    def _hot_keys(self) -> HotKeys:
-        return find_hot_keys(self.rows, self.keys)
+    def _grids(self) -> DataFrame | None:
+        return _hot_key_grids([self.rows], self.keys)
 
     def join(self, other: DataFrame, how: str = "inner") -> DataFrame:
         """Inner, left, semi or anti join with a table that has few rows per key."""
         if how not in ("inner", "left", "semi", "anti"):
             raise ValueError(f"A {how} join would repeat the copied rows")
-        if self._is_small or fits_broadcast(other) or not self._hot_keys:
+        if self._is_small or fits_broadcast(other) or self._grids is None:
             return self.rows.join(other, self.keys, how)
-        return _shuffle_join(self.rows, self._hot_keys, other, {}, self.keys, how)
+        return _shuffle_join(self.rows, other, self._grids, self.keys, how)
 
 
 def skew_join(many: DataFrame, few: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -99,7 +125,7 @@ def join_children(parent: DataFrame, child: DataFrame, keys: Sequence[str]) -> D
     parent, child = parent.dropna(subset=list(keys)), child.dropna(subset=list(keys))
     if (is_small(parent) and is_small(child)) or fits_broadcast(parent) or fits_broadcast(child):
         return parent.join(child, list(keys))
-    return _shuffle_join(parent, find_hot_keys(parent, keys), child, find_hot_keys(child, keys), keys)
+    return _shuffle_join(parent, child, _hot_key_grids([parent, child], keys), keys)
 
 
 def join_many_to_many(
@@ -109,7 +135,11 @@ def join_many_to_many(
 
     Spark takes an exploded table to be as small as it was before, so rows are counted before any broadcast.
     """
-    if fits_broadcast(left) and left.count() <= max_broadcast_rows:
-        return F.broadcast(left).join(right, list(keys))
-    hot_left, hot_right = (find_hot_keys(side, keys, HOT_KEY_ROWS_WHEN_PAIRING) for side in (left, right))
-    return _shuffle_join(left, hot_left, right, hot_right, keys)
+    if fits_broadcast(left):
+        n_rows, most_per_key = left.groupBy(*keys).count().agg(F.sum("count"), F.max("count")).fillna(0).first()
+        if n_rows <= max_broadcast_rows and most_per_key <= HOT_KEY_ROWS_WHEN_PAIRING:
+            return F.broadcast(left).join(right, list(keys))
+    # Few bytes make many pairs, so adaptive execution must not merge the grid's cells again.
+    n_tasks = 4 * max(task_count(left), task_count(right))
+    grids = _hot_key_grids([left, right], keys, HOT_KEY_ROWS_WHEN_PAIRING)
+    return _shuffle_join(left, right, grids, keys, n_tasks=n_tasks)

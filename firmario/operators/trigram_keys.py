@@ -76,11 +76,11 @@ class KeyedTexts:
     def verified(self, candidates: DataFrame) -> DataFrame:
         """The distinct candidates that reach the threshold, with the columns of both sets and ``score``."""
         sets = self.sets.drop("side", "share")
+        pairs = materialize_if_large(candidates.select("set_id_a", "set_id_b").distinct())
+        pairs = materialize_if_large(skew_join(pairs, _suffixed(sets, "a", self.within), ["set_id_a"]))
+        pairs = skew_join(pairs, _suffixed(sets, "b", self.within), ["set_id_b", *self.within])
         return (
-            materialize_if_large(candidates.select("set_id_a", "set_id_b").distinct())
-            .join(_suffixed(sets, "a", self.within), "set_id_a")
-            .join(_suffixed(sets, "b", self.within), ["set_id_b", *self.within])
-            .transform(with_fields_once, F.struct(F.size(F.array_intersect("terms_a", "terms_b")).alias("n_shared")))
+            with_fields_once(pairs, F.struct(F.size(F.array_intersect("terms_a", "terms_b")).alias("n_shared")))
             .withColumn("score", jaccard(F.col("n_shared"), F.size("terms_a"), F.size("terms_b")))
             .filter(F.col("score") >= self.threshold)
         )

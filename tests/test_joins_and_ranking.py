@@ -4,6 +4,7 @@ import statistics
 import pytest
 from pyspark.sql import functions as F
 
+from firmario.operators import joins
 from firmario.operators.frames import literal_frame
 from firmario.operators.joins import join_children, join_many_to_many, skew_join
 from firmario.operators.ranking import assign_serial_ids, top_k, with_lower_median
@@ -37,6 +38,22 @@ def test_identical_rows_of_a_hot_key_reach_several_tasks(spark, as_if_large):
         assert joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 4000
 
 
+def test_a_hot_key_within_one_partition_is_paired_by_many_tasks(spark):
+    rows = spark.range(0, 6000, numPartitions=1).selectExpr("id div 6000", "id")
+    pairs = join_many_to_many(rows.toDF("key", "a"), rows.toDF("key", "b"), ["key"])
+    per_task = pairs.groupBy(F.spark_partition_id()).count()
+    n_pairs, most = per_task.agg(F.sum("count"), F.max("count")).first()
+    assert n_pairs == 6000**2 and most <= n_pairs / 3
+
+
+def test_any_number_of_hot_keys_is_split(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_HOT_KEYS", 3)
+    many = spark.range(0, 1000, numPartitions=1).selectExpr("id % 10 AS key", "id")
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        joined = skew_join(many, spark.range(10).toDF("key"), ["key"]).select("key", F.spark_partition_id()).collect()
+    assert len(joined) == 1000 and all(len({task for own, task in joined if own == key}) > 2 for key in range(10))
+
+
 def test_keys_of_different_types_still_match(spark, as_if_large):
     many = spark.range(100).selectExpr("1 AS key")
     assert skew_join(many, spark.range(3).toDF("key"), ["key"]).count() == 100
