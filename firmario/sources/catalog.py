@@ -1,33 +1,67 @@
-"""Tables that SQL can query by name."""
+"""Tables that SQL can query by name. The folders hold all there is to know, so any session can attach them."""
 
 from __future__ import annotations
 
 import uuid
+from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from firmario.sources import paths
 from firmario.sources.tables import write_parquet
+from firmario.sources.versions import current_version, new_version
 
 
-def _string_literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+def _location(spark: SparkSession, folder: str) -> str:
+    return "LOCATION '" + paths.absolute(spark, folder).replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def ensure_database(spark: SparkSession, database: str, folder: str) -> None:
     """Create a database in the given folder, unless the catalog has it already."""
-    location = _string_literal(paths.absolute(spark, folder))
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {location}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` {_location(spark, folder)}")
 
 
-def publish_table(df: DataFrame, database: str, name: str, folder: str) -> None:
-    """Replace a catalog table all at once: write a new folder, then point the table's name at it."""
-    spark, table = df.sparkSession, f"`{database}`.`{name}`"
-    location = paths.absolute(spark, paths.join(folder, name, uuid.uuid4().hex))
-    stored = write_parquet(df, location)
-    if spark.catalog.tableExists(table):
-        if spark.table(table).dtypes != stored.dtypes:
-            raise ValueError(f"{table} has other columns than the new data; drop it first")
-        spark.sql(f"ALTER TABLE {table} SET LOCATION {_string_literal(location)}")
+def attach_table(spark: SparkSession, database: str, name: str, folder: str, schema: StructType | None = None) -> None:
+    """Point a table's name at a folder of Parquet files."""
+    table, schema = f"`{database}`.`{name}`", schema or spark.read.parquet(folder).schema
+    if not spark.catalog.tableExists(table):
+        spark.catalog.createTable(table, paths.absolute(spark, folder), "parquet", schema)
+    elif spark.table(table).schema.simpleString() != schema.simpleString():
+        raise ValueError(f"{table} has other columns than the new data; drop it first")
     else:
-        spark.catalog.createTable(table, location, "parquet", stored.schema)
+        spark.sql(f"ALTER TABLE {table} SET {_location(spark, folder)}")
+
+
+def publish_table(df: DataFrame, database: str, name: str, folder: str) -> None:
+    """Replace a catalog table all at once: write a new version, then point the table's name at it."""
+    with new_version(df.sparkSession, paths.join(folder, name)) as version:
+        stored = write_parquet(df, paths.join(version, "rows"))
+    attach_table(df.sparkSession, database, name, paths.join(version, "rows"), stored.schema)
+
+
+def attach_published_tables(spark: SparkSession, database: str, folder: str) -> None:
+    """Give this session the current version of every table that :func:`publish_table` stored in a folder."""
+    ensure_database(spark, database, folder)
+    for name in paths.child_names(spark, folder):
+        with suppress(FileNotFoundError):
+            attach_table(spark, database, name, paths.join(current_version(spark, paths.join(folder, name)), "rows"))
+
+
+def write_bucketed(df: DataFrame, database: str, folder: str, key: str, n_buckets: int, sort_by: list[str]) -> None:
+    """Write a new folder of Parquet files in buckets of ``key``; a heavy bucket is written by several tasks."""
+    table = f"`{database}`.`writing_{uuid.uuid4().hex}`"
+    dealt = df.withColumn("_bucket", F.pmod(F.hash(key), F.lit(n_buckets))).hint("rebalance", "_bucket")
+    writer = dealt.drop("_bucket").write.bucketBy(n_buckets, key).sortBy(*sort_by)
+    # Spark writes buckets only for a named table. It is an external one, so dropping the name leaves the files.
+    writer.saveAsTable(table, "parquet", path=paths.absolute(df.sparkSession, folder))
+    df.sparkSession.sql(f"DROP TABLE {table}")
+
+
+def open_bucketed(spark: SparkSession, database: str, folder: str, key: str, n_buckets: int) -> DataFrame:
+    """Open what :func:`write_bucketed` wrote, so that joins and aggregates on ``key`` need no shuffle."""
+    table, columns = f"`{database}`.`bucketed_{uuid.uuid4().hex}`", spark.read.parquet(folder).schema.toDDL()
+    buckets = f"CLUSTERED BY (`{key}`) INTO {n_buckets} BUCKETS"
+    spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet {buckets} {_location(spark, folder)}")
+    return spark.table(table)

@@ -57,6 +57,19 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     filesystem.mkdirs(hadoop_path)
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file; it is an error if the path is taken."""
+    filesystem, hadoop_path = _resolve(spark, path)
+    filesystem.create(hadoop_path, False).close()
+
+
+def rename(spark: SparkSession, path: str, target: str) -> None:
+    """Move a file or folder to a free path on the same file system."""
+    filesystem, hadoop_path = _resolve(spark, path)
+    if not filesystem.rename(hadoop_path, _resolve(spark, target)[1]):
+        raise OSError(f"Could not rename {path} to {target}")
+
+
 class TemporaryFolder:
     """A folder made under a new random name, which is removed at the latest when the application ends."""
 

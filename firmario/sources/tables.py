@@ -1,8 +1,14 @@
-"""Flat tables as Parquet and CSV. Each writer replaces its output and returns the stored table."""
+"""Flat tables as Parquet and CSV. Each writer replaces its output and returns the stored table.
+
+A table that is there already stays in place until its successor is complete, and is then kept in the folder
+``_superseded`` beside it.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +21,7 @@ from firmario.workspace import output_folder
 
 # A CSV file with line breaks inside values is read by a single task, so files are kept to this many rows.
 CSV_ROWS_PER_FILE = 500_000
+SUPERSEDED_FOLDER = "_superseded"
 # Spark reads a quoted empty field as null unless null has a marker of its own; no text holds this one.
 _NO_CHARACTER = chr(0xFFFF)
 
@@ -38,9 +45,25 @@ def scan_parquet(spark: SparkSession, folder: str, names: Sequence[str] | None =
     return dict(zip(names, tables))
 
 
+def replace_folder(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
+    """Let ``write`` make a folder, and put that at ``path``; if it fails, what was there is untouched."""
+    if not paths.exists(spark, path):
+        write(path)
+        return
+    parent, _, name = paths.absolute(spark, path).rpartition("/")
+    staging = paths.TemporaryFolder(spark, parent)
+    try:
+        write(paths.join(staging.path, name))
+        paths.make_folder(spark, paths.join(parent, SUPERSEDED_FOLDER))
+        paths.rename(spark, path, paths.join(parent, SUPERSEDED_FOLDER, f"{name}-{uuid.uuid4().hex}"))
+        paths.rename(spark, paths.join(staging.path, name), path)
+    finally:
+        staging.remove()
+
+
 def write_parquet(df: DataFrame, path: str) -> DataFrame:
     """Replace a Parquet table."""
-    df.write.option(paths.SUCCESS_MARKER_OPTION, "true").parquet(path, mode="overwrite")
+    replace_folder(df.sparkSession, path, df.write.option(paths.SUCCESS_MARKER_OPTION, "true").parquet)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -53,7 +76,7 @@ def write_clustered(df: DataFrame, path: str, partition_by: str, sort_by: Sequen
     order = [partition_by, *sort_by]
     columns = {partition_by: F.nullif(partition_by, F.lit("")), "_split": F.spark_partition_id()}
     ranges = df.withColumns(columns).repartitionByRange(*order, "_split").drop("_split")
-    ranges.sortWithinPartitions(*order).write.parquet(path, mode="overwrite", partitionBy=partition_by)
+    replace_folder(df.sparkSession, path, ranges.sortWithinPartitions(*order).write.partitionBy(partition_by).parquet)
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
@@ -77,5 +100,5 @@ def write_csv(df: DataFrame, path: str, dialect: Dialect) -> DataFrame:
     """Replace a CSV table, with a header in each file. A character outside the encoding becomes ``?``."""
     untrimmed = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
     writer = df.write.option("maxRecordsPerFile", CSV_ROWS_PER_FILE)
-    writer.csv(path, mode="overwrite", header=True, **untrimmed, **_csv_options(dialect))
+    replace_folder(df.sparkSession, path, partial(writer.csv, header=True, **untrimmed, **_csv_options(dialect)))
     return scan_csv(df.sparkSession, path, df.schema, dialect)

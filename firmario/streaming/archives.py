@@ -19,7 +19,7 @@ class ShardIngest(StreamingJob):
     """Append each record of a table's shards exactly once, from a stream of manifest rows.
 
     Rejected shards go to a quarantine with their reason and do not stop the stream. Every batch has a
-    folder of its own, which a replay overwrites.
+    folder of its own, which a replay replaces.
     """
 
     def __init__(self, spark: SparkSession, folder: str, table_name: str, layout: Layout = REGISTER) -> None:
@@ -43,7 +43,8 @@ class ShardIngest(StreamingJob):
         return self._read_batches(self.quarantine_folder, schema)
 
     def _read_batches(self, folder: str, schema: StructType) -> DataFrame:
-        batches = [paths.join(folder, name) for name in paths.child_names(self.spark, folder)]
+        names = paths.child_names(self.spark, folder)
+        batches = [paths.join(folder, name) for name in names if name.startswith("batch-")]
         # Batches run one after the other, so only the last can be unfinished.
         if batches and not paths.is_complete(self.spark, batches[-1]):
             batches.pop()
