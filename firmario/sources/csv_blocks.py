@@ -3,18 +3,18 @@
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Iterator, Sequence
 from contextlib import suppress
 from typing import TextIO
 
+import numpy as np
 import pyarrow as pa
 from pyarrow import csv
 
 from firmario.layout import Dialect
 
 BLOCK_CHARS = 1 << 20
-# Past this length a record is taken for an unclosed quote, rather than holding the rest of the shard.
-MAX_RECORD_CHARS = 256 << 20
 
 _BARE_CARRIAGE_RETURN = re.compile(rb"\r(?!\n)")
 
@@ -37,13 +37,15 @@ class CsvBlocks:
         allowed = rf"{field}(?:{sep}{field}){{0,{len(columns) - 1}}}+\n"
         self._record_or_rest = re.compile(rf"(?:\r?\n)*+(?:({usual}|{allowed})|(.*))", re.DOTALL)
         self._overlong = re.compile(rf"(?:{field}{sep}){{{len(columns)}}}")
+        self._open_quote = re.compile(rf"(?:{field}{sep})*+(?:{quoted})*+{quote}[^{quote}]*+")
         self._field = re.compile(rf"((?:{quoted})*+)([^{sep}\n]*?)({sep}|\r?\n)")
 
     def cut(self, text: TextIO, block_chars: int = BLOCK_CHARS) -> Iterator[list[str]]:
         """Yield the records of a stream in blocks, without its blank lines."""
         rest, at_end = "", False
         while not at_end:
-            chunk = text.read(max(block_chars, len(rest)))
+            size = max(block_chars, len(rest))
+            chunk = self._read_to_a_quote(text, size) if self._open_quote.fullmatch(rest) else text.read(size)
             at_end = not chunk
             pieces = self._record_or_rest.findall(rest + (chunk or "\n"))
             records = [record for record, _ in pieces if record]
@@ -52,21 +54,44 @@ class CsvBlocks:
                 yield records
             if self._overlong.match(rest):
                 raise UnparsableCsv(f"more than {len(self.schema)} fields")
-            if rest and (at_end or len(rest) > MAX_RECORD_CHARS):
+
+    def _read_to_a_quote(self, text: TextIO, chunk_chars: int) -> str:
+        """Read on until an open quote can close. It may never, so what is read meanwhile is held compressed."""
+        held = []
+        while self.dialect.quote not in (chunk := text.read(chunk_chars)):
+            if not chunk:
                 raise UnparsableCsv("unclosed quote")
+            held.append(zlib.compress(chunk.encode(), 1))
+        return "".join([*(zlib.decompress(part).decode() for part in held), chunk])
+
+    def _parse_with_arrow(self, block: bytes, nulls: list[str]) -> pa.Table:
+        """Arrow refuses short records, so those are padded, parsed by themselves and put back in their places."""
+        separator, quote, padded = self.dialect.separator, self.dialect.quote, {}
+
+        def pad(record: csv.InvalidRow) -> str:
+            n_missing = record.expected_columns - record.actual_columns
+            padded[record.number - 1] = f"{record.text}{separator * n_missing}\n"
+            return "skip" if n_missing > 0 else "error"
+
+        whole = csv.read_csv(
+            pa.BufferReader(block),
+            csv.ReadOptions(column_names=self.schema.names, block_size=len(block), use_threads=False),
+            csv.ParseOptions(delimiter=separator, quote_char=quote, newlines_in_values=True, invalid_row_handler=pad),
+            csv.ConvertOptions(column_types=self.schema, null_values=nulls, strings_can_be_null=True),
+        )
+        if not padded:
+            return whole
+        is_short = np.isin(np.arange(len(whole) + len(padded)), list(padded))
+        both = pa.concat_tables([whole, self._parse_with_arrow("".join(padded.values()).encode(), nulls)])
+        return both.take(np.argsort(np.argsort(is_short, kind="stable")))
 
     def parse(self, block: bytes) -> pa.Table:
         """The fields of a block in UTF-8. Empty fields and null markers are null, as are missing fields."""
         separator, quote, nulls = self.dialect.separator, self.dialect.quote, ["", *self.dialect.null_markers]
-        # Arrow refuses short records, and would end a record at a bare carriage return.
+        # Arrow would end a record at a bare carriage return.
         if not _BARE_CARRIAGE_RETURN.search(block):
             with suppress(pa.ArrowInvalid):
-                return csv.read_csv(
-                    pa.BufferReader(block),
-                    csv.ReadOptions(column_names=self.schema.names, block_size=len(block), use_threads=False),
-                    csv.ParseOptions(delimiter=separator, quote_char=quote, newlines_in_values=True),
-                    csv.ConvertOptions(column_types=self.schema, null_values=nulls, strings_can_be_null=True),
-                )
+                return self._parse_with_arrow(block, nulls)
         rows, values = [], []
         for quoted, plain, end in self._field.findall(block.decode()):
             value = quoted[1:-1].replace(quote * 2, quote) + plain

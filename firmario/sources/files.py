@@ -21,7 +21,7 @@ from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -39,6 +39,7 @@ COPY_STATUSES = ("downloaded", "skipped", "failed")
 _MANIFEST = "path STRING, location STRING, size_bytes BIGINT"
 _COPY_RESULT = "path STRING, status STRING, size_bytes BIGINT, sha256 STRING, error STRING"
 _COPY_BUFFER_BYTES = 1 << 20
+_FILES_PLACED_PER_TASK = 16
 
 Record = dict[str, Any]
 Opener = Callable[[str], BinaryIO]
@@ -60,12 +61,17 @@ def for_each_file(
 
 
 def balance_files(manifest: DataFrame) -> DataFrame:
-    """Deal a manifest's files out to as many tasks as their number and total size call for."""
+    """Deal a manifest's files out by size: a large one gets a task of its own, and smaller ones share tasks evenly."""
     cost = F.coalesce("size_bytes", F.lit(MAX_BYTES_PER_TASK)) + OPEN_COST_BYTES
-    n_files, total = manifest.agg(F.count("*"), F.coalesce(F.sum(cost), F.lit(0))).first()
+    total = manifest.agg(F.sum(F.least(cost, F.lit(MAX_BYTES_PER_TASK)))).first()[0] or 1
     cores = manifest.sparkSession.sparkContext.defaultParallelism
-    bytes_per_task = min(max(total / cores, MIN_BYTES_PER_TASK), MAX_BYTES_PER_TASK)
-    return manifest.repartition(max(1, min(n_files, math.ceil(total / bytes_per_task))))
+    bytes_per_task = min(max(math.ceil(total / cores), MIN_BYTES_PER_TASK), MAX_BYTES_PER_TASK)
+    n_tasks, load = math.ceil(total / bytes_per_task), F.least(cost, F.lit(bytes_per_task))
+    # Tiny files even out by chance. Of the others a task gets only a few, so one window can run over them all.
+    by_chance = F.when(cost * _FILES_PLACED_PER_TASK < bytes_per_task, F.pmod(F.xxhash64("path"), F.lit(n_tasks)))
+    in_order = Window.partitionBy(by_chance).orderBy(cost.desc(), "path").rowsBetween(Window.unboundedPreceding, 0)
+    task = F.coalesce(by_chance, F.floor((F.sum(load).over(in_order) - load) / bytes_per_task)).cast("int")
+    return manifest.withColumn("_task", task).repartitionById(n_tasks, "_task").drop("_task")
 
 
 def locate(location: str) -> tuple[fs.FileSystem, str]:

@@ -52,6 +52,11 @@ def test_faults_are_named(ending, reason, block_chars):
         read("1;2;3\n" + ending, block_chars)
 
 
+def test_a_quoted_field_may_span_any_number_of_blocks():
+    long = "x;\n" * 100_000
+    assert read(f'1;"{long}";3\n4\n', block_chars=16) == [("1", long, "3"), ("4", None, None)]
+
+
 def test_other_dialects():
     dialect = Dialect(separator="|", quote="'", null_markers=("NA",))
     assert read("'a|''b'|NA|'NA'\n", dialect=dialect) == [("a|'b", None, None)]
