@@ -1,40 +1,146 @@
-"""Shortest paths from many sources at once."""
+"""Shortest paths from many sources at once.
+
+A pass takes every path one link further. That suits the wide and shallow part of a graph, but a long chain would
+take a pass per link. So after the first few passes, paths also run to the end of their block, a connected piece
+of the graph that one task can hold.
+"""
 
 from __future__ import annotations
 
+import heapq
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
+from itertools import islice
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from firmario.operators.frames import union_all
+from firmario.operators.graph.components import connected_components
 from firmario.operators.graph.runs import fold_runs
-from firmario.operators.joins import SkewedTable, join_children, skew_join
-from firmario.workspace import materialize, materialize_if_large
+from firmario.operators.joins import join_children, skew_join
+from firmario.workspace import materialize
+
+LINKS_PER_BLOCK = 250_000
+_PLAIN_PASSES = 3
+# A component too large for a block is broken up by leaving out the nodes with more links than each of these.
+_HUB_DEGREES = (64, 16, 8)
+_MAX_LAYERS = 6
+_ROWS_PER_BATCH = 50_000
+
+
+def _without_hubs(links: DataFrame, max_degree: int) -> DataFrame:
+    degrees = links.select(F.explode(F.array("anchor", "node")).alias("end")).groupBy("end").count()
+    hubs = materialize(degrees.filter(F.col("count") > max_degree).select("end"))
+    for end in ("anchor", "node"):
+        links = skew_join(links, hubs.toDF(end), [end], "anti")
+    return materialize(links)
+
+
+def _blocks(links: DataFrame, max_links: int) -> DataFrame:
+    """The links that lie in a connected ``block`` of at most ``max_links``."""
+    blocks = []
+    for max_degree in (None, *_HUB_DEGREES):
+        links = _without_hubs(links, max_degree) if max_degree else links
+        components = connected_components(links.selectExpr("anchor AS src", "node AS dst")).toDF("anchor", "block")
+        labelled = materialize(skew_join(links, components, ["anchor"]))
+        large = materialize(labelled.groupBy("block").count().filter(F.col("count") > max_links))
+        blocks.append(skew_join(labelled, large, ["block"], "anti"))
+        if large.isEmpty():
+            break
+        links = skew_join(labelled, large, ["block"], "semi").drop("block")
+    return materialize(union_all(blocks))
+
+
+def _search_block(batches: Iterator[pa.RecordBatch], per_root: bool) -> Iterator[dict]:
+    """Dijkstra's search over a block's links, from the paths that enter it; those are the rows with a root."""
+    successors, searches = defaultdict(list), defaultdict(list)
+    for batch in batches:
+        for row in batch.to_pylist():
+            if row["root"] is None:
+                successors[row["anchor"]].append((row["length"], row["node"]))
+            else:
+                searches[row["root"] if per_root else None].append((row["depth"], row["root"], row["node"]))
+    for queue in searches.values():
+        heapq.heapify(queue)
+        settled = set()
+        while queue:
+            depth, root, node = heapq.heappop(queue)
+            if node not in settled:
+                settled.add(node)
+                yield {"node": node, "root": root, "depth": depth}
+                for length, successor in successors[node]:
+                    heapq.heappush(queue, (depth + length, root, successor))
+
+
+def _cross_blocks(paths: DataFrame, blocks: DataFrame, per_root: bool, max_links: int) -> DataFrame:
+    """Everywhere that the paths lead within their blocks. A block that very many enter is copied to several tasks."""
+    schema = to_arrow_schema(paths.schema)
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = _search_block(batches, per_root)
+        while rows := list(islice(found, _ROWS_PER_BATCH)):
+            yield pa.RecordBatch.from_pylist(rows, schema)
+
+    entering = materialize(skew_join(paths, blocks.selectExpr("anchor AS node", "block").distinct(), ["node"]))
+    copies = materialize(entering.groupBy("block").agg(F.ceil(F.count("*") / max_links).alias("n_copies")))
+    entering = skew_join(entering, copies, ["block"]).withColumn("copy", F.pmod(F.xxhash64("root"), "n_copies"))
+    links = skew_join(blocks, copies, ["block"]).withColumn("copy", F.expr("explode(sequence(0, n_copies - 1))"))
+    together = links.unionByName(entering, allowMissingColumns=True)
+    return together.groupBy("block", "copy").applyInArrow(search, paths.schema)
+
+
+def _extend(paths: DataFrame, links: DataFrame) -> DataFrame:
+    extended = join_children(paths.withColumnRenamed("node", "anchor"), links, ["anchor"])
+    return extended.selectExpr("node", "root", "depth + length AS depth")
+
 
+def _shortest(paths: DataFrame, key: Sequence[str]) -> DataFrame:
+    best = paths.groupBy(*key).agg(F.min(F.struct("depth", "root")).alias("best"))
+    return best.select("node", "best.root", "best.depth")
 
-def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
-    """Breadth-first search where nodes are one step apart if they share a group.
+
+def _shortest_paths(links: DataFrame, starts: DataFrame, per_root: bool, max_links: int) -> DataFrame:
+    """``(node, root, depth)`` over ``(anchor, node, length)`` links: from each root, or from the smallest nearest."""
+    key = ["node", "root"] if per_root else ["node"]
+    frontier = materialize(starts)
+    layers, blocks, n_passes = [frontier], None, 0
+
+    def improvements(paths: DataFrame) -> DataFrame:
+        known = union_all(layers).toDF("known_node", "known_root", "known_depth")
+        same_key = [F.col(name) == F.col(f"known_{name}") for name in key]
+        no_better = F.struct("depth", "root") >= F.struct("known_depth", "known_root")
+        return materialize(_shortest(paths, key).join(known, [*same_key, no_better], "anti"))
+
+    while not (frontier := improvements(_extend(frontier, links))).isEmpty():
+        n_passes += 1
+        if n_passes > _PLAIN_PASSES:
+            blocks = _blocks(links, max_links) if blocks is None else blocks
+            frontier = improvements(frontier.union(_cross_blocks(frontier, blocks, per_root, max_links)))
+        layers.append(frontier)
+        if len(layers) > _MAX_LAYERS:
+            layers[:] = [materialize(union_all(layers))]
+    return _shortest(union_all(layers), key)
+
+
+def nearest_sources(memberships: DataFrame, sources: DataFrame, links_per_block: int = LINKS_PER_BLOCK) -> DataFrame:
+    """Shortest paths where nodes are one step apart if they share a group.
 
     Takes distinct ``(node, group)`` memberships and distinct ``(node)`` sources. Returns ``(node, distance,
     source)`` for every node reached, with the smallest of its nearest sources. A step goes from nodes to
     their groups and back, so the members of a group are never paired.
     """
-    memberships = materialize(memberships)
-    by_node, by_group = SkewedTable(memberships, ["node"]), SkewedTable(memberships, ["group"])
-    frontier = materialize(sources.select("node", F.col("node").alias("source")))
-    levels = [frontier]
-    while not frontier.isEmpty():
-        groups = by_node.join(frontier).groupBy("group").agg(F.min("source").alias("source"))
-        reached = by_group.join(materialize_if_large(groups)).groupBy("node").agg(F.min("source").alias("source"))
-        # Steps go both ways, so a node seen before lies in one of the last two levels.
-        frontier = materialize(reached.join(union_all(levels[-2:]), "node", "anti"))
-        levels.append(frontier)
-    return union_all(
-        level.select("node", F.lit(distance).alias("distance"), "source")
-        for distance, level in enumerate(levels)
-    )
+    ends = memberships.selectExpr("'n' || node AS member", "'g' || `group` AS club")
+    links = ends.selectExpr("stack(2, member, club, 1L, club, member, 1L) AS (anchor, node, length)")
+    starts = sources.selectExpr("'n' || node AS node", "node AS root", "0L AS depth")
+    reached = _shortest_paths(materialize(links), starts, False, links_per_block).filter(F.col("node").startswith("n"))
+    node = F.substr("node", F.lit(2)).cast(sources.schema["node"].dataType).alias("node")
+    return reached.select(node, (F.col("depth") / 2).cast("int").alias("distance"), F.col("root").alias("source"))
 
 
-def root_distances(edges: DataFrame) -> DataFrame:
+def root_distances(edges: DataFrame, links_per_block: int = LINKS_PER_BLOCK) -> DataFrame:
     """``(node, root, depth)`` for each node and each root that reaches it, by the shortest path.
 
     Edges are distinct and without loops; a root has edges out but none in. Runs of nodes with a single
@@ -47,24 +153,7 @@ def root_distances(edges: DataFrame) -> DataFrame:
         "coalesce(anchor, src) AS anchor", "dst AS node", "coalesce(length, 0) + 1 AS length"
     )
     links = materialize(links.groupBy("anchor", "node").agg(F.min("length").alias("length")))
-
     roots = edges.select("src").distinct().join(parents.selectExpr("dst AS src"), "src", "anti")
-    frontier = materialize(roots.selectExpr("src AS node", "src AS root", "0L AS depth"))
-    layers = [frontier]
-    while not frontier.isEmpty():
-        known = union_all(layers).toDF("known_node", "known_root", "known_depth")
-        no_better = F.expr("node = known_node AND root = known_root AND depth >= known_depth")
-        improved = _shortest(_extend(frontier, links)).join(known, no_better, "anti")
-        frontier = materialize(improved)
-        layers.append(frontier)
-    junctions = _shortest(union_all(layers))
+    starts = roots.selectExpr("src AS node", "src AS root", "0L AS depth")
+    junctions = _shortest_paths(links, starts, True, links_per_block)
     return junctions.filter("depth > 0").unionByName(_extend(junctions, runs))
-
-
-def _extend(paths: DataFrame, links: DataFrame) -> DataFrame:
-    extended = join_children(paths.withColumnRenamed("node", "anchor"), links, ["anchor"])
-    return extended.selectExpr("node", "root", "depth + length AS depth")
-
-
-def _shortest(paths: DataFrame) -> DataFrame:
-    return paths.groupBy("node", "root").agg(F.min("depth").alias("depth"))

@@ -4,6 +4,7 @@ from collections import defaultdict
 import pytest
 
 from firmario.operators.frames import literal_frame
+from firmario.operators.graph import distances
 from firmario.operators.graph.components import connected_components, name_components
 from firmario.operators.graph.cycles import strong_components
 from firmario.operators.graph.distances import nearest_sources, root_distances
@@ -29,18 +30,25 @@ def frame(spark, edges):
     return literal_frame(spark, edges, "src BIGINT, dst BIGINT")
 
 
-def all_distances(edges):
+def all_distances(edges, starts=()):
     successors = defaultdict(set)
     for src, dst in edges:
         successors[src].add(dst)
-    distances = {}
-    for start in {node for edge in edges for node in edge}:
-        distances[start], queue = {start: 0}, [start]
+    reach = {}
+    for start in starts or {node for edge in edges for node in edge}:
+        reach[start], queue = {start: 0}, [start]
         for node in queue:
-            for successor in successors[node] - distances[start].keys():
-                distances[start][successor] = distances[start][node] + 1
+            for successor in successors[node] - reach[start].keys():
+                reach[start][successor] = reach[start][node] + 1
                 queue.append(successor)
-    return distances
+    return reach
+
+
+@pytest.fixture
+def passes(monkeypatch):
+    made, extend = [], distances._extend
+    monkeypatch.setattr(distances, "_extend", lambda *tables: made.append(1) or extend(*tables))
+    return made
 
 
 def test_components_are_found_across_many_chunks(spark, as_if_large):
@@ -79,6 +87,24 @@ def test_the_smallest_of_the_nearest_sources_wins(spark, as_if_large):
     assert_same_rows(reached, near + [(node, 3, 1) for node in range(10, 40)])
 
 
+def test_a_long_ladder_of_co_owners_takes_few_passes(spark, passes):
+    edges = [(node - back, node) for node in range(2, 2000) for back in (1, 2)] + [(1500, 700)]
+    reach = all_distances(edges, [0, 1])
+    expected = [(node, root, depth) for root in reach for node, depth in reach[root].items() if depth]
+    assert_same_rows(root_distances(frame(spark, edges)), expected)
+    assert len(passes) < 10
+
+
+def test_long_chains_within_a_component_too_large_for_a_task_take_few_passes(spark, passes):
+    links = [(node + step, node) for node in range(2000) for step in (0, 1)]
+    links += [(node, -1) for node in [1000, *range(3000, 9000)]]
+    memberships = literal_frame(spark, links, "node INT, group INT")
+    reached = nearest_sources(memberships, literal_frame(spark, [(0,), (1600,)], "node INT"), links_per_block=10_000)
+    expected = [(node, *min((node, 0), (abs(node - 1600), 1600))) for node in range(2001)]
+    assert_same_rows(reached, expected + [(node, 601, 1600) for node in range(3000, 9000)])
+    assert len(passes) < 10
+
+
 def test_page_rank_equals_the_plain_iteration(spark, as_if_large):
     edges = tangle()
     scores = dict.fromkeys({node for edge in edges for node in edge}, 1.0)
