@@ -2,48 +2,60 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, StringIndexer
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmario.functions.text import list_items, words
 from firmario.models.holdout import is_held_out_company
-from firmario.operators.frames import union_all
+from firmario.operators.frames import union_all, with_fields_once
 from firmario.operators.joins import skew_join
 from firmario.operators.ranking import top_k
 from firmario.register import COMPANY, division, is_head_office, read_table
-from firmario.workspace import materialize, materialize_counting, materialize_if_large
+from firmario.workspace import materialize, materialize_if_large
 
 MAIN = "cnae_fiscal_principal"
-# Together with the number of divisions, this bounds the size of the name model.
-VOCABULARY_SIZE = 1 << 16
-MIN_NAMES_PER_WORD = 3
+# What is added to the count of every word in every division.
+SMOOTHING = 0.3
 # How much a suggestion's share counts among companies of the same main activity, of the same division, and all.
 BACKOFF_WEIGHTS = {"activity": 1.0, "division": 1.0, "all": 0.01}
 
 
 def predict_divisions(training: DataFrame, names: DataFrame) -> DataFrame:
-    """Add ``predicted_division`` and its probability, ``confidence``, by naive Bayes on a trade name's words."""
-    # Every name also has the empty word, so the model works even if no real word is common enough.
-    name_words = F.array_append(words("nome_fantasia"), "").alias("words")
-    training, n_examples = materialize_counting(training.select("division", name_words))
-    if n_examples == 0:
+    """Add ``predicted_division`` and its probability, ``confidence``, by naive Bayes on a trade name's words.
+
+    The model is a table with a row for every word, to which names are joined. Only one row per division, a code of
+    two characters, is collected.
+    """
+    training = materialize(training.select("division", words("nome_fantasia").alias("words")))
+    divisions = sorted(training.groupBy("division").agg(F.count("*"), F.sum(F.size("words"))).collect())
+    if not divisions:
         return names.selectExpr("*", "string(NULL) AS predicted_division", "0D AS confidence")
-    min_names = min(MIN_NAMES_PER_WORD, n_examples)
-    stages = [
-        StringIndexer(inputCol="division", outputCol="label"),
-        CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE, minDF=min_names),
-        NaiveBayes(smoothing=0.3),
-    ]
-    indexer, vectorizer, classifier = Pipeline(stages=stages).fit(training).stages
-    return classifier.transform(vectorizer.transform(names.select("*", name_words))).select(
-        *names.columns,
-        F.lit(indexer.labels)[F.col("prediction").cast("int")].alias("predicted_division"),
-        F.array_max(vector_to_array(F.col("probability"))).alias("confidence"),
+    counts = training.select("division", F.explode("words").alias("word")).groupBy("word", "division").count()
+    lifts = F.map_from_entries(F.collect_list(F.struct("division", F.log1p(F.col("count") / SMOOTHING))))
+    vocabulary = materialize(counts.groupBy("word").agg(lifts.alias("lifts")))
+    smoothed = SMOOTHING * max(1, vocabulary.count())
+    codes = F.lit([code for code, _, _ in divisions])
+    priors = F.lit([math.log(n_names) for _, n_names, _ in divisions])
+    floors = F.lit([math.log(SMOOTHING / (n_words + smoothed)) for _, _, n_words in divisions])
+
+    def log_score(code: Column, place: Column) -> Column:
+        without_lifts = priors[place] + F.size("lifts") * floors[place]
+        return F.round(F.aggregate("lifts", without_lifts, lambda total, lift: total + F.nvl(lift[code], F.lit(0))), 9)
+
+    distinct = names.select("nome_fantasia").distinct()
+    asked = materialize_if_large(distinct.withColumn("word", F.explode_outer(words("nome_fantasia"))))
+    known = skew_join(asked, vocabulary, ["word"], "left").groupBy("nome_fantasia")
+    known = known.agg(F.collect_list("lifts").alias("lifts"))
+    scored = with_fields_once(known, F.struct(F.transform(codes, log_score).alias("scores")))
+    scored = with_fields_once(scored, F.struct(F.array_max("scores").alias("best")))
+    predictions = scored.select(
+        "nome_fantasia",
+        codes[F.array_position("scores", F.col("best")) - 1].alias("predicted_division"),
+        (1 / F.aggregate("scores", F.lit(0.0), lambda total, s: total + F.exp(s - F.col("best")))).alias("confidence"),
     )
+    return skew_join(names, predictions, ["nome_fantasia"], "left").select(*names.columns, *predictions.columns[1:])
 
 
 def predict_activity_from_name(spark: SparkSession, data_dir: str) -> DataFrame:

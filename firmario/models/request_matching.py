@@ -49,27 +49,24 @@ def known_names(companies: DataFrame, establishments: DataFrame) -> DataFrame:
 
 
 def _similar_names(questions: DataFrame, names: DataFrame, threshold: float, within: Sequence[str]) -> DataFrame:
-    """Companies that share a name look the same to the model, so one of them stands for all."""
-    bearers = names.groupBy(*within, "name").agg(
-        F.min(F.struct(~F.col("is_legal"), COMPANY))[COMPANY].alias(COMPANY),
-        F.max("is_legal").alias("is_legal"),
-        (F.min(COMPANY) != F.max(COMPANY)).alias("is_shared"),
+    """Companies with the same name, of the same kind, look the same to the model; the smallest would win the tie."""
+    bearers = names.groupBy(*within, "name", "is_legal").agg(
+        F.min(COMPANY).alias(COMPANY), (F.min(COMPANY) != F.max(COMPANY)).alias("is_shared")
     )
-    similar = similarity_join(questions, "asked", names, "name", threshold, within)
-    return similar.join(bearers, [*within, "name"]).withColumn("is_local", F.lit(bool(within)))
+    similar = materialize_if_large(similarity_join(questions, "asked", names, "name", threshold, within))
+    return skew_join(similar, bearers, [*within, "name"]).withColumn("is_local", F.lit(bool(within)))
 
 
 def find_candidates(requests: DataFrame, names: DataFrame) -> DataFrame:
     """Candidate companies with their ``features``, per distinct core name ``asked`` and municipality.
 
-    The municipality may be wrong, so the whole register is searched unless it holds a close match.
+    The municipality may be wrong, so candidates from the whole register compete with those from there.
     """
     questions = materialize_if_large(requests.select(*_ASKED).dropna().distinct())
     local = materialize(_similar_names(questions, names, LOCAL_THRESHOLD, ["municipio"]))
-    close = local.filter(F.col("score") >= NATIONAL_THRESHOLD)
-    unsettled = materialize_if_large(questions.join(close, _ASKED, "anti"))
-    national = materialize_if_large(_similar_names(unsettled, names, NATIONAL_THRESHOLD, []))
-    candidates = materialize(local.unionByName(join_children(unsettled, national, ["asked"])))
+    national = materialize_if_large(_similar_names(questions, names, NATIONAL_THRESHOLD, []))
+    elsewhere = join_children(questions, national, ["asked"]).join(local, [*_ASKED, "name", COMPANY], "anti")
+    candidates = materialize(local.unionByName(elsewhere))
     signals = [F.col(name) for name in ("score", "is_local", "is_legal", "is_shared")] + [F.startswith("name", "asked")]
     return candidates.withColumn("features", array_to_vector(F.array(*[signal.cast("double") for signal in signals])))
 
