@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmario.functions.identifiers import typed_id
+from firmario.functions.identifiers import typed_id, whole_id
 from firmario.operators.joins import skew_join
-from firmario.plans.matching import registered_ids
+from firmario.register import ESTABLISHMENT_KEY, is_active
+from firmario.sources.tables import table_path, write_parquet
 from firmario.streaming.base import UpsertingJob
 from firmario.workspace import materialize
 
@@ -15,19 +18,22 @@ from firmario.workspace import materialize
 class HourlyIdChecks(UpsertingJob):
     """The number of requests per hour of request time and outcome: no_id, unknown, active or inactive.
 
-    Each request counts once, however late it or a repeat of it arrives. That takes state for every request;
-    with ``max_lateness``, such as ``"7 days"``, older state is freed and requests later than that are lost.
+    Each request counts once, however late it or a repeat of it arrives. That takes state for every request.
     """
 
     output_mode = "update"
     key = ["request_hour", "outcome"]
 
-    def __init__(
-        self, spark: SparkSession, folder: str, establishments: DataFrame, max_lateness: str | None = None
-    ) -> None:
+    def __init__(self, spark: SparkSession, folder: str, establishments: DataFrame) -> None:
         super().__init__(spark, folder)
         self.establishments = establishments
-        self.max_lateness = max_lateness
+
+    @cached_property
+    def registered_ids(self) -> DataFrame:
+        """``(cnpj, is_active)`` for the whole register, stored in id order once per start of the job."""
+        rows = self.establishments.groupBy(whole_id(*ESTABLISHMENT_KEY).alias("cnpj"))
+        ids = rows.agg((F.count_if(is_active()) > 0).alias("is_active")).dropna()
+        return write_parquet(ids.orderBy("cnpj"), table_path(self.folder, "registered_ids"))
 
     def transform(self, stream: DataFrame) -> DataFrame:
         requests = stream.select(
@@ -36,8 +42,6 @@ class HourlyIdChecks(UpsertingJob):
             F.substring(F.col("requested_at").cast("string"), 1, len("yyyy-MM-dd HH")).alias("request_hour"),
             typed_id("typed_id").alias("cnpj"),
         )
-        if self.max_lateness:
-            requests = requests.withWatermark("requested_at", self.max_lateness)
         # Unlike dropDuplicates, an aggregate merges the copies of a much-repeated request before the shuffle.
         # The current time is that of the batch, also when the batch is replayed.
         arrivals = requests.withColumn("batch_time", F.current_timestamp()).groupBy(*requests.columns)
@@ -51,7 +55,8 @@ class HourlyIdChecks(UpsertingJob):
             .when(F.col("is_active"), "active")
             .otherwise("inactive")
         )
-        checked = skew_join(asked, registered_ids(asked, self.establishments), ["cnpj"], "left")
+        found = self.registered_ids.join(asked.select("cnpj").distinct(), "cnpj", "semi")
+        checked = skew_join(asked, found, ["cnpj"], "left")
         counts = checked.groupBy("request_hour", outcome.alias("outcome")).agg(F.count("*").alias("n_requests"))
         if self.table.exists():
             stored = self.table.read().withColumnRenamed("n_requests", "n_stored")

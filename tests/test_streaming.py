@@ -86,13 +86,12 @@ def test_a_hit_is_kept_once_with_its_first_month_and_best_score(spark, tmp_path)
     assert job.result().collect() == [(1, "a", "0001", "00", "2026-01", 1.0)]
 
 
-@pytest.mark.parametrize("max_lateness", [None, "7 days"])
-def test_requests_count_once_despite_repeats_and_replays(spark, tmp_path, max_lateness):
+def test_requests_count_once_despite_repeats_and_replays(spark, tmp_path):
     units = [delivery("00000001", "", 0, "02"), delivery("00000002", "", 0)]
     register = register_rows(spark, "estabelecimentos", units)
 
     def restarted():
-        return HourlyIdChecks(spark, str(tmp_path / "job"), register, max_lateness)
+        return HourlyIdChecks(spark, str(tmp_path / "job"), register)
 
     def arrive(*requests):
         rows = [
