@@ -4,18 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from firmario.functions.text import jaccard
-from firmario.functions.values import any_of
-from firmario.operators.joins import join_many_to_many
+from firmario.operators.joins import join_many_to_many, skew_join
+from firmario.sizing import task_count
 from firmario.sources.tables import write_parquet
 
-# Up to this many probe terms are pushed into the scan of a stored index; more are only joined.
-MAX_PUSHED_TERMS = 200
+# Up to this many probe terms are pushed into the scan of a stored index one by one, more as ranges.
+MAX_LISTED_TERMS = 1_000
+_N_RANGES = 64
 # For a longer list, Parquet reads every page between its least and its greatest term.
 _TERMS_PER_LIST = 10
+# Keeps floating-point error from tightening a bound.
+_SLACK = 1e-9
 
 
 def build_postings(df: DataFrame, entry: Sequence[str], terms: Column) -> DataFrame:
@@ -26,36 +28,68 @@ def build_postings(df: DataFrame, entry: Sequence[str], terms: Column) -> DataFr
     return sized.select(*entry, "n_terms", F.explode_outer("_terms").alias("term")).dropna(subset="term")
 
 
-def write_postings(postings: DataFrame, path: str, order: Sequence[Column | str] = ("term",)) -> DataFrame:
+def write_postings(postings: DataFrame, path: str, order: Sequence[Column | str], entry: str) -> DataFrame:
     """Replace a stored index and open it.
 
-    The index is sharded by entry: each file holds all postings of its entries, in the given order.
-    So postings are never shuffled, and a very common term is shared out evenly among the files.
+    Postings are in the given order across all files. Files are cut by ``entry`` too, so a very common term fills
+    several of them.
     """
-    return write_parquet(postings.sortWithinPartitions(*order), path)
+    ranges = postings.repartitionByRange(task_count(postings), *order, entry)
+    return write_parquet(ranges.sortWithinPartitions(*order), path)
 
 
 def prune_postings(postings: DataFrame, probes: DataFrame) -> DataFrame:
-    """Let the scan of a stored index skip the pages that hold none of a few probes' terms."""
-    terms = [row.term for row in probes.select("term").distinct().take(MAX_PUSHED_TERMS + 1)]
-    if len(terms) > MAX_PUSHED_TERMS:
-        return postings
-    lists = [terms[start : start + _TERMS_PER_LIST] for start in range(0, len(terms), _TERMS_PER_LIST)]
-    return postings.filter(any_of(F.col("term").isin(short_list) for short_list in lists))
+    """Let the scan of a stored index skip the files and pages that hold none of the probes' terms."""
 
+    def literal(term: str) -> str:
+        return f"string(X'{term.encode().hex()}')"
 
-def search_postings(
-    postings: DataFrame, probes: DataFrame, scope: Sequence[str] = (), threshold: float = 0.0
-) -> DataFrame:
+    distinct = probes.select("term").distinct()
+    terms = [literal(row.term) for row in distinct.orderBy("term").take(MAX_LISTED_TERMS + 1)]
+    if len(terms) > MAX_LISTED_TERMS:
+        ranges = distinct.repartitionByRange(_N_RANGES, "term").groupBy(F.spark_partition_id())
+        bounds = ranges.agg(F.min("term"), F.max("term")).collect()
+        return postings.filter(" OR ".join(f"term BETWEEN {literal(low)} AND {literal(top)}" for _, low, top in bounds))
+    if not terms:
+        return postings.limit(0)
+    lists = [", ".join(terms[start : start + _TERMS_PER_LIST]) for start in range(0, len(terms), _TERMS_PER_LIST)]
+    in_a_short_list = " OR ".join(f"term IN ({short_list})" for short_list in lists)
+    return postings.filter(f"term IN ({', '.join(terms)}) AND ({in_a_short_list})")
+
+
+def search_postings(postings: DataFrame, probes: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Match a table of probes against an index; both come from :func:`build_postings`.
 
-    Returns one row per probe and entry that agree on the ``scope`` columns, share a term, and whose
-    intersection over union reaches the threshold: the columns of both, ``n_matched`` and ``score``.
+    Returns one row per probe and entry that agree on the ``scope`` columns and share a term: the columns of both,
+    and ``n_matched``.
+    """
+    matches = join_many_to_many(probes.drop("n_terms"), postings.drop("n_terms"), [*scope, "term"]).drop("term")
+    return matches.groupBy(*matches.columns).agg(F.count("*").cast("int").alias("n_matched"))
+
+
+def rarest_terms(probes: DataFrame, frequencies: DataFrame, threshold: float, scope: Sequence[str] = ()) -> DataFrame:
+    """Of each probe's terms, just enough of the rarest that any entry which reaches the threshold has one.
+
+    ``frequencies`` has a ``count`` per scope and term. It only steers the choice, so it may come from a sample.
+    """
+    commonest_first = Window.partitionBy(*probes.drop("term").columns).orderBy(F.desc_nulls_last("count"), "term")
+    counted = skew_join(probes, frequencies, [*scope, "term"], "left")
+    ranked = counted.withColumn("place", F.row_number().over(commonest_first))
+    return ranked.filter(F.col("place") >= F.col("n_terms") * threshold - _SLACK).drop("count", "place")
+
+
+def similar_candidates(
+    postings: DataFrame, rarest: DataFrame, threshold: float, scope: Sequence[str] = ()
+) -> DataFrame:
+    """The pairs of a probe and an entry whose intersection over union may reach the threshold; none is missed.
+
+    ``rarest`` comes from :func:`rarest_terms`. A pair stays only if it would be similar with all the terms that
+    were not probed. The rows have the columns of both, with the entry's ``n_terms``.
     """
     n_entry, n_probe = F.col("n_terms"), F.col("_probe_terms")
-    matches = join_many_to_many(probes.withColumnRenamed("n_terms", "_probe_terms"), postings, [*scope, "term"])
-    comparable = matches.filter(F.least(n_entry, n_probe) / F.greatest(n_entry, n_probe) >= threshold)
-    pair = [column for column in matches.columns if column != "term"]
-    counted = comparable.groupBy(*pair).agg(F.count("*").cast("int").alias("n_matched"))
-    scored = counted.withColumn("score", jaccard(F.col("n_matched"), n_entry, n_probe))
-    return scored.filter(F.col("score") >= threshold).drop("n_terms", "_probe_terms")
+    needed = (n_entry + n_probe) * (threshold / (1 + threshold)) - _SLACK
+    matches = join_many_to_many(rarest.withColumnRenamed("n_terms", "_probe_terms"), postings, [*scope, "term"])
+    comparable = matches.filter(F.least(n_entry, n_probe) >= needed).drop("term")
+    n_not_probed = F.ceil(n_probe * threshold - _SLACK) - 1
+    counted = comparable.groupBy(*comparable.columns).count()
+    return counted.filter(F.col("count") + n_not_probed >= needed).drop("count", "_probe_terms")

@@ -7,19 +7,22 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmario.functions.text import trigram_number, trigrams
-from firmario.operators.frames import union_all
+from firmario.functions.text import count_contained, jaccard, trigram_number, trigrams
+from firmario.operators.frames import literal_frame, union_all, with_fields_once
 from firmario.operators.joins import join_children, skew_join
-from firmario.operators.postings import build_postings, prune_postings, search_postings, write_postings
+from firmario.operators.postings import build_postings, prune_postings, rarest_terms, similar_candidates, write_postings
 from firmario.operators.search import DEFAULT_THRESHOLD, best_scores, fuzzy_filter, fuzzy_top_k
 from firmario.plans.directory import CONTACT_COLUMNS, read_company_names, read_contacts
 from firmario.register import COMPANY, read_table
 from firmario.sizing import spread
-from firmario.sources.tables import table_path, write_parquet
+from firmario.sources.tables import scan_parquet, table_path, write_parquet
+from firmario.sources.versions import current_version, new_version
 from firmario.workspace import materialize, materialize_if_large, output_folder
 
 # The searchable name columns and their tables.
 NAME_FIELDS = {"razao_social": "empresas", "nome_fantasia": "estabelecimentos", "nome_do_socio": "socios"}
+# Without an index, this share of the names tells which trigrams are common.
+_FREQUENCY_SAMPLE = 0.05
 
 
 def read_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,49 +35,87 @@ def read_names(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def fuzzy_probes(searches: DataFrame) -> DataFrame:
-    """The trigrams of the fuzzy searches in a table of saved searches."""
+def _fuzzy_searches(searches: DataFrame) -> DataFrame:
+    """The fuzzy ones of a table of saved searches, with their trigrams as ``terms``."""
     fuzzy = searches.filter(F.col("kind") == "fuzzy")
-    return build_postings(fuzzy, ["search_id", "target_field"], trigrams("query_text"))
+    return fuzzy.select("search_id", "target_field", trigrams("query_text").alias("terms"))
+
+
+def _rescored(candidates: DataFrame, column: str, fuzzy: DataFrame, threshold: float) -> DataFrame:
+    """The candidates whose whole name reaches the threshold against their search, with that ``score``."""
+    paired = skew_join(candidates, fuzzy.select("search_id", "terms"), ["search_id"])
+    counted = with_fields_once(paired, F.struct(count_contained(column, F.col("terms")).alias("n_shared")))
+    scored = counted.withColumn("score", jaccard(F.col("n_shared"), F.col("n_terms"), F.size("terms")))
+    return scored.filter(F.col("score") >= threshold).drop("terms", "n_terms", "n_shared")
 
 
 def match_saved_searches(rows: DataFrame, field: str, searches: DataFrame, threshold: float) -> DataFrame:
     """Pair each row with every saved fuzzy search on a name column that it hits, adding id and score."""
-    probes = fuzzy_probes(searches.filter(F.col("target_field") == field)).drop("target_field")
+    fuzzy = _fuzzy_searches(searches).filter(F.col("target_field") == field)
+    sampled = build_postings(rows.select(field).sample(_FREQUENCY_SAMPLE, seed=0), [], trigrams(field))
+    probes = build_postings(fuzzy, ["search_id"], F.col("terms"))
+    rarest = materialize(rarest_terms(probes, sampled.groupBy("term").count(), threshold))
     # The names stay partitioned by themselves, so counting their shared trigrams needs no shuffle.
     names = build_postings(spread(rows.select(field).dropna().distinct(), field), [field], trigrams(field))
-    hits = materialize_if_large(search_postings(names, probes, threshold=threshold))
-    return join_children(hits, rows, [field])
+    hits = _rescored(similar_candidates(names, rarest, threshold), field, fuzzy, threshold)
+    return join_children(materialize_if_large(hits), rows, [field])
 
 
 @dataclass(frozen=True)
 class NameIndex:
-    """A stored trigram index. Names are kept once, in ``entries``; ``postings`` point to them by id."""
+    """A stored trigram index.
+
+    Names are kept once, in ``entries``. ``postings`` point to them by id, and ``terms`` counts each term's postings.
+    """
 
     entries: DataFrame
     postings: DataFrame
+    terms: DataFrame
 
     @classmethod
     def build(cls, names: DataFrame, folder: str) -> NameIndex:
-        """Replace the index in a folder with one over the distinct rows of :func:`read_names`."""
-        numbered = spread(names.distinct()).withColumn("entry_id", F.monotonically_increasing_id())
-        entries = write_parquet(numbered, table_path(folder, "entries"))
-        postings = build_postings(entries, ["target_field", "entry_id", COMPANY], trigrams("name"))
+        """Publish an index over the distinct rows of :func:`read_names`; until it is whole, the old one answers."""
+        distinct = names.groupBy(*names.columns).agg(F.count("*").alias("n_rows"))
+        numbered = spread(distinct).withColumn("entry_id", F.monotonically_increasing_id())
         field_number = F.array_position(F.lit(sorted(NAME_FIELDS)), F.col("target_field"))
         by_term_and_field = trigram_number("term") * (len(NAME_FIELDS) + 1) + field_number
-        return cls(entries, write_postings(postings, table_path(folder, "postings"), [by_term_and_field]))
+        with new_version(names.sparkSession, folder) as version:
+            entries = write_parquet(numbered, table_path(version, "entries"))
+            postings = build_postings(entries, ["target_field", "entry_id", COMPANY], trigrams("name"))
+            postings = write_postings(postings, table_path(version, "postings"), [by_term_and_field], "entry_id")
+            terms = write_parquet(postings.groupBy("target_field", "term").count(), table_path(version, "terms"))
+        return cls(entries, postings, terms)
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> NameIndex:
-        """Open an index that was built earlier."""
-        return cls(*(spark.read.parquet(table_path(folder, table)) for table in ("entries", "postings")))
+        """Open the index that was last published in a folder."""
+        return cls(**scan_parquet(spark, current_version(spark, folder)))
+
+    def probes(self, searches: DataFrame, threshold: float) -> DataFrame:
+        """For each fuzzy search, the rarest of its trigrams, of which every hit has one."""
+        probes = build_postings(_fuzzy_searches(searches), ["search_id", "target_field"], F.col("terms"))
+        return materialize(rarest_terms(probes, self.terms, threshold, ["target_field"]))
 
     def search(self, searches: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
         """``(search_id, cnpj_basico, name, score)``: exactly the hits that a scan per search would give."""
-        probes = fuzzy_probes(searches)
-        postings = prune_postings(self.postings.drop(COMPANY), probes)
-        hits = search_postings(postings, probes, ["target_field"], threshold).drop("target_field")
-        return hits.join(self.entries, "entry_id").select("search_id", COMPANY, "name", "score")
+        rarest = self.probes(searches, threshold)
+        postings = prune_postings(self.postings.drop(COMPANY), rarest)
+        candidates = similar_candidates(postings, rarest, threshold, ["target_field"]).drop("target_field")
+        hits = _rescored(candidates.join(self.entries, "entry_id"), "name", _fuzzy_searches(searches), threshold)
+        return hits.select("search_id", COMPANY, "name", "score")
+
+    def resembling_companies(self, companies: DataFrame, query: str, threshold: float) -> DataFrame:
+        """The rows of the indexed companies whose legal name resembles the query."""
+        schema = "search_id BIGINT, kind STRING, target_field STRING, query_text STRING"
+        search = literal_frame(companies.sparkSession, [(0, "fuzzy", "razao_social", query)], schema)
+        hits = materialize(self.search(search, threshold).selectExpr(COMPANY, "name AS razao_social"))
+        return skew_join(companies, hits, [COMPANY, "razao_social"], "semi")
+
+
+def best_contacts(companies: DataFrame, contacts: DataFrame, query: str, k: int, threshold: float) -> DataFrame:
+    """The ``k`` establishments whose company's legal name best matches the query, with place and score."""
+    best = fuzzy_top_k(companies, contacts, COMPANY, "razao_social", query, k, CONTACT_COLUMNS, threshold)
+    return best.select("place", *CONTACT_COLUMNS, "score")
 
 
 def fuzzy_company_contacts(
@@ -83,11 +124,16 @@ def fuzzy_company_contacts(
     query: str = "ACADEMIA SMART FIT",
     k: int = 10,
     threshold: float = DEFAULT_THRESHOLD,
+    index: str | None = None,
 ) -> DataFrame:
-    """Contact details of the companies whose legal names best match a text that may be misspelt."""
-    companies, contacts = read_company_names(spark, data_dir), read_contacts(spark, data_dir)
-    best = fuzzy_top_k(companies, contacts, COMPANY, "razao_social", query, k, CONTACT_COLUMNS, threshold)
-    return best.select("place", *CONTACT_COLUMNS, "score")
+    """Contact details of the companies whose legal names best match a text that may be misspelt.
+
+    With the folder of a stored ``index``, only the names that it finds are scored.
+    """
+    companies = read_company_names(spark, data_dir)
+    if index:
+        companies = NameIndex.open(spark, index).resembling_companies(companies, query, threshold)
+    return best_contacts(companies, read_contacts(spark, data_dir), query, k, threshold)
 
 
 def fuzzy_filter_all_names(
