@@ -1,8 +1,8 @@
 """Nested documents: building their arrays, and finding documents by what the arrays hold.
 
-A parent with more children than one row should hold is split into parts. Each part repeats the parent's
-own fields, holds a share of its children and carries its number in the column ``parte``, which is null in
-a whole document. The filters treat the parts of a document as one.
+A document is one row. Only on request, for stores that limit a document's size, a parent with many children is
+split into parts. Each part repeats the parent's own fields, holds a share of its children and carries its number
+in the column ``parte``, which is null in a whole document. The filters treat the parts of a document as one.
 """
 
 from __future__ import annotations
@@ -22,6 +22,12 @@ from firmario.workspace import materialize_if_large
 DOCUMENT_ID = "_id"
 PART = "parte"
 ELEMENTS_PER_PART = 20_000
+# With more children than these, a document nears the 2 GB that Spark allows one row.
+MAX_ELEMENTS = 2_000_000
+
+
+class DocumentTooLarge(ValueError):
+    """A parent has more children than one row can hold."""
 
 
 def oversized_parents(children: Sequence[DataFrame], key: str, elements_per_part: int) -> DataFrame:
@@ -31,6 +37,13 @@ def oversized_parents(children: Sequence[DataFrame], key: str, elements_per_part
     return materialize_if_large(counts.select(key, n_parts.alias("n_parts")).filter("n_parts > 1"))
 
 
+def require_whole(parents: DataFrame, children: Sequence[DataFrame], key: str, max_elements: int) -> None:
+    """Fail, before any task runs out of memory, if a parent has too many children for one document."""
+    too_large = oversized_parents(children, key, max_elements).join(parents, key, "semi").first()
+    if too_large:
+        raise DocumentTooLarge(f"{too_large[key]} has over {max_elements} children; ask for documents in parts")
+
+
 def with_part_count(df: DataFrame, key: str, oversized: DataFrame) -> DataFrame:
     """Add ``n_parts``, which is 1 for all but the oversized parents."""
     return skew_join(df, oversized, [key], "left").fillna({"n_parts": 1})
@@ -41,19 +54,18 @@ def each_part(parents: DataFrame) -> DataFrame:
     return parents.withColumn(PART, F.explode(F.sequence(F.lit(1), "n_parts")))
 
 
-def part_of(*values: Column | str) -> Column:
-    """The part, from 1 to ``n_parts``, in which a child with these values belongs."""
-    return (F.pmod(F.xxhash64(*values), "n_parts") + 1).cast("int")
+def nest_children(children: DataFrame, *key: str) -> DataFrame:
+    """Collect the one column beside the key into a sorted array per parent; repeats are kept."""
+    (name,) = children.drop(*key).columns
+    return children.dropna(subset=list(key)).groupBy(*key).agg(F.sort_array(F.collect_list(name)).alias(name))
 
 
-def nest_children(children: DataFrame, key: str, oversized: DataFrame) -> DataFrame:
-    """Collect the one column beside the key into a sorted array per parent and part; repeats are kept."""
+def nest_in_parts(children: DataFrame, key: str, oversized: DataFrame) -> DataFrame:
+    """Like :func:`nest_children`, per parent and part. A child's value alone decides its part."""
     (name,) = children.drop(key).columns
+    part = F.when(F.col("n_parts") > 1, F.pmod(F.xxhash64(name), "n_parts") + 1).otherwise(1).cast("int")
     elements = with_part_count(children.dropna(subset=key), key, oversized)
-    # The partition id separates identical copies, and is the same when a lost task is run again.
-    part = F.when(F.col("n_parts") == 1, 1).otherwise(part_of(name, F.spark_partition_id()))
-    parted = elements.withColumn(PART, part)
-    return parted.groupBy(key, PART).agg(F.sort_array(F.collect_list(name)).alias(name))
+    return nest_children(elements.select(key, part.alias(PART), name), key, PART)
 
 
 def element_count(array: Column | str) -> Column:

@@ -9,10 +9,11 @@ from firmario.functions.text import words
 from firmario.operators.nesting import DOCUMENT_ID, find_all, find_any, find_field, find_regex, one_element_meets
 from firmario.operators.postings import build_postings, prune_postings, search_postings, write_postings
 from firmario.operators.search import text_search
-from firmario.plans.documents import read_company_documents
+from firmario.plans.documents import collection_folder, read_company_documents
 from firmario.register import ACTIVE, read_table
 from firmario.sizing import spread
 from firmario.sources.tables import output_table, table_path
+from firmario.workspace import materialize
 
 INDEX_TABLE = "document_postings"
 WORD_FIELD = "razao_social"
@@ -81,13 +82,14 @@ def index_documents(docs: DataFrame, path: str) -> DataFrame:
     listed = spread(docs).select(DOCUMENT_ID, F.explode(fields).alias("target_field", "terms"))
     postings = build_postings(listed, ["target_field", DOCUMENT_ID], F.col("terms"))
     order = ["target_field", "term"]
-    return write_postings(postings.select(*order, DOCUMENT_ID, "n_terms"), path, order)
+    return write_postings(postings.select(*order, DOCUMENT_ID, "n_terms"), path, order, DOCUMENT_ID)
 
 
 def build_document_indexes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Build the stored word and array-value indexes of the document collection."""
     docs = read_company_documents(spark, data_dir, WORD_FIELD, *VALUE_FIELDS.values())
-    return index_documents(docs, output_table(spark, output, INDEX_TABLE))
+    # Ordering the postings reads the documents twice, and parsing them is the costly part.
+    return index_documents(materialize(docs), output_table(spark, output, INDEX_TABLE))
 
 
 def search_indexed_documents(index: DataFrame, searches: DataFrame) -> DataFrame:
@@ -102,7 +104,10 @@ def search_indexed_documents(index: DataFrame, searches: DataFrame) -> DataFrame
 
 def search_document_indexes(spark: SparkSession, data_dir: str, index: str | None = None) -> DataFrame:
     """Answer all saved word and exact-value searches from the index in a folder, built first if none is named."""
-    postings = spark.read.parquet(table_path(index, INDEX_TABLE)) if index else build_document_indexes(spark, data_dir)
+    if index:
+        postings = spark.read.parquet(table_path(collection_folder(spark, index), INDEX_TABLE))
+    else:
+        postings = build_document_indexes(spark, data_dir)
     return search_indexed_documents(postings, read_table(spark, data_dir, "saved_searches"))
 
 

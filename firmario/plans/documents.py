@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from importlib import resources
+from pathlib import Path
 
+import yaml
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -12,20 +15,24 @@ from firmario.functions.values import label, number
 from firmario.operators.decoding import decode_lookups, with_flags, with_registry_id
 from firmario.operators.nesting import (
     DOCUMENT_ID,
-    ELEMENTS_PER_PART,
+    MAX_ELEMENTS,
     PART,
     each_part,
     element_count,
     nest_children,
+    nest_in_parts,
     oversized_parents,
+    require_whole,
     with_part_count,
 )
 from firmario.operators.profiling import collection_stats
 from firmario.operators.ranking import greatest_per_key
 from firmario.plans.directory import HEAD_OFFICE_FLAG, TAX_REGIME_FLAGS
 from firmario.register import COMPANY, ESTABLISHMENT_KEY, LABELS, read_code_lists, read_main_tables, read_table
+from firmario.sources import paths
 from firmario.sources.json_lines import load_documents, prune_schema, read_documents, scan_lines, write_jsonl
 from firmario.sources.tables import output_table, table_path
+from firmario.sources.versions import current_version, has_versions
 from firmario.workspace import output_folder
 
 _CODED = "STRUCT<codigo: STRING, descricao: STRING>"
@@ -41,9 +48,21 @@ DOCUMENT_SCHEMA = f"""
     simples STRUCT<optante_simples: BOOLEAN, optante_mei: BOOLEAN>
 """
 
+DOCUMENT_TABLE = "documents"
+
 Labels = Mapping[str, Mapping[str, str]]
 
 
+def read_labels(file: str | Path | None = None) -> Labels:
+    """Labels by column and code from a YAML file, by default the full lists of ``document_labels.yaml``."""
+    source = Path(file) if file else resources.files(__package__) / "document_labels.yaml"
+    # Every value is read as text, so that a code such as 08 keeps its zero without quotes.
+    given = yaml.load(source.read_text(encoding="utf-8"), yaml.BaseLoader)
+    if unknown := given.keys() - LABELS.keys():
+        raise ValueError(f"Only {sorted(LABELS)} have labels, not {sorted(unknown)}")
+    return LABELS | given
+
+
 def _coded(code: str, description: Column) -> Column:
     return F.struct(F.col(code).alias("codigo"), description.alias("descricao"))
 
@@ -95,19 +114,32 @@ def _companies(tables: Mapping[str, DataFrame]) -> DataFrame:
     return greatest_per_key(rows, [COMPANY], values).join(regimes, COMPANY, "left")
 
 
+def _with_children(tables: Mapping[str, DataFrame], labels: Labels, elements_per_part: int | None) -> DataFrame:
+    docs, children = _companies(tables), [tables["estabelecimentos"], tables["socios"]]
+    arrays = _establishment_elements(tables, labels), _partner_elements(tables, labels)
+    if elements_per_part is None:
+        require_whole(tables["empresas"], children, COMPANY, MAX_ELEMENTS)
+        for elements in arrays:
+            docs = docs.join(nest_children(elements, COMPANY), COMPANY, "left")
+        return docs
+    oversized = oversized_parents(children, COMPANY, elements_per_part)
+    docs = each_part(with_part_count(docs, COMPANY, oversized))
+    for elements in arrays:
+        docs = docs.join(nest_in_parts(elements, COMPANY, oversized), [COMPANY, PART], "left")
+    return docs.withColumn(PART, F.when(F.col("n_parts") > 1, F.col(PART)))
+
+
 def build_documents(
-    tables: Mapping[str, DataFrame], labels: Labels = LABELS, elements_per_part: int = ELEMENTS_PER_PART
+    tables: Mapping[str, DataFrame], labels: Labels = LABELS, elements_per_part: int | None = None
 ) -> DataFrame:
-    """Build a document for every company number from the raw tables, given by name.
+    """Build one document for every company number from the raw tables, given by name.
 
     Children are nested before they meet their company, so establishments never multiply with partners.
     No children give an empty array and orphans are dropped. Of rows with the same company number, the
-    greatest counts. A company with more than ``elements_per_part`` children comes in numbered parts.
+    greatest counts. A company too large for one row is an error, unless ``elements_per_part`` asks for large
+    companies in numbered parts; only readers that know of parts can use those.
     """
-    oversized = oversized_parents([tables["estabelecimentos"], tables["socios"]], COMPANY, elements_per_part)
-    docs = each_part(with_part_count(_companies(tables), COMPANY, oversized))
-    for elements in (_establishment_elements(tables, labels), _partner_elements(tables, labels)):
-        docs = docs.join(nest_children(elements, COMPANY, oversized), [COMPANY, PART], "left")
+    docs = _with_children(tables, labels, elements_per_part)
     docs = decode_lookups(docs, {"legal_form": ("natureza_juridica", _unique(tables["natureza"]))})
     return docs.select(
         F.col(COMPANY).alias(DOCUMENT_ID),
@@ -119,26 +151,40 @@ def build_documents(
         F.coalesce("estabelecimentos", F.array()).alias("estabelecimentos"),
         F.coalesce("socios", F.array()).alias("socios"),
         "simples",
-        F.when(F.col("n_parts") > 1, F.col(PART)).alias(PART),
+        *([PART] if elements_per_part else []),
     )
 
 
-def load_exported_documents(spark: SparkSession, export: str, output: str) -> DataFrame:
+def load_exported_documents(spark: SparkSession, export: str, output: str, in_parts: bool = False) -> DataFrame:
     """Replace the collection in a folder from JSON Lines files; a missing export fails before any write."""
-    schema = StructType.fromDDL(f"{DOCUMENT_SCHEMA}, {PART} INT")
-    table, quarantine = table_path(output, "documents"), table_path(output, "quarantine")
-    return load_documents(scan_lines(spark, export), schema, table, quarantine, [DOCUMENT_ID, PART]).documents
+    schema = StructType.fromDDL(f"{DOCUMENT_SCHEMA}, {PART} INT" if in_parts else DOCUMENT_SCHEMA)
+    key = [DOCUMENT_ID, PART] if in_parts else [DOCUMENT_ID]
+    table, quarantine = table_path(output, DOCUMENT_TABLE), table_path(output, "quarantine")
+    return load_documents(scan_lines(spark, export), schema, table, quarantine, key).documents
+
+
+def collection_folder(spark: SparkSession, folder: str) -> str:
+    """Where a collection's tables are: in its current version if it was published, or else in the folder itself."""
+    return current_version(spark, folder) if has_versions(spark, folder) else folder
 
 
 def read_company_documents(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
-    """The documents in the folder's table of lines. Only ``_id`` and the given dotted paths are parsed."""
-    schema = prune_schema(StructType.fromDDL(DOCUMENT_SCHEMA), [DOCUMENT_ID, *fields])
-    return read_documents(read_table(spark, data_dir, "company_lines"), schema)
+    """The documents of a folder, with their size as JSON in ``line_bytes``.
 
+    The folder has a table of lines, of which only ``_id`` and the given dotted paths are parsed, or else it is a
+    loaded collection.
+    """
+    if paths.exists(spark, table_path(data_dir, "company_lines")):
+        schema = prune_schema(StructType.fromDDL(DOCUMENT_SCHEMA), [DOCUMENT_ID, *fields])
+        return read_documents(read_table(spark, data_dir, "company_lines"), schema)
+    docs = spark.read.parquet(table_path(collection_folder(spark, data_dir), DOCUMENT_TABLE))
+    return docs.withColumn("line_bytes", F.octet_length(F.to_json(F.struct("*"), {"ignoreNullFields": "false"})))
 
-def build_company_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def build_company_documents(spark: SparkSession, data_dir: str, labels_file: str | None = None) -> DataFrame:
     """Each company with its establishments, partners and tax regime nested in one document."""
-    return build_documents(read_main_tables(spark, data_dir) | read_code_lists(spark, data_dir))
+    labels = read_labels(labels_file) if labels_file else LABELS
+    return build_documents(read_main_tables(spark, data_dir) | read_code_lists(spark, data_dir), labels)
 
 
 def _overview(documents: DataFrame) -> DataFrame:
@@ -146,9 +192,12 @@ def _overview(documents: DataFrame) -> DataFrame:
     return documents.select(DOCUMENT_ID, "razao_social", "capital_social", *counts)
 
 
-def export_company_documents(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def export_company_documents(
+    spark: SparkSession, data_dir: str, output: str | None = None, labels_file: str | None = None
+) -> DataFrame:
     """Write all company documents as JSON Lines for a document store, and list what the lines hold."""
-    export, documents = output_table(spark, output, "empresas", "jsonl"), build_company_documents(spark, data_dir)
+    export = output_table(spark, output, "empresas", "jsonl")
+    documents = build_company_documents(spark, data_dir, labels_file)
     write_jsonl(documents, export)
     return _overview(spark.read.json(export, documents.schema, mode="FAILFAST"))
 
@@ -156,7 +205,7 @@ def export_company_documents(spark: SparkSession, data_dir: str, output: str | N
 def load_company_documents(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Replace the document collection from the table of lines, and say what became of every line."""
     output = output or output_folder(spark, "documents")
-    table, quarantine = table_path(output, "documents"), table_path(output, "quarantine")
+    table, quarantine = table_path(output, DOCUMENT_TABLE), table_path(output, "quarantine")
     lines = read_table(spark, data_dir, "company_lines")
     load = load_documents(lines, StructType.fromDDL(DOCUMENT_SCHEMA), table, quarantine)
     is_loaded = F.col("status") == "loaded"

@@ -16,7 +16,7 @@ from firmario.operators.nesting import (
     ELEMENTS_PER_PART,
     PART,
     each_part,
-    nest_children,
+    nest_in_parts,
     oversized_parents,
     with_part_count,
 )
@@ -24,6 +24,7 @@ from firmario.operators.ranking import greatest_per_key
 from firmario.register import COMPANY, ESTABLISHMENT_KEY, ESTABLISHMENT_VALUES, read_table
 from firmario.reporting import log
 from firmario.sizing import spread
+from firmario.sources import paths
 from firmario.sources.keyed_table import REMOVED, KeyedTable
 from firmario.workspace import materialize, materialize_if_large, output_folder
 
@@ -38,6 +39,24 @@ def latest_deliveries(deliveries: DataFrame) -> DataFrame:
     return greatest_per_key(deliveries.dropna(subset=ESTABLISHMENT_KEY), ESTABLISHMENT_KEY, DELIVERY_ORDER)
 
 
+class DeliveryLog:
+    """The newest delivery that a store has seen of each establishment, so that a late one cannot undo it."""
+
+    def __init__(self, spark: SparkSession, store_folder: str, columns: Sequence[str]) -> None:
+        self.table = KeyedTable(spark, paths.join(store_folder, "deliveries"), ESTABLISHMENT_KEY)
+        self.columns = list(dict.fromkeys([*ESTABLISHMENT_KEY, *DELIVERY_ORDER, *columns]))
+
+    def newest(self, deliveries: DataFrame) -> DataFrame:
+        """Record a batch, and return the newest delivery so far of each establishment in it."""
+        batch = deliveries.select(*self.columns)
+        if self.table.exists():
+            keys = batch.select(*ESTABLISHMENT_KEY).distinct()
+            batch = batch.unionByName(self.table.read().join(keys, ESTABLISHMENT_KEY, "semi"))
+        newest = materialize(latest_deliveries(batch))
+        self.table.upsert(newest)
+        return newest
+
+
 class EstablishmentStore:
     """The current row of every establishment, with the delivery that it came from."""
 
@@ -91,6 +110,7 @@ class DocumentStore:
 
     def __init__(self, spark: SparkSession, folder: str, elements_per_part: int = ELEMENTS_PER_PART) -> None:
         self.table = KeyedTable(spark, folder, [DOCUMENT_ID, PART])
+        self.deliveries = DeliveryLog(spark, folder, ELEMENT_FIELDS)
         self.elements_per_part = elements_per_part
 
     def start(self, companies: DataFrame, establishments: DataFrame) -> None:
@@ -102,9 +122,9 @@ class DocumentStore:
     def apply(self, deliveries: DataFrame) -> DataFrame:
         """Rewrite the documents that the deliveries change; returns their ``_id`` and old size, ``n_before``.
 
-        Pass all deliveries so far: documents keep no versions, so a late row alone would replace a newer one.
+        Batches may come in any order: a late or repeated delivery changes nothing.
         """
-        delivered = materialize_if_large(self._elements(latest_deliveries(deliveries)))
+        delivered = self._elements(self.deliveries.newest(deliveries))
         stored = materialize(self.table.read().join(delivered.select(DOCUMENT_ID).distinct(), DOCUMENT_ID, "semi"))
         old = stored.select(DOCUMENT_ID, F.inline("estabelecimentos"))
         new = skew_join(old, delivered, [DOCUMENT_ID, "cnpj_ordem", "cnpj_dv"], "anti").unionByName(delivered)
@@ -127,7 +147,7 @@ class DocumentStore:
         oversized = oversized_parents([elements], DOCUMENT_ID, self.elements_per_part)
         children = elements.select(DOCUMENT_ID, F.struct(*ELEMENT_FIELDS).alias("estabelecimentos"))
         parts = each_part(with_part_count(ids, DOCUMENT_ID, oversized)).drop("n_parts")
-        nested = parts.join(nest_children(children, DOCUMENT_ID, oversized), self.table.key, "left")
+        nested = parts.join(nest_in_parts(children, DOCUMENT_ID, oversized), self.table.key, "left")
         return nested.withColumn("estabelecimentos", F.coalesce("estabelecimentos", F.array()))
 
 
@@ -149,6 +169,7 @@ class TradeNameIndex:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.table = KeyedTable(spark, folder, [*ESTABLISHMENT_KEY, "term"], sort_by=[trigram_number("term")])
+        self.deliveries = DeliveryLog(spark, folder, ["nome_fantasia"])
 
     def start(self, establishments: DataFrame) -> None:
         """Begin with a full dump; a repeated key gets the trigrams of all its names."""
@@ -160,8 +181,8 @@ class TradeNameIndex:
         self.table.replace(self._postings(single).union(self._postings(several).distinct()))
 
     def apply(self, deliveries: DataFrame) -> DataFrame:
-        """Add and remove just the postings that all deliveries so far change, and return those with their action."""
-        names = materialize_if_large(latest_deliveries(deliveries).select(*ESTABLISHMENT_KEY, "nome_fantasia"))
+        """Add and remove just the postings that a batch, however late, changes, and return those with their action."""
+        names = self.deliveries.newest(deliveries)
         old = self.table.read().join(names, ESTABLISHMENT_KEY, "semi").withColumn("weight", F.lit(-1))
         new = self._postings(names).withColumn("weight", F.lit(1))
         balance = old.unionByName(new).groupBy(*self.table.key).agg(F.sum("weight").alias("weight"))

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +17,7 @@ from firmario.operators.nesting import DOCUMENT_ID
 from firmario.operators.ranking import top_k
 from firmario.reporting import log
 from firmario.sizing import spread
-from firmario.sources.tables import write_parquet
+from firmario.sources.tables import replace_folder, write_parquet
 from firmario.workspace import materialize, materialize_if_large
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_unread"}
@@ -23,7 +25,7 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
 
 def write_jsonl(docs: DataFrame, path: str) -> None:
     """Replace a folder with one JSON document per line; null fields are written out."""
-    docs.write.json(path, mode="overwrite", ignoreNullFields=False)
+    replace_folder(docs.sparkSession, path, partial(docs.write.json, ignoreNullFields=False))
 
 
 def scan_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -50,14 +52,18 @@ def prune_schema(data_type: DataType, paths: Sequence[str]) -> DataType:
 
 def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     """Add each line's ``document``, and its ``fault`` if it has one: blank, malformed or no_id."""
-    # Spark's parser ignores whatever follows the first value, so the line is read inside an envelope.
-    wrapped = F.concat(F.lit('{"_values":['), "line", F.lit('],"_end":true}'))
-    envelope = StructType().add("_values", ArrayType(schema)).add("_end", "boolean").add("_unread", "string")
+    # Spark's parser ignores whatever follows the first value. So the line is read as the middle one of three
+    # elements, between two marks that it cannot know and thus cannot imitate.
+    mark = uuid.uuid4().int >> 66
+    wrapped = F.concat(F.lit(f'{{"_values":[{{"_mark":{mark}}},'), "line", F.lit(f',{{"_mark":{mark}}}]}}'))
+    element = StructType(list(schema)).add("_mark", "long")
+    envelope = StructType().add("_values", ArrayType(element)).add("_unread", "string")
     parsed = with_fields_once(spread(lines), F.from_json(wrapped, envelope, _STRICT_JSON))
-    document = F.get("_values", 0)
+    document = F.get("_values", 1).dropFields("_mark")
+    is_enclosed = (F.get("_values._mark", 0) == mark) & (F.get("_values._mark", 2) == mark)
     # A field of another type also marks the line as unread, although it is whole.
     is_json = F.isnull("_unread") | F.try_parse_json("_unread").isNotNull()
-    is_object = is_json & F.col("_end") & (F.array_size("_values") == 1) & document.isNotNull()
+    is_object = is_json & is_enclosed & document.isNotNull()
     fault = (
         F.when(is_object, F.when(document[DOCUMENT_ID].isNull(), "no_id"))
         .when(F.trim("line") == "", "blank")

@@ -4,12 +4,14 @@ from decimal import Decimal
 import pytest
 from pyspark.errors import AnalysisException
 
-from firmario.operators.nesting import find_all, find_any, find_field, find_regex
+from firmario.operators.nesting import DocumentTooLarge, find_all, find_any, find_field, find_regex
+from firmario.plans import documents
 from firmario.plans.documents import (
     build_company_documents,
     build_documents,
     document_collection_stats,
     export_company_documents,
+    flatten_document_establishments,
     load_company_documents,
     load_exported_documents,
 )
@@ -20,7 +22,7 @@ from tests.comparison import assert_same_rows
 from tests.support import read_rows, register_rows, write_files, write_tables
 
 
-def build(spark, elements_per_part=100, **rows):
+def build(spark, elements_per_part=None, **rows):
     tables = {name: register_rows(spark, name, rows.get(name, [])) for name in REGISTER.tables}
     return materialize(build_documents(tables, elements_per_part=elements_per_part))
 
@@ -66,20 +68,19 @@ def test_a_document_holds_everything_about_its_company(spark):
         ],
         "socios": [{"nome": name, "tipo": {"codigo": "2", "descricao": "Pessoa Física"}} for name in "AAB"],
         "simples": {"optante_simples": True, "optante_mei": None},
-        "parte": None,
     }
     assert ids(find_field(docs, "simples.optante_simples", True)) == {"00000042"}
     assert ids(find_regex(docs, "socios.nome", "B")) == {"00000042"}
 
 
-def test_a_chain_is_split_but_loaded_and_searched_as_one(spark, tmp_path, as_if_large):
+def test_a_chain_is_split_on_request_but_loaded_and_searched_as_one(spark, tmp_path, as_if_large):
     units = [{"uf": "RJ", "situacao_cadastral": "04", "nome_fantasia": str(i)} for i in range(198)]
     units += [{"uf": "SP", "situacao_cadastral": "08"}, {"uf": "RJ", "situacao_cadastral": "02"}]
     companies = [{"cnpj_basico": "chain"}, {"cnpj_basico": "single"}]
     establishments = [companies[0] | unit for unit in units] + [companies[1] | {"uf": "SP", "situacao_cadastral": "02"}]
     built = build(spark, elements_per_part=10, empresas=companies, estabelecimentos=establishments)
     write_jsonl(built, str(tmp_path / "export"))
-    docs = load_exported_documents(spark, str(tmp_path / "export"), str(tmp_path / "collection"))
+    docs = load_exported_documents(spark, str(tmp_path / "export"), str(tmp_path / "collection"), in_parts=True)
     assert_same_rows(docs, built)
 
     sizes = [len(row.estabelecimentos) for row in docs.filter("_id = 'chain'").collect()]
@@ -90,6 +91,30 @@ def test_a_chain_is_split_but_loaded_and_searched_as_one(spark, tmp_path, as_if_
     assert find_any(docs, "estabelecimentos.situacao_cadastral.codigo", "08").count() == 20
 
 
+def test_a_large_chain_is_one_document_all_the_way_or_an_error(spark, tmp_path, monkeypatch):
+    chain = {"cnpj_basico": "chain"}
+    units = [chain | {"cnpj_ordem": str(i), "cnpj_dv": "00"} for i in range(20_001)]
+    data_dir = write_tables(
+        spark, tmp_path, empresas=[chain], estabelecimentos=units, socios=[], simples=[], code_lists=[]
+    )
+    assert export_company_documents(spark, data_dir, str(tmp_path)).collect() == [("chain", None, None, 20_001, 0)]
+    lines = spark.read.text(str(tmp_path / "empresas.jsonl")).selectExpr("1L AS line_id", "value AS line")
+    lines.write.parquet(str(tmp_path / "company_lines.parquet"))
+    assert load_company_documents(spark, data_dir, str(tmp_path / "loaded")).first().n_estabelecimentos == 20_001
+    for folder in (data_dir, str(tmp_path / "loaded")):
+        assert flatten_document_establishments(spark, folder).select("cnpj").distinct().count() == 20_001
+    monkeypatch.setattr(documents, "MAX_ELEMENTS", 20_000)
+    with pytest.raises(DocumentTooLarge, match="chain"):
+        build_company_documents(spark, data_dir)
+
+
+def test_labels_come_from_a_file(spark, tiny_dir, tmp_path):
+    (tmp_path / "labels.yaml").write_text("situacao_cadastral:\n  08: Closed\n")
+    docs = build_company_documents(spark, tiny_dir, str(tmp_path / "labels.yaml"))
+    statuses = docs.selectExpr("inline(estabelecimentos.situacao_cadastral)")
+    assert statuses.dropna().distinct().collect() == [("08", "Closed")]
+
+
 def test_documents_hold_every_child_of_a_company_once(spark, dirty_dir):
     companies = {row["cnpj_basico"] for row in read_rows(dirty_dir, "empresas")} - {None}
     units, partners = (read_rows(dirty_dir, table) for table in ("estabelecimentos", "socios"))
@@ -121,6 +146,10 @@ def test_every_line_is_accounted_for(spark, tmp_path):
         "{'_id':'3'}": "malformed",
         "null": "malformed",
         "7": "malformed",
+        '{"_id":"3"}],"x":[1': "malformed",
+        '{"_id":"3"}],"_end":true} junk': "malformed",
+        '{"_id":"3"},{"_mark":1}]} junk': "malformed",
+        '{}],"_values":[{"_mark":1},{"_id":"3"}': "malformed",
     }
     lines = [{"line_id": number, "line": line} for number, line in enumerate(statuses)]
     account = load_company_documents(spark, write_tables(spark, tmp_path, company_lines=lines), str(tmp_path / "out"))

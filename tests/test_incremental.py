@@ -78,3 +78,12 @@ def test_an_updated_index_equals_a_rebuilt_one(spark, tmp_path):
     assert {row.cnpj_ordem for row in changes.collect()} == {"1", "3", "5"}
     expected = [(order, term) for order, name in (names | {"4": "RIO"}).items() for term in plain_trigrams(name)]
     assert_same_rows(index.table.read().select("cnpj_ordem", "term"), expected)
+
+
+def test_a_late_batch_alone_changes_no_document_or_posting(spark, tmp_path):
+    documents, index = DocumentStore(spark, str(tmp_path / "documents")), TradeNameIndex(spark, str(tmp_path / "index"))
+    documents.start(register_rows(spark, "empresas", [{"cnpj_basico": "1"}]), dump(spark, unit("1", "OLD")))
+    index.start(dump(spark, unit("1", "OLD")))
+    for store in (documents, index):
+        assert not store.apply(deliveries(spark, unit("1", "NEW", "2026-02", 1))).isEmpty()
+        assert store.apply(deliveries(spark, unit("1", "LATE", "2026-01", 2))).isEmpty()
