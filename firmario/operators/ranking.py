@@ -80,6 +80,20 @@ def count_rows_before(df: DataFrame, by: Sequence[str], step: str) -> DataFrame:
     return steps.select(*by, step, n_before.alias("n_before"), F.sum("count").over(group).alias("n_total"))
 
 
+def running_max(df: DataFrame, by: Sequence[str], moment: str, value: str) -> DataFrame:
+    """Per group and distinct timestamp ``moment``, the greatest ``value`` up to and including it.
+
+    One window runs over a group's days and another within each day, so a busy group is never sorted whole.
+    """
+    moments = df.groupBy(*by, moment).agg(F.max(value).alias(value)).withColumn("_day", F.to_date(moment))
+    moments = materialize_if_large(moments)
+    earlier_days = Window.partitionBy(*by).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = moments.groupBy(*by, "_day").agg(F.max(value).alias("_daily"))
+    before = days.select(*by, "_day", F.max("_daily").over(earlier_days).alias("_before"))
+    that_day = F.max(value).over(Window.partitionBy(*by, "_day").orderBy(moment))
+    return moments.join(before, [*by, "_day"]).select(*by, moment, F.greatest(that_day, "_before").alias(value))
+
+
 def with_latest_before(rows: DataFrame, events: DataFrame, by: Sequence[str], step: str, value: str) -> DataFrame:
     """As-of join: give each row the ``value`` of its group's last event at a smaller ``step``, or drop it.
 

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmario.functions.identifiers import typed_id, whole_id
+from firmario.operators.banding import likely_similar_pairs
 from firmario.operators.joins import join_children, skew_join
-from firmario.operators.ranking import top_k
+from firmario.operators.ranking import running_max, top_k
 from firmario.operators.similarity_join import similar_pairs, similarity_join
 from firmario.plans.directory import legal_names_for, read_company_names
 from firmario.register import COMPANY, ESTABLISHMENT_KEY, is_active, read_table
@@ -40,12 +41,42 @@ def lookup_registry_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def status_known_at_request_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For audits: the status that was known of each requested registry id at that moment, and the one known now.
+
+    What is known is the last delivery of the newest snapshot received so far, or else the full dump.
+    """
+    cnpj = whole_id(*ESTABLISHMENT_KEY).alias("cnpj")
+    requests = read_table(spark, data_dir, "match_requests")
+    requests = requests.select("request_id", typed_id("typed_id").alias("cnpj"), F.col("requested_at").alias("moment"))
+    requests = materialize_if_large(requests.distinct())
+    version = F.struct("snapshot", "delivery_id", "situacao_cadastral").alias("known")
+    deliveries = read_table(spark, data_dir, "estabelecimentos_monthly")
+    deliveries = deliveries.select(cnpj, F.col("received_at").alias("moment"), version)
+    deliveries = materialize_if_large(skew_join(deliveries, requests.select("cnpj").distinct(), ["cnpj"], "semi"))
+    moments = deliveries.unionByName(requests.drop("request_id").dropna(), allowMissingColumns=True)
+
+    known = materialize_if_large(running_max(moments, ["cnpj"], "moment", "known"))
+    newest = deliveries.groupBy("cnpj").agg(F.max("known").alias("newest"))
+    registered = registered_ids(requests, read_table(spark, data_dir, "estabelecimentos"))
+    current = materialize_if_large(registered.join(newest, "cnpj", "full"))
+    audited = skew_join(skew_join(requests, known, ["cnpj", "moment"], "left"), current, ["cnpj"], "left")
+    return audited.selectExpr(
+        "request_id",
+        f"nvl2(known, 'delivery', nvl2({COMPANY}, 'register', 'none')) AS origin",
+        "known.delivery_id",
+        "nvl2(known, known.situacao_cadastral, situacao_cadastral) AS status_then",
+        "nvl2(newest, newest.situacao_cadastral, situacao_cadastral) AS status_now",
+    )
+
+
 def link_requests_by_name(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
     """Link each customer record to the company in its municipality with the most similar legal name."""
     asked = ["municipio", "typed_name"]
     requests = read_table(spark, data_dir, "match_requests").select("request_id", *asked).distinct()
     places = read_table(spark, data_dir, "estabelecimentos").select(COMPANY, "municipio").dropna().distinct()
-    present = join_children(read_company_names(spark, data_dir).dropna().distinct(), places, [COMPANY])
+    companies = read_company_names(spark, data_dir).dropna().distinct()
+    present = join_children(materialize_if_large(companies), materialize_if_large(places), [COMPANY])
     names = materialize(present.groupBy("municipio", "razao_social").agg(F.min(COMPANY).alias(COMPANY)))
     similar = similarity_join(requests, "typed_name", names, "razao_social", threshold, within=["municipio"])
     candidates = similar.join(names, ["municipio", "razao_social"])
@@ -62,10 +93,10 @@ def similar_legal_name_pairs(spark: SparkSession, data_dir: str, threshold: floa
 def approx_similar_legal_names(spark: SparkSession, data_dir: str, threshold: float = 0.7) -> DataFrame:
     """Screen the whole register for look-alike legal names at a looser threshold.
 
-    A screen could afford a few misses, but has none: min-hash bands would fill up with the words that
-    most names share, such as their legal form, whereas the exact join keys on what is rare in a name.
+    It may miss a few pairs near the threshold, but none with equal trigrams.
     """
-    return similar_legal_name_pairs(spark, data_dir, threshold)
+    pairs = likely_similar_pairs(read_table(spark, data_dir, "empresas"), "razao_social", threshold)
+    return pairs.withColumnsRenamed(_NAME_PAIR)
 
 
 def similar_trade_names_in_municipality(spark: SparkSession, data_dir: str, threshold: float = 0.7) -> DataFrame:
@@ -75,7 +106,8 @@ def similar_trade_names_in_municipality(spark: SparkSession, data_dir: str, thre
     pairs = similar_pairs(uses, "name", threshold, within=["municipio"], owner=COMPANY).withColumnsRenamed(_NAME_PAIR)
     users = uses.groupBy("municipio", "name").count()
     for side in "ab":
-        pairs = pairs.join(users.toDF("municipio", f"name_{side}", f"n_{side}"), ["municipio", f"name_{side}"])
+        key = ["municipio", f"name_{side}"]
+        pairs = skew_join(materialize_if_large(pairs), users.toDF(*key, f"n_{side}"), key)
     pairs = materialize_if_large(pairs)
 
     # The companies of the rarer name are looked up under the other, so a popular name is never expanded.
@@ -96,6 +128,7 @@ def similar_trade_names_in_municipality(spark: SparkSession, data_dir: str, thre
 
 JOBS = [
     lookup_registry_ids,
+    status_known_at_request_time,
     link_requests_by_name,
     similar_legal_name_pairs,
     approx_similar_legal_names,

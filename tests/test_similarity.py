@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 
 from firmario.operators.frames import literal_frame
 from firmario.operators.overlap import overlapping_sets
+from firmario.operators.postings import prune_postings
 from firmario.operators.search import fuzzy_filter
 from firmario.operators.similarity_join import similar_groups, similar_pairs, similarity_join
+from firmario.plans import name_search
 from firmario.plans.matching import approx_similar_legal_names
 from firmario.plans.name_search import NameIndex, read_names
 from tests.comparison import assert_same_rows
-from tests.support import plain_similarity, plain_trigrams, plan_of, read_rows, register_rows
+from tests.support import plain_similarity, plain_trigrams, plan_of, read_rows, register_rows, stop, write_tables
 
 
 def random_texts(seed, n):
@@ -31,6 +33,11 @@ def scored(pairs, threshold):
             yield group, left, right, score
 
 
+def legal_names(spark, names):
+    rows = [("razao_social", name, name) for name in names]
+    return literal_frame(spark, rows, "target_field STRING, cnpj_basico STRING, name STRING")
+
+
 def distinct(rows):
     return sorted({row for row in rows if None not in row})
 
@@ -81,11 +88,13 @@ def test_two_tables_are_joined_exactly_with_split_keys(spark, as_if_large):
     assert_same_rows(joined, scored(product(distinct(left), distinct(right)), 0.4))
 
 
-def test_the_screen_for_look_alike_names_finds_every_pair(spark, dirty_dir):
-    names = distinct(("", row["razao_social"]) for row in read_rows(dirty_dir, "empresas"))
-    expected = [pair[1:] for pair in scored(combinations(names, 2), 0.7)]
-    assert expected
-    assert_same_rows(approx_similar_legal_names(spark, dirty_dir), expected)
+def test_the_screen_for_look_alike_names_misses_few_pairs_and_no_equal_sets(spark, dirty_dir, tmp_path):
+    rows = read_rows(dirty_dir, "empresas") + [{"razao_social": text} for _, text in random_texts(7, 900)]
+    names = distinct(("", row["razao_social"]) for row in rows)
+    expected = {pair[1:] for pair in scored(combinations(names, 2), 0.7)}
+    found = approx_similar_legal_names(spark, write_tables(spark, tmp_path, empresas=rows)).collect()
+    assert {pair for pair in expected if pair[2] == 1} < set(found) <= expected
+    assert len(found) == len(set(found)) >= 0.95 * len(expected) > 100
 
 
 @pytest.mark.parametrize("min_shared", [2, 3])
@@ -107,11 +116,35 @@ def test_a_member_of_every_set_pairs_none_of_them(spark):
 def test_a_reopened_index_is_ordered_and_answers_like_a_scan(spark, dirty_dir, tmp_path):
     names = read_names(spark, dirty_dir)
     NameIndex.build(names, str(tmp_path))
-    for file in (tmp_path / "postings.parquet").glob("*.parquet"):
-        terms = [(row["term"], row["target_field"]) for row in pq.read_table(file).to_pylist()]
-        assert terms == sorted(terms)
+    files = sorted(tmp_path.glob("*/postings.parquet/*.parquet"))
+    terms = [(row["term"], row["target_field"]) for file in files for row in pq.read_table(file).to_pylist()]
+    assert len(files) > 1 and terms == sorted(terms)
     search = {"search_id": 1, "kind": "fuzzy", "target_field": "nome_fantasia", "query_text": "restaurnte"}
     hits = NameIndex.open(spark, str(tmp_path)).search(register_rows(spark, "saved_searches", [search]), 0.2)
     scanned = fuzzy_filter(names.filter("target_field = 'nome_fantasia'"), "name", "restaurnte", 0.2).distinct()
     assert "In(term" in plan_of(hits) and not scanned.isEmpty()
     assert_same_rows(hits.drop("search_id"), scanned.drop("target_field"))
+
+
+def test_a_search_does_not_probe_its_commonest_trigrams(spark, tmp_path):
+    names = legal_names(spark, [f"{number} LTDA" for number in range(300)])
+    search = {"search_id": 1, "kind": "fuzzy", "target_field": "razao_social", "query_text": "PADARIA 123 LTDA"}
+    probes = NameIndex.build(names, str(tmp_path)).probes(register_rows(spark, "saved_searches", [search]), 0.3)
+    assert {row.term for row in probes.collect()} == plain_trigrams("PADARIA 123")
+
+
+def test_a_stopped_rebuild_leaves_the_old_index_answering(spark, tmp_path, monkeypatch):
+    NameIndex.build(legal_names(spark, ["PADARIA SOL"]), str(tmp_path))
+    monkeypatch.setattr(name_search, "write_postings", stop)
+    with pytest.raises(InterruptedError):
+        NameIndex.build(legal_names(spark, ["OFICINA LUA"]), str(tmp_path))
+    search = {"search_id": 1, "kind": "fuzzy", "target_field": "razao_social", "query_text": "padaria sol"}
+    hits = NameIndex.open(spark, str(tmp_path)).search(register_rows(spark, "saved_searches", [search]))
+    assert hits.collect() == [(1, "PADARIA SOL", "PADARIA SOL", 1.0)]
+
+
+@pytest.mark.parametrize("n_terms", [0, 500, 3000])
+def test_pruning_keeps_the_postings_of_any_number_of_terms(spark, n_terms):
+    postings = spark.range(9000).selectExpr("concat('é\\'', id) AS term")
+    probes = postings.orderBy("term").limit(n_terms)
+    assert_same_rows(prune_postings(postings, probes), probes)
