@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from firmario.functions.text import list_items
@@ -14,7 +14,7 @@ from firmario.operators.joins import skew_join
 from firmario.operators.profiling import SKETCH_BITS
 from firmario.operators.ranking import count_rows_before, top_k
 from firmario.plans.directory import TAX_REGIME_FLAGS
-from firmario.register import AS_OF, COMPANY, division, is_active, is_head_office, read_code_lists, read_table
+from firmario.register import AS_OF, BRANCH, COMPANY, division, is_active, is_head_office, read_code_lists, read_table
 from firmario.sources.tables import output_table, write_parquet
 from firmario.workspace import materialize_if_large
 
@@ -126,6 +126,23 @@ def activity_pairs(spark: SparkSession, data_dir: str, min_support: int = 5) ->
     return counted.select("cnae_a", "cnae_b", "n_both", "n_a", "n_b", lift.alias("lift"))
 
 
+def head_office_branch_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which municipalities run business in which others: active branches by the seat of their company.
+
+    ``share`` is the part of a municipality's branches that are run from that seat.
+    """
+    place = ["cnpj_ordem", "municipio"]
+    units = read_table(spark, data_dir, "estabelecimentos").filter(is_active()).dropna(subset=[COMPANY, *place])
+    seat = F.min(F.struct(*place))["municipio"].alias("seat_municipio")
+    seats = units.filter(is_head_office()).groupBy(COMPANY).agg(seat)
+    branches = units.filter(F.col("identificador_matriz_filial") == BRANCH).select(COMPANY, *place).distinct()
+    per_town = materialize_if_large(branches.groupBy(COMPANY, F.col("municipio").alias("branch_municipio")).count())
+    flows = skew_join(per_town, seats, [COMPANY]).groupBy("seat_municipio", "branch_municipio")
+    flows = flows.agg(F.sum("count").alias("n_branches"), F.count("*").alias("n_companies"))
+    all_branches = F.sum("n_branches").over(Window.partitionBy("branch_municipio"))
+    return flows.withColumn("share", F.col("n_branches") / all_branches)
+
+
 JOBS = [
     establishment_rollup,
     approx_company_counts,
@@ -133,4 +150,5 @@ JOBS = [
     local_competition,
     tax_regime_adoption,
     activity_pairs,
+    head_office_branch_flows,
 ]

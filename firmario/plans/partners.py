@@ -11,7 +11,7 @@ from firmario.functions.values import valid_date
 from firmario.operators.graph.distances import nearest_sources
 from firmario.operators.joins import skew_join
 from firmario.operators.overlap import overlapping_sets
-from firmario.operators.ranking import with_latest_before
+from firmario.operators.ranking import top_k, with_latest_before
 from firmario.operators.similarity_join import similar_groups
 from firmario.plans.demography import company_lifespans
 from firmario.register import AS_OF, COMPANY, PERSON_PARTNER, SUSPENDED, is_active, is_head_office, read_table
@@ -75,7 +75,8 @@ def distance_to_suspended_companies(spark: SparkSession, data_dir: str) -> DataF
 def successor_companies(spark: SparkSession, data_dir: str, within_days: int = 180, as_of: date = AS_OF) -> DataFrame:
     """Companies that started soon after another company of one of their partners closed, as phoenix firms do.
 
-    Each is listed with the latest such closure; ties go to the greatest company number.
+    Each is listed with the latest such closure, which may be on the day of the start; ties go to the greatest
+    company number.
     """
     lives = company_lifespans(read_table(spark, data_dir, "estabelecimentos"), as_of)
     links = materialize_if_large(memberships(read_table(spark, data_dir, "socios")))
@@ -83,7 +84,11 @@ def successor_companies(spark: SparkSession, data_dir: str, within_days: int = 1
     starts = careers.select("person", COMPANY, F.col("started_on").alias("day")).dropna()
     closure = F.struct("closed_on", F.col(COMPANY).alias("predecessor")).alias("closure")
     closures = careers.select("person", F.col("closed_on").alias("day"), closure).dropna()
-    latest = with_latest_before(starts, closures, ["person"], "day", "closure").groupBy(COMPANY, "day")
+    # Of a day's two greatest closures, at least one is not the starting company's own.
+    that_day = skew_join(starts, top_k(closures, [F.desc("closure")], 2, ["person", "day"]), ["person", "day"])
+    that_day = that_day.filter(F.col("closure.predecessor") != F.col(COMPANY)).drop("place")
+    earlier = with_latest_before(starts, closures, ["person"], "day", "closure")
+    latest = earlier.unionByName(that_day).groupBy(COMPANY, "day")
     return (
         latest.agg(F.max("closure").alias("closure"))
         .selectExpr(COMPANY, "day AS started_on", "closure.predecessor", "datediff(day, closure.closed_on) AS gap_days")

@@ -103,7 +103,10 @@ def check_head_offices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_date_order(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """Rows on which a valid date lies before another that it should follow, such as a closure before the start."""
+    """Rows on which a valid date lies before another that it should follow, such as a closure before the start.
+
+    An establishment is named by its whole key, a tax regime by its company alone.
+    """
 
     def reversed_dates(table: DataFrame, pairs: list[tuple[str, str]]) -> DataFrame:
         dated = [
@@ -115,7 +118,8 @@ def check_date_order(spark: SparkSession, data_dir: str, as_of: date = AS_OF) ->
             for earlier, later in pairs
         ]
         suspects = table.filter(any_of(F.col(later) < F.col(earlier) for earlier, later in pairs))
-        return suspects.select(COMPANY, F.inline(F.array(*dated))).filter("stated_on < not_before")
+        key = [name if name in table.columns else F.lit(None).cast("string").alias(name) for name in ESTABLISHMENT_KEY]
+        return suspects.select(*key, F.inline(F.array(*dated))).filter("stated_on < not_before")
 
     tables = read_main_tables(spark, data_dir)
     return for_each_table({name: reversed_dates(tables[name], pairs) for name, pairs in DATE_ORDER.items()})

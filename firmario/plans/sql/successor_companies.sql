@@ -23,5 +23,5 @@ WITH dated AS (
 SELECT later.cnpj_basico, later.started_on, earlier.cnpj_basico AS predecessor,
        (later.started_on - earlier.closed_on)::INT AS gap_days
 FROM careers later JOIN careers earlier USING (person)
-WHERE gap_days BETWEEN 1 AND 180
+WHERE gap_days BETWEEN 0 AND 180 AND later.cnpj_basico <> earlier.cnpj_basico
 QUALIFY row_number() OVER (PARTITION BY later.cnpj_basico ORDER BY gap_days, predecessor DESC) = 1

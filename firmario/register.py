@@ -24,7 +24,7 @@ AS_OF = date(2025, 11, 30)
 
 # Codes of registration status, kind of establishment, kind of partner and tax-regime option.
 ACTIVE, SUSPENDED, CLOSED = "02", "03", "08"
-HEAD_OFFICE = "1"
+HEAD_OFFICE, BRANCH = "1", "2"
 COMPANY_PARTNER, PERSON_PARTNER = "1", "2"
 OPTED_IN = "S"
 
