@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmario.functions.text import list_items
-from firmario.layout import ORIGIN_COLUMNS
-from firmario.operators.constraints import check_lengths, exceeds_limits, rename_by_position
+from firmario.layout import ORIGIN_COLUMNS, TableLayout
+from firmario.operators.constraints import check_lengths, exceeds_limits, rename_by_position, split_valid_rows
 from firmario.operators.decoding import decode_lookups
 from firmario.operators.joins import skew_join
+from firmario.operators.profiling import column_totals
 from firmario.plans.directory import legal_names_for, read_company_names
-from firmario.plans.relational import to_relational
+from firmario.plans.relational import open_raw_tables, to_relational
 from firmario.register import (
     COMPANY,
     ESTABLISHMENT_KEY,
@@ -24,15 +25,29 @@ from firmario.register import (
     read_table,
 )
 from firmario.reporting import report_problems
-from firmario.session import is_local
+from firmario.session import is_local, run_concurrently
 from firmario.sizing import spread
 from firmario.sources.jdbc import scan_jdbc, write_jdbc
-from firmario.sources.tables import output_table, write_clustered, write_csv, write_parquet
-from firmario.workspace import materialize_if_large
+from firmario.sources.tables import output_table, table_path, write_clustered, write_csv, write_parquet
+from firmario.workspace import materialize, materialize_if_large, output_folder
 
 JDBC_URL_SETTING = "spark.firmario.jdbc.url"
 # A database inside the session's own JVM, for trying an export without a server.
 EMBEDDED_DATABASE = "jdbc:derby:memory:firmario;create=true"
+# The indexes of the exported tables. A company number that begins a primary key is indexed by that.
+DATABASE_INDEXES = {
+    "empresas": [["natureza_juridica"]],
+    "estabelecimentos": [
+        ["cnae_principal"],
+        ["uf"],
+        ["situacao_cadastral"],
+        ["municipio"],
+        ["uf", "situacao_cadastral", "cnae_principal"],
+    ],
+    "socios": [[COMPANY]],
+}
+# Codes and company numbers are digits, so these cuts share a table out for reading.
+_DIGIT_CUTS = list("123456789")
 
 
 def export_and_reload_csv(
@@ -73,7 +88,53 @@ def export_to_relational_database(
     cut = {column: F.substring(column, 1, limit) for column, limit in limits.items()}
     fitting = spread(rows.filter(~exceeds_limits(limits)).withColumns(cut))
     write_jdbc(fitting, url, table.relational_name, table.relational_key, limits)
-    return scan_jdbc(spark, url, table.relational_name, table.relational_names[0], cuts=list("123456789"))
+    return scan_jdbc(spark, url, table.relational_name, table.relational_names[0], _DIGIT_CUTS)
+
+
+def _split_for_database(raw: DataFrame, table: TableLayout) -> tuple[DataFrame, DataFrame]:
+    """The rows that a database will take, and the others with a ``reason``; it ignores a key's trailing spaces."""
+    rows = raw if table.serial_key else raw.drop(*ORIGIN_COLUMNS).toDF(*table.column_names)
+    trimmed = {
+        name: F.substr(name, F.lit(1), F.greatest(F.length(F.rtrim(name)), F.lit(limit)))
+        for name, limit in table.limits.items()
+    }
+    key = {f"_{name}": F.rtrim(name) for name in table.key}
+    # Left in the plan, so many computed columns under one filter make the optimizer's work explode.
+    valid, invalid = split_valid_rows(materialize(rows.withColumns(trimmed | key)), list(key), table.limits)
+    return to_relational(valid.drop(*key), table), invalid.drop(*key)
+
+
+def _read_back(spark: SparkSession, url: str, table: TableLayout) -> DataFrame:
+    """A database table without its serial id."""
+    columns = table.relational_names
+    return scan_jdbc(spark, url, table.relational_name, columns[0], _DIGIT_CUTS).select(*columns)
+
+
+def export_register_to_database(
+    spark: SparkSession, data_dir: str, url: str | None = None, output: str | None = None
+) -> DataFrame:
+    """Replace all ten tables of an external database, lookups first, and return control totals of what arrived.
+
+    Rows with a null key or an overlong value are left out, as are further copies of a row and all rows of a key
+    that has different ones. They are listed in ``output``, one table each, and counted in ``n_left_out``.
+    """
+    url, folder = url or _database_url(spark), output or output_folder(spark, "left-out")
+    raw_tables, n_left_out = open_raw_tables(spark, data_dir), {}
+
+    def export(table: TableLayout) -> None:
+        name, left_out_path = table.relational_name, table_path(folder, f"{table.relational_name}_left_out")
+        rows, left_out = _split_for_database(raw_tables[table.name], table)
+        left_out = write_parquet(left_out, left_out_path)
+        report_problems(f"Row left out of {name}", left_out.select(table.column_names[0], "reason"), left_out_path)
+        n_left_out[name] = left_out.count()
+        write_jdbc(rows, url, name, table.relational_key, table.relational_limits, DATABASE_INDEXES.get(name, []))
+
+    for is_lookup in (True, False):
+        run_concurrently(spark, export, [table for table in REGISTER.tables.values() if table.is_lookup == is_lookup])
+    arrived = {table.relational_name: _read_back(spark, url, table) for table in REGISTER.tables.values()}
+    by_table = F.map_from_arrays(F.lit(list(n_left_out)), F.lit(list(n_left_out.values())))
+    left_out = by_table[F.col("table_name")].cast("long").alias("n_left_out")
+    return column_totals(arrived).select("table_name", "column_name", left_out, "n_rows", "n_nulls", "n_chars")
 
 
 def write_clustered_establishments(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -3,6 +3,7 @@ import uuid
 import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 
 from firmario.functions.sql import register_sql_functions
 from firmario.layout import Dialect
@@ -12,8 +13,10 @@ from firmario.operators.search import fuzzy_filter
 from firmario.plans.exports import export_to_relational_database, write_clustered_establishments
 from firmario.plans.relational import load_relational_tables
 from firmario.register import REGISTER, read_table
+from firmario.sources import jdbc
+from firmario.sources.catalog import attach_published_tables
 from firmario.sources.jdbc import scan_jdbc, write_jdbc
-from firmario.sources.tables import write_csv
+from firmario.sources.tables import write_csv, write_parquet
 from tests.comparison import assert_same_rows
 from tests.support import plan_of, register_rows, write_tables
 
@@ -40,6 +43,18 @@ def test_a_rejected_table_keeps_its_previous_contents(spark, tmp_path):
     assert spark.sql("SELECT cnpj_basico FROM reloaded.simples").collect() == [("2",)]
     assert_same_rows(spark.sql("SELECT id, nome FROM reloaded.socios"), [(1, "B"), (2, "A"), (3, "A")])
 
+    attach_published_tables(spark, "found_again", str(tmp_path / "stored tables"))
+    for table in ("empresas", "simples", "socios"):
+        assert_same_rows(spark.table(f"found_again.{table}"), spark.table(f"reloaded.{table}"))
+
+
+def test_a_table_stays_readable_until_its_successor_is_complete(spark, tmp_path):
+    path = str(tmp_path / "table")
+    write_parquet(spark.range(2), path)
+    with pytest.raises(PySparkException):
+        write_parquet(spark.range(9).filter("assert_true(id < 8) IS NULL"), path)
+    assert_same_rows(write_parquet(spark.read.parquet(path).selectExpr("id + 1 AS id"), path), [(1,), (2,)])
+
 
 def test_sql_users_get_the_same_similarity(spark, dirty_dir):
     register_sql_functions(spark)
@@ -97,6 +112,14 @@ def test_a_load_that_the_database_refuses_keeps_the_old_table(spark, database_ur
     assert scan_jdbc(spark, database_url, "t", "k", ["1", "5"]).collect() == [("1", "a")]
 
 
+def test_a_task_that_ran_twice_adds_nothing_and_long_text_is_not_cut(spark, database_url, monkeypatch):
+    repeats, insert = iter([2, 1]), jdbc._insert
+    monkeypatch.setattr(jdbc, "_insert", lambda *arguments: [insert(*arguments) for _ in range(next(repeats))])
+    rows = [("1", "x" * 100_000, None), ("2", None, "")]
+    write_jdbc(literal_frame(spark, rows, "k STRING, v STRING, w STRING"), database_url, "t", ["k"], {"k": 2, "w": 1})
+    assert_same_rows(scan_jdbc(spark, database_url, "t", "k", ["2"]), rows)
+
+
 def test_clustered_files_are_sorted_and_separated_by_state(spark, dirty_dir, tmp_path):
     write_clustered_establishments(spark, dirty_dir, str(tmp_path))
     table = tmp_path / "estabelecimentos_by_state.parquet"
