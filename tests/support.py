@@ -51,6 +51,11 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+def stop(*arguments: object) -> None:
+    """Stands in for a step of a job, to stop the job there."""
+    raise InterruptedError
+
+
 def plan_of(df: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as text:
         df.explain("formatted")
