@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from firmario import models, plans
 from firmario.layout import Layout
 from firmario.operators.profiling import profile_tables
+from firmario.plans.collection import DocumentCollection
 from firmario.plans.consolidation import ResumableConsolidation, consolidate
-from firmario.plans.documents import load_exported_documents
 from firmario.plans.monthly_refresh import STAGES, RefreshConfig, run_refresh
 from firmario.plans.transfer import fetch_archives
 from firmario.register import REGISTER, read_table
@@ -76,7 +76,7 @@ def _profile(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _load_documents(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return load_exported_documents(spark, args.export, args.output)
+    return DocumentCollection.load(spark, args.export, args.output).documents
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -123,13 +123,13 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     refresh = command("refresh", _refresh, "run or resume a month: fetch, consolidate, build documents", "config")
-    refresh.add_argument("--stop-after", choices=list(STAGES), default=list(STAGES)[-1])
+    refresh.add_argument("--stop-after", choices=list(STAGES))
     command("fetch", _fetch, "copy new and changed archives from a folder or a site", "remote", "incoming")
     merge = command("consolidate", _consolidate, "turn zipped CSV shards into tables", "incoming", "output")
     merge.add_argument("--layout", help="YAML file with tables, dialect and output format")
     merge.add_argument("--resume", metavar="TABLE", help="consolidate one table, reading only new and changed shards")
     command("profile", _profile, "describe the Parquet tables of a folder", "folder")
-    command("load-documents", _load_documents, "replace the document table from JSON Lines", "export", "output")
+    command("load-documents", _load_documents, "publish an indexed collection from JSON Lines", "export", "output")
     command("jobs", None, "list the batch jobs")
 
     run = command("run", _run, "run a batch job on a folder of tables")

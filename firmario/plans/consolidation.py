@@ -32,10 +32,13 @@ def consolidate(spark: SparkSession, incoming: str, output: str, layout: Layout
     return consolidate_manifest(discover_archives(spark, incoming), output, layout)
 
 
-def consolidate_manifest(manifest: DataFrame, output: str, layout: Layout = REGISTER) -> DataFrame:
+def consolidate_manifest(
+    manifest: DataFrame, output: str, layout: Layout = REGISTER, keep_old_tables: bool = True
+) -> DataFrame:
     """Replace each table with all records of its accepted shards, and store and return the audit.
 
-    Nothing is trimmed or deduplicated. A table without an accepted shard keeps its old output.
+    Nothing is trimmed or deduplicated. A table without an accepted shard keeps its old output, or becomes
+    empty if ``keep_old_tables`` is false.
     """
     spark, audit_path = manifest.sparkSession, paths.join(output, AUDIT_FOLDER)
     with scratch_scope(spark):
@@ -44,8 +47,10 @@ def consolidate_manifest(manifest: DataFrame, output: str, layout: Layout = REGI
         report_problems("Rejected shard", rejected_shards(audit), audit_path)
         accepted = audit.filter(F.col("status") == ACCEPTED)
         n_accepted = report_counts("Accepted shards", accepted, "table_name", list(layout.tables))
-        run_concurrently(spark, partial(_write_table, scan, output), [name for name, n in n_accepted.items() if n])
-    if unchanged := [name for name, n in n_accepted.items() if not n]:
+        unchanged = [name for name, n in n_accepted.items() if keep_old_tables and not n]
+        replaced = [name for name in n_accepted if name not in unchanged]
+        run_concurrently(spark, partial(_write_table, scan, output), replaced)
+    if unchanged:
         log.warning("Left as they were, for lack of an accepted shard: %s", ", ".join(unchanged))
     return audit
 

@@ -1,12 +1,13 @@
 """The monthly run: transfer archives, consolidate them, export company documents and load those.
 
 Each stage records its counts when it has finished, and is skipped when the same month is run again.
+A month's output comes from that month's archives alone, whatever earlier months left in the same folders.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from pathlib import Path
 
 import yaml
@@ -16,12 +17,16 @@ from pyspark.sql import functions as F
 from firmario.layout import Layout
 from firmario.operators.frames import literal_frame
 from firmario.operators.nesting import element_count
-from firmario.plans.consolidation import consolidate, read_consolidated
-from firmario.plans.documents import build_documents, load_exported_documents
+from firmario.plans.collection import DocumentCollection
+from firmario.plans.consolidation import consolidate_manifest, read_consolidated
+from firmario.plans.documents import Labels, build_documents, read_labels
+from firmario.plans.published_register import PublishedRegister
+from firmario.plans.relational import open_raw_tables
 from firmario.plans.transfer import fetch_archives
 from firmario.register import REGISTER
 from firmario.reporting import log
 from firmario.sources import paths
+from firmario.sources.files import discover_archives
 from firmario.sources.json_lines import write_jsonl
 from firmario.sources.tables import write_parquet
 from firmario.workspace import scratch_scope
@@ -31,22 +36,37 @@ _COUNTS = "stage STRING, item STRING, n BIGINT"
 
 @dataclass(frozen=True)
 class RefreshConfig:
-    """One month's run. ``remote`` is a folder of archives, or a site's root page with monthly folders."""
+    """One month's run. ``remote`` is a folder of archives, or a site's root page with monthly folders.
+
+    With ``relational``, a last stage also publishes the indexed SQL tables.
+    """
 
     month: str
     remote: str
     incoming: str
     output: str
     layout: Layout = REGISTER
+    labels: Labels = field(default_factory=read_labels)
+    relational: bool = False
 
     @classmethod
     def from_file(cls, file: str) -> RefreshConfig:
-        """Read the settings from YAML; ``layout`` optionally names a layout file, relative to this one."""
+        """Read the settings from YAML; ``layout`` and ``labels`` optionally name files, relative to this one."""
         settings = yaml.safe_load(Path(file).read_text(encoding="utf-8"))
-        if "layout" in settings:
-            settings["layout"] = Layout.from_file(Path(file).parent / settings["layout"])
+        for name, read in {"layout": Layout.from_file, "labels": read_labels}.items():
+            if name in settings:
+                settings[name] = read(Path(file).parent / settings[name])
         return cls(**{**settings, "month": str(settings["month"])})
 
+    def progress_path(self, name: str) -> str:
+        """Where the month keeps one of its records."""
+        return paths.join(self.output, "progress", self.month, name)
+
+    @property
+    def archive_folder(self) -> str:
+        """Months reuse file names, even with equal sizes, so each has its own incoming folder."""
+        return paths.join(self.incoming, self.month)
+
     @property
     def tables_folder(self) -> str:
         return paths.join(self.output, "tables")
@@ -57,11 +77,16 @@ class RefreshConfig:
 
 
 def _transfer(spark: SparkSession, config: RefreshConfig) -> dict[str, int]:
-    return {"archives": fetch_archives(spark, config.remote, config.incoming).count()}
+    files = fetch_archives(spark, config.remote, config.archive_folder, config.month)
+    return {"archives": write_parquet(files, config.progress_path("transferred_files")).count()}
 
 
 def _consolidate(spark: SparkSession, config: RefreshConfig) -> dict[str, int]:
-    audit = consolidate(spark, config.incoming, config.tables_folder, config.layout)
+    transferred = spark.read.parquet(config.progress_path("transferred_files")).select("path")
+    manifest = transferred.join(discover_archives(spark, config.archive_folder), "path", "left")
+    if lost := manifest.filter(F.isnull("location")).first():
+        raise FileNotFoundError(f"{lost.path} was transferred, but is no longer in {config.archive_folder}")
+    audit = consolidate_manifest(manifest, config.tables_folder, config.layout, keep_old_tables=False)
     rows = [F.sum(F.when(F.col("table_name") == name, F.col("n_rows"))).alias(name) for name in config.layout.tables]
     return audit.agg(*rows).fillna(0).first().asDict()
 
@@ -69,14 +94,20 @@ def _consolidate(spark: SparkSession, config: RefreshConfig) -> dict[str, int]:
 def _export(spark: SparkSession, config: RefreshConfig) -> dict[str, int]:
     layout = config.layout
     tables = {name: read_consolidated(spark, config.tables_folder, name, layout) for name in layout.tables}
-    write_jsonl(build_documents(tables), config.export_folder)
+    write_jsonl(build_documents(tables, config.labels), config.export_folder)
     return {}
 
 
 def _load(spark: SparkSession, config: RefreshConfig) -> dict[str, int]:
-    documents = load_exported_documents(spark, config.export_folder, paths.join(config.output, "documents"))
+    documents = DocumentCollection.load(spark, config.export_folder, paths.join(config.output, "documents")).documents
     elements = [F.sum(element_count(array)).alias(array) for array in ("estabelecimentos", "socios")]
-    return documents.agg(F.count_distinct("_id").alias("empresas"), *elements).fillna(0).first().asDict()
+    return documents.agg(F.count("*").alias("empresas"), *elements).fillna(0).first().asDict()
+
+
+def _publish_tables(spark: SparkSession, config: RefreshConfig) -> dict[str, int]:
+    raw_tables = open_raw_tables(spark, config.tables_folder, config.layout)
+    register = PublishedRegister.load(raw_tables, paths.join(config.output, "relational"), config.layout)
+    return {name: table.count() for name, table in register.tables.items()}
 
 
 STAGES: dict[str, Callable[[SparkSession, RefreshConfig], dict[str, int]]] = {
@@ -84,16 +115,18 @@ STAGES: dict[str, Callable[[SparkSession, RefreshConfig], dict[str, int]]] = {
     "consolidate": _consolidate,
     "export": _export,
     "documents": _load,
+    "relational": _publish_tables,
 }
 
 
-def run_refresh(spark: SparkSession, config: RefreshConfig, stop_after: str = "documents") -> DataFrame:
+def run_refresh(spark: SparkSession, config: RefreshConfig, stop_after: str | None = None) -> DataFrame:
     """Run the month's unfinished stages up to ``stop_after``; returns what each stage stored.
 
     A stage that fails raises its error and is not recorded, so the next run starts with it.
     """
-    stages = list(STAGES)[: list(STAGES).index(stop_after) + 1]
-    records = [paths.join(config.output, "progress", config.month, stage) for stage in stages]
+    last = stop_after or ("relational" if config.relational else "documents")
+    stages = list(STAGES)[: list(STAGES).index(last) + 1]
+    records = [config.progress_path(stage) for stage in stages]
     for stage, record in zip(stages, records):
         if paths.is_complete(spark, record):
             log.info("Stage %s of %s has already finished", stage, config.month)

@@ -28,23 +28,26 @@ def transfer_archives(spark: SparkSession, remote: str, incoming: str, verify_sk
     return _fetch(discover_archives(spark, remote), incoming, open_file, verify_skipped)
 
 
-def download_latest_snapshot(
-    spark: SparkSession, base_url: str, incoming: str, request: Requester = request_url
+def download_snapshot(
+    spark: SparkSession, base_url: str, incoming: str, request: Requester = request_url, month: str | None = None
 ) -> DataFrame:
-    """Mirror the archives of the newest monthly folder that a site's root page links to."""
-    root = literal_frame(spark, [(base_url, base_url.rstrip("/"))], "source_name STRING, url STRING")
-    folder_page = fetch_pages(newest_folders(fetch_pages(root, request)), request)
+    """Mirror the archives of a site's folder for one month, by default the newest that its root page links to."""
+    url = paths.join(base_url, month, "") if month else base_url.rstrip("/")
+    page = fetch_pages(literal_frame(spark, [(base_url, url)], "source_name STRING, url STRING"), request)
+    folder_page = page if month else fetch_pages(newest_folders(page), request)
     archives = archive_urls(extract_links(folder_page)).groupBy("file_name").agg(F.min("url").alias("url"))
     remote = probe_sizes(archives, request).selectExpr("file_name AS path", "url AS location", "size_bytes")
     if remote.isEmpty():
-        raise FileNotFoundError(f"Found no monthly folder with archives at {base_url}")
+        raise FileNotFoundError(f"Found no monthly folder with archives at {url}")
     return _fetch(remote, incoming, request, verify_skipped=False)
 
 
-def fetch_archives(spark: SparkSession, remote: str, incoming: str) -> DataFrame:
-    """Mirror a site's newest snapshot, or a folder; after trying every file, fail if one could not be copied."""
-    is_site = remote.startswith(("http://", "https://"))
-    files = (download_latest_snapshot if is_site else transfer_archives)(spark, remote, incoming)
+def fetch_archives(spark: SparkSession, remote: str, incoming: str, month: str | None = None) -> DataFrame:
+    """Mirror a site's snapshot, or a folder; after trying every file, fail if one could not be copied."""
+    if remote.startswith(("http://", "https://")):
+        files = download_snapshot(spark, remote, incoming, month=month)
+    else:
+        files = transfer_archives(spark, remote, incoming)
     failure = files.filter(F.col("status") == "failed").first()
     if failure:
         raise OSError(f"Not all archives could be copied; {failure.path}: {failure.error}")

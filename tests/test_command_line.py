@@ -2,7 +2,10 @@ import pytest
 import yaml
 
 from firmario.cli import find_jobs, main
+from firmario.plans.collection import DocumentCollection
 from firmario.plans.monthly_refresh import RefreshConfig, run_refresh
+from firmario.plans.published_register import PublishedRegister
+from firmario.register import REGISTER
 from tests.comparison import assert_same_rows
 from tests.support import expected_refresh_counts, read_shards, write_files, zipped
 
@@ -26,6 +29,41 @@ def test_the_monthly_refresh_resumes_after_a_failure_and_a_stop(spark, tiny_dir,
     assert not find_jobs()["decode_companies"](spark, str(tmp_path / "output" / "tables")).dropna().isEmpty()
 
 
+def test_a_second_month_in_the_same_folders_equals_a_fresh_run(spark, tmp_path):
+    def refresh(month, root, files):
+        remote = write_files(tmp_path / "remote" / month, files)
+        return run_refresh(spark, RefreshConfig(month, remote, f"{tmp_path}/{root}/in", f"{tmp_path}/{root}/out"))
+
+    january = {"Empresas0.zip": zipped("1;OLD"), "Empresas1.zip": zipped("2;GONE"), "Socios0.zip": zipped("1;2;ANA")}
+    # The partners' shard is corrupted on purpose, and the companies' has the size of last month's.
+    february = {"Empresas0.zip": zipped("1;NEW"), "Socios0.zip": b"no archive"}
+    refresh("2026-01", "reused", january)
+    write_files(tmp_path / "reused" / "in" / "2026-02", {"Empresas9.zip": zipped("9;LEFT OVER")})
+    assert_same_rows(refresh("2026-02", "reused", february), refresh("2026-02", "fresh", february))
+    collection = DocumentCollection.open(spark, f"{tmp_path}/reused/out/documents")
+    assert collection.documents.select("_id", "razao_social", "socios").collect() == [("1", "NEW", [])]
+
+
+def test_all_standard_searches_run_on_what_the_refresh_stored(spark, tmp_path):
+    unit = dict.fromkeys(REGISTER.tables["estabelecimentos"].column_names, "")
+    unit |= {"cnpj_basico": "12345678", "cnpj_ordem": "0001", "cnpj_dv": "90", "situacao_cadastral": "02"}
+    unit |= {"uf": "SP", "cnae_fiscal_principal": "6201501"}
+    shards = {
+        "Empresas0.zip": zipped("12345678;RESTAURANTE SOL\n99;OFICINA"),
+        "Estabelecimentos0.zip": zipped(";".join(unit.values())),
+        "Socios0.zip": zipped("12345678;2;ANA SILVA"),
+        "Simples.zip": zipped("12345678;S"),
+    }
+    remote, out = write_files(tmp_path / "remote", shards), tmp_path / "out"
+    run_refresh(spark, RefreshConfig("2026-01", remote, str(tmp_path / "in"), str(out), relational=True))
+    jobs = find_jobs()
+    for job in ["search_document_words", *(name for name in jobs if name.startswith("find_") and "documents" in name)]:
+        assert jobs[job](spark, str(out / "documents")).select("_id").collect() == [("12345678",)]
+    index = f"{PublishedRegister(spark, str(out / 'relational')).version}/names"
+    contacts = jobs["fuzzy_company_contacts"](spark, str(out / "tables"), "restaurnte", index=index)
+    assert contacts.select("cnpj_basico", "cnpj_ordem").collect() == [("12345678", "0001")]
+
+
 def test_a_job_takes_settings_and_saves_its_result(spark, tiny_dir, tmp_path):
     saved = str(tmp_path / "result")
     main(["run", "fuzzy_company_contacts", tiny_dir, "--set", "query=restaurante", "--set", "k=3", "--save", saved])

@@ -8,7 +8,8 @@ import pytest
 from firmario.operators.frames import literal_frame
 from firmario.operators.manifests import extract_links, latest_snapshot, plan_sync
 from firmario.plans.sync import sync_snapshot_plan
-from firmario.plans.transfer import download_latest_snapshot, fetch_archives, transfer_archives
+from firmario.plans.transfer import download_snapshot, fetch_archives, transfer_archives
+from firmario.sources.files import balance_files
 from firmario.sources.web import fetch_pages, probe_sizes
 from tests.comparison import assert_same_rows
 from tests.support import write_files, write_tables
@@ -99,12 +100,22 @@ def test_the_newest_snapshot_of_a_site_is_downloaded(spark, tmp_path):
         headers["Content-Length"] = str(len(site[url]))
         return addinfourl(io.BytesIO(site[url][:3] if url.endswith("Cut.zip") else site[url]), headers, url)
 
-    result = download_latest_snapshot(spark, "https://site.example/data/", str(tmp_path / "incoming"), request)
+    result = download_snapshot(spark, "https://site.example/data/", str(tmp_path / "incoming"), request)
     statuses = {"A.zip": "downloaded", "Cut.zip": "failed", "Gone.zip": "failed"}
     assert dict(result.select("path", "status").collect()) == statuses
     assert files_in(tmp_path / "incoming") == {"A.zip": b"abc"}
     with pytest.raises(FileNotFoundError):
-        download_latest_snapshot(spark, "https://other.example", str(tmp_path / "incoming"), request)
+        download_snapshot(spark, "https://other.example", str(tmp_path / "incoming"), request)
+    with pytest.raises(FileNotFoundError, match="2026-01"):
+        download_snapshot(spark, "https://site.example/data/", str(tmp_path / "incoming"), request, "2026-01")
+    assert download_snapshot(spark, "https://site.example/data", str(tmp_path), request, "2026-02").count() == 3
+
+
+def test_each_large_file_gets_a_task_of_its_own(spark):
+    files = [(f"large{i}", 1 << 30) for i in range(37)] + [(f"tiny{i}", 10) for i in range(200)]
+    dealt = balance_files(literal_frame(spark, files, "path STRING, size_bytes BIGINT"))
+    tasks = dealt.selectExpr("path", "spark_partition_id()").collect()
+    assert len(tasks) == len(files) and len({task for path, task in tasks if path.startswith("large")}) == 37
 
 
 def test_the_default_requester_reads_urls(spark, tmp_path):
