@@ -15,6 +15,7 @@ from firmario.session import is_local
 from firmario.sizing import is_small
 from firmario.sources import paths
 
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _scoped_scratch: ContextVar[paths.TemporaryFolder | None] = ContextVar("scoped_scratch", default=None)
 
 
@@ -64,6 +65,17 @@ def materialize(df: DataFrame, **write_options: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def materialize_freeing_shuffles(df: DataFrame) -> DataFrame:
+    """Materialize the frame, and have Spark drop its shuffle files at once instead of at some garbage collection."""
+    settings = df.sparkSession.conf
+    before = settings.get(_SHUFFLE_CLEANUP_SETTING)
+    settings.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        return materialize(df)
+    finally:
+        settings.set(_SHUFFLE_CLEANUP_SETTING, before)
+
+
 def materialize_result(spark: SparkSession, job: Callable[[], DataFrame]) -> DataFrame:
     """Materialize what a job returns, and free the tables that it materialized on the way."""
     outside = copy_context()
