@@ -126,7 +126,8 @@ def _cliques(vectors: DataFrame, leaves: DataFrame, forest: Forest) -> DataFrame
     crowded = leaves.filter((F.col("tree") == 0) & (F.col("n") > forest.leaf_size)).join(vectors, "node")
     components = crowded.select("group", F.posexplode("vector")).groupBy("group", "pos")
     medians = components.agg(F.percentile_approx("col", 0.5, 100).alias("median")).groupBy("group")
-    centres = materialize(medians.agg(F.sort_array(F.collect_list(F.struct("pos", "median")))["median"].alias("centre")))
+    centre = F.sort_array(F.collect_list(F.struct("pos", "median")))["median"]
+    centres = materialize(medians.agg(centre.alias("centre")))
     half_angle = math.cos(math.acos(forest.min_cosine) / 2) + 1e-9
     close = skew_join(crowded, centres, ["group"]).filter(_cosine(F.col("vector"), F.col("centre")) >= half_angle)
     members = materialize(close.groupBy("node").agg(F.min("group").alias("group")))

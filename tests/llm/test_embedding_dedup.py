@@ -50,7 +50,7 @@ def test_deep_trees_find_nearly_all_links_at_the_threshold(spark):
 
 
 def test_a_huge_family_is_counted_without_comparing_its_members(spark):
-    family = spark.range(100_000).selectExpr("id AS vec_id", "array(float(1), float(id / 1e6)) AS embedding", "1 AS label")
+    family = spark.range(100_000).selectExpr("id AS vec_id", "array(1D, id / 1e6) AS embedding", "1 AS label")
     found = find_near_duplicate_vectors(family).groupBy("n_links", "component_id").count()
     assert found.collect() == [(99_999, 0, 100_000)]
 

@@ -16,7 +16,8 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
         assert docs.dtypes == columns
         ids[name] = Counter(row.doc_id for row in docs.select("doc_id").collect())
 
-    assert ids["language_id"].keys() >= {*range(60), 100, 101} and not ids["language_id"].keys() & set(range(9000, 9004))
+    assert ids["language_id"].keys() >= {*range(60), 100, 101}
+    assert not ids["language_id"].keys() & set(range(9000, 9004))
     assert ids["language_id"][9050] == 2 and ids["exact_dedup"][9050] == 1
     assert 0 not in ids["exact_dedup"] and ids["exact_dedup"].keys() >= {*range(1, 60), 100, 101}
     assert ids["exact_dedup"] - ids["near_dedup"] == {101: 1}

@@ -19,8 +19,8 @@ from tests.support import AS_IF_LARGE, read_rows, settings
 def remark(number):
     """Every fourth text insults, by a word or by a phrase whose words are just as common in the other texts."""
     generator, words = random.Random(number), prose(number, 80).split()
-    extras = {0: ["Grumpkin!", "grumpkin,", "go", "away"], 4: ["go away", "GO AWAY!"]}.get(number % 8, ["go", "away"] * 2)
-    for extra, place in zip(extras, generator.sample(range(0, 80, 2), 4)):
+    insults = {0: ["Grumpkin!", "grumpkin,", "go", "away"], 4: ["go away", "GO AWAY!"]}
+    for extra, place in zip(insults.get(number % 8, ["go", "away"] * 2), generator.sample(range(0, 80, 2), 4)):
         words[place] = extra
     return " ".join(words)
 
@@ -51,12 +51,13 @@ def test_probabilities_follow_the_formula_and_sum_to_one(spark):
 def test_calibration_recovers_known_odds():
     ratios = np.tile(np.linspace(-1, 1, 21), 2)
     labels, chances = np.repeat([1, 0], 21), 1 / (1 + np.exp(-(5 * ratios - 1)))
-    assert fit_log_odds(ratios, labels, 1e7 * np.where(labels, chances, 1 - chances)) == pytest.approx((5, -1), rel=1e-3)
+    weights = 1e7 * np.where(labels, chances, 1 - chances)
+    assert fit_log_odds(ratios, labels, weights) == pytest.approx((5, -1), rel=1e-3)
 
 
 def test_words_and_phrases_are_learned_despite_a_family_of_copies(spark, model):
-    docs = documents(spark, [(i, remark(i)) for i in range(400, 600)])
-    assert_same_rows(score_toxicity(docs, model).select("doc_id", "predicted"), [(i, i % 4 == 0) for i in range(400, 600)])
+    scores = score_toxicity(documents(spark, [(i, remark(i)) for i in range(400, 600)]), model)
+    assert_same_rows(scores.select("doc_id", "predicted"), [(i, i % 4 == 0) for i in range(400, 600)])
 
 
 def test_odd_rows_are_scored_alike_with_and_without_broadcasts(spark, model):
