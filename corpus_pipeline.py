@@ -15,7 +15,7 @@ from firmario.llm.exact_dedup import drop_exact_duplicates
 from firmario.llm.language_id import keep_identified
 from firmario.llm.mixing import mix_documents
 from firmario.llm.near_dedup import drop_near_duplicates
-from firmario.llm.queries import MIX, NEAR_COPY, learn_languages, place_in_sequences
+from firmario.llm.queries import MIX, learn_languages, place_in_sequences
 from firmario.workspace import materialize_result
 
 MIN_LANGUAGE_SCORE = 0.5
@@ -32,8 +32,8 @@ def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of near copies; a text without words is a group of its own."""
-    return drop_near_duplicates(docs, NEAR_COPY)
+    """Keep the smallest id of each group that 80% of shared shingles link; a text without words stays."""
+    return drop_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
