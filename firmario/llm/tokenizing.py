@@ -12,6 +12,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
@@ -19,7 +20,8 @@ from firmario.llm.arrays import WHITE_SPACE, byte_class, ranges, text_blocks, ut
 from firmario.llm.corpus import texts_of
 from firmario.sizing import spread
 
-_BLOCK_BYTES = 16 << 20
+MAX_REMEMBERED_BYTES = 48 << 20
+_BLOCK_BYTES = 6 << 20
 _BYTES_PER_CALL = 256 << 10
 _PIECES = "doc_id BIGINT, piece INT, start BIGINT, length BIGINT, ids_crc32 BIGINT, ids ARRAY<INT>"
 # The bytes that begin the UTF-8 form of white space outside ASCII.
@@ -70,14 +72,37 @@ def encode_each(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.n
     return np.concatenate(ids), np.cumsum(lengths)
 
 
-def encode_by_fragments(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The same as ``encode_each`` for a byte-level tokenizer, which here sees each distinct word only once."""
-    fragments, bounds = _fragments(texts)
-    coded = fragments.dictionary_encode()
-    ids, offsets = encode_each(tokenizer, coded.dictionary)
-    which = coded.indices.to_numpy()
-    lengths = np.diff(offsets)[which]
-    return ids[ranges(offsets[which], lengths)], np.concatenate([[0], np.cumsum(lengths)])[bounds]
+class Encoder:
+    """The same as ``encode_each``, but a byte-level tokenizer sees each distinct word once, as its ids are kept."""
+
+    def __init__(self, definition: str) -> None:
+        # A task has one core, so the tokenizer's own threads would only compete with other tasks.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.encode_special_tokens = True
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self._splits_at_words = _splits_at_words(json.loads(definition))
+        self._known = pa.schema({"fragment": pa.large_string(), "ids": pa.list_(pa.int32())}).empty_table()
+
+    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        if not self._splits_at_words:
+            return encode_each(self._tokenizer, texts)
+        fragments, bounds = _fragments(texts)
+        coded = fragments.dictionary_encode()
+        ids = self._ids_of(coded.dictionary).take(coded.indices)
+        return ids.flatten().to_numpy(), ids.offsets.to_numpy()[bounds].astype(np.int64)
+
+    def _ids_of(self, distinct: pa.Array) -> pa.ListArray:
+        places = pc.index_in(self._known["fragment"], distinct)
+        old = places.drop_null().to_numpy()
+        new = np.delete(np.arange(len(distinct)), old)
+        ids, offsets = encode_each(self._tokenizer, distinct.take(new))
+        fresh = pa.table([distinct.take(new), pa.ListArray.from_arrays(offsets, ids)], schema=self._known.schema)
+        found = pa.concat_tables([self._known.filter(places.is_valid()), fresh])["ids"].combine_chunks()
+        if self._known.nbytes + fresh.nbytes <= MAX_REMEMBERED_BYTES:
+            self._known = pa.concat_tables([self._known, fresh]).combine_chunks()
+        return found.take(np.argsort(np.concatenate([old, new])))
 
 
 def _pieces(doc_ids: pa.Array, ids: np.ndarray, bounds: np.ndarray, max_length: int, end_id: int) -> pa.RecordBatch:
@@ -101,18 +126,13 @@ def tokenize_pieces(docs: DataFrame, tokenizer_path: str | Path, max_length: int
     its id is null or repeated. The strings of special tokens are ordinary text. ``ids_crc32`` is the checksum of
     the ids as little-endian 32-bit numbers. The tokenizer's file is read here and sent to the executors.
     """
-    definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    encode = encode_by_fragments if _splits_at_words(json.loads(definition)) else encode_each
-    shared = docs.sparkSession.sparkContext.broadcast(definition)
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": Path(tokenizer_path).read_text(encoding="utf-8")})
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # A task has one core, so the tokenizer's own threads would only compete with other tasks.
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = Tokenizer.from_str(shared.value)
-        tokenizer.encode_special_tokens = True
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
+        # A worker keeps a broadcast value from task to task, and with it the words that its encoder knows.
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = Encoder(shared.value["definition"])
         for block in text_blocks(batches, _BLOCK_BYTES):
-            yield _pieces(block["doc_id"], *encode(tokenizer, block["text"]), max_length, end_id)
+            yield _pieces(block["doc_id"], *shared.value["encoder"](block["text"]), max_length, end_id)
 
     return spread(texts_of(docs)).mapInArrow(cut, _PIECES)

@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 from firmario.llm.packing import build_sequences, pack_pieces
 from firmario.llm.patterns import enumerate_patterns, fit_repeats, pack_best_fit, plan_patterns
-from firmario.llm.tokenizing import encode_by_fragments, encode_each, tokenize_pieces, tokenizer_file
+from firmario.llm.tokenizing import Encoder, encode_each, tokenize_pieces, tokenizer_file
 from firmario.workspace import materialize
 from tests.comparison import assert_same_rows
 from tests.llm.support import documents, odd_rows, prose
@@ -29,6 +29,11 @@ def tokenizer(name):
     return loaded
 
 
+@cache
+def encoder():
+    return Encoder(tokenizer_file(BYTE_LEVEL).read_text(encoding="utf-8"))
+
+
 def plain_pieces(rows, name, capacity):
     for doc_id, text, *_ in rows:
         ids = tokenizer(name).encode(text or "", add_special_tokens=False).ids + [0]
@@ -51,7 +56,7 @@ def assert_gapless(pieces, capacity):
 @given(st.lists(st.text("ast'le1.,é   \n\n\t\r\x1c\x85  　…🙂", max_size=14), max_size=4))
 def test_encoding_word_by_word_changes_no_id(texts):
     texts = pa.array(["left out ", *texts], pa.string())[1:]
-    fast, plain = (encode(tokenizer(BYTE_LEVEL), texts) for encode in (encode_by_fragments, encode_each))
+    fast, plain = encoder()(texts), encode_each(tokenizer(BYTE_LEVEL), texts)
     assert [part.tolist() for part in fast] == [part.tolist() for part in plain]
 
 
