@@ -14,7 +14,7 @@ from firmario.operators.decoding import decode_lookups
 from firmario.operators.joins import skew_join
 from firmario.operators.profiling import column_totals
 from firmario.plans.directory import legal_names_for, read_company_names
-from firmario.plans.relational import open_raw_tables, to_relational
+from firmario.plans.relational import open_raw_tables, to_relational, with_declared_names
 from firmario.register import (
     COMPANY,
     ESTABLISHMENT_KEY,
@@ -93,7 +93,7 @@ def export_to_relational_database(
 
 def _split_for_database(raw: DataFrame, table: TableLayout) -> tuple[DataFrame, DataFrame]:
     """The rows that a database will take, and the others with a ``reason``; it ignores a key's trailing spaces."""
-    rows = raw if table.serial_key else raw.drop(*ORIGIN_COLUMNS).toDF(*table.column_names)
+    rows = with_declared_names(raw, table)
     trimmed = {
         name: F.substr(name, F.lit(1), F.greatest(F.length(F.rtrim(name)), F.lit(limit)))
         for name, limit in table.limits.items()

@@ -9,14 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmario.functions.sql import register_sql_functions
-from firmario.layout import ORIGIN_COLUMNS, Layout, TableLayout
+from firmario.layout import Layout, TableLayout
 from firmario.operators.constraints import split_valid_rows
 from firmario.operators.frames import union_all
 from firmario.operators.joins import skew_join
 from firmario.operators.profiling import estimate_columns
 from firmario.operators.search import DEFAULT_THRESHOLD
 from firmario.plans.name_search import NameIndex, best_contacts
-from firmario.plans.relational import DEFAULT_DATABASE, open_raw_tables, to_relational
+from firmario.plans.relational import DEFAULT_DATABASE, clustered, open_raw_tables, to_relational, with_declared_names
 from firmario.register import COMPANY, ESTABLISHMENT_KEY, REGISTER
 from firmario.session import run_concurrently
 from firmario.sources import paths
@@ -31,21 +31,13 @@ INDEXED_NAMES = {
     "nome_fantasia": ("estabelecimentos", "nome_fantasia"),
     "nome_do_socio": ("socios", "nome"),
 }
-# The order across a table's files, by the columns that are most often filtered; any other goes by its key.
-CLUSTERING = {
-    "empresas": ["natureza_juridica"],
-    "estabelecimentos": ["uf", "municipio", "situacao_cadastral", "cnae_principal"],
-    "socios": [COMPANY],
-}
 
 
 def _store_table(raw: DataFrame, table: TableLayout, version: str) -> DataFrame:
     name = table.relational_name
-    rows = raw if table.serial_key else raw.drop(*ORIGIN_COLUMNS).toDF(*table.column_names)
-    valid, invalid = split_valid_rows(rows, table.key, table.limits)
+    valid, invalid = split_valid_rows(with_declared_names(raw, table), table.key, table.limits)
     write_parquet(invalid, table_path(paths.join(version, "quarantine"), name))
-    clustered = to_relational(valid, table).orderBy(*CLUSTERING.get(name, []), *table.relational_key)
-    return write_parquet(clustered, table_path(paths.join(version, "tables"), name))
+    return write_parquet(clustered(to_relational(valid, table), table), table_path(paths.join(version, "tables"), name))
 
 
 class PublishedRegister:
