@@ -65,7 +65,8 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
     levels, is_collapsed = [], False
     while not is_collapsed:
         at_both_ends = edges.select("src", "dst", F.explode(F.array("src", "dst")).alias("end"))
-        neighbourhoods = at_both_ends.hint("rebalance", "end").select("src", "dst")
+        # Sorted, the edges fall into the same chunks when a lost task is run again.
+        neighbourhoods = at_both_ends.hint("rebalance", "end").sortWithinPartitions("end", "src", "dst").drop("end")
         roots = neighbourhoods.mapInArrow(collapse, f"node {node_type}, root {node_type}")
         # A node has at most one root per chunk, however many edges it has.
         level = materialize(roots.groupBy("node").agg(F.sort_array(F.collect_set("root")).alias("roots")))
