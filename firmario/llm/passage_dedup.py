@@ -7,7 +7,7 @@ groups all stretches with the same min-hash into one compact window. The job the
 2. An interval join over a document's windows finds the stretches that collide under enough hashes.
 3. These are verified against the text that their windows point to.
 4. A stretch that collides under every hash may still have its copy elsewhere, if each first window belongs to a
-   mere fragment of it. These few are grouped by their exact content, so that no exact repeat is missed.
+   mere fragment of it. Those are grouped by their exact content, so that no exact repeat is missed.
 
 Long texts are handled in pages, so no row or group grows with a text or with its number of copies.
 """
@@ -34,7 +34,7 @@ from firmario.sizing import spread
 from firmario.workspace import materialize, materialize_result
 
 # A window's stretches start from ``before`` places ahead of its centre, and there are ``n_starts`` of them.
-_PLACE_FIELDS = [("centre", "i4"), ("before", "i2"), ("n_starts", "i4"), ("is_run", "i1")]
+_PLACE_FIELDS = [("centre", "i4"), ("before", "i2"), ("n_starts", "i4"), ("is_periodic", "i1")]
 _WINDOW = np.dtype([("hash", "u8"), ("id", "i8"), ("variant", "i8"), *_PLACE_FIELDS])
 _DOCUMENT = ["id", "variant"]
 _PAGE = [*_DOCUMENT, "page"]
@@ -71,30 +71,41 @@ def _longs(*names: str) -> str:
     return ", ".join(f"{name} BIGINT" for name in names)
 
 
+def _overlaps_itself(words: np.ndarray, width: int) -> np.ndarray:
+    """For each shingle, whether it ends as it begins, so that it could occur again before it is over."""
+    n_shingles = max(0, len(words) - width + 1)
+    nth = [words[place : place + n_shingles] for place in range(width)]
+    overlaps = np.zeros(n_shingles, bool)
+    for period in range(1, width):
+        overlaps |= np.all([nth[place] == nth[place - period] for place in range(period, width)], axis=0)
+    return overlaps
+
+
 def _windows(rule: PassageRule, batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
     """The compact windows under each hash.
 
-    In a run of one word, every place would be a window. They are merged into one, which then cannot tell how two
-    runs align. So it always votes: an empty twin makes sure that its hash counts as repeated.
+    Where a few words repeat over and over, each repeat would be a window. They are merged into one, which then
+    cannot tell how two such texts align. So the window of any shingle that could be merged always votes: an empty
+    twin makes sure that its hash counts as repeated.
     """
     for block in text_blocks(batches, 1 << 20):
         words = split_words(block["text"])
         shingles = shingle_hashes(words.hashes, rule.shingle_words)
+        is_periodic = _overlaps_itself(words.hashes, rule.shingle_words)
         starts, stops = words.bounds[:-1], words.bounds[1:] - rule.shingle_words + 1
-        run_number = np.cumsum(words.hashes != np.roll(words.hashes, 1))
         for multiplier in permutations(rule.n_hashes):
-            values = shingles * multiplier
-            left, centre, right = compact_windows(values, starts, stops, rule.span)
-            owner = np.searchsorted(words.bounds, centre, "right") - 1
-            is_run = run_number[centre] == run_number[centre + rule.shingle_words - 1]
-            heads, n_merged = runs(np.where(is_run, -1 - run_number[centre] - owner, centre))
+            left, centre, right = compact_windows(shingles * multiplier, starts, stops, rule.span)
+            hashes, gaps = mix(shingles[centre] * multiplier), centre - np.roll(centre, 1)
+            continues = (hashes == np.roll(hashes, 1)) & (gaps > 0) & (gaps < rule.shingle_words)
+            heads, n_merged = runs(np.cumsum(~continues))
             first = np.maximum(left, centre - rule.span + 1)[heads]
             last = np.minimum(centre, right - rule.span)[heads + n_merged - 1]
-            centre, owner, is_run = centre[heads], owner[heads], is_run[heads]
+            centre = centre[heads]
+            owner = np.searchsorted(words.bounds, centre, "right") - 1
             document = {name: block[name].to_numpy()[owner] for name in _DOCUMENT}
             place = {"centre": centre - starts[owner], "before": centre - first, "n_starts": last - first + 1}
-            windows = records(_WINDOW, hash=mix(values[centre]), **document, **place, is_run=is_run)
-            twins = windows.compress(is_run)
+            windows = records(_WINDOW, hash=hashes[heads], **document, **place, is_periodic=is_periodic[centre])
+            twins = windows.compress(is_periodic[centre])
             twins["n_starts"] = 0
             yield from (windows, twins)
 
@@ -107,7 +118,7 @@ def _collisions(texts: DataFrame, n_bytes: int, rule: PassageRule) -> DataFrame:
     stop, page_start = start + F.col("n_starts"), F.col("page") * rule.page_words
     is_first = (F.col("id") == F.col("first_id")) & (F.col("variant") == F.col("first_variant")) & (shift == 0)
     pages = F.sequence(F.floor(start / rule.page_words), F.floor((stop - 1) / rule.page_words))
-    voting = repeated.filter(F.when(F.col("is_run") == 1, F.col("n_starts") > 0).otherwise(~is_first))
+    voting = repeated.filter(F.when(F.col("is_periodic") == 1, F.col("n_starts") > 0).otherwise(~is_first))
     on_pages = voting.withColumn("page", F.explode(pages)).select(
         *_PAGE,
         "first_id",
@@ -177,8 +188,10 @@ def _with_words(alignments: DataFrame, texts: DataFrame, rule: PassageRule) -> D
     start, stop = F.col("start"), F.col("stop")
     skipped = start - F.col("shift") - F.col("first_page") * rule.page_words
     words = F.substring("words", (4 * skipped + 1).cast("int"), (4 * (stop - start + rule.min_words - 1)).cast("int"))
-    excerpt = F.when(start < stop, F.struct("first_id", "start", words.alias("words"))).alias("excerpt")
-    excerpts = skew_join(alignments, sources, _SOURCE_PAGE).select(*_PAGE, "unanimous", excerpt)
+    # A merged window may run on beyond the last page of its source.
+    excerpt = F.when((start < stop) & F.isnotnull("words"), F.struct("first_id", "start", words.alias("words")))
+    excerpts = skew_join(alignments, sources, _SOURCE_PAGE, "left")
+    excerpts = excerpts.select(*_PAGE, "unanimous", excerpt.alias("excerpt"))
     gathered = F.first("unanimous").alias("unanimous"), F.collect_list("excerpt").alias("excerpts")
     suspects = filter_by_keys(pages, alignments.select(*_PAGE))
     return excerpts.repartition(*_PAGE).groupBy(*_PAGE).agg(*gathered).join(suspects, _PAGE)

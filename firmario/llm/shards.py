@@ -31,6 +31,7 @@ BYTES_PER_WORD = 6
 COUNTED = np.dtype([("hash", "u8"), ("count", "i8")])
 _BYTES_PER_FLUSH = 12 << 20
 _WITNESSES = 4
+_ENTRIES_PER_ROW = 256
 _PARCELS = "shard INT, data BINARY"
 
 # Turns the batches of a task into arrays of moderate size.
@@ -165,6 +166,13 @@ def _sort_entries(entries: np.ndarray, then_by: Sequence[str]) -> np.ndarray:
     return entries
 
 
+def _row_starts(firsts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Cut groups of entries into rows of bounded length: where each row starts, and which group it is of."""
+    n_rows = -(-lengths // _ENTRIES_PER_ROW)
+    group = np.repeat(np.arange(len(firsts)), n_rows)
+    return firsts[group] + _ENTRIES_PER_ROW * ranges(np.zeros_like(n_rows), n_rows), group
+
+
 def repeated_entries(
     rows: DataFrame, entries_of: Producer, dtype: np.dtype, n_shards: int, first_by: Sequence[str] = ()
 ) -> DataFrame:
@@ -174,12 +182,12 @@ def repeated_entries(
     entries with that hash) and ``first_<field>`` for the least of them by the fields ``first_by``.
 
     A task that sees a hash often knows that it repeats. It sends the hash's shard a few witnesses and deals the
-    other entries out evenly; those get their totals through a join.
+    other entries out evenly; those get their totals through a join, many entries to a row.
     """
     weighted = np.dtype([*dtype.descr, ("weight", "i8")])
     totals = {"n": pa.int64()} | {f"first_{name}": pa.from_numpy_dtype(dtype[name]) for name in first_by}
-    fields = {"hash": pa.int64()} | {name: pa.from_numpy_dtype(dtype[name]) for name in dtype.names[1:]}
-    schema = pa.schema(fields | totals | {"leads": pa.bool_()})
+    entry = pa.struct({name: pa.from_numpy_dtype(dtype[name]) for name in dtype.names[1:]})
+    schema = pa.schema({"hash": pa.int64(), "entries": pa.list_(entry), **totals, "leads": pa.bool_()})
 
     def with_weights(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for entries in _flushes(entries_of(batches)):
@@ -199,24 +207,29 @@ def repeated_entries(
         order = np.argsort(shards, kind="stable")
         return entries.take(order), shards[order]
 
-    def as_columns(entries: np.ndarray) -> dict[str, np.ndarray]:
-        return {name: entries[name].astype(kind.to_pandas_dtype()) for name, kind in fields.items()}
+    def as_rows(entries: np.ndarray, starts: np.ndarray) -> dict[str, pa.Array]:
+        """One row for the entries from each start up to the next."""
+        listed = pa.StructArray.from_arrays([entries[name].copy() for name in entry.names], entry.names)
+        lists = pa.ListArray.from_arrays(np.append(starts, len(entries)), listed)
+        return {"hash": pa.array(entries["hash"][starts].view(np.int64)), "entries": lists}
 
     def keep_repeated(parcels: pa.Table) -> pa.Table:
         received = _receive(parcels, weighted)
         own = _sort_entries(received.compress(received["weight"] > 0), first_by)
-        starts, lengths = runs(own["hash"])
-        n = np.add.reduceat(own["weight"], starts)
-        starts, lengths, n = starts[n > 1], lengths[n > 1], n[n > 1]
-        places, firsts = ranges(starts, lengths), np.repeat(starts, lengths)
-        columns = as_columns(own.take(places)) | {"n": np.repeat(n, lengths)}
-        columns |= {f"first_{name}": own[name][firsts] for name in first_by}
-        columns["leads"] = (places == firsts) & np.repeat(n > lengths, lengths)
-        dealt = pa.table(as_columns(received.compress(received["weight"] == 0)))
+        firsts, lengths = runs(own["hash"])
+        n = np.add.reduceat(own["weight"], firsts)
+        own, n = own.compress(np.repeat(n > 1, lengths)), n[n > 1]
+        firsts, lengths = runs(own["hash"])
+        starts, group = _row_starts(firsts, lengths)
+        columns = as_rows(own, starts) | {f"first_{name}": own[name][firsts[group]] for name in first_by}
+        columns |= {"n": n[group], "leads": (starts == firsts[group]) & (n > lengths)[group]}
+        dealt = _sort_entries(received.compress(received["weight"] == 0), ())
+        dealt = pa.table(as_rows(dealt, _row_starts(*runs(dealt["hash"]))[0]))
         return pa.concat_tables([pa.table(columns, schema), dealt], promote_options="default").combine_chunks()
 
     shards = _shuffle(rows, with_weights, route, weighted, n_shards)
     found = materialize(shards.applyInArrow(keep_repeated, from_arrow_schema(schema)))
     leaders = found.filter("leads").select("hash", *totals)
-    dealt = skew_join(found.filter(F.col("n").isNull()).select(*fields), leaders, ["hash"])
-    return found.filter(F.col("n").isNotNull()).drop("leads").unionByName(dealt)
+    dealt = skew_join(found.filter(F.col("n").isNull()).select("hash", "entries"), leaders, ["hash"])
+    complete = found.filter(F.col("n").isNotNull()).drop("leads").unionByName(dealt)
+    return complete.select("hash", F.inline("entries"), *totals)

@@ -45,7 +45,7 @@ def test_each_long_subsequence_lies_in_the_one_window_of_its_minimum(sequences,
     starts = stops - list(map(len, sequences))
     windows = compact_windows(np.array(values, np.uint64) << 32, starts, stops, span).T.tolist()
     found = [(i, j, c) for left, c, right in windows for i in range(left, c + 1) for j in range(c + 1, right + 1)]
-    spans = [(i, j) for start, stop in zip(starts, stops) for i in range(start, stop) for j in range(i + span, stop + 1)]
+    spans = [(i, j) for start, end in zip(starts, stops) for i in range(start, end) for j in range(i + span, end + 1)]
     expected = [(i, j, i + int(np.argmin(values[i:j]))) for i, j in spans]
     assert sorted(row for row in found if row[1] - row[0] >= span) == expected
 
@@ -67,6 +67,7 @@ def test_no_exact_repeat_is_missed_among_overlapping_excerpts(spark, as_if_large
         excerpt = " ".join(shared[start : start + length])
         texts.append("\n".join([prose(number, generator.choice([0, 3, 90])), excerpt, prose(-number - 1, number % 7)]))
     texts += ["ha " * 300, "so " * 20 + "ha " * 80, "a b c " * 40, "b c a " * 60, prose("whole", 3000)] * 2
+    texts += ["x y " * 30, "y " + "x y " * 200, "p q r s " * 20, "r s " + "p q r s " * 13, "k l m n o k " * 40] * 2
     rows = list(enumerate(texts))
     result = remove_repeated_passages(documents(spark, rows), PassageRule(page_words=page_words))
     assert_complete_and_sound(result.collect(), rows)
