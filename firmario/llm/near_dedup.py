@@ -219,7 +219,8 @@ def _confirm(rule: Resemblance, batches: Iterator[pa.RecordBatch]) -> Iterator[p
 
 
 def _per_tile(members: DataFrame, *columns: str) -> DataFrame:
-    listed = F.collect_list(F.struct("node", "part", *columns)).alias("members")
+    """Each tile's ``members`` in a fixed order, so that a task that runs again reports its pairs the same way."""
+    listed = F.sort_array(F.collect_list(F.struct("node", "part", *columns))).alias("members")
     return members.repartition("tile").groupBy("tile").agg(listed)
 
 

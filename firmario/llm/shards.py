@@ -118,7 +118,8 @@ def _shuffle(rows: DataFrame, entries_of: Producer, route: _Router, dtype: np.dt
     widths = [1]
     while widths[-1] * MAX_PARCELS < n_shards:
         widths.append(widths[-1] * MAX_PARCELS)
-    sent = rows.mapInArrow(partial(start, widths[-1]), _PARCELS)
+    # Where an entry goes depends on its neighbours, so a task that runs again must see its rows in the same order.
+    sent = rows.sortWithinPartitions(*rows.columns).mapInArrow(partial(start, widths[-1]), _PARCELS)
     return reduce(relayed, reversed(widths[1:]), sent).groupBy("shard")
 
 
