@@ -9,7 +9,6 @@ are told apart by 64-bit hashes.
 
 from __future__ import annotations
 
-import itertools
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -19,38 +18,35 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmario.llm.arrays import GOLDEN, mix, split_words, text_blocks
+from firmario.llm.arrays import GOLDEN, mix, ranges, split_words, text_blocks
 from firmario.llm.corpus import texts_of
 from firmario.llm.lookups import ShardedTable, map_with_lookups, probe_exactly, store_exactly
 from firmario.llm.shards import BYTES_PER_WORD, count_hashes, count_shards
 from firmario.sizing import spread
-from firmario.workspace import materialize
 
 _END_MARK = np.uint64(1)
 _BITS_SET = 5
 _PSEUDO_COUNT = 0.1
+# Roughly the share of a task's n-grams that are distinct; it serves only to choose the number of shards.
+_DISTINCT_SHARE = 0.2
 # The most weight that an order gets against those below it, and the context count at which it gets half of that.
 _MAX_TRUST, _HALF_TRUST_COUNT = 0.5, 20
 _SCORES = "doc_id BIGINT, n_tokens BIGINT, n_known BIGINT, base_score DOUBLE, score DOUBLE"
 
 
-@dataclass(frozen=True)
 class LogFrequencyFilter:
-    """How counts are stored: each step of the scale is about ``base`` times the one before."""
-
-    base: float = 1.5
-    bits_per_entry: int = 14
+    """How counts are stored: ``steps`` has the smallest count of each step, about ``base`` times the one before."""
 
-    @property
-    def steps(self) -> np.ndarray:
-        """The smallest count of each step."""
-        return np.array(sorted({np.ceil(self.base**power) for power in range(int(55 / np.log2(self.base)))}), np.int64)
+    def __init__(self, base: float = 1.5, bits_per_entry: int = 14) -> None:
+        self.steps = np.array(sorted({np.ceil(base**power) for power in range(int(55 / np.log2(base)))}), np.int64)
+        self.bits_per_entry = bits_per_entry
+        self._middles = np.concatenate([[0], (self.steps[:-1] + self.steps[1:] - 1) // 2])
 
     @staticmethod
-    def _locate(hashes: np.ndarray, step: int, n_cells: int) -> tuple[np.ndarray, np.ndarray]:
+    def _locate(hashes: np.ndarray, steps: np.ndarray, n_cells: int) -> tuple[np.ndarray, np.ndarray]:
         """An entry's bits all lie in one 64-bit cell, so that a probe costs one memory access."""
-        scrambled = mix((hashes + np.uint64(step)) * GOLDEN)
-        bits = np.zeros(len(hashes), np.uint64)
+        scrambled = mix((hashes + steps.view(np.uint64)) * GOLDEN)
+        bits = np.zeros_like(scrambled)
         for choice in range(_BITS_SET):
             bits |= np.uint64(1) << ((scrambled >> 6 * choice) & 63)
         return (((scrambled >> 32) * np.uint64(n_cells)) >> 32).view(np.int64), bits
@@ -59,22 +55,23 @@ class LogFrequencyFilter:
         """A filter with these counts, sized to hold them."""
         n_steps = np.searchsorted(self.steps, counts, "right")
         cells = np.zeros(int(n_steps.sum()) * self.bits_per_entry // 64 + 1, np.uint64)
-        for step in range(1, int(n_steps.max()) + 1):
-            np.bitwise_or.at(cells, *self._locate(hashes, step, len(cells)))
-            hashes, n_steps = hashes[n_steps > step], n_steps[n_steps > step]
+        entries = np.repeat(hashes, n_steps), ranges(np.zeros_like(n_steps), n_steps)
+        np.bitwise_or.at(cells, *self._locate(*entries, len(cells)))
         return cells.tobytes()
 
     def probe(self, data: bytes, hashes: np.ndarray) -> np.ndarray:
-        """For each hash, the count in the middle of the last step that is present; 0 if none is."""
-        cells, counts = np.frombuffer(data or bytes(8), np.uint64), np.zeros(len(hashes), np.int64)
-        present = np.arange(len(hashes))
-        for step, (least, beyond) in enumerate(itertools.pairwise(self.steps), 1):
-            places, bits = self._locate(hashes[present], step, len(cells))
-            present = present[cells[places] & bits == bits]
-            if not len(present):
-                break
-            counts[present] = (least + beyond - 1) // 2
-        return counts
+        """For each hash, the count in the middle of the last step before one that is absent; 0 if the first is.
+
+        Few hashes get far, so ever more steps are probed at a time.
+        """
+        cells, n_steps = np.frombuffer(data or bytes(8), np.uint64), np.zeros(len(hashes), np.int64)
+        climbing, steps = np.arange(len(hashes)), np.arange(1)
+        while len(climbing) and steps[0] < len(self._middles):
+            places, bits = self._locate(hashes[climbing], steps[:, None], len(cells))
+            reached = np.where(cells[places] & bits == bits, steps[-1] + 1, steps[:, None]).min(axis=0)
+            n_steps[climbing] = reached
+            climbing, steps = climbing[reached > steps[-1]], np.arange(steps[-1] + 1, 2 * steps[-1] + 3)
+        return self._middles.take(n_steps, mode="clip")
 
 
 @dataclass(frozen=True)
@@ -111,9 +108,9 @@ def train_language_model(
     """Count every n-gram of every row, repeated rows as often as they occur; the filter grows with the corpus."""
     texts = texts_of(docs).select("text")
     n_documents, n_bytes = texts.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
-    n_shards = count_shards(order * (n_documents + (n_bytes or 0) / BYTES_PER_WORD) / 2)
-    ngrams = materialize(count_hashes(spread(texts), partial(_all_ngrams, order), n_shards, storage.store))
-    tokens = materialize(count_hashes(spread(texts), partial(_all_ngrams, 1), n_shards, store_exactly))
+    n_shards = count_shards(order * (n_documents + (n_bytes or 0) / BYTES_PER_WORD) * _DISTINCT_SHARE)
+    ngrams = count_hashes(spread(texts), partial(_all_ngrams, order), n_shards, storage.store)
+    tokens = count_hashes(spread(texts), partial(_all_ngrams, 1), n_shards, store_exactly)
     n_tokens, n_distinct = tokens.agg(F.sum("total"), F.sum("n_distinct")).first()
     tables = ShardedTable(ngrams, n_shards, storage.probe), ShardedTable(tokens, n_shards, probe_exactly)
     return LanguageModel(*tables, order, n_documents, n_tokens or 0, n_distinct or 0)

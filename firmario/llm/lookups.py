@@ -7,18 +7,22 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmario.llm.arrays import text_blocks
-from firmario.llm.shards import pack, shard_of, shard_spans, unpack
+from firmario.llm.arrays import runs, text_blocks
+from firmario.llm.shards import shard_of, shard_spans
 from firmario.operators.frames import union_all
-from firmario.workspace import materialize
+from firmario.sizing import task_count
+from firmario.workspace import materialize, materialize_freeing_shuffles
 
 BROADCAST_SETTING = "spark.firmario.llm.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 256 << 20
 _BLOCKS_PER_REPLICA = 4
-_MESSAGES = "block BIGINT, lookup BIGINT, shard BIGINT, data BINARY"
+# Requests and replies outweigh the text, so only one wave of them is on disk at a time.
+_MAX_WAVES = 3
+_MESSAGES = "block BIGINT, lookup BIGINT, shard BIGINT, numbers ARRAY<BIGINT>"
 
 # From a shard's data, which may be empty, and some sorted hashes to one 64-bit integer for each hash.
 Probe = Callable[[bytes, np.ndarray], np.ndarray]
@@ -106,28 +110,27 @@ def _route_hashes(
             for block, rows in zip(batch["block"].to_pylist(), batch["rows"], strict=True):
                 for lookup, hashes in enumerate(question(_thaw_block(rows))[0]):
                     distinct, _ = np.unique(hashes, return_counts=True)
-                    requests = [
-                        {"block": block, "lookup": lookup, "shard": shard, "data": pack(distinct[span])}
-                        for shard, span in shard_spans(shard_of(distinct, readers[lookup][0]))
-                    ]
-                    if requests:
-                        yield pa.RecordBatch.from_pylist(requests)
+                    shards_asked = shard_of(distinct, readers[lookup][0]).astype(np.int64)
+                    starts, _ = runs(shards_asked)
+                    sender = {"block": np.full_like(starts, block), "lookup": np.full_like(starts, lookup)}
+                    numbers = pa.ListArray.from_arrays(np.append(starts, len(distinct)), distinct.view(np.int64))
+                    yield pa.record_batch({**sender, "shard": shards_asked[starts], "numbers": numbers})
 
     def reply(requests: pa.Table, shard: pa.Table) -> pa.Table:
-        data = b"".join(shard["data"].to_pylist())
-        replies = [
-            pack(readers[lookup][1](data, unpack(hashes, np.uint64)))
-            for lookup, hashes in zip(requests["lookup"].to_pylist(), requests["data"].to_pylist(), strict=True)
-        ]
-        return requests.select(["block", "lookup", "shard"]).append_column("data", pa.array(replies, pa.binary()))
+        _, probe = readers[(requests if requests.num_rows else shard)["lookup"][0].as_py()]
+        asked = requests["numbers"].combine_chunks()
+        distinct, places = np.unique(asked.flatten().to_numpy().view(np.uint64), return_inverse=True)
+        values = probe(b"".join(shard["data"].to_pylist()), distinct)[places]
+        numbers = pa.ListArray.from_arrays(np.append(0, np.cumsum(asked.value_lengths())), values)
+        return requests.select(["block", "lookup", "shard"]).append_column("numbers", numbers)
 
     def answer(block: pa.Table, replies: pa.Table) -> pa.Table:
         wanted, finish = question(_thaw_block(block["rows"][0]))
-        parts = [[np.zeros(0, np.int64)] for _ in wanted]
-        for message in replies.sort_by("shard").to_pylist():
-            parts[message["lookup"]].append(unpack(message["data"], np.int64))
-        places = [np.unique(hashes, return_inverse=True)[1] for hashes in wanted]
-        return pa.table(finish(*[np.concatenate(part)[at] for part, at in zip(parts, places, strict=True)]))
+        values = []
+        for lookup, hashes in enumerate(wanted):
+            numbers = replies.filter(pc.field("lookup") == lookup).sort_by("shard")["numbers"]
+            values.append(pc.list_flatten(numbers).to_numpy()[np.unique(hashes, return_inverse=True)[1]])
+        return pa.table(finish(*values))
 
     # Blocks are stored so that a task that runs again asks and answers for the same rows. Row groups are kept
     # to a few of these large values, because Spark reads thousands of a group's rows at a time.
@@ -135,11 +138,18 @@ def _route_hashes(
     small_groups = {"parquet.block.size": str(16 << 20), "parquet.page.size.row.check.min": "1"}
     blocks = materialize(frozen, **small_groups)
     n_blocks = blocks.count()
+    n_waves = min(_MAX_WAVES, n_blocks // task_count(blocks) + 1)
     # A table with few shards for so many blocks is copied, so that no task gets more than some blocks' worth.
-    per_table = [n_blocks // (n_shards * _BLOCKS_PER_REPLICA) + 1 for n_shards, _ in readers]
+    per_table = [n_blocks // (n_waves * n_shards * _BLOCKS_PER_REPLICA) + 1 for n_shards, _ in readers]
     n_replicas = F.lit(per_table)[F.col("lookup")].cast("long")
-    address = ["lookup", "shard", "replica"]
-    requests = blocks.mapInArrow(ask, _MESSAGES).withColumn("replica", F.pmod(F.xxhash64("block"), n_replicas))
     replicas = shards.withColumn("replica", F.explode(F.sequence(F.lit(0), n_replicas - 1)))
-    replies = requests.groupBy(*address).cogroup(replicas.groupBy(*address)).applyInArrow(reply, _MESSAGES)
-    return blocks.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(answer, schema)
+    address = ["lookup", "shard", "replica"]
+
+    def answered(wave: int) -> DataFrame:
+        own = blocks.filter(F.pmod(F.hash("block"), F.lit(n_waves)) == wave)
+        requests = own.mapInArrow(ask, _MESSAGES).withColumn("replica", F.pmod(F.xxhash64("block"), n_replicas))
+        replies = requests.groupBy(*address).cogroup(replicas.groupBy(*address)).applyInArrow(reply, _MESSAGES)
+        answers = own.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(answer, schema)
+        return materialize_freeing_shuffles(answers)
+
+    return union_all(map(answered, range(n_waves)))

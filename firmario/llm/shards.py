@@ -22,7 +22,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from firmario.llm.arrays import ranges, runs
 from firmario.operators.joins import skew_join
-from firmario.workspace import materialize
+from firmario.workspace import materialize, materialize_freeing_shuffles
 
 ENTRIES_PER_SHARD = 500_000
 MAX_PARCELS = 1024
@@ -132,7 +132,7 @@ def _add_counts(entries: np.ndarray) -> np.ndarray:
 def count_hashes(
     rows: DataFrame, hashes_of: Producer, n_shards: int, store: Callable[[np.ndarray, np.ndarray], bytes]
 ) -> DataFrame:
-    """Count hashes exactly: one row ``(shard, data, n_distinct, total)`` for each shard that has any.
+    """Count hashes exactly, and store one row ``(shard, data, n_distinct, total)`` for each shard that has any.
 
     ``data`` is what ``store`` makes of the shard's sorted distinct hashes and their counts.
     """
@@ -153,7 +153,8 @@ def count_hashes(
         return pa.table({"shard": parcels["shard"][:1], "data": [store(entries["hash"], entries["count"])], **summary})
 
     shards = _shuffle(rows, counted, route, COUNTED, n_shards)
-    return shards.applyInArrow(store_shard, f"{_PARCELS}, n_distinct BIGINT, total BIGINT")
+    stored = shards.applyInArrow(store_shard, f"{_PARCELS}, n_distinct BIGINT, total BIGINT")
+    return materialize_freeing_shuffles(stored)
 
 
 def _sort_entries(entries: np.ndarray, then_by: Sequence[str]) -> np.ndarray:

@@ -180,7 +180,7 @@ def train_toxicity_model(
         return store_exactly(telling, np.ones_like(telling))
 
     n_shards = count_shards(sum(n_bytes.values()) / BYTES_PER_WORD)
-    shards = materialize(count_hashes(spread(examples), _sightings, n_shards, store_telling))
+    shards = count_hashes(spread(examples), _sightings, n_shards, store_telling)
     expressions = ShardedTable(shards, n_shards, probe_exactly)
     bags = _bags(examples.drop("toxic"), expressions)
     uses = bags.join(sample, "doc_id").select(F.col("toxic").alias("label"), F.inline("bigrams"))
