@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmario.operators.joins import skew_join
-from firmario.workspace import materialize
+from firmario.workspace import materialize, materialize_counting
 
 EDGES_PER_CHUNK = 2_000_000
+# Once a level is down to this share of a chunk, one task finishes it sooner than further levels would.
+_LAST_LEVEL_SHARE = 0.1
 
 
 def _chunks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
@@ -47,7 +49,7 @@ def _chunk_roots(edges: pa.Table) -> pa.RecordBatch:
     order = [("hash", "ascending"), ("node", "ascending")]
     nodes = nodes.take(pc.sort_indices(pa.table({"hash": hashes, "node": nodes}), order))
     src, dst = np.split(pc.index_in(ends, nodes).to_numpy(), 2)
-    return pa.record_batch({"node": nodes, "root": nodes.take(smallest_connected(len(nodes), src, dst))})
+    return pa.record_batch({"node": nodes, "component": nodes.take(smallest_connected(len(nodes), src, dst))})
 
 
 def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUNK) -> DataFrame:
@@ -62,20 +64,20 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
         return map(_chunk_roots, _chunks(batches, edges_per_chunk))
 
     node_type = edges.schema["src"].dataType.simpleString()
-    levels, is_collapsed = [], False
-    while not is_collapsed:
+    schema, levels = f"node {node_type}, component {node_type}", []
+    edges, n_edges = materialize_counting(edges.select("src", "dst"))
+    while n_edges > _LAST_LEVEL_SHARE * edges_per_chunk:
         at_both_ends = edges.select("src", "dst", F.explode(F.array("src", "dst")).alias("end"))
         # Sorted, the edges fall into the same chunks when a lost task is run again.
         neighbourhoods = at_both_ends.hint("rebalance", "end").sortWithinPartitions("end", "src", "dst").drop("end")
-        roots = neighbourhoods.mapInArrow(collapse, f"node {node_type}, root {node_type}")
+        roots = neighbourhoods.mapInArrow(collapse, schema)
         # A node has at most one root per chunk, however many edges it has.
-        level = materialize(roots.groupBy("node").agg(F.sort_array(F.collect_set("root")).alias("roots")))
-        is_collapsed = level.filter(F.size("roots") > 1).isEmpty()
+        level = materialize(roots.groupBy("node").agg(F.sort_array(F.collect_set("component")).alias("roots")))
         levels.append(level.select("node", F.col("roots")[0].alias("component")))
         links = level.select(F.col("roots")[0].alias("src"), F.explode("roots").alias("dst"))
-        edges = links.filter(F.col("src") != F.col("dst")).distinct()
+        edges, n_edges = materialize_counting(links.filter(F.col("src") != F.col("dst")).distinct())
 
-    labels = levels.pop()
+    labels = materialize(edges.coalesce(1).mapInArrow(collapse, schema))
     for level in reversed(levels):
         merged = skew_join(level, labels.toDF("component", "merged"), ["component"], "left")
         labels = materialize(merged.select("node", F.coalesce("merged", "component").alias("component")))
