@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import mmap
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +21,8 @@ from firmario.workspace import materialize, materialize_freeing_shuffles
 
 BROADCAST_SETTING = "spark.firmario.llm.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 256 << 20
+# Begins the broadcast bytes. Its length puts the shards after it on an eight-byte border of the executor's file.
+_MARK = b"lookup-shards"
 _BLOCKS_PER_REPLICA = 4
 # Requests and replies outweigh the text, so only one wave of them is on disk at a time.
 _MAX_WAVES = 3
@@ -69,23 +73,37 @@ def map_with_lookups(texts: DataFrame, tables: Sequence[ShardedTable], question:
     return strategy(texts, shards, [(table.n_shards, table.probe) for table in tables], question, schema)
 
 
+def _shared_bytes(shared: Broadcast) -> memoryview:
+    """Broadcast bytes, mapped from the executor's file of them if it has one, so that its workers share one copy."""
+    if not getattr(shared, "_path", None):
+        return memoryview(shared.value)
+    with open(shared._path, "rb") as file:
+        mapped = mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ)
+    start = mapped.find(_MARK, 0, 64)
+    return memoryview(mapped)[start:] if start >= 0 else memoryview(shared.value)
+
+
 def _broadcast_tables(
     texts: DataFrame, shards: DataFrame, readers: Sequence[tuple[int, Probe]], question: Question, schema: str
 ) -> DataFrame:
-    data = {(row.lookup, row.shard): bytes(row.data) for row in shards.toLocalIterator()}
-    shared = texts.sparkSession.sparkContext.broadcast(data)
+    content, extents = bytearray(_MARK), {}
+    for row in shards.toLocalIterator():
+        extents[row.lookup, row.shard] = slice(len(content), len(content) + len(row.data))
+        content += row.data
+    shared = texts.sparkSession.sparkContext.broadcast(content)
 
-    def look_up(lookup: int, hashes: np.ndarray) -> np.ndarray:
+    def look_up(data: memoryview, lookup: int, hashes: np.ndarray) -> np.ndarray:
         n_shards, probe = readers[lookup]
         distinct, places = np.unique(hashes, return_inverse=True)
         values = np.zeros(len(distinct), np.int64)
         for shard, span in shard_spans(shard_of(distinct, n_shards)):
-            values[span] = probe(shared.value.get((lookup, shard), b""), distinct[span])
+            values[span] = probe(data[extents.get((lookup, shard), slice(0))], distinct[span])
         return values[places]
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        data = _shared_bytes(shared)
         for wanted, finish in map(question, text_blocks(batches)):
-            yield finish(*[look_up(lookup, hashes) for lookup, hashes in enumerate(wanted)])
+            yield finish(*[look_up(data, lookup, hashes) for lookup, hashes in enumerate(wanted)])
 
     return texts.mapInArrow(answer, schema)
 
