@@ -39,6 +39,8 @@ _SHINGLES_AT_A_TIME = 1024
 _LISTS_AT_A_TIME = 16
 # In a tile, a document weighs as much as its shingles and so many more.
 _DOCUMENT_LOAD = 2_000
+# A posting list with this share of a large part counts as that part's own.
+_FAMILY_SHARE = 1 / 16
 
 
 @dataclass(frozen=True)
@@ -141,13 +143,20 @@ def _list_tiles(candidates: DataFrame, rule: Resemblance) -> DataFrame:
     """Tiles in which any two sets of different parts meet if they share a prefix list.
 
     Similar sets share many lists. Of lists with the very same members only the first is needed, as all their pairs
-    collide there first.
+    collide there first. And all the lists that hold much of one large part are tiled together, as a single group.
     """
     postings = _in_prefix_lists(candidates, rule).select("group", "node", "part", "rank", "n_shingles")
-    members, place = F.bit_xor(F.xxhash64("node")).alias("members"), F.min("rank").alias("place")
-    lists = postings.groupBy("group").agg(members, place, (F.min("part") < F.max("part")).alias("is_mixed"))
-    needed = materialize(lists.filter("is_mixed").groupBy("members").agg(F.min_by("group", "place").alias("group")))
-    tiles = assign_tiles(materialize(skew_join(postings, needed, ["group"], "semi")), _load(), rule.block_load)
+    totals = candidates.groupBy("part").agg(F.sum(_load()).alias("total"))
+    large_parts = materialize(totals.filter(F.col("total") > rule.block_load))
+    summary = F.bit_xor("members").alias("members"), F.min("rank").alias("rank")
+    shares = postings.withColumn("members", F.xxhash64("node")).groupBy("group", "part")
+    shares = skew_join(shares.agg(*summary, F.sum(_load()).alias("load")), large_parts, ["part"], "left")
+    family = F.max_by("part", F.when(F.col("load") >= _FAMILY_SHARE * F.col("total"), F.col("load"))).alias("family")
+    lists = shares.groupBy("group").agg(*summary, family, F.count("*").alias("n_parts")).filter(F.col("n_parts") > 1)
+    needed = lists.groupBy("members").agg(F.min_by("group", "rank").alias("group"), F.min("family").alias("family"))
+    regrouped = {"group": F.coalesce("family", "group"), "rank": F.nvl2("family", F.lit(-1), "rank")}
+    members = skew_join(postings, materialize(needed), ["group"]).withColumns(regrouped).select(*postings.columns)
+    tiles = assign_tiles(materialize(members.distinct()), _load(), rule.block_load)
     return tiles.join(candidates.select("node", "lists"), "node")
 
 
