@@ -19,10 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmario.llm.arrays import GOLDEN, mix, ranges, split_words, text_blocks
-from firmario.llm.corpus import texts_of
+from firmario.llm.corpus import for_python, texts_of
 from firmario.llm.lookups import ShardedTable, map_with_lookups, probe_exactly, store_exactly
 from firmario.llm.shards import BYTES_PER_WORD, count_hashes, count_shards
-from firmario.sizing import spread
 
 _END_MARK = np.uint64(1)
 _BITS_SET = 5
@@ -109,8 +108,8 @@ def train_language_model(
     texts = texts_of(docs).select("text")
     n_documents, n_bytes = texts.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
     n_shards = count_shards(order * (n_documents + (n_bytes or 0) / BYTES_PER_WORD) * _DISTINCT_SHARE)
-    ngrams = count_hashes(spread(texts), partial(_all_ngrams, order), n_shards, storage.store)
-    tokens = count_hashes(spread(texts), partial(_all_ngrams, 1), n_shards, store_exactly)
+    ngrams = count_hashes(for_python(texts), partial(_all_ngrams, order), n_shards, storage.store)
+    tokens = count_hashes(for_python(texts), partial(_all_ngrams, 1), n_shards, store_exactly)
     n_tokens, n_distinct = tokens.agg(F.sum("total"), F.sum("n_distinct")).first()
     tables = ShardedTable(ngrams, n_shards, storage.probe), ShardedTable(tokens, n_shards, probe_exactly)
     return LanguageModel(*tables, order, n_documents, n_tokens or 0, n_distinct or 0)
@@ -153,4 +152,4 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
         return [hashes.ravel(), hashes[0]], finish
 
-    return map_with_lookups(spread(texts_of(docs)), [model.ngrams, model.tokens], question, _SCORES)
+    return map_with_lookups(for_python(texts_of(docs)), [model.ngrams, model.tokens], question, _SCORES)

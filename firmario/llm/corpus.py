@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from firmario.sizing import spread
 from firmario.sources import paths
 from firmario.workspace import materialize, materialize_counting
 
@@ -13,6 +14,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 # Stands for a missing id inside a row key, where it sorts last.
 NO_ID = 2**63 - 1
 MAX_BROADCAST_KEYS = 500_000
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 12 << 20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -41,6 +43,17 @@ def texts_of(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), text_or_empty())
 
 
+def for_python(rows: DataFrame) -> DataFrame:
+    """Get texts ready for a Python step: dealt out to all cores, and sent in small batches.
+
+    The JVM and the worker each hold a batch several times over, outside the heap. So the session's batch size is
+    lowered, unless it has been set.
+    """
+    if rows.sparkSession.conf.get(BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(BATCH_SETTING, BATCH_BYTES)
+    return spread(rows)
+
+
 def filter_by_keys(rows: DataFrame, keys: DataFrame, how: str = "semi") -> DataFrame:
     """Semi or anti join on all columns of ``keys``, which are of fixed width.
 

@@ -16,8 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmario.llm.arrays import GOLDEN, mix, runs, text_blocks, utf8_bytes
-from firmario.llm.corpus import text_or_empty, texts_of
-from firmario.sizing import spread
+from firmario.llm.corpus import for_python, text_or_empty, texts_of
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 4096
@@ -85,7 +84,7 @@ def train_profiles(docs: DataFrame) -> LanguageProfiles:
         cells = np.flatnonzero(counts)
         yield pa.record_batch({"cell": cells, "n": counts.ravel()[cells]})
 
-    partial = spread(labelled).mapInArrow(count_ngrams, "cell BIGINT, n DOUBLE")
+    partial = for_python(labelled).mapInArrow(count_ngrams, "cell BIGINT, n DOUBLE")
     totals = partial.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros((len(languages), n_buckets), np.float32)
     counts.ravel()[totals["cell"].to_numpy()] = totals["n"].to_numpy()
@@ -184,11 +183,11 @@ def identify_languages(docs: DataFrame, profiles: LanguageProfiles, penalty: flo
     go to the language that sorts first.
     """
     verdict = _verdict(docs, profiles, penalty).alias("verdict")
-    return spread(texts_of(docs)).select("doc_id", verdict).select("doc_id", "verdict.*")
+    return for_python(texts_of(docs)).select("doc_id", verdict).select("doc_id", "verdict.*")
 
 
 def keep_identified(docs: DataFrame, profiles: LanguageProfiles, min_score: float, penalty: float = 6.0) -> DataFrame:
     """The rows that score above ``min_score``. With no language learned, only texts without a letter go."""
     if not profiles.languages:
         return docs.filter(text_or_empty().rlike(_LETTER))
-    return spread(docs).filter(_verdict(docs, profiles, penalty)["score"] > min_score)
+    return for_python(docs).filter(_verdict(docs, profiles, penalty)["score"] > min_score)

@@ -23,20 +23,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firmario.llm.arrays import list_spans, mix, permutations, ranges, shingle_hashes, split_words, text_blocks
-from firmario.llm.corpus import filter_by_keys, keep_rows, row_key, texts_of
+from firmario.llm.arrays import list_spans, mix, permutations, shingle_hashes, split_words, text_blocks
+from firmario.llm.corpus import filter_by_keys, for_python, keep_rows, row_key, texts_of
 from firmario.llm.shards import count_shards, records, repeated_entries
 from firmario.llm.tiles import assign_tiles, open_pairs
 from firmario.operators.graph.components import connected_components
 from firmario.operators.joins import skew_join
-from firmario.sizing import spread
 from firmario.workspace import materialize, materialize_counting, materialize_result
 
 # A posting's hash has its coordinate in the lowest byte.
 _COORDINATES = 256
 _POSTING = np.dtype([("hash", "u8"), ("node", "i8")])
 _SHINGLES_AT_A_TIME = 1024
-_LISTS_AT_A_TIME = 16
+_LISTS_AT_A_TIME, _PAIRS_AT_A_TIME = 16, 20_000
 # In a tile, a document weighs as much as its shingles and so many more.
 _DOCUMENT_LOAD = 2_000
 # A posting list with this share of a large part counts as that part's own.
@@ -160,29 +159,36 @@ def _list_tiles(candidates: DataFrame, rule: Resemblance) -> DataFrame:
     return tiles.join(candidates.select("node", "lists"), "node")
 
 
-def _colliding_pairs(
-    lists: np.ndarray, rank: np.ndarray, left: np.ndarray, right: np.ndarray, min_collisions: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Of some pairs of rows of ``lists``, which are padded with 0, those that have enough lists in common.
+def _tile_pairs(
+    lists: np.ndarray, rank: np.ndarray, side: np.ndarray, part: np.ndarray, min_collisions: int
+) -> np.ndarray:
+    """The left and right members of a tile's pairs that have enough ``lists``, which are padded with 0, in common.
 
     The left set's lists are walked in order, and a pair is skipped once it can no longer reach the threshold. It is
     also skipped if it collides before ``rank``, as the tile of that earlier list has the pair already.
     """
     coordinates = lists % _COORDINATES
     by_coordinate = np.full((len(lists), _COORDINATES), -1)
-    rows, places = np.nonzero(lists)
-    by_coordinate[rows, coordinates[rows, places]] = lists[rows, places]
-    spare_misses = np.full(len(left), lists.shape[1] - min_collisions)
-    for start in range(0, lists.shape[1], _LISTS_AT_A_TIME):
-        step = slice(start, start + _LISTS_AT_A_TIME)
-        collides = by_coordinate[right[:, None], coordinates[left, step]] == lists[left, step]
-        met_before = (collides & (np.arange(lists.shape[1])[step] < rank[left, None])).any(axis=1)
-        spare_misses -= (~collides).sum(axis=1)
-        alive = (spare_misses >= 0) & ~met_before
-        left, right, spare_misses = left[alive], right[alive], spare_misses[alive]
-        if not len(left):
-            break
-    return left, right
+    members, places = np.nonzero(lists)
+    by_coordinate[members, coordinates[members, places]] = lists[members, places]
+
+    def colliding(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        spare_misses = np.full(len(left), lists.shape[1] - min_collisions)
+        for start in range(0, lists.shape[1], _LISTS_AT_A_TIME):
+            step = slice(start, start + _LISTS_AT_A_TIME)
+            collides = by_coordinate[right[:, None], coordinates[left, step]] == lists[left, step]
+            met_before = (collides & (np.arange(lists.shape[1])[step] < rank[left, None])).any(axis=1)
+            spare_misses -= (~collides).sum(axis=1)
+            alive = (spare_misses >= 0) & ~met_before
+            left, right, spare_misses = left[alive], right[alive], spare_misses[alive]
+            if not len(left):
+                break
+        return np.stack([left, right])
+
+    lefts, rights, wanted = open_pairs(side, part)
+    rows, columns = np.nonzero(wanted)
+    shares = [slice(first, first + _PAIRS_AT_A_TIME) for first in range(0, len(rows) + 1, _PAIRS_AT_A_TIME)]
+    return np.concatenate([colliding(lefts[rows[share]], rights[columns[share]]) for share in shares], axis=1)
 
 
 def _count_collisions(rule: Resemblance, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -192,13 +198,12 @@ def _count_collisions(rule: Resemblance, batches: Iterator[pa.RecordBatch]) -> I
     for batch in batches:
         members, found = batch["members"].flatten(), []
         node, part, side, rank = (members.field(name).to_numpy() for name in ("node", "part", "side", "rank"))
-        lists = np.zeros((len(members), rule.n_hashes), np.int64)
-        filled = ranges(np.arange(len(members)) * rule.n_hashes, members.field("lists").value_lengths().to_numpy())
-        lists.ravel()[filled] = members.field("lists").flatten().to_numpy()
+        hashes, n_lists = members.field("lists").flatten().to_numpy(), members.field("lists").value_lengths().to_numpy()
+        offsets = np.append(0, np.cumsum(n_lists))
         for tile, span in zip(batch["tile"].to_pylist(), list_spans(batch["members"]), strict=True):
-            left, right, wanted = open_pairs(side[span], part[span])
-            rows, columns = np.nonzero(wanted)
-            left, right = _colliding_pairs(lists[span], rank[span], left[rows], right[columns], min_collisions)
+            lists = np.zeros((span.stop - span.start, rule.n_hashes), np.int64)
+            lists[np.arange(rule.n_hashes) < n_lists[span, None]] = hashes[offsets[span.start] : offsets[span.stop]]
+            left, right = _tile_pairs(lists, rank[span], side[span], part[span], min_collisions)
             for member in {*left.tolist(), *right.tolist()}:
                 own = {"node": node[span][member], "part": part[span][member]}
                 found.append({"tile": tile, **own, "partners": node[span][right[left == member]]})
@@ -251,7 +256,7 @@ def _with_parts(nodes: DataFrame, links: DataFrame) -> DataFrame:
 def _verdicts(docs: DataFrame, rule: Resemblance) -> DataFrame:
     texts = texts_of(docs).select("doc_id", row_key(), "text")
     schema = "doc_id BIGINT, key STRUCT<id: BIGINT, variant: BIGINT>, n_shingles BIGINT, digest BINARY"
-    signed = spread(texts).mapInArrow(partial(_sign, rule), f"{schema}, signature BINARY")
+    signed = for_python(texts).mapInArrow(partial(_sign, rule), f"{schema}, signature BINARY")
     rows = materialize(signed.withColumn("node", F.monotonically_increasing_id()))
     worded, wordless = rows.filter(F.col("n_shingles") > 0), rows.filter(F.col("n_shingles") == 0)
 

@@ -27,10 +27,9 @@ from pyspark.sql import functions as F
 
 from firmario.llm.arrays import list_spans, mix, permutations, ranges, runs, shingle_hashes, split_words, text_blocks
 from firmario.llm.compact_windows import compact_windows, coverage, shared_per_stretch
-from firmario.llm.corpus import NO_ID, filter_by_keys, row_key, text_or_empty
+from firmario.llm.corpus import NO_ID, filter_by_keys, for_python, row_key, text_or_empty
 from firmario.llm.shards import BYTES_PER_WORD, count_shards, records, repeated_entries
 from firmario.operators.joins import skew_join
-from firmario.sizing import spread
 from firmario.workspace import materialize, materialize_result
 
 # A window's stretches start from ``before`` places ahead of its centre, and there are ``n_starts`` of them.
@@ -113,7 +112,7 @@ def _windows(rule: PassageRule, batches: Iterator[pa.RecordBatch]) -> Iterator[n
 def _collisions(texts: DataFrame, n_bytes: int, rule: PassageRule) -> DataFrame:
     """Per page, its ``windows`` that collide with an earlier one: that one's text, the shift, and the starts."""
     n_shards = count_shards(n_bytes / BYTES_PER_WORD * rule.n_hashes * 2 / rule.span)
-    repeated = repeated_entries(spread(texts), partial(_windows, rule), _WINDOW, n_shards, [*_DOCUMENT, "centre"])
+    repeated = repeated_entries(for_python(texts), partial(_windows, rule), _WINDOW, n_shards, [*_DOCUMENT, "centre"])
     shift, start = F.col("centre") - F.col("first_centre"), F.col("centre") - F.col("before")
     stop, page_start = start + F.col("n_starts"), F.col("page") * rule.page_words
     is_first = (F.col("id") == F.col("first_id")) & (F.col("variant") == F.col("first_variant")) & (shift == 0)

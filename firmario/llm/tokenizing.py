@@ -17,8 +17,7 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from firmario.llm.arrays import WHITE_SPACE, byte_class, ranges, text_blocks, utf8_bytes
-from firmario.llm.corpus import texts_of
-from firmario.sizing import spread
+from firmario.llm.corpus import for_python, texts_of
 
 MAX_REMEMBERED_BYTES = 48 << 20
 _BLOCK_BYTES = 6 << 20
@@ -135,4 +134,4 @@ def tokenize_pieces(docs: DataFrame, tokenizer_path: str | Path, max_length: int
         for block in text_blocks(batches, _BLOCK_BYTES):
             yield _pieces(block["doc_id"], *shared.value["encoder"](block["text"]), max_length, end_id)
 
-    return spread(texts_of(docs)).mapInArrow(cut, _PIECES)
+    return for_python(texts_of(docs)).mapInArrow(cut, _PIECES)

@@ -18,13 +18,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmario.llm.arrays import GOLDEN, WHITE_SPACE, mix, runs, split_words, text_blocks
-from firmario.llm.corpus import texts_of
+from firmario.llm.corpus import for_python, texts_of
 from firmario.llm.kneser_ney import CLASSES, with_probabilities
 from firmario.llm.lookups import ShardedTable, map_with_lookups, probe_exactly, store_exactly
 from firmario.llm.shards import BYTES_PER_WORD, count_hashes, count_shards
 from firmario.operators.frames import union_all
 from firmario.operators.joins import skew_join
-from firmario.sizing import spread
 from firmario.workspace import materialize
 
 _SEPARATORS = WHITE_SPACE + string.punctuation.encode()
@@ -119,7 +118,7 @@ def _bag_of_bigrams(block: pa.RecordBatch) -> tuple[list[np.ndarray], Callable[.
 
 
 def _bags(texts: DataFrame, expressions: ShardedTable) -> DataFrame:
-    bags = map_with_lookups(spread(texts), [expressions], _bag_of_bigrams, _BAGS)
+    bags = map_with_lookups(for_python(texts), [expressions], _bag_of_bigrams, _BAGS)
     return materialize(bags.withColumn("row_id", F.monotonically_increasing_id()))
 
 
@@ -180,7 +179,7 @@ def train_toxicity_model(
         return store_exactly(telling, np.ones_like(telling))
 
     n_shards = count_shards(sum(n_bytes.values()) / BYTES_PER_WORD)
-    shards = count_hashes(spread(examples), _sightings, n_shards, store_telling)
+    shards = count_hashes(for_python(examples), _sightings, n_shards, store_telling)
     expressions = ShardedTable(shards, n_shards, probe_exactly)
     bags = _bags(examples.drop("toxic"), expressions)
     uses = bags.join(sample, "doc_id").select(F.col("toxic").alias("label"), F.inline("bigrams"))
