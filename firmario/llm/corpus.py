@@ -65,9 +65,9 @@ def filter_by_keys(rows: DataFrame, keys: DataFrame, how: str = "semi") -> DataF
     return rows.join(keys.hint(strategy), keys.columns, how)
 
 
-def keep_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The documents that ``verdicts`` (``key`` and ``kept``, one per row) keep; a repeated row stays once."""
-    per_key = verdicts.groupBy("key").agg(F.bool_or("kept").alias("kept"), F.count("*").alias("n_rows"))
+def keep_rows(docs: DataFrame, decisions: DataFrame) -> DataFrame:
+    """The documents that ``decisions`` (``key`` and ``kept``, one per row) keep; a repeated row stays once."""
+    per_key = decisions.groupBy("key").agg(F.bool_or("kept").alias("kept"), F.count("*").alias("n_rows"))
     irregular = materialize(per_key.filter(~F.col("kept") | (F.col("n_rows") > 1)))
     rows = docs.select(row_key(), F.struct("*").alias("row"))
     kept = filter_by_keys(rows, irregular.select("key"), "anti")

@@ -156,7 +156,7 @@ def _compare(min_cosine: float, tile: pa.Table) -> pa.Table:
     return pa.table({"node": nodes, "n_links": n_links, "root": roots}).filter(n_links > 0)
 
 
-def _verdicts(embeddings: DataFrame, forest: Forest) -> DataFrame:
+def _decisions(embeddings: DataFrame, forest: Forest) -> DataFrame:
     vector = F.col("embedding")
     is_finite = F.forall(vector, lambda value: F.coalesce(F.abs(value) < math.inf, F.lit(False)))
     is_usable = F.col("label").isNotNull() & is_finite & F.exists(vector, lambda value: value != 0)
@@ -188,6 +188,6 @@ def find_near_duplicate_vectors(embeddings: DataFrame, forest: Forest = Forest()
 
     Only vectors of equal label and length are compared, by cosine in double precision. The smallest id that links
     can reach stays; a null id loses to any other. A null label, and a vector that is null, empty, zero or has a
-    null or non-finite component, link with nothing. Repeated rows are linked vectors with the same verdict.
+    null or non-finite component, link with nothing. Repeated rows are linked vectors with the same decision.
     """
-    return materialize_result(embeddings.sparkSession, lambda: _verdicts(embeddings, forest))
+    return materialize_result(embeddings.sparkSession, lambda: _decisions(embeddings, forest))

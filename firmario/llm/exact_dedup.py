@@ -142,7 +142,7 @@ def match_batch(batch: DataFrame, snapshots: Sequence[Snapshot]) -> DataFrame:
     return matched.select("doc_id", F.col("keeper.doc_id").alias("keep_id"), kept.alias("kept"))
 
 
-def _verdicts(docs: DataFrame, digests_per_bucket: int) -> DataFrame:
+def _decisions(docs: DataFrame, digests_per_bucket: int) -> DataFrame:
     """Seal the upper half of the ids and match the rest against it, so that the largest id of each text stays."""
     digests = _digests(docs)
     middle = digests.agg(F.percentile_approx("doc_id", 0.5, 100)).first()[0] or 0
@@ -157,15 +157,15 @@ def _verdicts(docs: DataFrame, digests_per_bucket: int) -> DataFrame:
 def find_exact_duplicates(docs: DataFrame, digests_per_bucket: int = DIGESTS_PER_BUCKET) -> DataFrame:
     """Per row: ``doc_id, keep_id, group_size, kept, text_sha256``. Of equal texts, the largest id stays.
 
-    A null id loses to any other. Repeated rows each count towards ``group_size`` and get the same verdict. Rows
+    A null id loses to any other. Repeated rows each count towards ``group_size`` and get the same decision. Rows
     that share an id but not a text are different documents.
     """
-    verdicts = materialize(_verdicts(docs, digests_per_bucket))
-    sizes = materialize(verdicts.groupBy("keeper").agg(F.count("*").alias("group_size")))
+    decisions = materialize(_decisions(docs, digests_per_bucket))
+    sizes = materialize(decisions.groupBy("keeper").agg(F.count("*").alias("group_size")))
     keep_id, text_sha256 = F.col("keeper.doc_id").alias("keep_id"), F.lower(F.hex("digest")).alias("text_sha256")
-    return skew_join(verdicts, sizes, ["keeper"]).select("doc_id", keep_id, "group_size", "kept", text_sha256)
+    return skew_join(decisions, sizes, ["keeper"]).select("doc_id", keep_id, "group_size", "kept", text_sha256)
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """One row per distinct text: the one that ``find_exact_duplicates`` keeps, once even if it is repeated."""
-    return keep_rows(docs, _verdicts(docs, DIGESTS_PER_BUCKET))
+    return keep_rows(docs, _decisions(docs, DIGESTS_PER_BUCKET))

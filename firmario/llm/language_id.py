@@ -31,7 +31,7 @@ _EM_STEPS = 8
 # Bytes of text times languages that a task works on at a time.
 _BLOCK_CELLS = 24 << 20
 _LETTER = r"\p{L}"
-_VERDICT = "lang_pred STRING, score DOUBLE, languages ARRAY<STRUCT<lang: STRING, share: DOUBLE>>"
+_PREDICTION = "lang_pred STRING, score DOUBLE, languages ARRAY<STRUCT<lang: STRING, share: DOUBLE>>"
 
 
 @dataclass(frozen=True)
@@ -146,11 +146,11 @@ def select_mixtures(
     return best_shares, (posterior * (best_shares > 0)).sum(axis=0) / posterior.sum(axis=0)
 
 
-def _judge(texts: pa.Array, languages: list[str], counts: np.ndarray, penalty: float) -> list[tuple]:
-    verdicts = [(UNDETERMINED, 0.0, [])] * len(texts)
+def _predict(texts: pa.Array, languages: list[str], counts: np.ndarray, penalty: float) -> list[tuple]:
+    predictions = [(UNDETERMINED, 0.0, [])] * len(texts)
     spellings, owners, which = _spellings(texts)
     if not len(which) or not languages:
-        return verdicts
+        return predictions
     pairs, repeats = np.unique(owners << 32 | which, return_counts=True)
     starts, n_distinct = runs(pairs >> 32)
     likelihoods = _word_likelihoods(counts, spellings).take(pairs & 0xFFFFFFFF, axis=1)
@@ -158,21 +158,21 @@ def _judge(texts: pa.Array, languages: list[str], counts: np.ndarray, penalty: f
     for row, own_shares, confidence in zip(pairs[starts] >> 32, shares.T.tolist(), confidences.tolist(), strict=True):
         found = [(name, min(1.0, round(share, 4))) for name, share in zip(languages, own_shares, strict=True) if share]
         found.sort(key=lambda language: -language[1])
-        verdicts[row] = (found[0][0], round(found[0][1] * confidence, 4), found)
-    return verdicts
+        predictions[row] = (found[0][0], round(found[0][1] * confidence, 4), found)
+    return predictions
 
 
-def _verdict(docs: DataFrame, profiles: LanguageProfiles, penalty: float) -> Column:
+def _prediction(docs: DataFrame, profiles: LanguageProfiles, penalty: float) -> Column:
     languages, counts = profiles.languages, docs.sparkSession.sparkContext.broadcast(profiles.counts)
     share = pa.struct({"lang": pa.string(), "share": pa.float64()})
-    verdict = pa.struct({"lang_pred": pa.string(), "score": pa.float64(), "languages": pa.list_(share)})
+    prediction = pa.struct({"lang_pred": pa.string(), "score": pa.float64(), "languages": pa.list_(share)})
 
-    def judge(texts: pa.Array) -> pa.Array:
+    def predict(texts: pa.Array) -> pa.Array:
         blocks = text_blocks([pa.record_batch({"text": texts})], _BLOCK_CELLS // max(4, len(languages)))
-        verdicts = [row for block in blocks for row in _judge(block["text"], languages, counts.value, penalty)]
-        return pa.array(verdicts, verdict)
+        predictions = [row for block in blocks for row in _predict(block["text"], languages, counts.value, penalty)]
+        return pa.array(predictions, prediction)
 
-    return F.arrow_udf(judge, _VERDICT)(text_or_empty())
+    return F.arrow_udf(predict, _PREDICTION)(text_or_empty())
 
 
 def identify_languages(docs: DataFrame, profiles: LanguageProfiles, penalty: float = 6.0) -> DataFrame:
@@ -182,12 +182,12 @@ def identify_languages(docs: DataFrame, profiles: LanguageProfiles, penalty: flo
     is read. If it is null or has no letter, or if no language was learned, it is ``und`` with score 0. Equal shares
     go to the language that sorts first.
     """
-    verdict = _verdict(docs, profiles, penalty).alias("verdict")
-    return for_python(texts_of(docs)).select("doc_id", verdict).select("doc_id", "verdict.*")
+    prediction = _prediction(docs, profiles, penalty).alias("prediction")
+    return for_python(texts_of(docs)).select("doc_id", prediction).select("doc_id", "prediction.*")
 
 
 def keep_identified(docs: DataFrame, profiles: LanguageProfiles, min_score: float, penalty: float = 6.0) -> DataFrame:
     """The rows that score above ``min_score``. With no language learned, only texts without a letter go."""
     if not profiles.languages:
         return docs.filter(text_or_empty().rlike(_LETTER))
-    return for_python(docs).filter(_verdict(docs, profiles, penalty)["score"] > min_score)
+    return for_python(docs).filter(_prediction(docs, profiles, penalty)["score"] > min_score)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import mmap
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,8 @@ _MESSAGES = "block BIGINT, lookup BIGINT, shard BIGINT, numbers ARRAY<BIGINT>"
 Probe = Callable[[bytes, np.ndarray], np.ndarray]
 # From a block of documents to the hashes it wants from each table, and what to make of the values found.
 Question = Callable[[pa.RecordBatch], tuple[Sequence[np.ndarray], Callable[..., pa.RecordBatch]]]
+# For each table, its number of shards and its probe.
+_Readers = Sequence[tuple[int, Probe]]
 
 
 @dataclass(frozen=True)
@@ -84,7 +87,7 @@ def _shared_bytes(shared: Broadcast) -> memoryview:
 
 
 def _broadcast_tables(
-    texts: DataFrame, shards: DataFrame, readers: Sequence[tuple[int, Probe]], question: Question, schema: str
+    texts: DataFrame, shards: DataFrame, readers: _Readers, question: Question, schema: str
 ) -> DataFrame:
     content, extents = bytearray(_MARK), {}
     for row in shards.toLocalIterator():
@@ -120,36 +123,42 @@ def _thaw_block(rows: pa.BinaryScalar) -> pa.RecordBatch:
     return pa.ipc.open_stream(rows.as_py()).read_next_batch()
 
 
+def _ask(readers: _Readers, question: Question, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each block, one request per table and shard, with the sorted distinct hashes that it wants from there."""
+    for batch in batches:
+        for block, rows in zip(batch["block"].to_pylist(), batch["rows"], strict=True):
+            for lookup, hashes in enumerate(question(_thaw_block(rows))[0]):
+                distinct, _ = np.unique(hashes, return_counts=True)
+                shards_asked = shard_of(distinct, readers[lookup][0]).astype(np.int64)
+                starts, _ = runs(shards_asked)
+                sender = {"block": np.full_like(starts, block), "lookup": np.full_like(starts, lookup)}
+                numbers = pa.ListArray.from_arrays(np.append(starts, len(distinct)), distinct.view(np.int64))
+                yield pa.record_batch({**sender, "shard": shards_asked[starts], "numbers": numbers})
+
+
+def _reply(readers: _Readers, requests: pa.Table, shard: pa.Table) -> pa.Table:
+    """The requests to one shard, with its values in place of their hashes."""
+    _, probe = readers[(requests if requests.num_rows else shard)["lookup"][0].as_py()]
+    asked = requests["numbers"].combine_chunks()
+    distinct, places = np.unique(asked.flatten().to_numpy().view(np.uint64), return_inverse=True)
+    values = probe(b"".join(shard["data"].to_pylist()), distinct)[places]
+    numbers = pa.ListArray.from_arrays(np.append(0, np.cumsum(asked.value_lengths())), values)
+    return requests.select(["block", "lookup", "shard"]).append_column("numbers", numbers)
+
+
+def _answer(question: Question, block: pa.Table, replies: pa.Table) -> pa.Table:
+    """One block's result, from the replies to its requests."""
+    wanted, finish = question(_thaw_block(block["rows"][0]))
+    values = []
+    for lookup, hashes in enumerate(wanted):
+        numbers = replies.filter(pc.field("lookup") == lookup).sort_by("shard")["numbers"]
+        values.append(pc.list_flatten(numbers).to_numpy()[np.unique(hashes, return_inverse=True)[1]])
+    return pa.table(finish(*values))
+
+
 def _route_hashes(
-    texts: DataFrame, shards: DataFrame, readers: Sequence[tuple[int, Probe]], question: Question, schema: str
+    texts: DataFrame, shards: DataFrame, readers: _Readers, question: Question, schema: str
 ) -> DataFrame:
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block, rows in zip(batch["block"].to_pylist(), batch["rows"], strict=True):
-                for lookup, hashes in enumerate(question(_thaw_block(rows))[0]):
-                    distinct, _ = np.unique(hashes, return_counts=True)
-                    shards_asked = shard_of(distinct, readers[lookup][0]).astype(np.int64)
-                    starts, _ = runs(shards_asked)
-                    sender = {"block": np.full_like(starts, block), "lookup": np.full_like(starts, lookup)}
-                    numbers = pa.ListArray.from_arrays(np.append(starts, len(distinct)), distinct.view(np.int64))
-                    yield pa.record_batch({**sender, "shard": shards_asked[starts], "numbers": numbers})
-
-    def reply(requests: pa.Table, shard: pa.Table) -> pa.Table:
-        _, probe = readers[(requests if requests.num_rows else shard)["lookup"][0].as_py()]
-        asked = requests["numbers"].combine_chunks()
-        distinct, places = np.unique(asked.flatten().to_numpy().view(np.uint64), return_inverse=True)
-        values = probe(b"".join(shard["data"].to_pylist()), distinct)[places]
-        numbers = pa.ListArray.from_arrays(np.append(0, np.cumsum(asked.value_lengths())), values)
-        return requests.select(["block", "lookup", "shard"]).append_column("numbers", numbers)
-
-    def answer(block: pa.Table, replies: pa.Table) -> pa.Table:
-        wanted, finish = question(_thaw_block(block["rows"][0]))
-        values = []
-        for lookup, hashes in enumerate(wanted):
-            numbers = replies.filter(pc.field("lookup") == lookup).sort_by("shard")["numbers"]
-            values.append(pc.list_flatten(numbers).to_numpy()[np.unique(hashes, return_inverse=True)[1]])
-        return pa.table(finish(*values))
-
     # Blocks are stored so that a task that runs again asks and answers for the same rows. Row groups are kept
     # to a few of these large values, because Spark reads thousands of a group's rows at a time.
     frozen = texts.mapInArrow(_freeze_blocks, "rows BINARY").withColumn("block", F.monotonically_increasing_id())
@@ -165,9 +174,10 @@ def _route_hashes(
 
     def answered(wave: int) -> DataFrame:
         own = blocks.filter(F.pmod(F.hash("block"), F.lit(n_waves)) == wave)
-        requests = own.mapInArrow(ask, _MESSAGES).withColumn("replica", F.pmod(F.xxhash64("block"), n_replicas))
-        replies = requests.groupBy(*address).cogroup(replicas.groupBy(*address)).applyInArrow(reply, _MESSAGES)
-        answers = own.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(answer, schema)
-        return materialize_freeing_shuffles(answers)
+        requests = own.mapInArrow(partial(_ask, readers, question), _MESSAGES)
+        requests = requests.withColumn("replica", F.pmod(F.xxhash64("block"), n_replicas)).groupBy(*address)
+        replies = requests.cogroup(replicas.groupBy(*address)).applyInArrow(partial(_reply, readers), _MESSAGES)
+        together = own.groupBy("block").cogroup(replies.groupBy("block"))
+        return materialize_freeing_shuffles(together.applyInArrow(partial(_answer, question), schema))
 
     return union_all(map(answered, range(n_waves)))

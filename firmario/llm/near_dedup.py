@@ -253,7 +253,7 @@ def _with_parts(nodes: DataFrame, links: DataFrame) -> DataFrame:
     return labelled.withColumn("part", F.coalesce("component", "node")).drop("component")
 
 
-def _verdicts(docs: DataFrame, rule: Resemblance) -> DataFrame:
+def _decisions(docs: DataFrame, rule: Resemblance) -> DataFrame:
     texts = texts_of(docs).select("doc_id", row_key(), "text")
     schema = "doc_id BIGINT, key STRUCT<id: BIGINT, variant: BIGINT>, n_shingles BIGINT, digest BINARY"
     signed = for_python(texts).mapInArrow(partial(_sign, rule), f"{schema}, signature BINARY")
@@ -266,7 +266,8 @@ def _verdicts(docs: DataFrame, rule: Resemblance) -> DataFrame:
     represented = worded.select("node").join(classes, "node", "anti")
     candidates = _candidates(filter_by_keys(worded, represented, "anti"), n_classes, rule)
     links = _links(_star_tiles(candidates, rule), candidates, texts, rule)
-    links = links.union(_links(_list_tiles(materialize(_with_parts(candidates, links)), rule), candidates, texts, rule))
+    candidates = materialize(_with_parts(candidates, links))
+    links = links.union(_links(_list_tiles(candidates, rule), candidates, texts, rule))
 
     classes = materialize(_with_parts(classes, links))
     keepers = materialize(classes.groupBy("part").agg(F.min("first").alias("keeper")))
@@ -283,12 +284,12 @@ def find_near_duplicates(docs: DataFrame, rule: Resemblance = Resemblance()) ->
 
     Words are split at ASCII white space, with A to Z in lower case, and shingles are compared by 64-bit hashes. A
     text without words, null included, is linked with nothing and stays. A null id loses to any other. Repeated rows
-    get the same verdict, and rows that share an id but not a text are different documents.
+    get the same decision, and rows that share an id but not a text are different documents.
     """
-    return materialize_result(docs.sparkSession, lambda: _verdicts(docs, rule).drop("key"))
+    return materialize_result(docs.sparkSession, lambda: _decisions(docs, rule).drop("key"))
 
 
 def drop_near_duplicates(docs: DataFrame, rule: Resemblance = Resemblance()) -> DataFrame:
     """One row per group: the one that ``find_near_duplicates`` keeps, once even if it is repeated."""
-    verdicts = materialize_result(docs.sparkSession, lambda: _verdicts(docs, rule).select("key", "kept"))
-    return keep_rows(docs, verdicts)
+    decisions = materialize_result(docs.sparkSession, lambda: _decisions(docs, rule).select("key", "kept"))
+    return keep_rows(docs, decisions)

@@ -52,7 +52,7 @@ def test_one_row_of_each_group_stays(spark):
     docs = documents(spark, corpus())
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    expected = {row[:2] for row, verdict in zip(corpus(), brute_force(corpus(), 80)) if verdict[3]}
+    expected = {row[:2] for row, decision in zip(corpus(), brute_force(corpus(), 80)) if decision[3]}
     assert_same_rows(kept.select("doc_id", "text"), expected)
 
 
