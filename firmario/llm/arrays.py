@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
-from typing import NamedTuple
+from typing import NamedTuple, TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +19,8 @@ _MIXERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 _LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 WHITE_SPACE = b" \t\n\v\f\r"
 
+Portion = TypeVar("Portion")
+
 
 class Words(NamedTuple):
     """The words of several texts, one after the other; text ``i`` has those from ``bounds[i]`` to ``bounds[i + 1]``.
@@ -60,9 +64,23 @@ def byte_class(members: Iterable[int]) -> np.ndarray:
     return np.isin(np.arange(256), list(members))
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. A worker outlives its task, and would otherwise keep its peak."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(c_library := ctypes.CDLL(None), "malloc_trim"):
+        c_library.malloc_trim(0)
+
+
+def releasing(portions: Iterable[Portion]) -> Iterator[Portion]:
+    """The same portions of work, with freed memory handed back after each."""
+    for portion in portions:
+        yield portion
+        release_memory()
+
+
 def text_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches into blocks of whole rows with at most ``block_bytes`` of ``text``, plus one row."""
-    for batch in batches:
+    for batch in releasing(batches):
         sizes = pc.binary_length(batch["text"]).to_numpy().astype(np.int64)
         for start, length in zip(*runs((np.cumsum(sizes) - sizes) // block_bytes), strict=True):
             yield batch.slice(start, length)

@@ -29,7 +29,8 @@ _BACKOFF_WEIGHT = 10
 _LOANWORD_ODDS = 1e-3
 _EM_STEPS = 8
 # Bytes of text times languages that a task works on at a time.
-_BLOCK_CELLS = 24 << 20
+_BLOCK_CELLS = 12 << 20
+_TRAINING_BLOCK_BYTES = 4 << 20
 _LETTER = r"\p{L}"
 _PREDICTION = "lang_pred STRING, score DOUBLE, languages ARRAY<STRUCT<lang: STRING, share: DOUBLE>>"
 
@@ -74,7 +75,7 @@ def train_profiles(docs: DataFrame) -> LanguageProfiles:
 
     def count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((len(languages), n_buckets))
-        for block in text_blocks(batches, 8 << 20):
+        for block in text_blocks(batches, _TRAINING_BLOCK_BYTES):
             for language in block["lang"].unique().to_pylist():
                 spellings, _, which = _spellings(block["text"].filter(pc.equal(block["lang"], language)))
                 data, offsets = utf8_bytes(spellings)

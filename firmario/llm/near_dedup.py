@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firmario.llm.arrays import list_spans, mix, permutations, shingle_hashes, split_words, text_blocks
+from firmario.llm.arrays import list_spans, mix, permutations, releasing, shingle_hashes, split_words, text_blocks
 from firmario.llm.corpus import filter_by_keys, for_python, keep_rows, row_key, texts_of
 from firmario.llm.shards import count_shards, records, repeated_entries
 from firmario.llm.tiles import assign_tiles, open_pairs
@@ -34,7 +34,7 @@ from firmario.workspace import materialize, materialize_counting, materialize_re
 # A posting's hash has its coordinate in the lowest byte.
 _COORDINATES = 256
 _POSTING = np.dtype([("hash", "u8"), ("node", "i8")])
-_SHINGLES_AT_A_TIME = 1024
+_SHINGLES_AT_A_TIME = _SETS_AT_A_TIME = 1024
 _LISTS_AT_A_TIME, _PAIRS_AT_A_TIME = 16, 20_000
 # In a tile, a document weighs as much as its shingles and so many more.
 _DOCUMENT_LOAD = 2_000
@@ -98,9 +98,10 @@ def _sign(rule: Resemblance, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
 
 def _post(n_hashes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
     for batch in batches:
-        values = np.frombuffer(b"".join(batch["signature"].to_pylist()), np.uint64).reshape(-1, n_hashes)
-        hashes = mix(values) * _COORDINATES + np.arange(n_hashes, dtype=np.uint64)
-        yield records(_POSTING, hash=hashes.ravel(), node=np.repeat(batch["node"].to_numpy(), n_hashes))
+        for sets in pa.table(batch).to_batches(_SETS_AT_A_TIME):
+            values = np.frombuffer(b"".join(sets["signature"].to_pylist()), np.uint64).reshape(-1, n_hashes)
+            hashes = mix(values) * _COORDINATES + np.arange(n_hashes, dtype=np.uint64)
+            yield records(_POSTING, hash=hashes.ravel(), node=np.repeat(sets["node"].to_numpy(), n_hashes))
 
 
 def _candidates(sets: DataFrame, n_sets: int, rule: Resemblance) -> DataFrame:
@@ -195,7 +196,7 @@ def _count_collisions(rule: Resemblance, batches: Iterator[pa.RecordBatch]) -> I
     """For each tile, the members of pairs above the match threshold; a pair's left member names its partners."""
     schema = pa.schema({"tile": pa.int64(), "node": pa.int64(), "part": pa.int64(), "partners": pa.list_(pa.int64())})
     min_collisions = rule.min_collisions
-    for batch in batches:
+    for batch in releasing(batches):
         members, found = batch["members"].flatten(), []
         node, part, side, rank = (members.field(name).to_numpy() for name in ("node", "part", "side", "rank"))
         hashes, n_lists = members.field("lists").flatten().to_numpy(), members.field("lists").value_lengths().to_numpy()
@@ -217,7 +218,7 @@ def _resemble(one: np.ndarray, other: np.ndarray, percent: int) -> bool:
 
 def _confirm(rule: Resemblance, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Check pairs on their full sets, unless earlier links of the tile connect them; a link joins two parts."""
-    for batch in batches:
+    for batch in releasing(batches):
         members, links = batch["members"].flatten(), []
         nodes, parts = (members.field(name).to_numpy() for name in ("node", "part"))
         all_sets = _shingle_sets(members.field("text"), rule.shingle_words)

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from firmario.llm.arrays import ranges, runs
+from firmario.llm.arrays import ranges, release_memory, releasing, runs
 from firmario.operators.joins import skew_join
 from firmario.workspace import materialize, materialize_freeing_shuffles
 
@@ -29,7 +29,7 @@ MAX_PARCELS = 1024
 # Most languages spend at least this much text on a word; it serves only to choose the number of shards.
 BYTES_PER_WORD = 6
 COUNTED = np.dtype([("hash", "u8"), ("count", "i8")])
-_BYTES_PER_FLUSH = 12 << 20
+_BYTES_PER_FLUSH = 8 << 20
 _WITNESSES = 4
 _ENTRIES_PER_ROW = 256
 _PARCELS = "shard INT, data BINARY"
@@ -89,6 +89,7 @@ def _flushes(arrays: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
 
 def _receive(parcels: pa.Table, dtype: np.dtype) -> np.ndarray:
     """The entries of some parcels, in an order that does not depend on how those arrived."""
+    release_memory()
     return np.concatenate([unpack(data, dtype) for data in sorted(parcels["data"].to_pylist())])
 
 
@@ -105,7 +106,7 @@ def _shuffle(rows: DataFrame, entries_of: Producer, route: _Router, dtype: np.dt
         return pa.record_batch({"shard": pa.array(addresses, pa.int32()), "data": pa.array(parcels, pa.binary())})
 
     def start(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (send(entries, range(n_shards), width) for entries in entries_of(batches))
+        return (send(entries, range(n_shards), width) for entries in releasing(entries_of(batches)))
 
     def relayed(parcels: DataFrame, width: int) -> DataFrame:
         def relay(received: pa.Table) -> pa.Table:

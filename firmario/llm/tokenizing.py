@@ -16,12 +16,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from firmario.llm.arrays import WHITE_SPACE, byte_class, ranges, text_blocks, utf8_bytes
+from firmario.llm.arrays import WHITE_SPACE, byte_class, ranges, releasing, text_blocks, utf8_bytes
 from firmario.llm.corpus import for_python, texts_of
 
-MAX_REMEMBERED_BYTES = 48 << 20
-_BLOCK_BYTES = 6 << 20
-_BYTES_PER_CALL = 256 << 10
+MAX_REMEMBERED_BYTES = 24 << 20
+_BLOCK_BYTES = 2 << 20
+_BYTES_PER_CALL = 64 << 10
 _PIECES = "doc_id BIGINT, piece INT, start BIGINT, length BIGINT, ids_crc32 BIGINT, ids ARRAY<INT>"
 # The bytes that begin the UTF-8 form of white space outside ASCII.
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
@@ -99,8 +99,8 @@ class Encoder:
         ids, offsets = encode_each(self._tokenizer, distinct.take(new))
         fresh = pa.table([distinct.take(new), pa.ListArray.from_arrays(offsets, ids)], schema=self._known.schema)
         found = pa.concat_tables([self._known.filter(places.is_valid()), fresh])["ids"].combine_chunks()
-        if self._known.nbytes + fresh.nbytes <= MAX_REMEMBERED_BYTES:
-            self._known = pa.concat_tables([self._known, fresh]).combine_chunks()
+        if len(fresh) and self._known.nbytes + fresh.nbytes <= MAX_REMEMBERED_BYTES:
+            self._known = pa.concat_tables([self._known, fresh])
         return found.take(np.argsort(np.concatenate([old, new])))
 
 
@@ -131,7 +131,7 @@ def tokenize_pieces(docs: DataFrame, tokenizer_path: str | Path, max_length: int
         # A worker keeps a broadcast value from task to task, and with it the words that its encoder knows.
         if "encoder" not in shared.value:
             shared.value["encoder"] = Encoder(shared.value["definition"])
-        for block in text_blocks(batches, _BLOCK_BYTES):
+        for block in releasing(text_blocks(batches, _BLOCK_BYTES)):
             yield _pieces(block["doc_id"], *shared.value["encoder"](block["text"]), max_length, end_id)
 
     return for_python(texts_of(docs)).mapInArrow(cut, _PIECES)
