@@ -16,6 +16,8 @@ MAX_LISTED_TERMS = 1_000
 _N_RANGES = 64
 # For a longer list, Parquet reads every page between its least and its greatest term.
 _TERMS_PER_LIST = 10
+# Each short list is spelt out in the scan's generated code, and the JVM does not compile a method that gets too long.
+_MAX_SHORT_LISTS = 3
 # Keeps floating-point error from tightening a bound.
 _SLACK = 1e-9
 
@@ -39,7 +41,7 @@ def write_postings(postings: DataFrame, path: str, order: Sequence[Column | str]
 
 
 def prune_postings(postings: DataFrame, probes: DataFrame) -> DataFrame:
-    """Let the scan of a stored index skip the files and pages that hold none of the probes' terms."""
+    """Let the scan of a stored index skip the row groups without any of the probes' terms; for few terms, pages too."""
 
     def literal(term: str) -> str:
         return f"string(X'{term.encode().hex()}')"
@@ -53,8 +55,9 @@ def prune_postings(postings: DataFrame, probes: DataFrame) -> DataFrame:
     if not terms:
         return postings.limit(0)
     lists = [", ".join(terms[start : start + _TERMS_PER_LIST]) for start in range(0, len(terms), _TERMS_PER_LIST)]
-    in_a_short_list = " OR ".join(f"term IN ({short_list})" for short_list in lists)
-    return postings.filter(f"term IN ({', '.join(terms)}) AND ({in_a_short_list})")
+    if len(lists) > _MAX_SHORT_LISTS:
+        lists = [", ".join(terms)]
+    return postings.filter(" OR ".join(f"term IN ({listed})" for listed in lists))
 
 
 def search_postings(postings: DataFrame, probes: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
