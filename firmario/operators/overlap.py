@@ -11,41 +11,50 @@ from firmario.sizing import spread
 from firmario.workspace import materialize, materialize_if_large
 
 
+def shared_members(links: DataFrame, min_size: int) -> DataFrame:
+    """The links ``(owner, member)`` whose member is in several sets of at least ``min_size``, with the set's ``size``.
+
+    Members become structs that order from the rarest up. One ``is_common`` if its owners form more pairs than they
+    have members.
+    """
+    n = F.count("*")
+    sizes = links.groupBy("owner").agg(n.alias("size")).filter(F.col("size") >= min_size)
+    sized = materialize_if_large(skew_join(links, sizes, ["owner"]))
+    members = sized.groupBy("member").agg(n.alias("count"), (n > F.avg("size")).alias("is_common"))
+    counted = skew_join(sized, members.filter(F.col("count") > 1), ["member"])
+    return materialize(counted.select("owner", "size", "is_common", F.struct("count", "member").alias("member")))
+
+
+def candidate_pairs(shared: DataFrame) -> DataFrame:
+    """From :func:`shared_members`, distinct ``(owner_a, size_a, owner_b, size_b)``; none with two members is missed.
+
+    Two owners meet at the rarest member they share. If even that is common, the key is that member together with a
+    later one, so no common member pairs owners that share nothing else.
+    """
+    singles = shared.filter(~F.col("is_common")).selectExpr("member AS first", "member AS second", "owner", "size")
+    firsts = shared.filter("is_common").selectExpr("member AS first", "owner", "size")
+    doubles = join_many_to_many(firsts, shared.selectExpr("member AS second", "owner"), ["owner"])
+    keys = materialize(singles.unionByName(doubles.filter(F.col("first") < F.col("second"))))
+    left, right = (keys.toDF("first", "second", f"owner_{side}", f"size_{side}") for side in "ab")
+    met = join_many_to_many(left, spread(right), ["first", "second"])
+    return met.filter(F.col("owner_a") < F.col("owner_b")).drop("first", "second").distinct()
+
+
 def overlapping_sets(memberships: DataFrame, owner: str, member: str, min_shared: int = 2) -> DataFrame:
     """From distinct memberships, all pairs of owners that share at least ``min_shared`` members.
 
-    Returns ``(owner_a, owner_b, n_shared, overlap)``, where overlap is intersection over union. Each
-    owner's commonest member is left out of the join: owners that share two members also meet at the rarer
-    one, so a member of millions of sets pairs none of them. One lookup per pair then completes the count.
+    Returns ``(owner_a, owner_b, n_shared, overlap)``, where overlap is intersection over union. A pair is counted by
+    looking up the smaller set's members in the larger, so a huge set is never walked for its small neighbours.
     """
     if min_shared < 2:
         raise ValueError("With one shared member, every two sets of a common member would pair")
-    links = materialize_if_large(memberships.select(owner, member).toDF("owner", "member"))
-    counted = skew_join(links, links.groupBy("member").count(), ["member"])
-    ranked = materialize_if_large(counted.select("owner", F.struct("count", "member").alias("member")))
-    owners = ranked.groupBy("owner").agg(F.count("*").alias("size"), F.max("member").alias("commonest"))
-    shared = ranked.filter(F.col("member.count") > 1)
-    shared = materialize(skew_join(shared, owners.filter(F.col("size") >= min_shared), ["owner"]))
-
-    def side(suffix: str) -> DataFrame:
-        described = [F.col(name).alias(f"{name}_{suffix}") for name in ("owner", "size", "commonest")]
-        return shared.filter(F.col("member") != F.col("commonest")).select("member", *described)
-
-    # Only the rarer of the two members left out can also belong to the other owner.
-    a_is_rarer = F.col("commonest_a") <= F.col("commonest_b")
-    pairs = (
-        join_many_to_many(side("a"), spread(side("b")), ["member"])
-        .filter(F.col("owner_a") < F.col("owner_b"))
-        .withColumn("member", F.least("commonest_a", "commonest_b"))
-        .withColumn("owner", F.when(a_is_rarer, F.col("owner_b")).otherwise(F.col("owner_a")))
-        .groupBy("owner_a", "owner_b", "size_a", "size_b", "owner", "member")
-        .count()
-    )
-    present = shared.select("owner", "member", F.lit(1).alias("left_out"))
-    n_shared = F.col("count") + F.coalesce("left_out", F.lit(0))
-    overlap = jaccard(n_shared, F.col("size_a"), F.col("size_b"))
-    return (
-        pairs.join(present, ["owner", "member"], "left")
-        .select("owner_a", "owner_b", n_shared.alias("n_shared"), overlap.alias("overlap"))
-        .filter(F.col("n_shared") >= min_shared)
-    )
+    links = materialize_if_large(memberships.select(owner, member).toDF("owner", "member").dropna())
+    shared = shared_members(links, min_shared)
+    pairs, held = materialize(candidate_pairs(shared)), shared.select("owner", "member")
+    smaller = F.when(F.col("size_a") <= F.col("size_b"), F.col("owner_a")).otherwise(F.col("owner_b"))
+    other = F.when(F.col("owner") == F.col("owner_a"), F.col("owner_b")).otherwise(F.col("owner_a"))
+    asked = join_many_to_many(pairs.withColumn("owner", smaller), held, ["owner"]).withColumn("owner", other)
+    found = skew_join(materialize_if_large(asked), held, ["owner", "member"], "semi")
+    counted = found.groupBy(*pairs.columns).agg(F.count("*").alias("n_shared")).filter(F.col("n_shared") >= min_shared)
+    overlap = jaccard(F.col("n_shared"), F.col("size_a"), F.col("size_b"))
+    return counted.select("owner_a", "owner_b", "n_shared", overlap.alias("overlap"))

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from firmario.operators.frames import literal_frame
-from firmario.operators.overlap import overlapping_sets
+from firmario.operators.overlap import candidate_pairs, overlapping_sets, shared_members
 from firmario.operators.postings import prune_postings
 from firmario.operators.search import fuzzy_filter
 from firmario.operators.similarity_join import similar_groups, similar_pairs, similarity_join
@@ -113,6 +113,18 @@ def test_a_member_of_every_set_pairs_none_of_them(spark):
     assert overlapping_sets(links, "o", "m").count() == 50_000
 
 
+def test_sets_of_two_common_members_meet_only_if_they_share_both(spark):
+    cells = spark.range(10_001).selectExpr("id AS owner", "id % 10000 AS cell")
+    links = cells.selectExpr("owner", "explode(array(cell % 100, 100 + cell div 100)) AS member")
+    assert_same_rows(candidate_pairs(shared_members(links, 2)), [(0, 2, 10_000, 2)])
+    assert_same_rows(overlapping_sets(links, "owner", "member"), [(0, 10_000, 2, 1.0)])
+
+
+def test_a_set_of_all_members_overlaps_each_small_one(spark, as_if_large):
+    links = spark.range(2_000).selectExpr("explode(array(-1, id div 2)) AS o", "id AS m")
+    assert_same_rows(overlapping_sets(links, "o", "m"), [(-1, o, 2, 0.001) for o in range(1_000)])
+
+
 def test_a_reopened_index_is_ordered_and_answers_like_a_scan(spark, dirty_dir, tmp_path):
     names = read_names(spark, dirty_dir)
     NameIndex.build(names, str(tmp_path))
@@ -143,7 +155,7 @@ def test_a_stopped_rebuild_leaves_the_old_index_answering(spark, tmp_path, monke
     assert hits.collect() == [(1, "PADARIA SOL", "PADARIA SOL", 1.0)]
 
 
-@pytest.mark.parametrize("n_terms", [0, 500, 3000])
+@pytest.mark.parametrize("n_terms", [0, 25, 500, 3000])
 def test_pruning_keeps_the_postings_of_any_number_of_terms(spark, n_terms):
     postings = spark.range(9000).selectExpr("concat('é\\'', id) AS term")
     probes = postings.orderBy("term").limit(n_terms)
