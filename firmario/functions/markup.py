@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 import html
-import re
+import json
+import sys
 from html.entities import html5
 
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 _VALUE = r"""(?:"[^"]*+"|'[^']*+'|[^\s>]*+)"""
 _ATTRIBUTE = rf"[^\s/>][^\s/>=]*+(?:\s*+=\s*+{_VALUE})?+"
@@ -26,7 +25,13 @@ _MARKUP = "(?is)" + "|".join(
     ]
 )
 _ASSIGNED_VALUE = r"""(?s)=\s*+(["']?)(.*)\1\z"""
-_ENTITY = re.compile(r"&(?:#[0-9]+;?|#[xX][0-9a-fA-F]+;?|([a-zA-Z][a-zA-Z0-9]*[;=]?))")
+# In an attribute, text such as "&copy=1" is part of a query string; with its "=" it is the name of no entity.
+_ENTITY_OR_TEXT = r"&(?:#[0-9]+;?|#[xX][0-9a-fA-F]+;?|[a-zA-Z][a-zA-Z0-9]*[;=]?)?|[^&]+"
+# A number with more digits than these is past the last code point, as these digits alone already show.
+_DECIMAL_CODE, _HEX_CODE = "^&#0*([0-9]{1,8})", "^&#[xX]0*([0-9a-fA-F]{1,7})"
+# Below this code point, HTML drops or replaces the control characters.
+_FIRST_PLAIN_CODE = 0xA0
+_UTF_32_MARK = "0000FEFF"
 
 
 def href_attributes(page: Column | str) -> Column:
@@ -34,14 +39,25 @@ def href_attributes(page: Column | str) -> Column:
     return F.array_remove(F.regexp_extract_all(page, F.lit(_MARKUP), 1), "")
 
 
-def _decode_entity(entity: re.Match) -> str:
-    # In an attribute, text such as "&copy=1" is part of a query string and not an entity.
-    name = entity[1]
-    return html.unescape(entity[0]) if name is None or name in html5 else entity[0]
+def _character(code: Column) -> Column:
+    """What a numeric reference stands for: nothing for a noncharacter, and U+FFFD for what is no code point."""
+    low = F.from_json(F.lit(json.dumps([html.unescape(f"&#{n};") for n in range(_FIRST_PLAIN_CODE)])), "ARRAY<STRING>")
+    return (
+        F.when(code < _FIRST_PLAIN_CODE, low[code])
+        .when(code.between(0xD800, 0xDFFF) | (code > sys.maxunicode), "\ufffd")
+        .when(code.between(0xFDD0, 0xFDEF) | (code % 0x10000 >= 0xFFFE), "")
+        .otherwise(F.decode(F.unhex(F.concat(F.lit(_UTF_32_MARK), F.lpad(F.hex(code), 8, "0"))), "UTF-32"))
+    )
 
 
-def _decode_entities(values: pd.Series) -> pd.Series:
-    return values.str.replace(_ENTITY, _decode_entity, regex=True)
+def _decoded(piece: Column) -> Column:
+    by_name = F.from_json(F.lit(json.dumps(html5)), "MAP<STRING, STRING>")
+    return (
+        F.when(~piece.startswith("&"), piece)
+        .when(piece.rlike(_DECIMAL_CODE), _character(F.regexp_extract(piece, _DECIMAL_CODE, 1).cast("int")))
+        .when(piece.rlike(_HEX_CODE), _character(F.conv(F.regexp_extract(piece, _HEX_CODE, 1), 16, 10).cast("int")))
+        .otherwise(F.coalesce(F.try_element_at(by_name, F.substr(piece, F.lit(2))), piece))
+    )
 
 
 def attribute_value(attribute: Column | str) -> Column:
@@ -50,6 +66,6 @@ def attribute_value(attribute: Column | str) -> Column:
 
 
 def decode_entities(value: Column) -> Column:
-    """Replace character entities. Only values with an ampersand are handed to Python."""
-    decode = F.pandas_udf(_decode_entities, StringType())
-    return F.coalesce(decode(F.when(value.contains("&"), value)), value)
+    """Replace the named and numeric character references in an attribute's value."""
+    pieces = F.regexp_extract_all(value, F.lit(_ENTITY_OR_TEXT), 0)
+    return F.when(value.contains("&"), F.array_join(F.transform(pieces, _decoded), "")).otherwise(value)

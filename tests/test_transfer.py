@@ -1,6 +1,8 @@
 import hashlib
 import io
 from email.message import Message
+from html import unescape
+from html.entities import html5
 from urllib.response import addinfourl
 
 import pytest
@@ -12,7 +14,7 @@ from firmario.plans.transfer import download_snapshot, fetch_archives, transfer_
 from firmario.sources.files import balance_files
 from firmario.sources.web import fetch_pages, probe_sizes
 from tests.comparison import assert_same_rows
-from tests.support import write_files, write_tables
+from tests.support import plan_of, write_files, write_tables
 
 
 def files_in(folder):
@@ -29,6 +31,16 @@ def test_only_real_anchors_are_links(spark):
     assert_same_rows(extract_links(pages), [("page", number, link) for number, link in enumerate(links, 1)])
 
 
+def test_every_kind_of_entity_is_decoded_without_python(spark):
+    codes = [*range(300), 0xD7FF, 0xD800, 0xDFFF, 0xFDD0, 0xFEFF, 0xFFFE, 0x1F600, 0x1FFFF, 0x10FFFD, 0x110000, 16**30]
+    numeric = [form.format(code) for code in codes for form in ("&#{};", "&#{:012}", "&#x{:x};", "&#X{:012X}")]
+    links = [f"é{entity}/&" for entity in [*numeric, *(f"&{name}" for name in html5), "&#;", "&#x;", "&unknown;"]]
+    pages = literal_frame(spark, [(link, f'<a href="{link}">') for link in links], "url STRING, html STRING")
+    found = extract_links(pages)
+    assert "Python" not in plan_of(found)
+    assert_same_rows(found, [(link, 1, unescape(link)) for link in links])
+
+
 def test_a_very_long_page_is_read_to_its_end(spark):
     html = "<!--" + "x" * 200_000 + "--><p " + "a=b " * 20_000 + ">" + "<a href=x>" * 20_000
     assert extract_links(literal_frame(spark, [(html,)], "html STRING")).count() == 20_000
