@@ -19,6 +19,7 @@ from firmario.workspace import materialize
 HASHES_PER_BAND = 7
 # The chance of finding a pair that is exactly at the threshold; more similar pairs are found more surely.
 RECALL_AT_THRESHOLD = 0.96
+_BITMAP_WORDS = 4
 
 
 def _band_keys(terms: str, n_bands: int) -> Column:
@@ -34,15 +35,28 @@ def _band_keys(terms: str, n_bands: int) -> Column:
     return F.arrow_udf(keys_of, "ARRAY<BIGINT>")(terms)
 
 
+def _bitmap_word(word: int) -> Column:
+    own = f"filter(terms, term -> pmod(term >> 6, {_BITMAP_WORDS}) = {word})"
+    return F.expr(f"aggregate({own}, 0L, (bits, term) -> bits | shiftleft(1L, int(term & 63))) AS bits_{word}")
+
+
 def band_matches(sets: DataFrame, threshold: float) -> DataFrame:
-    """One row ``(set_a, set_b)`` for each band in which two of the distinct ``(set, terms)`` agree."""
+    """One row ``(set_a, set_b)`` for each band in which two of the distinct ``(set, terms)`` agree.
+
+    Each bit in which two sets' bitmaps differ is a term that only one has. A pair with too many such bits cannot
+    reach the threshold, and does not leave the join.
+    """
     agrees = min(threshold**HASHES_PER_BAND, RECALL_AT_THRESHOLD)
     n_bands = math.ceil(math.log(1 - RECALL_AT_THRESHOLD) / math.log(1 - agrees))
     bands = materialize(spread(sets).select("set", F.explode(_band_keys("terms", n_bands)).alias("key")))
     shared = materialize(bands.groupBy("key").count().filter("count > 1").select("key"))
-    bands = materialize(skew_join(bands, shared, ["key"], "semi").select("key", "set"))
-    matches = join_many_to_many(bands.toDF("key", "set_a"), bands.toDF("key", "set_b"), ["key"])
-    return matches.filter("set_a < set_b").drop("key")
+    bitmaps = sets.select("set", F.size("terms").alias("size"), *map(_bitmap_word, range(_BITMAP_WORDS)))
+    bands = materialize(skew_join(bands, shared, ["key"], "semi").join(bitmaps, "set").select("key", *bitmaps.columns))
+    left, right = (bands.toDF("key", *[f"{name}_{side}" for name in bitmaps.columns]) for side in "ab")
+    n_differing = " + ".join(f"bit_count(bits_{word}_a ^ bits_{word}_b)" for word in range(_BITMAP_WORDS))
+    best_score = jaccard(F.expr(f"(size_a + size_b - ({n_differing})) div 2"), F.col("size_a"), F.col("size_b"))
+    matches = join_many_to_many(left, right, ["key"]).filter("set_a < set_b")
+    return matches.filter(best_score >= threshold).select("set_a", "set_b")
 
 
 def likely_similar_pairs(df: DataFrame, column: str, threshold: float) -> DataFrame:
