@@ -1,13 +1,15 @@
 """Remove passages that repeat, exactly or nearly, text of a document with a smaller id.
 
 A stretch is any ``min_words`` consecutive words. Under one hash function, a Cartesian tree over a text's shingles
-groups all stretches with the same min-hash into one compact window. The job then runs in four steps:
+groups all stretches with the same min-hash into one compact window. The job then runs in five steps:
 
 1. Every window whose min-hash repeats is joined to the first window that has it, never to all of them.
 2. An interval join over a document's windows finds the stretches that collide under enough hashes.
 3. These are verified against the text that their windows point to.
 4. A stretch that collides under every hash may still have its copy elsewhere, if each first window belongs to a
    mere fragment of it. Those are grouped by their exact content, so that no exact repeat is missed.
+5. Likewise, a near copy may hide behind first windows of older variants. Where words remain in a stretch with
+   enough votes, its windows are searched for among all distinct variants that have their min-hashes, in tiles.
 
 Long texts are handled in pages, so no row or group grows with a text or with its number of copies.
 """
@@ -18,6 +20,8 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import filterfalse, groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -25,11 +29,23 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firmario.llm.arrays import list_spans, mix, permutations, ranges, runs, shingle_hashes, split_words, text_blocks
+from firmario.llm.arrays import (
+    list_spans,
+    mix,
+    permutations,
+    ranges,
+    releasing,
+    runs,
+    shingle_hashes,
+    split_words,
+    text_blocks,
+)
 from firmario.llm.compact_windows import compact_windows, coverage, shared_per_stretch
 from firmario.llm.corpus import NO_ID, filter_by_keys, for_python, row_key, text_or_empty
 from firmario.llm.shards import BYTES_PER_WORD, count_shards, records, repeated_entries
+from firmario.llm.tiles import assign_tiles
 from firmario.operators.joins import skew_join
+from firmario.sizing import task_count
 from firmario.workspace import materialize, materialize_result
 
 # A window's stretches start from ``before`` places ahead of its centre, and there are ``n_starts`` of them.
@@ -39,6 +55,9 @@ _DOCUMENT = ["id", "variant"]
 _PAGE = [*_DOCUMENT, "page"]
 _SOURCE_PAGE = ["first_id", "first_variant", "first_page"]
 _PAGES_AT_A_TIME = 512
+_SOURCES_AT_A_TIME = 64
+_TILE_BLOCK_BYTES = 1 << 20
+_PASSAGE = [*_DOCUMENT, "start", "end", "source"]
 
 
 @dataclass(frozen=True)
@@ -65,6 +84,11 @@ class PassageRule:
         """How many shingles two similar stretches have in common at least."""
         return math.ceil(2 * self.span * self.similarity / (1 + self.similarity))
 
+    @property
+    def slack(self) -> int:
+        """How many shingles of a stretch a similar one may lack."""
+        return self.span - self.min_shared
+
 
 def _longs(*names: str) -> str:
     return ", ".join(f"{name} BIGINT" for name in names)
@@ -109,23 +133,26 @@ def _windows(rule: PassageRule, batches: Iterator[pa.RecordBatch]) -> Iterator[n
             yield from (windows, twins)
 
 
-def _collisions(texts: DataFrame, n_bytes: int, rule: PassageRule) -> DataFrame:
-    """Per page, its ``windows`` that collide with an earlier one: that one's text, the shift, and the starts."""
+def _repeated_windows(texts: DataFrame, n_bytes: int, rule: PassageRule) -> DataFrame:
+    """The windows whose min-hash repeats, once per ``page``, with their stretches' ``start`` and ``stop`` there."""
     n_shards = count_shards(n_bytes / BYTES_PER_WORD * rule.n_hashes * 2 / rule.span)
     repeated = repeated_entries(for_python(texts), partial(_windows, rule), _WINDOW, n_shards, [*_DOCUMENT, "centre"])
-    shift, start = F.col("centre") - F.col("first_centre"), F.col("centre") - F.col("before")
+    start = F.col("centre") - F.col("before")
     stop, page_start = start + F.col("n_starts"), F.col("page") * rule.page_words
-    is_first = (F.col("id") == F.col("first_id")) & (F.col("variant") == F.col("first_variant")) & (shift == 0)
     pages = F.sequence(F.floor(start / rule.page_words), F.floor((stop - 1) / rule.page_words))
-    voting = repeated.filter(F.when(F.col("is_periodic") == 1, F.col("n_starts") > 0).otherwise(~is_first))
-    on_pages = voting.withColumn("page", F.explode(pages)).select(
-        *_PAGE,
-        "first_id",
-        "first_variant",
-        shift.cast("long").alias("shift"),
-        F.greatest(start, page_start).alias("start"),
-        F.least(stop, page_start + rule.page_words).alias("stop"),
-    )
+    on_page = {"start": F.greatest(start, page_start), "stop": F.least(stop, page_start + rule.page_words)}
+    return repeated.filter(F.col("n_starts") > 0).withColumn("page", F.explode(pages)).withColumns(on_page)
+
+
+def _follows_another_text() -> Column:
+    return (F.col("id") != F.col("first_id")) | (F.col("variant") != F.col("first_variant"))
+
+
+def _collisions(repeated: DataFrame) -> DataFrame:
+    """Per page, its ``windows`` that collide with an earlier one: that one's text, the shift, and the starts."""
+    shift = (F.col("centre") - F.col("first_centre")).cast("long")
+    voting = repeated.filter((F.col("is_periodic") == 1) | _follows_another_text() | (shift != 0))
+    on_pages = voting.select(*_PAGE, "first_id", "first_variant", shift.alias("shift"), "start", "stop")
     windows = F.collect_list(F.struct(*on_pages.drop(*_PAGE).columns)).alias("windows")
     return on_pages.repartition(*_PAGE).groupBy(*_PAGE).agg(windows)
 
@@ -150,8 +177,9 @@ def _align(rule: PassageRule, pages: pa.RecordBatch) -> pa.Table:
     intervals = pa.table({"owner": owner, **source, "shift": shift, "start": start, "stop": stop * is_foreign})
     grouped = intervals.filter(is_wanted).group_by(["owner", *_SOURCE_PAGE, "shift"], use_threads=False)
     merged = grouped.aggregate([("start", "min"), ("stop", "max")]).rename_columns(intervals.column_names)
-    unanimous = pa.array(map(bytes, np.packbits((votes == rule.n_hashes).reshape(len(pages), -1), axis=1)))
-    own = pa.table(pages.select(_PAGE)).append_column("unanimous", unanimous).take(merged["owner"])
+    votes = votes.reshape(len(pages), -1)
+    voted = pa.array(map(bytes, np.packbits(np.hstack([votes >= rule.min_votes, votes == rule.n_hashes]), axis=1)))
+    own = pa.table(pages.select(_PAGE)).append_column("voted", voted).take(merged["owner"])
     return pa.table(own.columns + merged.columns[1:], own.column_names + merged.column_names[1:])
 
 
@@ -161,24 +189,28 @@ def _alignments(collisions: DataFrame, rule: PassageRule) -> DataFrame:
             for first in range(0, len(batch), _PAGES_AT_A_TIME):
                 yield from _align(rule, batch.slice(first, _PAGES_AT_A_TIME)).to_batches()
 
-    schema = f"{_longs(*_PAGE)}, unanimous BINARY, {_longs(*_SOURCE_PAGE, 'shift', 'start', 'stop')}"
+    schema = f"{_longs(*_PAGE)}, voted BINARY, {_longs(*_SOURCE_PAGE, 'shift', 'start', 'stop')}"
     return materialize(collisions.mapInArrow(align, schema))
 
 
-def _paginate(rule: PassageRule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Texts as pages of 32-bit word hashes; a page runs on far enough for any window that begins on it."""
+def _paginate(rule: PassageRule, batches: Iterator[pa.RecordBatch], context: int = 0) -> Iterator[pa.RecordBatch]:
+    """Texts as pages of 32-bit word hashes; a page runs on far enough for any window that begins on it.
+
+    It has ``context`` more words on each side, as far as the text goes.
+    """
     for block in text_blocks(batches):
         words = split_words(block["text"])
         hashes, n_pages = words.hashes.astype(np.uint32), -(-np.diff(words.bounds) // rule.page_words)
         owner, page = np.repeat(np.arange(len(block)), n_pages), ranges(np.zeros_like(n_pages), n_pages)
         starts = words.bounds[owner] + page * rule.page_words
-        stops = np.minimum(starts + rule.page_words + rule.span + rule.min_words, words.bounds[owner + 1])
+        stops = np.minimum(starts + rule.page_words + rule.span + rule.min_words + context, words.bounds[owner + 1])
+        starts = np.maximum(starts - context, words.bounds[owner])
         content = pa.array([hashes[start:stop].tobytes() for start, stop in zip(starts, stops)], pa.binary())
         yield pa.record_batch({name: block[name].take(owner) for name in _DOCUMENT} | {"page": page, "words": content})
 
 
 def _with_words(alignments: DataFrame, texts: DataFrame, rule: PassageRule) -> DataFrame:
-    """One row per suspect page: its ``words``, its ``unanimous`` starts, and the ``excerpts`` aligned with it."""
+    """One row per suspect page: its ``words``, its ``voted`` starts, and the ``excerpts`` aligned with it."""
     needed = materialize(alignments.select(*_PAGE).union(alignments.select(*_SOURCE_PAGE)).distinct())
     involved = filter_by_keys(texts, needed.select(*_DOCUMENT))
     pages = involved.mapInArrow(partial(_paginate, rule), f"{_longs(*_PAGE)}, words BINARY")
@@ -190,17 +222,31 @@ def _with_words(alignments: DataFrame, texts: DataFrame, rule: PassageRule) -> D
     # A merged window may run on beyond the last page of its source.
     excerpt = F.when((start < stop) & F.isnotnull("words"), F.struct("first_id", "start", words.alias("words")))
     excerpts = skew_join(alignments, sources, _SOURCE_PAGE, "left")
-    excerpts = excerpts.select(*_PAGE, "unanimous", excerpt.alias("excerpt"))
-    gathered = F.first("unanimous").alias("unanimous"), F.collect_list("excerpt").alias("excerpts")
+    excerpts = excerpts.select(*_PAGE, "voted", excerpt.alias("excerpt"))
+    gathered = F.first("voted").alias("voted"), F.collect_list("excerpt").alias("excerpts")
     suspects = filter_by_keys(pages, alignments.select(*_PAGE))
     return excerpts.repartition(*_PAGE).groupBy(*_PAGE).agg(*gathered).join(suspects, _PAGE)
 
 
+def _similar_ranges(rule: PassageRule, n_shared: np.ndarray, matched: np.ndarray) -> Iterator[tuple[int, int]]:
+    """For each run of similar stretches, the words from its first shared shingle to its last, if they are enough."""
+    for run_start, n_starts in zip(*runs(n_shared >= rule.min_shared), strict=True):
+        inside = matched[slice(*matched.searchsorted([run_start, run_start + n_starts + rule.span - 1]))]
+        if n_shared[run_start] >= rule.min_shared and inside[-1] - inside[0] + 1 >= rule.span:
+            yield inside[0], inside[-1] + rule.shingle_words
+
+
 def _verify_page(rule: PassageRule, page: dict) -> Iterator[dict]:
-    """A page's verified passages with their ``source``, and its unexplained stretches with their ``content``."""
+    """A page's verified passages with their ``source``, and its unexplained stretches with their ``content``.
+
+    If words remain in stretches with enough votes, one more row marks them as ``doubtful``, a byte to a word.
+    """
     origin, words = page["page"] * rule.page_words, np.frombuffer(page["words"], np.uint32)
     shingles = shingle_hashes(words, rule.shingle_words)
-    is_unexplained = np.unpackbits(np.frombuffer(page["unanimous"], np.uint8)).view(bool)
+    voted = np.unpackbits(np.frombuffer(page["voted"], np.uint8), count=2 * rule.page_words)
+    has_enough, is_unexplained = voted.view(bool).reshape(2, -1)
+    examined = np.flatnonzero(has_enough)
+    is_doubtful = coverage(examined, examined + rule.min_words, len(words)) > 0
     for excerpt in page["excerpts"]:
         source = shingle_hashes(np.frombuffer(excerpt["words"], np.uint32), rule.shingle_words)
         first = excerpt["start"] - origin
@@ -209,11 +255,11 @@ def _verify_page(rule: PassageRule, page: dict) -> Iterator[dict]:
             continue
         n_shared, matched = shared_per_stretch(own, source[: len(own)], rule.span)
         is_unexplained[first : first + len(n_shared)] &= n_shared < rule.span
-        for run_start, n_starts in zip(*runs(n_shared >= rule.min_shared), strict=True):
-            inside = matched[slice(*matched.searchsorted([run_start, run_start + n_starts + rule.span - 1]))]
-            if n_shared[run_start] >= rule.min_shared and inside[-1] - inside[0] + 1 >= rule.span:
-                start, end = excerpt["start"] + inside[0], excerpt["start"] + inside[-1] + rule.shingle_words
-                yield {"start": start, "end": end, "source": excerpt["first_id"]}
+        for start, end in _similar_ranges(rule, n_shared, matched):
+            is_doubtful[first + start : first + end] = False
+            yield {"start": excerpt["start"] + start, "end": excerpt["start"] + end, "source": excerpt["first_id"]}
+    if is_doubtful.any():
+        yield {"page": page["page"], "doubtful": is_doubtful.tobytes()}
     if is_unexplained.any():
         starts = np.flatnonzero(is_unexplained)
         contents = (words[starts[:, None] + np.arange(rule.min_words)] @ permutations(rule.min_words)).view(np.int64)
@@ -224,7 +270,7 @@ def _verify_page(rule: PassageRule, page: dict) -> Iterator[dict]:
 
 
 def _verify(rule: PassageRule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    schema = pa.schema(dict.fromkeys([*_DOCUMENT, "start", "end", "source", "content"], pa.int64()))
+    schema = pa.schema(dict.fromkeys([*_PASSAGE, "content", "page"], pa.int64()) | {"doubtful": pa.binary()})
     for batch in batches:
         for first in range(0, len(batch), _PAGES_AT_A_TIME):
             found = [
@@ -235,16 +281,164 @@ def _verify(rule: PassageRule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
             yield pa.RecordBatch.from_pylist(found, schema)
 
 
+def _variants(repeated: DataFrame, doubts: DataFrame, texts: DataFrame, rule: PassageRule) -> DataFrame:
+    """The excerpts of all windows that share a min-hash, their ``group``, with one that has doubtful words.
+
+    Of equal excerpts only the earliest text's remain: the others are exact repeats, and go in any case.
+    """
+    # In a bucket of two, the first window is the only earlier one.
+    crowded = repeated.filter(F.col("n") > 2)
+    start, page_start = F.col("start"), F.col("page") * rule.page_words
+    end = F.col("stop") + rule.min_words - 1
+    marks = F.substring("doubtful", (start - page_start + 1).cast("int"), (end - start).cast("int"))
+    doubtful = F.when(_follows_another_text() & F.contains(marks, F.lit(b"\1")), marks).alias("doubtful")
+    marked = crowded.join(doubts.hint("merge"), _PAGE, "left")
+    marked = materialize(marked.select("hash", *_PAGE, "centre", "start", "stop", doubtful))
+    windows = filter_by_keys(marked, marked.dropna(subset="doubtful").select("hash"))
+
+    # With this much on each side, a run of similar stretches is seen whole or is long enough to count.
+    context = 2 * rule.slack
+    involved = filter_by_keys(texts, windows.select(*_DOCUMENT))
+    pages = involved.mapInArrow(partial(_paginate, rule, context=context), f"{_longs(*_PAGE)}, words BINARY")
+    origin = F.greatest(start - context, F.lit(0))
+    skipped = origin - F.greatest(page_start - context, F.lit(0))
+    words = F.substring("words", (4 * skipped + 1).cast("int"), (4 * (end + context - origin)).cast("int"))
+    excerpts = windows.join(pages.hint("merge"), _PAGE).select(
+        F.col("hash").alias("group"),
+        *_DOCUMENT,
+        origin.alias("origin"),
+        (F.col("centre") - origin).alias("centre"),
+        (start - origin).alias("lead"),
+        "doubtful",
+        words.alias("words"),
+    )
+    excerpts = materialize(excerpts.withColumn("content", F.xxhash64("group", "centre", "words")))
+    earliest = excerpts.groupBy("content").agg(F.min(F.struct(*_DOCUMENT)).alias("first"))
+    return filter_by_keys(excerpts, earliest.select("content", "first.*")).drop("content")
+
+
+def _moving_sums(values: np.ndarray, width: int) -> np.ndarray:
+    """The sum of each ``width`` consecutive values along the last axis."""
+    totals = np.cumsum(values, axis=-1)
+    totals[..., width:] -= totals[..., :-width].copy()
+    return totals[..., width - 1 :]
+
+
+class _Tile:
+    """Excerpts that share a min-hash, laid end to end in the order of their texts and indexed by shingle."""
+
+    def __init__(self, rule: PassageRule, excerpts: list[dict]) -> None:
+        self.rule, self.excerpts = rule, excerpts
+        lengths = np.array([len(excerpt["words"]) // 4 for excerpt in excerpts])
+        self.starts = np.cumsum(lengths) - lengths
+        self.stops = self.starts + lengths - rule.shingle_words + 1
+        self.centres = self.starts + [excerpt["centre"] for excerpt in excerpts]
+        self.owners = np.repeat(np.arange(len(excerpts), dtype=np.int32), lengths)
+        words = np.frombuffer(b"".join(excerpt["words"] for excerpt in excerpts), np.uint32)
+        self.shingles = shingle_hashes(words, rule.shingle_words)
+        marks = (bytes(excerpt["lead"]) + (excerpt["doubtful"] or b"") for excerpt in excerpts)
+        self.is_doubtful = np.frombuffer(bytearray().join(own.ljust(n, b"\0") for own, n in zip(marks, lengths)), bool)
+
+        # Earlier texts have the shingle of a place at the ``n_earlier`` places from ``index[heads[place]]`` on.
+        places = ranges(self.starts, self.stops - self.starts)
+        self.index = places[np.argsort(self.shingles[places], kind="stable")]
+        documents = list(map(itemgetter(*_DOCUMENT), excerpts))
+        ranks = np.cumsum([0, *(one != other for one, other in pairwise(documents))])
+        heads = np.repeat(*runs(self.shingles[self.index]))
+        self.heads, self.n_earlier = np.zeros((2, len(words)), np.int32)
+        self.heads[self.index] = heads
+        self.n_earlier[self.index] = np.repeat(*runs(heads * len(excerpts) + ranks[self.owners[self.index]])) - heads
+        # A passage has a shared shingle among so many up to each of its words, and among so many from there on.
+        self.reach = max(rule.slack + 1, rule.shingle_words)
+
+    def _hopeful_words(self) -> np.ndarray:
+        """The doubtful words that a passage could cover if one earlier text had the shingles of all of them."""
+        rule, is_known, n_words = self.rule, self.n_earlier > 0, len(self.owners)
+        starts = ranges(self.starts, self.stops - self.starts - rule.span + 1)
+        starts = starts[_moving_sums(is_known, rule.span)[starts] >= rule.min_shared]
+        words = np.flatnonzero(self.is_doubtful & (coverage(starts, starts + rule.min_words, n_words) > 0))
+        blank = np.zeros(self.reach - 1, bool)
+        is_near = _moving_sums(np.concatenate([blank, is_known, blank]), self.reach) > 0
+        return words[is_near[words] & is_near[words + self.reach - rule.shingle_words]]
+
+    def _sources(self, word: int) -> Iterator[int]:
+        """The excerpts of earlier texts that may have a passage over the word."""
+        rule, own = self.rule, self.owners[word]
+        start, stop = self.starts[own], self.stops[own]
+        firsts = word - self.reach + 1, word - rule.shingle_words + 1
+        sides = [slice(max(first, start), min(first + self.reach, stop)) for first in firsts]
+        rarer = min(sides, key=lambda side: self.n_earlier[side].sum())
+        heads, distinct = np.unique(self.heads[rarer], return_index=True)
+        holders = np.unique(self.owners[self.index[ranges(heads, self.n_earlier[rarer][distinct])]])
+        shingles = np.sort(self.shingles[start:stop])
+        around = word - self.centres[own] + np.arange(1 - rule.min_words, rule.span)
+        for first in range(0, len(holders), _SOURCES_AT_A_TIME):
+            sources = holders[first : first + _SOURCES_AT_A_TIME]
+            places = self.centres[sources, None] + around
+            theirs = self.shingles.take(places, mode="clip")
+            is_shared = shingles.take(shingles.searchsorted(theirs), mode="clip") == theirs
+            is_shared &= (places >= self.starts[sources, None]) & (places < self.stops[sources, None])
+            yield from sources[_moving_sums(is_shared, rule.span).max(axis=1) >= rule.min_shared]
+
+    def _compare(self, own: int, source: int) -> Iterator[tuple[int, int]]:
+        """The ranges of one excerpt that repeat another, with their centres aligned."""
+        shift = self.centres[own] - self.centres[source]
+        first = max(self.starts[own], self.starts[source] + shift)
+        stop = min(self.stops[own], self.stops[source] + shift)
+        if stop - first >= self.rule.span:
+            aligned = self.shingles[first:stop], self.shingles[first - shift : stop - shift]
+            for start, end in _similar_ranges(self.rule, *shared_per_stretch(*aligned, self.rule.span)):
+                yield first + start, first + end
+
+    def passages(self) -> Iterator[dict]:
+        """For each doubtful word, try the sources in order until a passage covers it or none is left."""
+        for own, words in groupby(self._hopeful_words(), self.owners.__getitem__):
+            excerpt, tried = self.excerpts[own], set()
+            to_text = excerpt["origin"] - self.starts[own]
+            for word in filter(self.is_doubtful.__getitem__, words):
+                for source in filterfalse(tried.__contains__, self._sources(word)):
+                    tried.add(source)
+                    for start, end in self._compare(own, source):
+                        if self.is_doubtful[start:end].any():
+                            self.is_doubtful[start:end] = False
+                            found = start + to_text, end + to_text, self.excerpts[source]["id"]
+                            yield dict(zip(_PASSAGE, (excerpt["id"], excerpt["variant"], *found), strict=True))
+                    if not self.is_doubtful[word]:
+                        break
+
+
+def _search_variants(variants: DataFrame, rule: PassageRule) -> DataFrame:
+    """The passages over doubtful words that any earlier variant of the same group has."""
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        schema = pa.schema(dict.fromkeys(_PASSAGE, pa.int64()))
+        rows = (row for batch in releasing(batches) for row in batch.to_pylist())
+        for _, members in groupby(rows, itemgetter("tile")):
+            if found := list(_Tile(rule, list(members)).passages()):
+                yield pa.RecordBatch.from_pylist(found, schema)
+
+    # Excerpts without doubtful words need not meet each other, so they are one part.
+    node = F.xxhash64(*_DOCUMENT, "origin", "centre")
+    members = variants.withColumns({"node": node, "part": F.when(F.isnull("doubtful"), 0).otherwise(node)})
+    tiles = assign_tiles(members, F.octet_length("words"), _TILE_BLOCK_BYTES).drop("group", "node", "part", "side")
+    tiles = tiles.repartition(task_count(variants), "tile")
+    return tiles.sortWithinPartitions("tile", *_DOCUMENT, "origin", "centre").mapInArrow(search, _longs(*_PASSAGE))
+
+
 def _passages(texts: DataFrame, n_bytes: int, rule: PassageRule) -> DataFrame:
     """``(id, variant, start, end, source)`` for word ranges that repeat the text ``source``; they may overlap."""
-    suspects = _with_words(_alignments(_collisions(texts, n_bytes, rule), rule), texts, rule)
-    schema = _longs(*_DOCUMENT, "start", "end", "source", "content")
+    repeated = _repeated_windows(texts, n_bytes, rule)
+    suspects = _with_words(_alignments(_collisions(repeated), rule), texts, rule)
+    schema = f"{_longs(*_PASSAGE, 'content', 'page')}, doubtful BINARY"
     checked = materialize(suspects.mapInArrow(partial(_verify, rule), schema))
-    unexplained, document = checked.dropna(subset="content"), F.struct(*_DOCUMENT)
+    doubts = checked.dropna(subset="doubtful").select(*_PAGE, "doubtful")
+    near = _search_variants(_variants(repeated, doubts, texts, rule), rule)
+    unexplained, document = checked.dropna(subset="content").drop("page", "doubtful"), F.struct(*_DOCUMENT)
     holders = unexplained.groupBy("content").agg(F.min(document).alias("first"), F.max(document).alias("last"))
     shared = materialize(holders.filter(F.col("first") != F.col("last")).drop("last"))
     later = skew_join(unexplained, shared, ["content"]).filter(document != F.col("first"))
-    return checked.dropna(subset="source").drop("content").union(later.select(*_DOCUMENT, "start", "end", "first.id"))
+    exact = later.select(*_DOCUMENT, "start", "end", "first.id")
+    return checked.dropna(subset="source").select(*_PASSAGE).union(exact).union(near)
 
 
 def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

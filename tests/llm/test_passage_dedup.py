@@ -1,11 +1,13 @@
 import random
 from collections import Counter
+from itertools import combinations, groupby
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from firmario.llm import passage_dedup
 from firmario.llm.compact_windows import compact_windows, shared_per_stretch
 from firmario.llm.passage_dedup import PassageRule, remove_repeated_passages
 from firmario.llm.queries import repeated_passages
@@ -89,5 +91,42 @@ def test_edited_passages_go_and_odd_rows_stay(spark):
     assert_same_rows(result.select("doc_id", "text"), expected)
 
 
+def covered_by_similar(rows):
+    """Per id, the words of passages that are similar to the same place of any earlier text; no word repeats in one."""
+    shingles = {doc_id: list(zip(*(words_of(text)[i:] for i in range(5)))) for doc_id, text in rows}
+    covered = {doc_id: set() for doc_id in shingles}
+    for earlier, later in combinations(sorted(shingles), 2):
+        same = [one == other for one, other in zip(shingles[earlier], shingles[later])]
+        for is_similar, run in groupby(range(len(same) - 45), lambda start: sum(same[start : start + 46]) >= 41):
+            starts = list(run)
+            shared = [place for place in range(starts[0], starts[-1] + 46) if same[place]]
+            if is_similar and shared[-1] + 5 - shared[0] >= 50:
+                covered[later].update(range(shared[0], shared[-1] + 5))
+    return covered
+
+
+@pytest.mark.parametrize(("page_words", "block_bytes"), [(64, 4096), (1024, 1 << 20)])
+def test_near_copies_are_found_behind_older_variants(spark, monkeypatch, page_words, block_bytes):
+    # Made-up templates: heavily edited variants come first, then the template, then slightly edited copies.
+    monkeypatch.setattr(passage_dedup, "_TILE_BLOCK_BYTES", block_bytes)
+    generator, rows, expected = random.Random(2), [], {}
+    for length in (60, 60, 150):
+        template = " ".join(f"t{len(rows)}w{i}" for i in range(length))
+        texts = [edited(template, range(first, length, 20), "old") for first in (0, 7, 14)] + [template]
+        texts += [edited(template, generator.sample(range(length), length // 50)) for _ in range(25)]
+        family = list(enumerate(texts + texts[-3:], len(rows)))
+        for (doc_id, text), covered in zip(family, covered_by_similar(family).values(), strict=True):
+            n_before = generator.randrange(70)
+            rows.append((doc_id, " ".join([*(f"d{doc_id}w{i}" for i in range(n_before)), text])))
+            expected[doc_id] = {n_before + place for place in covered}, range(n_before, n_before + length)
+    result = remove_repeated_passages(documents(spark, rows), PassageRule(page_words=page_words)).collect()
+    assert len(result) == len(rows)
+    for row in result:
+        must_go, may_go = expected[row.doc_id]
+        removed = {place for start, end in row.spans for place in range(start, end)}
+        assert must_go <= removed <= set(may_go) and bool(removed) == bool(must_go)
+        assert all(source < row.doc_id for source in row.source_ids)
+
+
 def test_an_empty_table_has_no_passages(spark):
     assert remove_repeated_passages(documents(spark, [])).isEmpty()
