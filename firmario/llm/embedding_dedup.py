@@ -1,8 +1,9 @@
 """Near-duplicate vectors by a forest of random-projection trees with spill.
 
 All trees grow together, one level per pass over all rows. A level projects the vectors on a random direction and
-cuts each cell in two; vectors close to the cut go to both sides. Vectors that end in the same leaf are compared
-exactly. No pair is ever written out: tiles report only counts and which vectors they connect.
+cuts each cell in two; vectors close to the cut go to both sides, and the more crowd there, the wider that overlap.
+A group that is hardly wider than the linking distance therefore stays whole. Vectors that end in the same leaf are
+compared exactly. No pair is ever written out: tiles report only counts and which vectors they connect.
 """
 
 from __future__ import annotations
@@ -36,8 +37,9 @@ _TILE_LINKS = "node BIGINT, n_links BIGINT, root BIGINT"
 class Forest:
     """Vectors are linked from ``min_cosine`` up.
 
-    ``spill`` is the overlap on each side of a cut, as a share of the distance between vectors that are just linked.
-    With the defaults a level parts such a pair 3% of the time, so even at 25 levels 99% of them meet in some tree.
+    ``spill`` is the least overlap on each side of a cut, as a share of the distance between vectors that are just
+    linked. With the defaults a level parts about 3% of such pairs among vectors spread over the whole sphere, so even
+    at 25 levels 99% of them meet in some tree. Where vectors lie closer, the overlap widens to keep that rate.
     """
 
     min_cosine: float = 0.98
@@ -47,9 +49,9 @@ class Forest:
     seed: int = 0
 
     @property
-    def margin(self) -> float:
-        """The overlap on each side of a cut, in units of a projection."""
-        return self.spill * math.sqrt(2 - 2 * self.min_cosine)
+    def distance(self) -> float:
+        """How far apart unit vectors are that are just linked, and the standard deviation of that in a projection."""
+        return math.sqrt(2 - 2 * self.min_cosine)
 
 
 def _unit_rows(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -74,16 +76,28 @@ def _project(forest: Forest, level: int, batches: Iterator[pa.RecordBatch]) -> I
             yield pa.record_batch({**identity, "tree": trees, "projections": projections})
 
 
-def _best_cut(quantiles: Column, margin: float) -> Column:
-    """The quantile at which to cut so that fewest pairs remain; null if a dense clump defeats every cut."""
+def _margin(quantiles: Column, cut: Column, forest: Forest) -> Column:
+    """The overlap on each side of a cut at which it parts no more of the linked pairs than on the whole sphere.
 
-    def outcome(cut: Column) -> Column:
+    That share grows in proportion to how crowded the cut is. Each further ``distance / sqrt(2 pi)`` of overlap
+    divides it by e or more, because the projections of two vectors differ by a normally distributed amount.
+    """
+    share_near = F.size(F.filter(quantiles, lambda value: F.abs(value - cut) <= forest.distance)) / _N_QUANTILES
+    crowding = F.try_divide(share_near, F.lit(math.erf(forest.distance / math.sqrt(2))))
+    return forest.distance * (forest.spill + F.log(F.greatest(crowding, F.lit(1.0))) / math.sqrt(2 * math.pi))
+
+
+def _best_cut(quantiles: Column, forest: Forest) -> Column:
+    """The ``cut`` and ``margin`` that leave fewest pairs; null if a dense clump defeats every cut."""
+
+    def outcome(cut: Column, margin: Column) -> Column:
         below = F.size(F.filter(quantiles, lambda value: value <= cut + margin)) / _N_QUANTILES
         above = F.size(F.filter(quantiles, lambda value: value >= cut - margin)) / _N_QUANTILES
-        return F.struct((F.pow(below, 2) + F.pow(above, 2)).alias("pairs_kept"), cut.alias("cut"))
+        pairs_kept = F.pow(below, 2) + F.pow(above, 2)
+        return F.struct(pairs_kept.alias("pairs_kept"), cut.alias("cut"), margin.alias("margin"))
 
-    worthwhile = F.filter(F.transform(quantiles, outcome), lambda result: result["pairs_kept"] < _MAX_PAIRS_KEPT)
-    return F.array_min(worthwhile)["cut"]
+    outcomes = F.zip_with(quantiles, F.transform(quantiles, lambda cut: _margin(quantiles, cut, forest)), outcome)
+    return F.array_min(F.filter(outcomes, lambda result: result["pairs_kept"] < _MAX_PAIRS_KEPT))
 
 
 def _grow(vectors: DataFrame, forest: Forest) -> DataFrame:
@@ -97,16 +111,17 @@ def _grow(vectors: DataFrame, forest: Forest) -> DataFrame:
             rooted = fresh.withColumn("group", F.xxhash64("family", "tree"))
             growing = fresh.join(growing.drop("projections"), ["node", "tree"]) if level else rooted
         growing = materialize(growing.drop("family"))
-        value, cut = F.col("projections")[level % _LEVELS_PER_PROJECTION], F.col("cut")
+        value, cut, margin = F.col("projections")[level % _LEVELS_PER_PROJECTION], F.col("cut"), F.col("margin")
         quantiles = F.percentile_approx(value, shares, 10 * _N_QUANTILES).alias("quantiles")
         cells = growing.groupBy("group").agg(F.count("*").alias("n"), quantiles)
-        chosen = F.when(F.col("n") > forest.leaf_size, _best_cut(F.col("quantiles"), forest.margin))
-        cells, n_cut = materialize_counting(cells.select("group", "n", chosen.alias("cut")), cut.isNotNull())
+        chosen = F.when(F.col("n") > forest.leaf_size, _best_cut(F.col("quantiles"), forest))
+        cells = cells.withColumn("chosen", chosen).select("group", "n", "chosen.cut", "chosen.margin")
+        cells, n_cut = materialize_counting(cells, cut.isNotNull())
         placed = skew_join(growing, cells, ["group"])
         leaves.append(placed.filter(cut.isNull()).select("node", "tree", "group", "n"))
         if not n_cut:
             return materialize(union_all(leaves))
-        sides = F.sequence((value > cut + forest.margin).cast("int"), (value >= cut - forest.margin).cast("int"))
+        sides = F.sequence((value > cut + margin).cast("int"), (value >= cut - margin).cast("int"))
         children = placed.filter(cut.isNotNull()).withColumn("side", F.explode(sides))
         growing = children.select("node", "tree", "projections", F.xxhash64("group", "side").alias("group"))
 
@@ -166,10 +181,15 @@ def _decisions(embeddings: DataFrame, forest: Forest) -> DataFrame:
     vectors = rows.dropna(subset="family").drop("vec_id")
 
     leaves = _grow(vectors, forest)
-    known = vectors.join(leaves.groupBy("node").agg(F.collect_list("group").alias("leaves")), "node")
+    oversized = F.min(F.when(F.col("n") > forest.leaf_size, F.col("group"))).alias("oversized")
+    known = vectors.join(leaves.groupBy("node").agg(F.collect_list("group").alias("leaves"), oversized), "node")
     known = known.join(_cliques(vectors, leaves, forest), "node", "left")
     known = materialize(known.withColumn("part", F.coalesce("part", "node")))
-    members = assign_tiles(known.select(F.explode("leaves").alias("group"), "node", "part"), F.lit(1), forest.leaf_size)
+    # A dense group stays whole in every tree. Its first leaf compares it, and the later ones take it as one part.
+    is_compared = F.col("n_in_part").isNull() & (F.col("oversized") < F.col("group"))
+    part = F.when(is_compared, F.col("oversized")).otherwise(F.col("part")).alias("part")
+    members = known.withColumn("group", F.explode("leaves")).select("group", "node", part)
+    members = assign_tiles(members, F.lit(1), forest.leaf_size)
     tiles = members.join(known.select("node", "vector", "leaves"), "node").groupBy("tile")
     found = tiles.applyInArrow(lambda tile: _compare(forest.min_cosine, tile), _TILE_LINKS)
     found = materialize(found.union(known.dropna(subset="n_in_part").select("node", F.col("n_in_part") - 1, "part")))

@@ -1,6 +1,7 @@
 import math
 
 import numpy as np
+import pytest
 
 from firmario.llm.embedding_dedup import Forest, find_near_duplicate_vectors
 from firmario.operators.frames import literal_frame
@@ -49,6 +50,12 @@ def test_deep_trees_find_nearly_all_links_at_the_threshold(spark):
     assert sum(row.n_links for row in found) >= 0.99 * sum(plain[1] for plain in expected) > 1000
 
 
+@pytest.mark.parametrize("n_scattered", [0, 500])
+def test_a_large_group_around_the_threshold_keeps_all_its_links(spark, n_scattered):
+    rows = [(i, vector, 1) for i, vector in enumerate(clouds(1, 1000, 0.14, 5) + clouds(n_scattered, 1, 0, 6))]
+    assert_same_rows(find_near_duplicate_vectors(embeddings(spark, rows), Forest(leaf_size=128)), brute_force(rows))
+
+
 def test_a_huge_family_is_counted_without_comparing_its_members(spark):
     family = spark.range(100_000).selectExpr("id AS vec_id", "array(1D, id / 1e6) AS embedding", "1 AS label")
     found = find_near_duplicate_vectors(family).groupBy("n_links", "component_id").count()
