@@ -16,7 +16,8 @@ WINDOWS = r"(?=(.(?!  )..))."
 _LETTER_BITS = 18
 
 
-def _padded_words(text: Column | str) -> Column:
+def padded_words(text: Column | str) -> Column:
+    """A text's words in lower case, with two spaces before each and at least one after."""
     return F.concat(F.lit("  "), F.regexp_replace(F.lower(text), SEPARATORS, "  "), F.lit(" "))
 
 
@@ -26,7 +27,7 @@ def trigrams(text: Column | str) -> Column:
     Words are lower-cased runs of letters and digits, padded with two spaces before and one after.
     Accents count. Null gives null.
     """
-    return F.array_distinct(F.regexp_extract_all(_padded_words(text), F.lit(WINDOWS), 1))
+    return F.array_distinct(F.regexp_extract_all(padded_words(text), F.lit(WINDOWS), 1))
 
 
 def trigram_number(term: Column | str) -> Column:
@@ -39,7 +40,7 @@ def count_contained(text: Column | str, terms: Column) -> Column:
     """How many of the given trigrams a text has; much cheaper than listing the text's own."""
     # The one-element array binds the padded text, which would otherwise be rebuilt for every term.
     return F.transform(
-        F.array(_padded_words(text)),
+        F.array(padded_words(text)),
         lambda padded: F.size(F.filter(terms, lambda term: padded.contains(term))),
     )[0]
 

@@ -12,10 +12,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from firmario.functions.arrays import mix, runs
+from firmario.functions.arrays import ranges as ranges
+
 BLOCK_BYTES = 2 << 20
-# The increment and the two multipliers of the SplitMix64 generator.
+# The increment of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
-_MIXERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 _LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 WHITE_SPACE = b" \t\n\v\f\r"
 
@@ -34,31 +36,11 @@ class Words(NamedTuple):
     ends: np.ndarray
 
 
-def mix(values: np.ndarray) -> np.ndarray:
-    """Scramble unsigned 64-bit numbers, one to one."""
-    values = (values ^ (values >> 30)) * _MIXERS[0]
-    values = (values ^ (values >> 27)) * _MIXERS[1]
-    return values ^ (values >> 31)
-
-
 def permutations(n: int) -> np.ndarray:
     """``n`` fixed odd multipliers, each of which puts 64-bit hashes in another order."""
     return mix(np.arange(1, n + 1, dtype=np.uint64) * GOLDEN) | 1
 
 
-def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """``arange(start, start + length)`` for each start and length, concatenated."""
-    return np.repeat(starts - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())
-
-
-def runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where each run of equal neighbours starts, and how long it is."""
-    is_start = np.ones(len(values), bool)
-    is_start[1:] = values[1:] != values[:-1]
-    starts = np.flatnonzero(is_start)
-    return starts, np.diff(starts, append=len(values))
-
-
 def byte_class(members: Iterable[int]) -> np.ndarray:
     """A table that tells for each of the 256 bytes whether it is one of the members."""
     return np.isin(np.arange(256), list(members))

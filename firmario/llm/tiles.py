@@ -3,39 +3,10 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-from firmario.operators.joins import skew_join
-from firmario.workspace import materialize
+from firmario.operators.tiles import assign_tiles
 
-
-def assign_tiles(members: DataFrame, load: Column, block_load: int) -> DataFrame:
-    """Repeat the rows ``(group, node, part, ...)`` once for each ``tile`` they belong to, with their ``side`` there.
-
-    Nodes of one part are known to belong together. Any two of a group's nodes from different parts meet in exactly
-    one tile. A group that outweighs two blocks is cut into blocks of about ``block_load``, and a tile is a pair of
-    blocks. The blocks of its largest part never meet each other, so a huge family of copies costs linear work.
-    """
-    parts = members.groupBy("group", "part").agg(F.sum(load).alias("load"))
-    totals = F.sum("load").alias("total"), F.max(F.struct("load", "part")).alias("largest")
-    groups = parts.groupBy("group").agg(*totals).filter(F.col("total") > F.col("largest.load"))
-    is_cut = F.col("total") > 2 * block_load
-    layouts = groups.select(
-        "group",
-        F.when(is_cut, F.col("largest.part")).alias("settled_part"),
-        F.when(is_cut, F.ceil(F.col("largest.load") / block_load)).otherwise(0).alias("n_settled"),
-        F.when(is_cut, F.ceil((F.col("total") - F.col("largest.load")) / block_load)).otherwise(1).alias("n_open"),
-    )
-    n_open, n_settled, draw = F.col("n_open"), F.col("n_settled"), F.xxhash64("node")
-    is_settled = F.col("part") == F.col("settled_part")
-    block = F.when(is_settled, n_open + F.pmod(draw, n_settled)).otherwise(F.pmod(draw, n_open))
-    others = F.sequence(F.lit(0), F.when(is_settled, n_open).otherwise(n_open + n_settled) - 1)
-    placed = skew_join(members, materialize(layouts), ["group"])
-    paired = placed.select(*members.columns, block.alias("block"), F.explode(others).alias("other"))
-    tile = F.xxhash64("group", F.least("block", "other"), F.greatest("block", "other"))
-    side = F.signum(F.col("block") - F.col("other")).cast("int")
-    return paired.select(*members.columns, tile.alias("tile"), side.alias("side"))
+__all__ = ["assign_tiles", "open_pairs"]
 
 
 def open_pairs(side: np.ndarray, part: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

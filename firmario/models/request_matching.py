@@ -53,8 +53,9 @@ def _similar_names(questions: DataFrame, names: DataFrame, threshold: float, wit
     bearers = names.groupBy(*within, "name", "is_legal").agg(
         F.min(COMPANY).alias(COMPANY), (F.min(COMPANY) != F.max(COMPANY)).alias("is_shared")
     )
-    similar = materialize_if_large(similarity_join(questions, "asked", names, "name", threshold, within))
-    return skew_join(similar, bearers, [*within, "name"]).withColumn("is_local", F.lit(bool(within)))
+    carry = [COMPANY, "is_legal", "is_shared"]
+    similar = similarity_join(questions, "asked", bearers, "name", threshold, within, carry=carry)
+    return similar.withColumn("is_local", F.lit(bool(within)))
 
 
 def find_candidates(requests: DataFrame, names: DataFrame) -> DataFrame:
@@ -64,9 +65,10 @@ def find_candidates(requests: DataFrame, names: DataFrame) -> DataFrame:
     """
     questions = materialize_if_large(requests.select(*_ASKED).dropna().distinct())
     local = materialize(_similar_names(questions, names, LOCAL_THRESHOLD, ["municipio"]))
-    national = materialize_if_large(_similar_names(questions, names, NATIONAL_THRESHOLD, []))
-    elsewhere = join_children(questions, national, ["asked"]).join(local, [*_ASKED, "name", COMPANY], "anti")
-    candidates = materialize(local.unionByName(elsewhere))
+    national = materialize(_similar_names(questions, names, NATIONAL_THRESHOLD, []))
+    found_twice = local.filter(F.col("score") >= NATIONAL_THRESHOLD)
+    elsewhere = join_children(questions, national, ["asked"]).join(found_twice, [*_ASKED, "name", COMPANY], "anti")
+    candidates = local.unionByName(materialize(elsewhere))
     signals = [F.col(name) for name in ("score", "is_local", "is_legal", "is_shared")] + [F.startswith("name", "asked")]
     return candidates.withColumn("features", array_to_vector(F.array(*[signal.cast("double") for signal in signals])))
 

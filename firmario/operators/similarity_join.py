@@ -8,10 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmario.operators.graph.components import connected_components
-from firmario.operators.joins import skew_join
-from firmario.operators.ranking import greatest_per_key
 from firmario.operators.trigram_keys import COMMON_FROM, KeyedTexts
-from firmario.workspace import materialize, materialize_if_large
+from firmario.workspace import materialize
 
 # Texts that need no comparing with each other are worth keeping apart from this many on.
 LARGE_FAMILY = 200
@@ -25,21 +23,23 @@ def similarity_join(
     threshold: float,
     within: Sequence[str] = (),
     common_from: int = COMMON_FROM,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """All pairs of a left and a right text that agree on the ``within`` columns and reach the threshold.
 
-    Returns ``(*within, left_column, right_column, score)``, once per distinct pair. Put the smaller table left.
+    Returns ``(*within, left_column, right_column, score, *carry)``, each distinct row once. ``carry`` names further
+    columns of ``right``, which saves joining the pairs back to it.
     """
 
-    def side(df: DataFrame, column: str, name: str) -> DataFrame:
-        return df.select(*within, F.col(column).alias("text"), F.lit(name).alias("side"))
+    def side(df: DataFrame, column: str, is_left: bool, more: Sequence[str] = ()) -> DataFrame:
+        rows = df.dropna(subset=[*within, column]).select(*within, F.col(column).alias("text"), *more)
+        return rows.distinct().withColumn("is_left", F.lit(int(is_left)))
 
-    both = side(left, left_column, "a").union(side(right, right_column, "b")).dropna().distinct()
-    is_left = F.col("side") == "a"
-    texts = KeyedTexts(both, within, threshold, F.bool_or(is_left) & F.bool_or(~is_left), common_from)
-    left_keys = materialize_if_large(texts.keys.filter(is_left))
-    pairs = texts.verified(texts.candidates(left_keys, texts.keys.filter(~is_left)))
-    return pairs.select(*within, F.col("text_a").alias(left_column), F.col("text_b").alias(right_column), "score")
+    sides = side(left, left_column, True), side(right, right_column, False, carry)
+    texts = KeyedTexts(sides[0].unionByName(sides[1], allowMissingColumns=True), within, threshold, common_from)
+    pairs = texts.pairs(F.col("is_left")).select("b.*", F.col("a.text").alias("left_text"), "score")
+    named = F.col("left_text").alias(left_column), F.col("text").alias(right_column)
+    return pairs.select(*within, *named, "score", *carry)
 
 
 def similar_pairs(
@@ -56,14 +56,11 @@ def similar_pairs(
     two texts that only one and the same owner uses are no pair, such as the numbered branches of a chain.
     """
     texts = _keyed_texts(df, column, threshold, within, owner, common_from)
-    family = [*within, "owner"]
-    if owner and _has_large_family(texts.sets.dropna(subset="owner"), family):
-        firsts = texts.sets.groupBy(*family).agg(F.min("set_id").alias("family"))
-        candidates = _candidates_across(texts, skew_join(texts.sets, firsts, family).select("set_id", "family"))
-    else:
-        candidates = _all_candidates(texts)
-    pairs = texts.verified(candidates).filter("(owner_a = owner_b) IS NOT TRUE")
-    return pairs.selectExpr(*within, "least(text_a, text_b) AS text_a", "greatest(text_a, text_b) AS text_b", "score")
+    family = F.col("set_id")
+    if owner:
+        family = F.coalesce(F.concat(F.lit("owner "), F.col("owner").cast("string")), family.cast("string"))
+    in_order = "least(a.text, b.text) AS text_a", "greatest(a.text, b.text) AS text_b"
+    return texts.pairs(family).selectExpr(*[f"a.`{name}`" for name in within], *in_order, "score")
 
 
 def similar_groups(df: DataFrame, column: str, threshold: float, within: Sequence[str] = ()) -> DataFrame:
@@ -74,15 +71,14 @@ def similar_groups(df: DataFrame, column: str, threshold: float, within: Sequenc
     """
     texts = _keyed_texts(df, column, threshold, within, None, COMMON_FROM)
 
-    def links(candidates: DataFrame) -> DataFrame:
-        return texts.verified(candidates).selectExpr("set_id_a AS src", "set_id_b AS dst")
+    def links(pairs: DataFrame) -> DataFrame:
+        return materialize(pairs.selectExpr("a.set_id AS src", "b.set_id AS dst"))
 
-    if _has_large_family(texts.sets, within):
-        leaders = materialize(greatest_per_key(texts.keys, ["key"], ["reach", "set_id"]))
-        to_leaders = materialize(links(texts.candidates(leaders, texts.keys).filter("set_id_a != set_id_b")))
-        edges = to_leaders.union(links(_candidates_across(texts, connected_components(to_leaders))))
-    else:
-        edges = links(_all_candidates(texts))
+    is_crowded = _has_large_family(texts.sets, within)
+    edges = links(texts.pairs(F.col("set_id"), leaders_only=is_crowded))
+    if is_crowded:
+        linked = texts.sets.join(connected_components(edges).toDF("set_id", "linked_to"), "set_id", "left")
+        edges = edges.union(links(texts.pairs(F.coalesce("linked_to", "set_id"), materialize(linked))))
     labelled = texts.sets.join(connected_components(edges).withColumnRenamed("node", "set_id"), "set_id")
     return labelled.select(*within, F.col("text").alias(column), "component")
 
@@ -90,31 +86,13 @@ def similar_groups(df: DataFrame, column: str, threshold: float, within: Sequenc
 def _keyed_texts(
     df: DataFrame, column: str, threshold: float, within: Sequence[str], owner: str | None, common_from: int
 ) -> KeyedTexts:
-    sole_owner = F.when(F.min(owner) == F.max(owner), F.min(owner)) if owner else F.lit(None).cast("string")
-    uses = df.dropna(subset=[*within, column]).groupBy(*within, F.col(column).alias("text"))
-    texts = uses.agg(sole_owner.alias("owner"), F.lit("a").alias("side"))
-    return KeyedTexts(texts, within, threshold, F.count("*") > 1, common_from)
+    uses = df.dropna(subset=[*within, column])
+    text = [*within, F.col(column).alias("text")]
+    if not owner:
+        return KeyedTexts(uses.select(*text).distinct(), within, threshold, common_from)
+    sole_owner = F.when(F.min(owner) == F.max(owner), F.min(owner)).alias("owner")
+    return KeyedTexts(uses.groupBy(*text).agg(sole_owner), within, threshold, common_from)
 
 
 def _has_large_family(sets: DataFrame, family: Sequence[str]) -> bool:
     return not sets.groupBy(*family).count().filter(F.col("count") >= LARGE_FAMILY).isEmpty()
-
-
-def _all_candidates(texts: KeyedTexts) -> DataFrame:
-    # A text that is compared with no shorter one needs more overlap, and so fewer keys.
-    as_shorter = texts.keys.filter(F.col("reach") >= texts.needed_overlap(F.col("size"), F.col("size")))
-    in_order = F.struct("size_a", "set_id_a") < F.struct("size_b", "set_id_b")
-    return texts.candidates(as_shorter, texts.keys).filter(in_order)
-
-
-def _candidates_across(texts: KeyedTexts, families: DataFrame) -> DataFrame:
-    """The candidates from different families; ``families`` maps set ids to the id of one of their family.
-
-    At each key the largest family stands on one side of the join only, so its texts never meet each other.
-    """
-    keys = texts.keys.join(families.toDF("set_id", "family"), "set_id", "left")
-    keys = materialize(keys.withColumn("family", F.coalesce("family", "set_id")))
-    largest = greatest_per_key(keys.groupBy("key", "family").count(), ["key"], ["count", "family"])
-    outsiders = materialize(skew_join(keys, largest, ["key", "family"], "anti"))
-    across = texts.candidates(outsiders, keys).filter("family_a != family_b")
-    return across.selectExpr("least(set_id_a, set_id_b) AS set_id_a", "greatest(set_id_a, set_id_b) AS set_id_b")
