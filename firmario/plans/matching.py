@@ -77,9 +77,10 @@ def link_requests_by_name(spark: SparkSession, data_dir: str, threshold: float =
     places = read_table(spark, data_dir, "estabelecimentos").select(COMPANY, "municipio").dropna().distinct()
     companies = read_company_names(spark, data_dir).dropna().distinct()
     present = join_children(materialize_if_large(companies), materialize_if_large(places), [COMPANY])
-    names = materialize(present.groupBy("municipio", "razao_social").agg(F.min(COMPANY).alias(COMPANY)))
-    similar = similarity_join(requests, "typed_name", names, "razao_social", threshold, within=["municipio"])
-    candidates = similar.join(names, ["municipio", "razao_social"])
+    names = present.groupBy("municipio", "razao_social").agg(F.min(COMPANY).alias(COMPANY))
+    candidates = similarity_join(
+        requests, "typed_name", names, "razao_social", threshold, within=["municipio"], carry=[COMPANY]
+    )
     best = top_k(candidates, [F.desc("score"), F.asc(COMPANY)], 1, by=asked)
     return skew_join(requests, best, asked, "left").select("request_id", COMPANY, "score")
 
