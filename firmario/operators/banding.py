@@ -3,83 +3,84 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmario.functions.text import jaccard, trigrams
-from firmario.operators.frames import with_fields_once
-from firmario.operators.joins import join_children, join_many_to_many, skew_join
+from firmario.functions.arrays import runs
+from firmario.functions.text import trigrams
+from firmario.operators import text_cells
+from firmario.operators.text_cells import SLOT_BITS, Pairs, TrigramSets, slots_of
 from firmario.sizing import spread
-from firmario.workspace import materialize
+from firmario.workspace import materialize_counting
 
 # So many hashes must agree in a band that a shared legal form alone hardly ever fills one.
 HASHES_PER_BAND = 7
 # The chance of finding a pair that is exactly at the threshold; more similar pairs are found more surely.
 RECALL_AT_THRESHOLD = 0.96
-_BITMAP_WORDS = 4
+# The bands of a usual name fall into about so many cells; it serves only to choose their number.
+_CELLS_PER_TEXT = 10
 
 
-def _band_keys(terms: str, n_bands: int) -> Column:
-    multipliers = np.random.default_rng(0).integers(0, 2**64, (n_bands, HASHES_PER_BAND), np.uint64) | 1
-
-    def keys_of(sets: pa.Array) -> pa.Array:
-        hashes, sizes = sets.flatten().to_numpy().view(np.uint64), sets.value_lengths().to_numpy()
-        starts, keys = np.cumsum(sizes) - sizes, np.zeros((n_bands, len(sets)), np.uint64)
-        for (band, _), multiplier in np.ndenumerate(multipliers):
-            keys[band] += np.minimum.reduceat(hashes * multiplier, starts)
-        return pa.ListArray.from_arrays(np.arange(len(sets) + 1) * n_bands, keys.T.ravel().view(np.int64))
-
-    return F.arrow_udf(keys_of, "ARRAY<BIGINT>")(terms)
-
-
-def _bitmap_word(word: int) -> Column:
-    own = f"filter(terms, term -> pmod(term >> 6, {_BITMAP_WORDS}) = {word})"
-    return F.expr(f"aggregate({own}, 0L, (bits, term) -> bits | shiftleft(1L, int(term & 63))) AS bits_{word}")
-
-
-def band_matches(sets: DataFrame, threshold: float) -> DataFrame:
-    """One row ``(set_a, set_b)`` for each band in which two of the distinct ``(set, terms)`` agree.
+def _deal_bands(
+    n_bands: int, n_cells: int, frequencies: np.ndarray, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Each text once per ``cell``, with the ``keys`` of its bands there.
 
-    Each bit in which two sets' bitmaps differ is a term that only one has. A pair with too many such bits cannot
-    reach the threshold, and does not leave the join.
+    Texts that agree in a band have the same least trigram under each of its hashes. The rarest of those chooses the
+    cell, so many bands of a text travel together.
     """
+    multipliers = np.random.default_rng(0).integers(0, 2**64, (n_bands, HASHES_PER_BAND), np.uint64) | 1
+    for texts in batches:
+        hashes, sizes = texts["terms"].flatten().to_numpy().view(np.uint64), texts["terms"].value_lengths().to_numpy()
+        starts, (keys, cells) = np.cumsum(sizes) - sizes, np.zeros((2, len(texts), n_bands), np.uint64)
+        for band, own in enumerate(multipliers):
+            least = np.stack([np.minimum.reduceat(hashes * multiplier, starts) for multiplier in own])
+            terms = least * np.array([[pow(int(multiplier), -1, 2**64)] for multiplier in own], np.uint64)
+            rarest = terms[frequencies[slots_of(terms)].argmin(axis=0), np.arange(len(texts))]
+            keys[:, band], cells[:, band] = least.sum(axis=0), rarest % n_cells
+        places = (np.arange(len(texts))[:, None] * n_cells + cells.view(np.int64)).ravel()
+        order = np.argsort(places)
+        heads, _ = runs(places[order])
+        owners, cell = np.divmod(places[order][heads], n_cells)
+        listed = pa.ListArray.from_arrays(np.append(heads, len(order)), keys.ravel()[order].view(np.int64))
+        members = {name: texts[name].take(owners) for name in ("row", "family")}
+        yield pa.record_batch(members | {"cell": cell, "keys": listed})
+
+
+def band_members(df: DataFrame, column: str, threshold: float) -> tuple[DataFrame, np.ndarray]:
+    """The distinct texts as members ``(row, family, cell, keys)`` of their cells, and their trigrams' frequencies."""
+    terms = F.transform(trigrams("text"), lambda term: F.xxhash64(term)).alias("terms")
+    distinct = spread(df.select(F.col(column).alias("text")).dropna().distinct())
+    numbered = distinct.select(F.struct("text").alias("row"), F.monotonically_increasing_id().alias("family"), terms)
+    texts, n_texts = materialize_counting(numbered)
+    slot = F.shiftrightunsigned("term", 64 - SLOT_BITS).alias("slot")
+    frequencies = text_cells.collect_frequencies(texts.select(F.explode("terms").alias("term")).groupBy(slot).count())
+
     agrees = min(threshold**HASHES_PER_BAND, RECALL_AT_THRESHOLD)
     n_bands = math.ceil(math.log(1 - RECALL_AT_THRESHOLD) / math.log(1 - agrees))
-    bands = materialize(spread(sets).select("set", F.explode(_band_keys("terms", n_bands)).alias("key")))
-    shared = materialize(bands.groupBy("key").count().filter("count > 1").select("key"))
-    bitmaps = sets.select("set", F.size("terms").alias("size"), *map(_bitmap_word, range(_BITMAP_WORDS)))
-    bands = materialize(skew_join(bands, shared, ["key"], "semi").join(bitmaps, "set").select("key", *bitmaps.columns))
-    left, right = (bands.toDF("key", *[f"{name}_{side}" for name in bitmaps.columns]) for side in "ab")
-    n_differing = " + ".join(f"bit_count(bits_{word}_a ^ bits_{word}_b)" for word in range(_BITMAP_WORDS))
-    best_score = jaccard(F.expr(f"(size_a + size_b - ({n_differing})) div 2"), F.col("size_a"), F.col("size_b"))
-    matches = join_many_to_many(left, right, ["key"]).filter("set_a < set_b")
-    return matches.filter(best_score >= threshold).select("set_a", "set_b")
+    deal = partial(_deal_bands, n_bands, n_texts * _CELLS_PER_TEXT // text_cells.TEXTS_PER_CELL + 1, frequencies)
+    schema = "row STRUCT<text: STRING>, family BIGINT, cell BIGINT, keys ARRAY<BIGINT>"
+    return texts.filter(F.size("terms") > 0).mapInArrow(deal, schema), frequencies
 
 
 def likely_similar_pairs(df: DataFrame, column: str, threshold: float) -> DataFrame:
     """``(text_a, text_b, score)`` for most pairs of distinct texts whose trigram similarity reaches the threshold.
 
-    Scores are exact. Texts with equal trigram sets are screened as one, and all their own pairs are listed.
+    Scores are exact. Texts with equal trigram sets agree in every band, so all their pairs are listed.
     """
-    terms = F.sort_array(F.transform(trigrams("text"), lambda term: F.xxhash64(term))).alias("terms")
-    distinct = spread(df.select(F.col(column).alias("text")).dropna().distinct())
-    texts = materialize(distinct.select("text", terms, F.monotonically_increasing_id().alias("id")))
-    texts = texts.filter(F.size("terms") > 0)
-    sets = materialize(texts.groupBy("terms").agg(F.min("id").alias("set"), F.count("*").alias("n_texts")))
-
-    pairs = materialize(band_matches(sets, threshold).distinct())
-    for side in "ab":
-        pairs = skew_join(pairs, sets.selectExpr(f"set AS set_{side}", f"terms AS terms_{side}"), [f"set_{side}"])
-    pairs = with_fields_once(pairs, F.struct(F.size(F.array_intersect("terms_a", "terms_b")).alias("n_shared")))
-    score = jaccard(F.col("n_shared"), F.size("terms_a"), F.size("terms_b")).alias("score")
-    similar = pairs.select("set_a", "set_b", score).filter(F.col("score") >= threshold)
-
-    named = materialize(similar.union(sets.filter("n_texts > 1").select("set", "set", F.lit(1.0))))
-    members = materialize(skew_join(texts, sets, ["terms"]).select("set", "text"))
-    for side in "ab":
-        named = join_children(named, members.toDF(f"set_{side}", f"text_{side}"), [f"set_{side}"])
-    in_order = ["least(text_a, text_b) AS text_a", "greatest(text_a, text_b) AS text_b", "score"]
-    return named.filter("set_a != set_b OR text_a < text_b").selectExpr(*in_order)
+    members, frequencies = band_members(df, column, threshold)
+
+    def compare(texts: pa.Table, families: np.ndarray) -> Iterator[Pairs]:
+        sets, keys = TrigramSets(texts["padded"], frequencies), texts["keys"].combine_chunks()
+        owners = np.repeat(np.arange(len(texts)), keys.value_lengths().to_numpy())
+        for a, b in sets.candidates(owners, keys.flatten().to_numpy(), families, threshold):
+            scores = sets.scores(a, b)[0]
+            yield a[scores >= threshold], b[scores >= threshold], scores[scores >= threshold]
+
+    in_order = "least(a.text, b.text) AS text_a", "greatest(a.text, b.text) AS text_b"
+    return text_cells.pairs_in_cells(members, compare).selectExpr(*in_order, "score").distinct()
