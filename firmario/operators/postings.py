@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import partial
+from itertools import islice
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from firmario.operators.joins import join_many_to_many, skew_join
-from firmario.sizing import task_count
+from firmario.sizing import input_bytes, task_count
 from firmario.sources.tables import write_parquet
 
 # Up to this many probe terms are pushed into the scan of a stored index one by one, more as ranges.
@@ -20,6 +24,12 @@ _TERMS_PER_LIST = 10
 _MAX_SHORT_LISTS = 3
 # Keeps floating-point error from tightening a bound.
 _SLACK = 1e-9
+_BATCHES_AT_A_TIME = 100
+# Ranges are cut by their number of rows, so no row may weigh much more than the others.
+_POSTINGS_PER_ROW = 128
+# The postings of so much stored input are sorted in memory by one task.
+_INPUT_BYTES_PER_RANGE = 4 << 20
+_MAX_FILES = 2_000
 
 
 def build_postings(df: DataFrame, entry: Sequence[str], terms: Column) -> DataFrame:
@@ -30,14 +40,37 @@ def build_postings(df: DataFrame, entry: Sequence[str], terms: Column) -> DataFr
     return sized.select(*entry, "n_terms", F.explode_outer("_terms").alias("term")).dropna(subset="term")
 
 
+def _gather(listed: Sequence[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    while portion := list(islice(batches, _BATCHES_AT_A_TIME)):
+        postings = pa.Table.from_batches(portion)
+        shared = postings.drop_columns(listed).column_names
+        terms = postings.group_by(shared, use_threads=False).aggregate([(name, "list") for name in listed])
+        lists = {name: terms[f"{name}_list"].combine_chunks() for name in listed}
+        offsets = lists[listed[0]].offsets.to_numpy()
+        cuts = np.union1d(offsets, np.arange(0, len(postings), _POSTINGS_PER_ROW))
+        rows = terms.select(shared).take(offsets.searchsorted(cuts[:-1], "right") - 1)
+        for name, values in lists.items():
+            rows = rows.append_column(name, pa.ListArray.from_arrays(cuts, values.flatten()))
+        yield from rows.to_batches()
+
+
+def posting_lists(postings: DataFrame, listed: Sequence[str]) -> DataFrame:
+    """Within each task, gather the ``listed`` columns of otherwise equal postings in arrays of bounded length."""
+    columns = postings.select(*postings.drop(*listed).columns, *[F.array(name).alias(name) for name in listed])
+    return postings.mapInArrow(partial(_gather, list(listed)), columns.schema.toNullable())
+
+
 def write_postings(postings: DataFrame, path: str, order: Sequence[Column | str], entry: str) -> DataFrame:
     """Replace a stored index and open it.
 
-    Postings are in the given order across all files. Files are cut by ``entry`` too, so a very common term fills
-    several of them.
+    Postings are in the given order of their terms across all files. Files are cut by ``entry`` too, so a very common
+    term fills several of them. They are shuffled and sorted as short lists, which name their term only once.
     """
-    ranges = postings.repartitionByRange(task_count(postings), *order, entry)
-    return write_parquet(ranges.sortWithinPartitions(*order), path)
+    listed = [entry, "n_terms"]
+    n_ranges = max(task_count(postings), min(input_bytes(postings) // _INPUT_BYTES_PER_RANGE, _MAX_FILES))
+    ranges = posting_lists(postings, listed).repartitionByRange(n_ranges, *order, F.col(entry)[0])
+    ordered = ranges.sortWithinPartitions(*order).select(*ranges.drop(*listed).columns, F.inline(F.arrays_zip(*listed)))
+    return write_parquet(ordered.select(*postings.columns), path, compression="zstd")
 
 
 def prune_postings(postings: DataFrame, probes: DataFrame) -> DataFrame:

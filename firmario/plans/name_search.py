@@ -14,7 +14,7 @@ from firmario.operators.postings import build_postings, prune_postings, rarest_t
 from firmario.operators.search import DEFAULT_THRESHOLD, best_scores, fuzzy_filter, fuzzy_top_k
 from firmario.plans.directory import CONTACT_COLUMNS, read_company_names, read_contacts
 from firmario.register import COMPANY, read_table
-from firmario.sizing import spread
+from firmario.sizing import spread, task_count
 from firmario.sources.tables import scan_parquet, table_path, write_parquet
 from firmario.sources.versions import current_version, new_version
 from firmario.workspace import materialize, materialize_if_large, output_folder
@@ -23,6 +23,8 @@ from firmario.workspace import materialize, materialize_if_large, output_folder
 NAME_FIELDS = {"razao_social": "empresas", "nome_fantasia": "estabelecimentos", "nome_do_socio": "socios"}
 # Without an index, this share of the names tells which trigrams are common.
 _FREQUENCY_SAMPLE = 0.05
+# Up to so many names of one company are light work for one task.
+_NAMES_PER_TASK = 1_000
 
 
 def read_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +83,7 @@ class NameIndex:
         by_term_and_field = trigram_number("term") * (len(NAME_FIELDS) + 1) + field_number
         with new_version(names.sparkSession, folder) as version:
             entries = write_parquet(numbered, table_path(version, "entries"))
-            postings = build_postings(entries, ["target_field", "entry_id", COMPANY], trigrams("name"))
+            postings = build_postings(entries, ["target_field", "entry_id"], trigrams("name"))
             postings = write_postings(postings, table_path(version, "postings"), [by_term_and_field], "entry_id")
             terms = write_parquet(postings.groupBy("target_field", "term").count(), table_path(version, "terms"))
         return cls(entries, postings, terms)
@@ -91,6 +93,18 @@ class NameIndex:
         """Open the index that was last published in a folder."""
         return cls(**scan_parquet(spark, current_version(spark, folder)))
 
+    def repeats_within_companies(self) -> DataFrame:
+        """Per field and term, ``n_repeats``: how many of its postings follow another one of the same company."""
+        owner = ["target_field", COMPANY]
+        several = materialize(self.entries.groupBy(*owner).count().filter("count > 1"))
+        names = materialize_if_large(skew_join(self.entries.select(*owner, "name"), several, owner))
+        is_few = F.col("count") <= _NAMES_PER_TASK
+        # Where a company's names are brought together, counting their trigrams needs no shuffle.
+        parts = names.filter(is_few).repartition(4 * task_count(names), *owner), names.filter(~is_few)
+        uses = [build_postings(part, owner, trigrams("name")).groupBy(*owner, "term").count() for part in parts]
+        repeated = union_all(uses).filter("count > 1")
+        return repeated.groupBy("target_field", "term").agg(F.sum(F.col("count") - 1).alias("n_repeats"))
+
     def probes(self, searches: DataFrame, threshold: float) -> DataFrame:
         """For each fuzzy search, the rarest of its trigrams, of which every hit has one."""
         probes = build_postings(_fuzzy_searches(searches), ["search_id", "target_field"], F.col("terms"))
@@ -146,11 +160,11 @@ def fuzzy_filter_all_names(
 def build_trigram_index(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Build the stored trigram index of all names, and return the size of each trigram's posting list."""
     index = NameIndex.build(read_names(spark, data_dir), output or output_folder(spark, "name-index"))
-    return index.postings.groupBy("target_field", "term").agg(
-        F.count("*").alias("n_entries"),
-        F.count_distinct(COMPANY).alias("n_companies"),
-        F.sum("n_terms").alias("sum_terms"),
-    )
+    term = ["target_field", "term"]
+    sizes = index.postings.groupBy(*term).agg(F.count("*").alias("n_entries"), F.sum("n_terms").alias("sum_terms"))
+    n_companies = (F.col("n_entries") - F.coalesce("n_repeats", F.lit(0))).alias("n_companies")
+    counted = sizes.join(index.repeats_within_companies(), term, "left")
+    return counted.select(*term, "n_entries", n_companies, "sum_terms")
 
 
 def search_trigram_index(

@@ -61,9 +61,9 @@ def replace_folder(spark: SparkSession, path: str, write: Callable[[str], None])
         staging.remove()
 
 
-def write_parquet(df: DataFrame, path: str) -> DataFrame:
+def write_parquet(df: DataFrame, path: str, **options: str) -> DataFrame:
     """Replace a Parquet table."""
-    replace_folder(df.sparkSession, path, df.write.option(paths.SUCCESS_MARKER_OPTION, "true").parquet)
+    replace_folder(df.sparkSession, path, df.write.options(**options).option(paths.SUCCESS_MARKER_OPTION, "true").parquet)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
