@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmario.functions.sql import register_sql_functions
+from firmario.functions.text import trigrams
 from firmario.layout import Layout, TableLayout
 from firmario.operators.constraints import split_valid_rows
 from firmario.operators.frames import union_all
@@ -96,6 +97,16 @@ class PublishedRegister:
             attach_table(self.spark, database, name, table_path(paths.join(self.version, "tables"), name), rows.schema)
 
 
+def indexed_trigrams(index: NameIndex) -> DataFrame:
+    """Rows ``(target_field, count)`` that add up to the distinct trigrams of each indexed row.
+
+    The postings stand for one row of each entry, so only entries with further rows are looked at again.
+    """
+    further = ((F.col("n_rows") - 1) * F.size(trigrams("name"))).alias("count")
+    repeated = index.entries.filter("n_rows > 1").select("target_field", further)
+    return index.terms.select("target_field", "count").union(repeated)
+
+
 def publish_relational_register(
     spark: SparkSession, data_dir: str, output: str | None = None, query: str = "ACADEMIA SMART FIT", k: int = 10
 ) -> DataFrame:
@@ -114,9 +125,9 @@ def publish_relational_register(
     def rows_of(stage: str, tables: Mapping[str, DataFrame]) -> list[DataFrame]:
         return [rows.agg(F.lit(stage), F.lit(item), F.count("*")) for item, rows in tables.items()]
 
-    entries = register.names.postings.groupBy("entry_id").count().join(register.names.entries, "entry_id")
+    entries = indexed_trigrams(register.names)
     n_trigrams = [
-        F.sum(F.when(F.col("target_field") == field, F.col("count") * F.col("n_rows"))).alias(column)
+        F.sum(F.when(F.col("target_field") == field, F.col("count"))).alias(column)
         for field, (_, column) in INDEXED_NAMES.items()
     ]
     indexed = entries.agg(F.lit("indexed").alias("stage"), *n_trigrams).fillna(0).unpivot("stage", None, "item", "n")
