@@ -10,6 +10,7 @@ groups all stretches with the same min-hash into one compact window. The job the
    mere fragment of it. Those are grouped by their exact content, so that no exact repeat is missed.
 5. Likewise, a near copy may hide behind first windows of older variants. Where words remain in a stretch with
    enough votes, its windows are searched for among all distinct variants that have their min-hashes, in tiles.
+   Their shingles are counted first, so that only variants which share a rare one near such a word have to travel.
 
 Long texts are handled in pages, so no row or group grows with a text or with its number of copies.
 """
@@ -44,19 +45,26 @@ from firmario.llm.compact_windows import compact_windows, coverage, shared_per_s
 from firmario.llm.corpus import NO_ID, filter_by_keys, for_python, row_key, text_or_empty
 from firmario.llm.shards import BYTES_PER_WORD, count_shards, records, repeated_entries
 from firmario.llm.tiles import assign_tiles
+from firmario.operators.frames import union_all, with_fields_once
 from firmario.operators.joins import skew_join
-from firmario.sizing import task_count
-from firmario.workspace import materialize, materialize_result
+from firmario.sizing import is_small, task_count
+from firmario.workspace import freeing_shuffles, materialize, materialize_result
 
 # A window's stretches start from ``before`` places ahead of its centre, and there are ``n_starts`` of them.
 _PLACE_FIELDS = [("centre", "i4"), ("before", "i2"), ("n_starts", "i4"), ("is_periodic", "i1")]
 _WINDOW = np.dtype([("hash", "u8"), ("id", "i8"), ("variant", "i8"), *_PLACE_FIELDS])
+_SHINGLE = np.dtype([("hash", "u8"), ("id", "i8"), ("variant", "i8"), ("page", "i4"), ("place", "i4"), ("asks", "i1")])
 _DOCUMENT = ["id", "variant"]
 _PAGE = [*_DOCUMENT, "page"]
 _SOURCE_PAGE = ["first_id", "first_variant", "first_page"]
 _PAGES_AT_A_TIME = 512
 _SOURCES_AT_A_TIME = 64
+_STRETCHES_AT_A_TIME = 1 << 14
+# Excerpts overlap, and may outweigh their texts. Their groups are searched in so many portions, one after the other.
+_N_PORTIONS = 3
 _TILE_BLOCK_BYTES = 1 << 20
+# An anchor's place is rounded down to a multiple of this, so that a common line makes few of them.
+_ANCHOR_WORDS = 16
 _PASSAGE = [*_DOCUMENT, "start", "end", "source"]
 
 
@@ -89,6 +97,16 @@ class PassageRule:
         """How many shingles of a stretch a similar one may lack."""
         return self.span - self.min_shared
 
+    @property
+    def context(self) -> int:
+        """With so many words on each side, a run of similar stretches is seen whole or is long enough to count."""
+        return 2 * self.slack
+
+    @property
+    def reach(self) -> int:
+        """A passage has a shared shingle among so many up to each of its words, and among so many from there on."""
+        return max(self.slack + 1, self.shingle_words)
+
 
 def _longs(*names: str) -> str:
     return ", ".join(f"{name} BIGINT" for name in names)
@@ -281,47 +299,202 @@ def _verify(rule: PassageRule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
             yield pa.RecordBatch.from_pylist(found, schema)
 
 
-def _variants(repeated: DataFrame, doubts: DataFrame, texts: DataFrame, rule: PassageRule) -> DataFrame:
-    """The excerpts of all windows that share a min-hash, their ``group``, with one that has doubtful words.
+def _pages_to_search(repeated: DataFrame, doubts: DataFrame, texts: DataFrame, rule: PassageRule) -> DataFrame:
+    """The pages with ``windows`` that share a min-hash with one that has doubtful words.
 
-    Of equal excerpts only the earliest text's remain: the others are exact repeats, and go in any case.
+    Their ``words`` begin at the place ``first`` of the text, and the windows' places count from there.
     """
     # In a bucket of two, the first window is the only earlier one.
     crowded = repeated.filter(F.col("n") > 2)
-    start, page_start = F.col("start"), F.col("page") * rule.page_words
-    end = F.col("stop") + rule.min_words - 1
-    marks = F.substring("doubtful", (start - page_start + 1).cast("int"), (end - start).cast("int"))
-    doubtful = F.when(_follows_another_text() & F.contains(marks, F.lit(b"\1")), marks).alias("doubtful")
-    marked = crowded.join(doubts.hint("merge"), _PAGE, "left")
-    marked = materialize(marked.select("hash", *_PAGE, "centre", "start", "stop", doubtful))
-    windows = filter_by_keys(marked, marked.dropna(subset="doubtful").select("hash"))
-
-    # With this much on each side, a run of similar stretches is seen whole or is long enough to count.
-    context = 2 * rule.slack
-    involved = filter_by_keys(texts, windows.select(*_DOCUMENT))
-    pages = involved.mapInArrow(partial(_paginate, rule, context=context), f"{_longs(*_PAGE)}, words BINARY")
-    origin = F.greatest(start - context, F.lit(0))
-    skipped = origin - F.greatest(page_start - context, F.lit(0))
-    words = F.substring("words", (4 * skipped + 1).cast("int"), (4 * (end + context - origin)).cast("int"))
-    excerpts = windows.join(pages.hint("merge"), _PAGE).select(
-        F.col("hash").alias("group"),
+    page_start = F.col("page") * rule.page_words
+    later = crowded.filter(_follows_another_text()).join(doubts.hint("merge"), _PAGE)
+    asking = later.filter(F.contains(_marks(rule, F.col("start") - page_start), F.lit(b"\1")))
+    first = F.greatest(page_start - rule.context, F.lit(0))
+    places = [(F.col(name) - first).cast("int").alias(name) for name in ("centre", "start", "stop")]
+    window = F.struct(F.col("hash").alias("group"), *places, _follows_another_text().alias("follows"))
+    windows = filter_by_keys(crowded, asking.select("hash")).select(*_PAGE, window.alias("window"))
+    listed = materialize(windows.repartition(*_PAGE).groupBy(*_PAGE).agg(F.collect_list("window").alias("windows")))
+    involved = filter_by_keys(texts, listed.select(*_DOCUMENT))
+    pages = involved.mapInArrow(partial(_paginate, rule, context=rule.context), f"{_longs(*_PAGE)}, words BINARY")
+    return listed.join(pages.hint("merge"), _PAGE).join(doubts.hint("merge"), _PAGE, "left").withColumn("first", first)
+
+
+def _marks(rule: PassageRule, skipped: Column) -> Column:
+    """What ``doubtful`` says of a window's words, which follow so many others there."""
+    n_words = F.col("stop") - F.col("start") + rule.min_words - 1
+    return F.substring("doubtful", (skipped + 1).cast("int"), n_words.cast("int"))
+
+
+def _moving_sums(values: np.ndarray, width: int) -> np.ndarray:
+    """The sum of each ``width`` consecutive values along the last axis."""
+    totals = np.cumsum(values, axis=-1)
+    totals[..., width:] -= totals[..., :-width].copy()
+    return totals[..., width - 1 :]
+
+
+def _known_stretches(rule: PassageRule, is_known: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """Where stretches with enough known shingles begin, within some sequences that lie end to end."""
+    starts = ranges(starts, stops - starts - rule.span + 1)
+    return starts[_moving_sums(is_known, rule.span)[starts] >= rule.min_shared]
+
+
+def _hopeful_words(
+    rule: PassageRule, is_doubtful: np.ndarray, is_known: np.ndarray, starts: np.ndarray, stops: np.ndarray
+) -> np.ndarray:
+    """The doubtful words that a passage could cover if one earlier text had all the known shingles."""
+    starts = _known_stretches(rule, is_known, starts, stops)
+    words = np.flatnonzero(is_doubtful & (coverage(starts, starts + rule.min_words, len(is_doubtful)) > 0))
+    is_near = _moving_sums(np.pad(is_known, rule.reach - 1), rule.reach) > 0
+    return words[is_near[words] & is_near[words + rule.reach - rule.shingle_words]]
+
+
+class _Pages:
+    """Some pages to search, laid end to end."""
+
+    def __init__(self, rule: PassageRule, pages: pa.RecordBatch) -> None:
+        self.rule, self.pages = rule, pages
+        lengths = pc.binary_length(pages["words"]).to_numpy().astype(np.int64) // 4
+        self.bounds, self.owners = np.append(0, np.cumsum(lengths)), np.repeat(np.arange(len(pages)), lengths)
+        self.starts, self.stops = self.bounds[:-1], self.bounds[1:] - rule.shingle_words + 1
+        words = np.frombuffer(b"".join(pages["words"].to_pylist()), np.uint32)
+        self.shingles = shingle_hashes(words, rule.shingle_words)
+        leads = (pages["page"].to_numpy() * rule.page_words - pages["first"].to_numpy()).tolist()
+        marks = (bytes(lead) + (own or b"") for lead, own in zip(leads, pages["doubtful"].to_pylist()))
+        self.is_doubtful = np.frombuffer(b"".join(own.ljust(n, b"\0") for own, n in zip(marks, lengths)), bool)
+
+    @classmethod
+    def portions(cls, rule: PassageRule, batches: Iterator[pa.RecordBatch]) -> Iterator[_Pages]:
+        for batch in batches:
+            for first in range(0, len(batch), _PAGES_AT_A_TIME):
+                yield cls(rule, batch.slice(first, _PAGES_AT_A_TIME))
+
+    def _listed(self, column: str, *fields: str) -> list[np.ndarray]:
+        """For all elements of a column of lists, their page and the given fields."""
+        lists = self.pages[column]
+        page = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
+        return [page, *(lists.flatten().field(name).to_numpy() for name in fields)]
+
+    def window_shingles(self) -> np.ndarray:
+        """Each shingle in or around any window, once; it ``asks`` if a stretch may join it to a doubtful word."""
+        rule = self.rule
+        page, start, stop = self._listed("windows", "start", "stop")
+        firsts = self.starts[page] + np.maximum(start - rule.context, 0)
+        stops = np.minimum(self.starts[page] + stop + rule.span - 1 + rule.context, self.stops[page])
+        places = np.flatnonzero(coverage(firsts, stops, len(self.owners)))
+        asks = _moving_sums(np.pad(self.is_doubtful, rule.min_words), 2 * rule.min_words + 1)[places] > 0
+        page = self.owners[places]
+        owner = {name: self.pages[name].to_numpy()[page] for name in _PAGE}
+        return records(_SHINGLE, hash=self.shingles[places], **owner, place=places - self.starts[page], asks=asks)
+
+    def _next_to(self, words: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """The places of the known shingles on the rarer side of each word."""
+        rule, page = self.rule, self.owners[words, None, None]
+        sides = words[:, None, None] + [[1 - rule.reach], [1 - rule.shingle_words]] + np.arange(rule.reach)
+        n_holders = counts.take(sides, mode="clip") * ((sides >= self.starts[page]) & (sides < self.stops[page]))
+        rarer = np.arange(len(words)), n_holders.sum(axis=2).argmin(axis=1)
+        return np.unique(sides[rarer][n_holders[rarer] > 0])
+
+    def _rarest_over(self, is_hopeful: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """Of each stretch over a hopeful word, so many rarest shingles that a similar one has one; if known."""
+        rule = self.rule
+        starts = _known_stretches(rule, counts > 0, self.starts, self.stops)
+        starts = starts[_moving_sums(is_hopeful, rule.min_words)[starts] > 0]
+        ranks = counts[: len(self.shingles)] << 20 | (self.shingles >> 44).view(np.int64)
+        is_rarest = np.zeros(len(counts), bool)
+        for some in np.array_split(starts[:, None], len(starts) // _STRETCHES_AT_A_TIME + 1):
+            order = np.argpartition(ranks[some + np.arange(rule.span)], rule.slack, axis=1)
+            is_rarest[some + order[:, : rule.slack + 1]] = True
+        return np.flatnonzero(is_rarest & (counts > 0))
+
+    def hopes(self) -> pa.RecordBatch:
+        """The pages in which the ``known`` shingles leave words ``doubtful``, and their ``probes``.
+
+        Whichever text has a passage over such a word also has one of the probes. Of two choices of shingles for which
+        that holds, a page takes the rarer.
+        """
+        counts, is_hopeful = np.zeros(len(self.owners), np.int64), np.zeros(len(self.owners), bool)
+        page, place, n = self._listed("known", "place", "n")
+        counts[self.starts[page] + place] = n
+        words = _hopeful_words(self.rule, self.is_doubtful, counts > 0, self.starts, self.stops)
+        is_hopeful[words] = True
+        choices = self._next_to(words, counts), self._rarest_over(is_hopeful, counts)
+        rarer = np.argmin([np.bincount(self.owners[own], counts[own], len(self.pages)) for own in choices], axis=0)
+        places = np.sort(np.concatenate([own[rarer[self.owners[own]] == i] for i, own in enumerate(choices)]))
+        marks = pa.array([is_hopeful[start:stop].tobytes() for start, stop in pairwise(self.bounds)], pa.binary())
+        offsets = places.searchsorted(self.bounds)
+        probes = pa.StructArray.from_arrays([self.shingles[places].view(np.int64), counts[places]], ["hash", "n"])
+        hopes = self.pages.select(_PAGE).append_column("doubtful", marks)
+        return hopes.append_column("probes", pa.ListArray.from_arrays(offsets, probes)).filter(np.diff(offsets) > 0)
+
+
+def _narrowed(pages: DataFrame, rule: PassageRule) -> DataFrame:
+    """The pages that have any page's ``probes``, at their ``anchors``; words without hope are doubtful no more."""
+
+    def shingles_of(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        return map(_Pages.window_shingles, _Pages.portions(rule, batches))
+
+    def hopes_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return map(_Pages.hopes, _Pages.portions(rule, releasing(batches)))
+
+    def per_page(rows: DataFrame, name: str) -> DataFrame:
+        listed = F.collect_list(F.struct(*rows.drop(*_PAGE).columns)).alias(name)
+        return rows.repartition(*_PAGE).groupBy(*_PAGE).agg(listed).hint("merge")
+
+    def key(shingle: Column) -> Column:
+        # Shingles in more excerpts than a tile takes would each repeat most of a group, so they share one key.
+        return F.when(shingle["n"] <= 2 * _TILE_BLOCK_BYTES // (4 * rule.min_words), shingle["hash"]).otherwise(0)
+
+    n_shards = count_shards((pages.agg(F.sum(F.octet_length("words"))).first()[0] or 0) / 4)
+    shingles = repeated_entries(pages, shingles_of, _SHINGLE, n_shards, _DOCUMENT)
+    shingles = shingles.withColumn("page", F.col("page").cast("long"))
+    known = shingles.filter((F.col("asks") == 1) & _follows_another_text()).select(*_PAGE, "place", "n")
+    asking = pages.dropna(subset="doubtful").drop("windows").join(per_page(known, "known"), _PAGE)
+    schema = f"{_longs(*_PAGE)}, doubtful BINARY, probes ARRAY<STRUCT<hash: BIGINT, n: BIGINT>>"
+    hopes = materialize(asking.mapInArrow(hopes_of, schema))
+    anchors = filter_by_keys(shingles, hopes.select(F.explode("probes.hash").alias("hash")))
+    place = F.col("place") - F.col("place") % _ANCHOR_WORDS
+    anchors = anchors.select(*_PAGE, place.alias("place"), key(F.struct("hash", "n")).alias("key")).distinct()
+    holders = pages.drop("doubtful").join(per_page(anchors, "anchors"), _PAGE)
+    return holders.join(hopes.withColumn("probes", F.transform("probes", key)).hint("merge"), _PAGE, "left")
+
+
+def _variants(pages: DataFrame, is_wanted: Column, rule: PassageRule) -> DataFrame:
+    """The excerpts of the wanted windows with an anchor that share a min-hash, their ``group``, with a doubtful one.
+
+    ``held`` stands for all anchors of an excerpt, and ``asked`` for those that are its page's own probes.
+    Of equal excerpts only the earliest text's remain: the others are exact repeats, and go in any case.
+    """
+    start, marks = F.col("start"), _marks(rule, F.col("start"))
+    origin, end = F.greatest(start - rule.context, F.lit(0)), F.col("stop") + rule.min_words - 1 + rule.context
+    is_doubtful = F.col("follows") & F.contains(marks, F.lit(b"\1"))
+    windows = pages.select("*", F.inline("windows")).drop("windows").filter(is_wanted)
+    inside = F.filter("anchors", lambda each: each["place"].between(origin - _ANCHOR_WORDS, end - rule.shingle_words))
+    excerpts = filter_by_keys(windows, windows.filter(is_doubtful).select("group")).select(
+        "group",
         *_DOCUMENT,
-        origin.alias("origin"),
-        (F.col("centre") - origin).alias("centre"),
+        (F.col("first") + origin).alias("origin"),
+        (F.col("centre") - origin).cast("long").alias("centre"),
         (start - origin).alias("lead"),
-        "doubtful",
-        words.alias("words"),
+        F.when(is_doubtful, marks).alias("doubtful"),
+        F.substring("words", 4 * origin + 1, 4 * (end - origin)).alias("words"),
+        F.when(is_doubtful, F.array_intersect(inside["key"], "probes")).alias("asked"),
+        F.array_distinct(inside["key"]).alias("keys"),
     )
+    excerpts = with_fields_once(excerpts, F.struct(F.col("keys").alias("held"))).drop("keys").filter("size(held) > 0")
     excerpts = materialize(excerpts.withColumn("content", F.xxhash64("group", "centre", "words")))
     earliest = excerpts.groupBy("content").agg(F.min(F.struct(*_DOCUMENT)).alias("first"))
     return filter_by_keys(excerpts, earliest.select("content", "first.*")).drop("content")
 
 
-def _moving_sums(values: np.ndarray, width: int) -> np.ndarray:
-    """The sum of each ``width`` consecutive values along the last axis."""
-    totals = np.cumsum(values, axis=-1)
-    totals[..., width:] -= totals[..., :-width].copy()
-    return totals[..., width - 1 :]
+def _split_large_groups(variants: DataFrame) -> DataFrame:
+    """Replace each group that outweighs a tile by one group per anchor, so that few of its excerpts have to meet."""
+    is_large = (F.sum(F.octet_length("words")) > 2 * _TILE_BLOCK_BYTES).alias("is_large")
+    large = materialize(variants.groupBy("group").agg(is_large).filter("is_large"))
+    key = F.explode_outer(F.when(F.col("is_large"), F.col("held")))
+    group = F.when(F.isnull("key"), F.col("group")).otherwise(F.xxhash64("group", "key"))
+    doubtful = F.when(F.isnull("key") | F.array_contains("asked", F.col("key")), F.col("doubtful"))
+    keyed = skew_join(variants, large, ["group"], "left").withColumn("key", key)
+    return keyed.withColumns({"group": group, "doubtful": doubtful}).drop("is_large", "key", "held", "asked")
 
 
 class _Tile:
@@ -348,25 +521,13 @@ class _Tile:
         self.heads, self.n_earlier = np.zeros((2, len(words)), np.int32)
         self.heads[self.index] = heads
         self.n_earlier[self.index] = np.repeat(*runs(heads * len(excerpts) + ranks[self.owners[self.index]])) - heads
-        # A passage has a shared shingle among so many up to each of its words, and among so many from there on.
-        self.reach = max(rule.slack + 1, rule.shingle_words)
-
-    def _hopeful_words(self) -> np.ndarray:
-        """The doubtful words that a passage could cover if one earlier text had the shingles of all of them."""
-        rule, is_known, n_words = self.rule, self.n_earlier > 0, len(self.owners)
-        starts = ranges(self.starts, self.stops - self.starts - rule.span + 1)
-        starts = starts[_moving_sums(is_known, rule.span)[starts] >= rule.min_shared]
-        words = np.flatnonzero(self.is_doubtful & (coverage(starts, starts + rule.min_words, n_words) > 0))
-        blank = np.zeros(self.reach - 1, bool)
-        is_near = _moving_sums(np.concatenate([blank, is_known, blank]), self.reach) > 0
-        return words[is_near[words] & is_near[words + self.reach - rule.shingle_words]]
 
     def _sources(self, word: int) -> Iterator[int]:
         """The excerpts of earlier texts that may have a passage over the word."""
         rule, own = self.rule, self.owners[word]
         start, stop = self.starts[own], self.stops[own]
-        firsts = word - self.reach + 1, word - rule.shingle_words + 1
-        sides = [slice(max(first, start), min(first + self.reach, stop)) for first in firsts]
+        firsts = word - rule.reach + 1, word - rule.shingle_words + 1
+        sides = [slice(max(first, start), min(first + rule.reach, stop)) for first in firsts]
         rarer = min(sides, key=lambda side: self.n_earlier[side].sum())
         heads, distinct = np.unique(self.heads[rarer], return_index=True)
         holders = np.unique(self.owners[self.index[ranges(heads, self.n_earlier[rarer][distinct])]])
@@ -392,7 +553,8 @@ class _Tile:
 
     def passages(self) -> Iterator[dict]:
         """For each doubtful word, try the sources in order until a passage covers it or none is left."""
-        for own, words in groupby(self._hopeful_words(), self.owners.__getitem__):
+        hopeful = _hopeful_words(self.rule, self.is_doubtful, self.n_earlier > 0, self.starts, self.stops)
+        for own, words in groupby(hopeful, self.owners.__getitem__):
             excerpt, tried = self.excerpts[own], set()
             to_text = excerpt["origin"] - self.starts[own]
             for word in filter(self.is_doubtful.__getitem__, words):
@@ -419,7 +581,8 @@ def _search_variants(variants: DataFrame, rule: PassageRule) -> DataFrame:
 
     # Excerpts without doubtful words need not meet each other, so they are one part.
     node = F.xxhash64(*_DOCUMENT, "origin", "centre")
-    members = variants.withColumns({"node": node, "part": F.when(F.isnull("doubtful"), 0).otherwise(node)})
+    part = F.when(F.isnull("doubtful"), 0).otherwise(node)
+    members = _split_large_groups(variants).withColumns({"node": node, "part": part})
     tiles = assign_tiles(members, F.octet_length("words"), _TILE_BLOCK_BYTES).drop("group", "node", "part", "side")
     tiles = tiles.repartition(task_count(variants), "tile")
     return tiles.sortWithinPartitions("tile", *_DOCUMENT, "origin", "centre").mapInArrow(search, _longs(*_PASSAGE))
@@ -428,11 +591,21 @@ def _search_variants(variants: DataFrame, rule: PassageRule) -> DataFrame:
 def _passages(texts: DataFrame, n_bytes: int, rule: PassageRule) -> DataFrame:
     """``(id, variant, start, end, source)`` for word ranges that repeat the text ``source``; they may overlap."""
     repeated = _repeated_windows(texts, n_bytes, rule)
-    suspects = _with_words(_alignments(_collisions(repeated), rule), texts, rule)
-    schema = f"{_longs(*_PASSAGE, 'content', 'page')}, doubtful BINARY"
-    checked = materialize(suspects.mapInArrow(partial(_verify, rule), schema))
+    step = partial(materialize_result, texts.sparkSession)
+
+    def verified() -> DataFrame:
+        suspects = _with_words(_alignments(_collisions(repeated), rule), texts, rule)
+        return suspects.mapInArrow(partial(_verify, rule), f"{_longs(*_PASSAGE, 'content', 'page')}, doubtful BINARY")
+
+    checked = step(verified)
     doubts = checked.dropna(subset="doubtful").select(*_PAGE, "doubtful")
-    near = _search_variants(_variants(repeated, doubts, texts, rule), rule)
+    pages = step(lambda: _narrowed(step(lambda: _pages_to_search(repeated, doubts, texts, rule)), rule))
+    n_portions = 1 if is_small(pages) else _N_PORTIONS
+
+    def searched(portion: int) -> DataFrame:
+        return _search_variants(step(lambda: _variants(pages, F.pmod("group", n_portions) == portion, rule)), rule)
+
+    near = union_all(step(partial(searched, portion)) for portion in range(n_portions))
     unexplained, document = checked.dropna(subset="content").drop("page", "doubtful"), F.struct(*_DOCUMENT)
     holders = unexplained.groupBy("content").agg(F.min(document).alias("first"), F.max(document).alias("last"))
     shared = materialize(holders.filter(F.col("first") != F.col("last")).drop("last"))
@@ -479,7 +652,8 @@ def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule())
     identity = row_key()["id"].alias("id"), variant.alias("variant")
     rows = docs.select(*identity, F.col("doc_id").cast("long"), F.col("text").cast("string"))
     texts = (rows if n_ids == n_rows else rows.dropDuplicates(_DOCUMENT)).select(*_DOCUMENT, text_or_empty())
-    passages = materialize_result(docs.sparkSession, lambda: _passages(texts, n_bytes or 0, rule))
+    with freeing_shuffles(docs.sparkSession):
+        passages = materialize_result(docs.sparkSession, lambda: _passages(texts, n_bytes or 0, rule))
 
     found = passages.groupBy(*_DOCUMENT).agg(F.collect_list(F.struct("start", "end")).alias("found"), _source_ids())
     touched = skew_join(filter_by_keys(rows, passages.select(*_DOCUMENT)), found, _DOCUMENT)

@@ -65,15 +65,21 @@ def materialize(df: DataFrame, **write_options: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the block, have Spark drop each job's shuffle files at its end instead of at some garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+
+
 def materialize_freeing_shuffles(df: DataFrame) -> DataFrame:
     """Materialize the frame, and have Spark drop its shuffle files at once instead of at some garbage collection."""
-    settings = df.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP_SETTING)
-    settings.set(_SHUFFLE_CLEANUP_SETTING, "true")
-    try:
+    with freeing_shuffles(df.sparkSession):
         return materialize(df)
-    finally:
-        settings.set(_SHUFFLE_CLEANUP_SETTING, before)
 
 
 def materialize_result(spark: SparkSession, job: Callable[[], DataFrame]) -> DataFrame:

@@ -128,5 +128,21 @@ def test_near_copies_are_found_behind_older_variants(spark, monkeypatch, page_wo
         assert all(source < row.doc_id for source in row.source_ids)
 
 
+def test_a_common_passage_in_unrelated_texts_sends_no_excerpts_to_the_search(spark, monkeypatch):
+    # A made-up notice between made-up words that no other text has.
+    notice, search, n_excerpts = " ".join(f"w{i}" for i in range(70)), passage_dedup._search_variants, []
+    own = [[f"d{doc_id}w{i}" for i in range(120)] for doc_id in range(30)]
+    rows = [(doc_id, " ".join([*words[:60], notice, *words[60:]])) for doc_id, words in enumerate(own)]
+
+    def counting_search(variants, rule):
+        n_excerpts.append(variants.count())
+        return search(variants, rule)
+
+    monkeypatch.setattr(passage_dedup, "_search_variants", counting_search)
+    result = remove_repeated_passages(documents(spark, rows)).select("doc_id", "removed_words")
+    assert_same_rows(result, [(doc_id, 70 if doc_id else 0) for doc_id, _ in rows])
+    assert n_excerpts == [0]
+
+
 def test_an_empty_table_has_no_passages(spark):
     assert remove_repeated_passages(documents(spark, [])).isEmpty()
