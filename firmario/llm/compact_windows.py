@@ -4,9 +4,18 @@ from __future__ import annotations
 
 import numpy as np
 
-from firmario.llm.arrays import ranges
+from firmario.llm.arrays import ranges, runs
 
 _PLACE = np.uint64(0xFFFFFFFF)
+_N_SLOTS = 1 << 18
+
+
+def _least_somewhere(ranked: np.ndarray, span: int) -> np.ndarray:
+    """Those of some distinct values that are the least of any ``span`` consecutive ones."""
+    width = 1
+    while step := min(width, span - width):
+        ranked, width = np.minimum(ranked[:-step], ranked[step:]), width + step
+    return ranked[runs(ranked)[0]]
 
 
 def compact_windows(values: np.ndarray, starts: np.ndarray, stops: np.ndarray, span: int) -> np.ndarray:
@@ -16,21 +25,25 @@ def compact_windows(values: np.ndarray, starts: np.ndarray, stops: np.ndarray, s
     its least value there, judged by the upper 32 bits and, among equals, the leftmost. All trees are built together,
     level by level; a chain of equal values takes one level, so repetitive text does not make the trees deep.
     """
-    ranks = np.append(values & ~_PLACE, _PLACE)
-    places = np.arange(len(ranks), dtype=np.uint64)
-    from_left, from_right = ranks | places, ranks | (_PLACE - places)
+    # No other value can be the centre of so wide a node, so the levels need not look at it.
+    ranked = _least_somewhere(values & ~_PLACE | np.arange(len(values), dtype=np.uint64), span)
+    places, ranks = (ranked & _PLACE).view(np.int64), np.append(ranked & ~_PLACE, _PLACE)
+    numbers = np.arange(len(ranks), dtype=np.uint64)
+    from_left, from_right = ranks | numbers, ranks | (_PLACE - numbers)
+    n_before = np.repeat(np.arange(len(ranks), dtype=np.int32), np.diff(places, prepend=-1, append=len(values)))
     nodes = [np.zeros((3, 0), np.int64)]
     while (is_wide := stops - starts >= span).any():
         starts, stops = starts[is_wide], stops[is_wide]
-        cuts = np.column_stack([starts, stops]).ravel()
+        cuts = n_before[np.column_stack([starts, stops]).ravel()]
         first = (np.minimum.reduceat(from_left, cuts)[::2] & _PLACE).view(np.int64)
         last = (_PLACE - (np.minimum.reduceat(from_right, cuts)[::2] & _PLACE)).view(np.int64)
         between, subtree = ranges(first, last - first + 1), np.repeat(np.arange(len(starts)), last - first + 1)
         is_least = ranks[between] == ranks[first][subtree]
-        centres, subtree = between[is_least], subtree[is_least]
-        lefts = np.where(centres == first[subtree], starts[subtree], np.roll(centres, 1) + 1)
+        centres, subtree = places[between[is_least]], subtree[is_least]
+        lefts = np.maximum(starts[subtree], np.append(0, centres[:-1] + 1))
         nodes.append(np.stack([lefts, centres, stops[subtree]]))
-        starts, stops = np.sort(np.concatenate([lefts, last + 1])), np.sort(np.concatenate([centres, stops]))
+        starts = np.sort(np.concatenate([lefts, places[last] + 1]), kind="stable")
+        stops = np.sort(np.concatenate([centres, stops]), kind="stable")
     found = np.concatenate(nodes, axis=1)
     return found.compress(found[2] - found[0] >= span, axis=1)
 
@@ -40,19 +53,36 @@ def coverage(starts: np.ndarray, stops: np.ndarray, length: int) -> np.ndarray:
     return np.cumsum(np.bincount(starts, minlength=length + 1) - np.bincount(stops, minlength=length + 1))[:length]
 
 
+def moving_sums(values: np.ndarray, width: int) -> np.ndarray:
+    """The sum of each ``width`` consecutive zeros and ones along the last axis."""
+    totals = values.cumsum(axis=-1, dtype=np.int32)
+    sums = totals[..., width - 1 :].copy()
+    sums[..., 1:] -= totals[..., :-width]
+    return sums
+
+
+def _may_be_among(values: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """True for each value that is among the others, and for few of the rest; much cheaper than sorting both."""
+    is_taken = np.zeros(_N_SLOTS, bool)
+    is_taken[others & _N_SLOTS - 1] = True
+    return is_taken[values & _N_SLOTS - 1]
+
+
 def shared_per_stretch(own: np.ndarray, source: np.ndarray, span: int) -> tuple[np.ndarray, np.ndarray]:
     """Compare two equally long sequences of shingles, ``span`` at a time.
 
     Returns for each start how many shingles the two stretches there are proven to share, and the sorted places of
     those shingles in ``own``. A shingle that an inserted or deleted word has moved still counts.
     """
-    n_starts, differs = len(own) - span + 1, own != source
-    if not differs.any():
-        return np.full(n_starts, span), np.arange(len(own))
-    in_place, others = np.flatnonzero(~differs), np.flatnonzero(differs)
-    _, moved_from, moved_to = np.intersect1d(own[others], source[others], return_indices=True)
-    here, there = (np.concatenate([in_place, others[moved]]) for moved in (moved_from, moved_to))
+    n_starts, is_shared = len(own) - span + 1, own == source
+    n_shared, others = moving_sums(is_shared, span), np.flatnonzero(~is_shared)
+    here = others[_may_be_among(own[others], source[others])]
+    there = others[_may_be_among(source[others], own[here])]
+    _, moved_from, moved_to = np.intersect1d(own[here], source[there], return_indices=True)
+    here, there = here[moved_from], there[moved_to]
     firsts = np.maximum(np.maximum(here, there) - span + 1, 0)
     stops = np.minimum(np.minimum(here, there) + 1, n_starts)
-    is_near = firsts < stops
-    return coverage(firsts[is_near], stops[is_near], n_starts), np.sort(here[is_near])
+    if (is_near := firsts < stops).any():
+        is_shared[here[is_near]] = True
+        n_shared += coverage(firsts[is_near], stops[is_near], n_starts)
+    return n_shared, np.flatnonzero(is_shared)

@@ -20,13 +20,13 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
-from itertools import filterfalse, groupby, pairwise
-from operator import itemgetter
+from functools import cached_property, partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,11 +41,11 @@ from firmario.llm.arrays import (
     split_words,
     text_blocks,
 )
-from firmario.llm.compact_windows import compact_windows, coverage, shared_per_stretch
+from firmario.llm.compact_windows import compact_windows, coverage, moving_sums, shared_per_stretch
 from firmario.llm.corpus import NO_ID, filter_by_keys, for_python, row_key, text_or_empty
 from firmario.llm.shards import BYTES_PER_WORD, count_shards, records, repeated_entries
 from firmario.llm.tiles import assign_tiles
-from firmario.operators.frames import union_all, with_fields_once
+from firmario.operators.frames import union_all
 from firmario.operators.joins import skew_join
 from firmario.sizing import is_small, task_count
 from firmario.workspace import freeing_shuffles, materialize, materialize_result
@@ -58,7 +58,12 @@ _DOCUMENT = ["id", "variant"]
 _PAGE = [*_DOCUMENT, "page"]
 _SOURCE_PAGE = ["first_id", "first_variant", "first_page"]
 _PAGES_AT_A_TIME = 512
-_SOURCES_AT_A_TIME = 64
+_SOURCES_AT_A_TIME = 512
+_EXCERPTS_AT_A_TIME = 512
+_WINDOWS_AT_A_TIME = 1 << 15
+_WORDS_AT_A_TIME = 1 << 16
+# An excerpt is first compared with so many likely sources, and with the others only if it has words left.
+_FIRST_SOURCES = 32
 _STRETCHES_AT_A_TIME = 1 << 14
 # Excerpts overlap, and may outweigh their texts. Their groups are searched in so many portions, one after the other.
 _N_PORTIONS = 3
@@ -112,6 +117,23 @@ def _longs(*names: str) -> str:
     return ", ".join(f"{name} BIGINT" for name in names)
 
 
+def _group_heads(rows: pa.RecordBatch, keys: list[str]) -> np.ndarray:
+    """Where each run of rows with equal keys begins."""
+    return np.unique(np.concatenate([runs(rows[name].to_numpy())[0] for name in keys]))
+
+
+def _whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str], n_rows: int) -> Iterator[pa.RecordBatch]:
+    """Cut rows that are sorted by the keys into whole groups: at most ``n_rows`` at a time, plus one group."""
+    rest = []
+    for batch in filter(len, batches):
+        (rows,) = pa.Table.from_batches([*rest, batch]).combine_chunks().to_batches()
+        heads = _group_heads(rows, keys)
+        cuts = heads[runs(heads // n_rows)[0]].tolist()
+        yield from (rows[start:stop] for start, stop in pairwise(cuts))
+        rest = [rows[cuts[-1] :]]
+    yield from rest
+
+
 def _overlaps_itself(words: np.ndarray, width: int) -> np.ndarray:
     """For each shingle, whether it ends as it begins, so that it could occur again before it is over."""
     n_shingles = max(0, len(words) - width + 1)
@@ -166,26 +188,37 @@ def _follows_another_text() -> Column:
     return (F.col("id") != F.col("first_id")) | (F.col("variant") != F.col("first_variant"))
 
 
+def _page_key() -> Column:
+    """One number for a page. Spark sorts by that much faster than by the page's three columns."""
+    return F.xxhash64(*_PAGE).alias("page_key")
+
+
+def _per_page(rows: DataFrame, element: Column, name: str, *more: Column) -> DataFrame:
+    """For each ``page_key``, the list of its rows' elements."""
+    pages = rows.repartition("page_key").groupBy("page_key")
+    return pages.agg(F.collect_list(element).alias(name), *more).hint("merge")
+
+
 def _collisions(repeated: DataFrame) -> DataFrame:
-    """Per page, its ``windows`` that collide with an earlier one: that one's text, the shift, and the starts."""
+    """Page by page, the windows that collide with an earlier one: that one's text, the shift, and the starts."""
     shift = (F.col("centre") - F.col("first_centre")).cast("long")
     voting = repeated.filter((F.col("is_periodic") == 1) | _follows_another_text() | (shift != 0))
     on_pages = voting.select(*_PAGE, "first_id", "first_variant", shift.alias("shift"), "start", "stop")
-    windows = F.collect_list(F.struct(*on_pages.drop(*_PAGE).columns)).alias("windows")
-    return on_pages.repartition(*_PAGE).groupBy(*_PAGE).agg(windows)
+    return on_pages.repartition(*_PAGE).sortWithinPartitions(_page_key())
 
 
-def _align(rule: PassageRule, pages: pa.RecordBatch) -> pa.Table:
+def _align(rule: PassageRule, windows: pa.RecordBatch) -> pa.Table:
     """Join each page's intervals across hashes, and merge those with enough votes into one row per alignment."""
-    owner = pc.list_parent_indices(pages["windows"]).to_numpy()
-    owner = owner - owner[0]
-    windows = pa.Table.from_struct_array(pages["windows"].flatten())
-    source_id, source_variant, shift, start, stop = (column.to_numpy() for column in windows.columns)
-    own_id, own_variant, page = (pages[name].to_numpy()[owner] for name in _PAGE)
-    to_block = (owner - page) * rule.page_words
-    votes = coverage(start + to_block, stop + to_block, len(pages) * rule.page_words)
+    heads = _group_heads(windows, _PAGE)
+    pages, owner = windows.take(heads), np.repeat(np.arange(len(heads)), np.diff(heads, append=len(windows)))
+    own_id, own_variant, page, source_id, source_variant, shift, start, stop = map(np.asarray, windows.columns)
+    # Votes change only at the edges of intervals, so they are counted from one edge to the next.
+    to_block, n_starts = (owner - page) * rule.page_words, len(pages) * rule.page_words
+    edges, nth = np.unique(np.concatenate([start + to_block, stop + to_block, [0, n_starts]]), return_inverse=True)
+    opens, closes = nth[:-2].reshape(2, -1)
+    votes = coverage(opens, closes, len(edges) - 1)
     n_enough = np.concatenate([[0], np.cumsum(votes >= rule.min_votes)])
-    is_wanted = n_enough[stop + to_block] > n_enough[start + to_block]
+    is_wanted = n_enough[closes] > n_enough[opens]
 
     # A collision within one text votes, but has nothing to verify.
     is_foreign = (source_id != own_id) | (source_variant != own_variant)
@@ -195,17 +228,17 @@ def _align(rule: PassageRule, pages: pa.RecordBatch) -> pa.Table:
     intervals = pa.table({"owner": owner, **source, "shift": shift, "start": start, "stop": stop * is_foreign})
     grouped = intervals.filter(is_wanted).group_by(["owner", *_SOURCE_PAGE, "shift"], use_threads=False)
     merged = grouped.aggregate([("start", "min"), ("stop", "max")]).rename_columns(intervals.column_names)
-    votes = votes.reshape(len(pages), -1)
-    voted = pa.array(map(bytes, np.packbits(np.hstack([votes >= rule.min_votes, votes == rule.n_hashes]), axis=1)))
+    marks = [own.repeat(np.diff(edges)) for own in (votes >= rule.min_votes, votes == rule.n_hashes)]
+    voted = pa.array(map(bytes, np.packbits(np.hstack([own.reshape(len(pages), -1) for own in marks]), axis=1)))
     own = pa.table(pages.select(_PAGE)).append_column("voted", voted).take(merged["owner"])
     return pa.table(own.columns + merged.columns[1:], own.column_names + merged.column_names[1:])
 
 
 def _alignments(collisions: DataFrame, rule: PassageRule) -> DataFrame:
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first in range(0, len(batch), _PAGES_AT_A_TIME):
-                yield from _align(rule, batch.slice(first, _PAGES_AT_A_TIME)).to_batches()
+        for windows in _whole_groups(batches, _PAGE, _WINDOWS_AT_A_TIME):
+            for start, stop in pairwise([*_group_heads(windows, _PAGE)[::_PAGES_AT_A_TIME], len(windows)]):
+                yield from _align(rule, windows[start:stop]).to_batches()
 
     schema = f"{_longs(*_PAGE)}, voted BINARY, {_longs(*_SOURCE_PAGE, 'shift', 'start', 'stop')}"
     return materialize(collisions.mapInArrow(align, schema))
@@ -246,77 +279,120 @@ def _with_words(alignments: DataFrame, texts: DataFrame, rule: PassageRule) -> D
     return excerpts.repartition(*_PAGE).groupBy(*_PAGE).agg(*gathered).join(suspects, _PAGE)
 
 
-def _similar_ranges(rule: PassageRule, n_shared: np.ndarray, matched: np.ndarray) -> Iterator[tuple[int, int]]:
-    """For each run of similar stretches, the words from its first shared shingle to its last, if they are enough."""
-    for run_start, n_starts in zip(*runs(n_shared >= rule.min_shared), strict=True):
-        inside = matched[slice(*matched.searchsorted([run_start, run_start + n_starts + rule.span - 1]))]
-        if n_shared[run_start] >= rule.min_shared and inside[-1] - inside[0] + 1 >= rule.span:
-            yield inside[0], inside[-1] + rule.shingle_words
+def _end_to_end(values: pa.Array, dtype: type) -> tuple[np.ndarray, np.ndarray]:
+    """The elements packed in some binary values, and the places at which each value begins and the last one ends."""
+    values = values.fill_null(b"").cast(pa.large_binary())
+    _, offsets, data = values.buffers()
+    offsets = np.frombuffer(offsets, np.int64, len(values) + 1, 8 * values.offset)
+    elements = np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]].view(dtype)
+    return elements, (offsets - offsets[0]) // elements.itemsize
+
+
+def _packed(elements: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> pa.Array:
+    """One binary value for the elements from each start to its stop."""
+    offsets = np.append(0, np.cumsum(stops - starts) * elements.itemsize)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(elements[ranges(starts, stops - starts)])]
+    return pa.Array.from_buffers(pa.large_binary(), len(starts), buffers).cast(pa.binary())
 
 
-def _verify_page(rule: PassageRule, page: dict) -> Iterator[dict]:
-    """A page's verified passages with their ``source``, and its unexplained stretches with their ``content``.
+def _portions(lengths: np.ndarray) -> Iterator[slice]:
+    """Cut a list of sequences into parts of at most ``_WORDS_AT_A_TIME`` elements, plus one sequence."""
+    heads, counts = runs((np.cumsum(lengths) - lengths) // _WORDS_AT_A_TIME)
+    return map(slice, heads, heads + counts)
+
+
+def _compare(
+    rule: PassageRule, shingles: np.ndarray, own: np.ndarray, source: np.ndarray, lengths: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Compare pairs of sequences, which begin at the places ``own`` and ``source``, many pairs at a time.
+
+    Yields where stretches begin that are shared in full, and rows ``(pair, start, end)``: for each run of similar
+    stretches, the words from its first shared shingle to its last, if they are enough.
+    """
+    pairs = np.flatnonzero(lengths >= rule.span)
+    for some in map(pairs.__getitem__, _portions(lengths[pairs])):
+        pair, places = np.repeat(some, lengths[some]), ranges(own[some], lengths[some])
+        # With its pair's number added, a shingle equals none of another pair.
+        aligned = (shingles[side] + pair.view(np.uint64) for side in (places, ranges(source[some], lengths[some])))
+        n_shared, matched = shared_per_stretch(*aligned, rule.span)
+        n_shared *= pair[: len(n_shared)] == pair[rule.span - 1 :]
+        heads, n_starts = runs(np.where(n_shared >= rule.min_shared, pair[: len(n_shared)], -1))
+        is_similar = n_shared[heads] >= rule.min_shared
+        first = matched[matched.searchsorted(heads[is_similar])]
+        last = matched[matched.searchsorted((heads + n_starts)[is_similar] + rule.span - 1) - 1]
+        found = np.column_stack([pair[first], places[first], places[last] + rule.shingle_words])
+        yield places[: len(n_shared)][n_shared == rule.span], found[last - first + 1 >= rule.span]
+
+
+def _verify_pages(rule: PassageRule, pages: pa.RecordBatch) -> Iterator[tuple[np.ndarray, dict]]:
+    """Verified passages with their ``source``, and unexplained stretches with their ``content``, by their page's row.
 
     If words remain in stretches with enough votes, one more row marks them as ``doubtful``, a byte to a word.
     """
-    origin, words = page["page"] * rule.page_words, np.frombuffer(page["words"], np.uint32)
-    shingles = shingle_hashes(words, rule.shingle_words)
-    voted = np.unpackbits(np.frombuffer(page["voted"], np.uint8), count=2 * rule.page_words)
-    has_enough, is_unexplained = voted.view(bool).reshape(2, -1)
-    examined = np.flatnonzero(has_enough)
+    excerpts, page = pages["excerpts"].flatten(), pages["page"].to_numpy()
+    words, bounds = _end_to_end(pages["words"], np.uint32)
+    source_words, source_bounds = _end_to_end(excerpts.field("words"), np.uint32)
+    shingles = shingle_hashes(np.concatenate([words, source_words]), rule.shingle_words)
+    to_text = page * rule.page_words - bounds[:-1]
+    voted = _end_to_end(pages["voted"], np.uint8)[0].reshape(len(pages), -1)
+    voted = np.hsplit(np.unpackbits(voted, axis=1, count=2 * rule.page_words).view(bool), 2)
+    examined, unanimous = (bounds[row] + start for row, start in map(np.nonzero, voted))
     is_doubtful = coverage(examined, examined + rule.min_words, len(words)) > 0
-    for excerpt in page["excerpts"]:
-        source = shingle_hashes(np.frombuffer(excerpt["words"], np.uint32), rule.shingle_words)
-        first = excerpt["start"] - origin
-        own = shingles[first : first + len(source)]
-        if len(own) < rule.span:
-            continue
-        n_shared, matched = shared_per_stretch(own, source[: len(own)], rule.span)
-        is_unexplained[first : first + len(n_shared)] &= n_shared < rule.span
-        for start, end in _similar_ranges(rule, n_shared, matched):
-            is_doubtful[first + start : first + end] = False
-            yield {"start": excerpt["start"] + start, "end": excerpt["start"] + end, "source": excerpt["first_id"]}
-    if is_doubtful.any():
-        yield {"page": page["page"], "doubtful": is_doubtful.tobytes()}
-    if is_unexplained.any():
-        starts = np.flatnonzero(is_unexplained)
-        contents = (words[starts[:, None] + np.arange(rule.min_words)] @ permutations(rule.min_words)).view(np.int64)
+    is_explained = np.zeros(len(words), bool)
+
+    owner = np.repeat(np.arange(len(pages)), pages["excerpts"].value_lengths().to_numpy())
+    firsts = excerpts.field("start").to_numpy() - to_text[owner]
+    lengths = np.minimum(np.diff(source_bounds), bounds[owner + 1] - firsts) - rule.shingle_words + 1
+    for explained, found in _compare(rule, shingles, firsts, len(words) + source_bounds[:-1], lengths):
+        is_explained[explained] = True
+        for _, start, end in found.tolist():
+            is_doubtful[start:end] = False
+        row, source = owner[found[:, 0]], excerpts.field("first_id").take(found[:, 0])
+        yield row, {"start": found[:, 1] + to_text[row], "end": found[:, 2] + to_text[row], "source": source}
+
+    row = np.flatnonzero(np.logical_or.reduceat(is_doubtful, bounds[:-1]))
+    yield row, {"page": page[row], "doubtful": _packed(is_doubtful, bounds[row], bounds[row + 1])}
+    if len(starts := unanimous[~is_explained[unanimous]]):
+        contents = (sliding_window_view(words, rule.min_words)[starts] @ permutations(rule.min_words)).view(np.int64)
+        row = bounds.searchsorted(starts, "right") - 1
         # Neighbouring stretches with the same content, as in a run of one word, make one row.
-        for head, n_starts in zip(*runs(contents + starts - np.arange(len(starts))), strict=True):
-            start = origin + starts[head]
-            yield {"start": start, "end": start + n_starts - 1 + rule.min_words, "content": contents[head]}
+        heads, n_starts = runs(contents + starts - np.arange(len(starts)) + row)
+        start = starts[heads] + to_text[row[heads]]
+        yield row[heads], {"start": start, "end": start + n_starts - 1 + rule.min_words, "content": contents[heads]}
 
 
 def _verify(rule: PassageRule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     schema = pa.schema(dict.fromkeys([*_PASSAGE, "content", "page"], pa.int64()) | {"doubtful": pa.binary()})
     for batch in batches:
-        for first in range(0, len(batch), _PAGES_AT_A_TIME):
-            found = [
-                {"id": page["id"], "variant": page["variant"], **passage}
-                for page in batch.slice(first, _PAGES_AT_A_TIME).to_pylist()
-                for passage in _verify_page(rule, page)
-            ]
-            yield pa.RecordBatch.from_pylist(found, schema)
+        for some in _portions(pc.binary_length(batch["words"]).to_numpy() // 4):
+            for rows, found in _verify_pages(rule, batch[some]):
+                nulls = {field.name: pa.nulls(len(rows), field.type) for field in schema}
+                document = {name: batch[name][some].take(rows) for name in _DOCUMENT}
+                yield pa.record_batch(nulls | document | found, schema)
 
 
 def _pages_to_search(repeated: DataFrame, doubts: DataFrame, texts: DataFrame, rule: PassageRule) -> DataFrame:
     """The pages with ``windows`` that share a min-hash with one that has doubtful words.
 
-    Their ``words`` begin at the place ``first`` of the text, and the windows' places count from there.
+    Their ``words`` begin at the place ``first`` of the text, and the windows' places and the doubts count from there.
     """
     # In a bucket of two, the first window is the only earlier one.
-    crowded = repeated.filter(F.col("n") > 2)
+    crowded = repeated.filter(F.col("n") > 2).select("*", _page_key())
+    doubts = doubts.select(_page_key(), "doubtful").hint("merge")
     page_start = F.col("page") * rule.page_words
-    later = crowded.filter(_follows_another_text()).join(doubts.hint("merge"), _PAGE)
-    asking = later.filter(F.contains(_marks(rule, F.col("start") - page_start), F.lit(b"\1")))
+    later = crowded.filter(_follows_another_text()).select("page_key", "hash", "page", "start", "stop")
+    asking = later.join(doubts, "page_key").filter(F.contains(_marks(rule, F.col("start") - page_start), F.lit(b"\1")))
     first = F.greatest(page_start - rule.context, F.lit(0))
     places = [(F.col(name) - first).cast("int").alias(name) for name in ("centre", "start", "stop")]
     window = F.struct(F.col("hash").alias("group"), *places, _follows_another_text().alias("follows"))
-    windows = filter_by_keys(crowded, asking.select("hash")).select(*_PAGE, window.alias("window"))
-    listed = materialize(windows.repartition(*_PAGE).groupBy(*_PAGE).agg(F.collect_list("window").alias("windows")))
+    windows = filter_by_keys(crowded, asking.select("hash")).select("page_key", *_DOCUMENT, window.alias("window"))
+    listed = materialize(_per_page(windows, F.col("window"), "windows", *(F.min(own).alias(own) for own in _DOCUMENT)))
     involved = filter_by_keys(texts, listed.select(*_DOCUMENT))
     pages = involved.mapInArrow(partial(_paginate, rule, context=rule.context), f"{_longs(*_PAGE)}, words BINARY")
-    return listed.join(pages.hint("merge"), _PAGE).join(doubts.hint("merge"), _PAGE, "left").withColumn("first", first)
+    pages = pages.select("*", _page_key(), first.alias("first")).hint("merge")
+    pages = pages.join(listed.drop(*_DOCUMENT), "page_key").join(doubts, "page_key", "left")
+    lead = F.substring(F.lit(bytes(rule.context)), 1, (page_start - F.col("first")).cast("int"))
+    return pages.withColumn("doubtful", F.concat(lead, "doubtful"))
 
 
 def _marks(rule: PassageRule, skipped: Column) -> Column:
@@ -325,17 +401,10 @@ def _marks(rule: PassageRule, skipped: Column) -> Column:
     return F.substring("doubtful", (skipped + 1).cast("int"), n_words.cast("int"))
 
 
-def _moving_sums(values: np.ndarray, width: int) -> np.ndarray:
-    """The sum of each ``width`` consecutive values along the last axis."""
-    totals = np.cumsum(values, axis=-1)
-    totals[..., width:] -= totals[..., :-width].copy()
-    return totals[..., width - 1 :]
-
-
 def _known_stretches(rule: PassageRule, is_known: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
     """Where stretches with enough known shingles begin, within some sequences that lie end to end."""
     starts = ranges(starts, stops - starts - rule.span + 1)
-    return starts[_moving_sums(is_known, rule.span)[starts] >= rule.min_shared]
+    return starts[moving_sums(is_known, rule.span)[starts] >= rule.min_shared]
 
 
 def _hopeful_words(
@@ -344,7 +413,7 @@ def _hopeful_words(
     """The doubtful words that a passage could cover if one earlier text had all the known shingles."""
     starts = _known_stretches(rule, is_known, starts, stops)
     words = np.flatnonzero(is_doubtful & (coverage(starts, starts + rule.min_words, len(is_doubtful)) > 0))
-    is_near = _moving_sums(np.pad(is_known, rule.reach - 1), rule.reach) > 0
+    is_near = moving_sums(np.pad(is_known, rule.reach - 1), rule.reach) > 0
     return words[is_near[words] & is_near[words + rule.reach - rule.shingle_words]]
 
 
@@ -353,14 +422,18 @@ class _Pages:
 
     def __init__(self, rule: PassageRule, pages: pa.RecordBatch) -> None:
         self.rule, self.pages = rule, pages
-        lengths = pc.binary_length(pages["words"]).to_numpy().astype(np.int64) // 4
-        self.bounds, self.owners = np.append(0, np.cumsum(lengths)), np.repeat(np.arange(len(pages)), lengths)
+        self.words, self.bounds = _end_to_end(pages["words"], np.uint32)
         self.starts, self.stops = self.bounds[:-1], self.bounds[1:] - rule.shingle_words + 1
-        words = np.frombuffer(b"".join(pages["words"].to_pylist()), np.uint32)
-        self.shingles = shingle_hashes(words, rule.shingle_words)
-        leads = (pages["page"].to_numpy() * rule.page_words - pages["first"].to_numpy()).tolist()
-        marks = (bytes(lead) + (own or b"") for lead, own in zip(leads, pages["doubtful"].to_pylist()))
-        self.is_doubtful = np.frombuffer(b"".join(own.ljust(n, b"\0") for own, n in zip(marks, lengths)), bool)
+        marks = zip(pages["doubtful"].fill_null(b"").to_pylist(), np.diff(self.bounds).tolist(), strict=True)
+        self.is_doubtful = np.frombuffer(b"".join(own.ljust(n, b"\0") for own, n in marks), bool)
+
+    @cached_property
+    def owners(self) -> np.ndarray:
+        return np.repeat(np.arange(len(self.pages)), np.diff(self.bounds))
+
+    @cached_property
+    def shingles(self) -> np.ndarray:
+        return shingle_hashes(self.words, self.rule.shingle_words)
 
     @classmethod
     def portions(cls, rule: PassageRule, batches: Iterator[pa.RecordBatch]) -> Iterator[_Pages]:
@@ -381,7 +454,7 @@ class _Pages:
         firsts = self.starts[page] + np.maximum(start - rule.context, 0)
         stops = np.minimum(self.starts[page] + stop + rule.span - 1 + rule.context, self.stops[page])
         places = np.flatnonzero(coverage(firsts, stops, len(self.owners)))
-        asks = _moving_sums(np.pad(self.is_doubtful, rule.min_words), 2 * rule.min_words + 1)[places] > 0
+        asks = moving_sums(np.pad(self.is_doubtful, rule.min_words), 2 * rule.min_words + 1)[places] > 0
         page = self.owners[places]
         owner = {name: self.pages[name].to_numpy()[page] for name in _PAGE}
         return records(_SHINGLE, hash=self.shingles[places], **owner, place=places - self.starts[page], asks=asks)
@@ -398,7 +471,7 @@ class _Pages:
         """Of each stretch over a hopeful word, so many rarest shingles that a similar one has one; if known."""
         rule = self.rule
         starts = _known_stretches(rule, counts > 0, self.starts, self.stops)
-        starts = starts[_moving_sums(is_hopeful, rule.min_words)[starts] > 0]
+        starts = starts[moving_sums(is_hopeful, rule.min_words)[starts] > 0]
         ranks = counts[: len(self.shingles)] << 20 | (self.shingles >> 44).view(np.int64)
         is_rarest = np.zeros(len(counts), bool)
         for some in np.array_split(starts[:, None], len(starts) // _STRETCHES_AT_A_TIME + 1):
@@ -423,9 +496,53 @@ class _Pages:
         marks = pa.array([is_hopeful[start:stop].tobytes() for start, stop in pairwise(self.bounds)], pa.binary())
         offsets = places.searchsorted(self.bounds)
         probes = pa.StructArray.from_arrays([self.shingles[places].view(np.int64), counts[places]], ["hash", "n"])
-        hopes = self.pages.select(_PAGE).append_column("doubtful", marks)
+        hopes = self.pages.select(["page_key"]).append_column("doubtful", marks)
         return hopes.append_column("probes", pa.ListArray.from_arrays(offsets, probes)).filter(np.diff(offsets) > 0)
 
+    def _keys_within(self, page: np.ndarray, lows: np.ndarray, highs: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Each distinct key of the anchors in some ranges: its range, itself, and whether it is its page's probe."""
+        holder, place, key = self._listed("anchors", "place", "key")
+        keys, codes = np.unique(key, return_inverse=True)
+        order = np.argsort(places := (holder << 32) + place)
+        firsts, stops = places[order].searchsorted([(page << 32) + lows, (page << 32) + highs + 1])
+        held = np.repeat(np.arange(len(page)), stops - firsts) << 32 | codes[order][ranges(firsts, stops - firsts)]
+        held.sort()
+        within, code = np.divmod(held[runs(held)[0]], 1 << 32)
+        probes = self.pages["probes"]
+        asker = np.repeat(np.arange(len(probes)), probes.value_lengths().fill_null(0).to_numpy())
+        asked = asker << 32 | pc.index_in(probes.flatten(), pa.array(keys)).fill_null(len(keys)).to_numpy()
+        return within, keys[code], pc.is_in(page[within] << 32 | code, pa.array(asked)).to_numpy(zero_copy_only=False)
+
+    def excerpts(self, portion: int, n_portions: int) -> pa.RecordBatch:
+        """The words in and around each window that has an anchor there, for one portion of the groups."""
+        rule, is_later = self.rule, self.pages["windows"].flatten().field("follows").to_numpy(zero_copy_only=False)
+        windows = [*self._listed("windows", "group", "centre", "start", "stop"), is_later]
+        wanted = np.flatnonzero(windows[1] % n_portions == portion)
+        page, group, centre, start, stop, follows = (field[wanted] for field in windows)
+        origin, end = np.maximum(start - rule.context, 0), stop + rule.min_words - 1
+        base, limit = self.bounds[page], self.bounds[page + 1]
+        marked = np.array([base + start, np.minimum(base + end, limit)])
+        is_doubtful = follows & np.less(*np.flatnonzero(self.is_doubtful).searchsorted(marked))
+        last_shingle = end + rule.context - rule.shingle_words
+        window, keys, is_probe = self._keys_within(page, origin - _ANCHOR_WORDS, last_shingle)
+        is_asked, numbers = is_probe & is_doubtful[window], np.arange(len(page) + 1)
+        offsets = window.searchsorted(numbers)
+        has_anchor = np.diff(offsets) > 0
+        marks = _packed(self.is_doubtful, marked[0], np.where(is_doubtful, marked[1], marked[0]))
+        stops = np.where(has_anchor, np.minimum(base + end + rule.context, limit), base + origin)
+        columns = {
+            "group": group,
+            **{name: self.pages[name].take(page) for name in _DOCUMENT},
+            "origin": self.pages["first"].to_numpy()[page] + origin,
+            "centre": (centre - origin).astype(np.int64),
+            "lead": (start - origin).astype(np.int64),
+            "doubtful": pc.if_else(is_doubtful, marks, None),
+            "words": _packed(self.words, base + origin, stops),
+            "asked": pa.ListArray.from_arrays(window[is_asked].searchsorted(numbers), keys[is_asked]),
+            "held": pa.ListArray.from_arrays(offsets, keys),
+        }
+        return pa.record_batch(columns).filter(has_anchor)
+
 
 def _narrowed(pages: DataFrame, rule: PassageRule) -> DataFrame:
     """The pages that have any page's ``probes``, at their ``anchors``; words without hope are doubtful no more."""
@@ -436,51 +553,42 @@ def _narrowed(pages: DataFrame, rule: PassageRule) -> DataFrame:
     def hopes_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return map(_Pages.hopes, _Pages.portions(rule, releasing(batches)))
 
-    def per_page(rows: DataFrame, name: str) -> DataFrame:
-        listed = F.collect_list(F.struct(*rows.drop(*_PAGE).columns)).alias(name)
-        return rows.repartition(*_PAGE).groupBy(*_PAGE).agg(listed).hint("merge")
-
     def key(shingle: Column) -> Column:
         # Shingles in more excerpts than a tile takes would each repeat most of a group, so they share one key.
         return F.when(shingle["n"] <= 2 * _TILE_BLOCK_BYTES // (4 * rule.min_words), shingle["hash"]).otherwise(0)
 
     n_shards = count_shards((pages.agg(F.sum(F.octet_length("words"))).first()[0] or 0) / 4)
     shingles = repeated_entries(pages, shingles_of, _SHINGLE, n_shards, _DOCUMENT)
-    shingles = shingles.withColumn("page", F.col("page").cast("long"))
-    known = shingles.filter((F.col("asks") == 1) & _follows_another_text()).select(*_PAGE, "place", "n")
-    asking = pages.dropna(subset="doubtful").drop("windows").join(per_page(known, "known"), _PAGE)
-    schema = f"{_longs(*_PAGE)}, doubtful BINARY, probes ARRAY<STRUCT<hash: BIGINT, n: BIGINT>>"
+    shingles = shingles.withColumn("page", F.col("page").cast("long")).select("*", _page_key())
+    known = shingles.filter((F.col("asks") == 1) & _follows_another_text()).select("page_key", "place", "n")
+    known = _per_page(known, F.struct("place", "n"), "known")
+    asking = pages.dropna(subset="doubtful").drop("windows").join(known, "page_key")
+    schema = "page_key BIGINT, doubtful BINARY, probes ARRAY<STRUCT<hash: BIGINT, n: BIGINT>>"
     hopes = materialize(asking.mapInArrow(hopes_of, schema))
     anchors = filter_by_keys(shingles, hopes.select(F.explode("probes.hash").alias("hash")))
     place = F.col("place") - F.col("place") % _ANCHOR_WORDS
-    anchors = anchors.select(*_PAGE, place.alias("place"), key(F.struct("hash", "n")).alias("key")).distinct()
-    holders = pages.drop("doubtful").join(per_page(anchors, "anchors"), _PAGE)
-    return holders.join(hopes.withColumn("probes", F.transform("probes", key)).hint("merge"), _PAGE, "left")
+    anchors = anchors.select("page_key", place.alias("place"), key(F.struct("hash", "n")).alias("key"))
+    anchors = _per_page(anchors.distinct(), F.struct("place", "key"), "anchors")
+    holders = pages.drop("doubtful").join(anchors, "page_key")
+    return holders.join(hopes.withColumn("probes", F.transform("probes", key)).hint("merge"), "page_key", "left")
 
 
-def _variants(pages: DataFrame, is_wanted: Column, rule: PassageRule) -> DataFrame:
-    """The excerpts of the wanted windows with an anchor that share a min-hash, their ``group``, with a doubtful one.
+def _variants(pages: DataFrame, portion: int, n_portions: int, rule: PassageRule) -> DataFrame:
+    """The excerpts of a portion's windows with an anchor that share a min-hash, their ``group``, with a doubtful one.
 
     ``held`` stands for all anchors of an excerpt, and ``asked`` for those that are its page's own probes.
     Of equal excerpts only the earliest text's remain: the others are exact repeats, and go in any case.
     """
-    start, marks = F.col("start"), _marks(rule, F.col("start"))
-    origin, end = F.greatest(start - rule.context, F.lit(0)), F.col("stop") + rule.min_words - 1 + rule.context
-    is_doubtful = F.col("follows") & F.contains(marks, F.lit(b"\1"))
-    windows = pages.select("*", F.inline("windows")).drop("windows").filter(is_wanted)
-    inside = F.filter("anchors", lambda each: each["place"].between(origin - _ANCHOR_WORDS, end - rule.shingle_words))
-    excerpts = filter_by_keys(windows, windows.filter(is_doubtful).select("group")).select(
-        "group",
-        *_DOCUMENT,
-        (F.col("first") + origin).alias("origin"),
-        (F.col("centre") - origin).cast("long").alias("centre"),
-        (start - origin).alias("lead"),
-        F.when(is_doubtful, marks).alias("doubtful"),
-        F.substring("words", 4 * origin + 1, 4 * (end - origin)).alias("words"),
-        F.when(is_doubtful, F.array_intersect(inside["key"], "probes")).alias("asked"),
-        F.array_distinct(inside["key"]).alias("keys"),
-    )
-    excerpts = with_fields_once(excerpts, F.struct(F.col("keys").alias("held"))).drop("keys").filter("size(held) > 0")
+
+    def excerpts_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (some.excerpts(portion, n_portions) for some in _Pages.portions(rule, releasing(batches)))
+
+    windows = pages.dropna(subset="doubtful").select("doubtful", F.inline("windows"))
+    is_doubtful = F.col("follows") & F.contains(_marks(rule, F.col("start")), F.lit(b"\1"))
+    asking = windows.filter((F.pmod("group", n_portions) == portion) & is_doubtful).select("group")
+    place = _longs("group", *_DOCUMENT, "origin", "centre", "lead")
+    schema = f"{place}, doubtful BINARY, words BINARY, asked ARRAY<BIGINT>, held ARRAY<BIGINT>"
+    excerpts = filter_by_keys(pages.mapInArrow(excerpts_of, schema), asking)
     excerpts = materialize(excerpts.withColumn("content", F.xxhash64("group", "centre", "words")))
     earliest = excerpts.groupBy("content").agg(F.min(F.struct(*_DOCUMENT)).alias("first"))
     return filter_by_keys(excerpts, earliest.select("content", "first.*")).drop("content")
@@ -497,87 +605,160 @@ def _split_large_groups(variants: DataFrame) -> DataFrame:
     return keyed.withColumns({"group": group, "doubtful": doubtful}).drop("is_large", "key", "held", "asked")
 
 
-class _Tile:
-    """Excerpts that share a min-hash, laid end to end in the order of their texts and indexed by shingle."""
+class _Tiles:
+    """The excerpts of some tiles, laid end to end in the order of their texts and indexed by tile and shingle.
+
+    A match is a row ``(excerpt, source, start, end)`` for words of one excerpt that repeat another.
+    """
 
-    def __init__(self, rule: PassageRule, excerpts: list[dict]) -> None:
+    def __init__(self, rule: PassageRule, excerpts: pa.RecordBatch) -> None:
         self.rule, self.excerpts = rule, excerpts
-        lengths = np.array([len(excerpt["words"]) // 4 for excerpt in excerpts])
-        self.starts = np.cumsum(lengths) - lengths
-        self.stops = self.starts + lengths - rule.shingle_words + 1
-        self.centres = self.starts + [excerpt["centre"] for excerpt in excerpts]
-        self.owners = np.repeat(np.arange(len(excerpts), dtype=np.int32), lengths)
-        words = np.frombuffer(b"".join(excerpt["words"] for excerpt in excerpts), np.uint32)
+        words, bounds = _end_to_end(excerpts["words"], np.uint32)
+        self.starts, self.stops = bounds[:-1], bounds[1:] - rule.shingle_words + 1
+        self.centres = self.starts + excerpts["centre"].to_numpy()
+        self.owners = np.repeat(np.arange(len(excerpts), dtype=np.int32), np.diff(bounds))
+        marks, mark_bounds = _end_to_end(excerpts["doubtful"], bool)
+        self.is_doubtful = np.zeros(len(words), bool)
+        self.is_doubtful[ranges(self.starts + excerpts["lead"].to_numpy(), np.diff(mark_bounds))] = marks
         self.shingles = shingle_hashes(words, rule.shingle_words)
-        marks = (bytes(excerpt["lead"]) + (excerpt["doubtful"] or b"") for excerpt in excerpts)
-        self.is_doubtful = np.frombuffer(bytearray().join(own.ljust(n, b"\0") for own, n in zip(marks, lengths)), bool)
+        self.shingles += np.repeat(excerpts["tile"].to_numpy().view(np.uint64), np.diff(bounds))[: len(self.shingles)]
+
+        # The codes have a margin, so that any excerpt can be laid over any other.
+        codes = pa.array(self.shingles).dictionary_encode().indices.to_numpy().astype(np.int64)
+        self.margin = np.diff(bounds).max() + rule.span
+        self.codes_from = sliding_window_view(np.pad(codes, self.margin), self.margin)
+        self.is_own = np.zeros(codes.max() + 1, np.int32)
 
-        # Earlier texts have the shingle of a place at the ``n_earlier`` places from ``index[heads[place]]`` on.
+        # Earlier texts have the shingle of a place in the ``n_earlier`` excerpts from ``holders[heads[place]]`` on.
         places = ranges(self.starts, self.stops - self.starts)
-        self.index = places[np.argsort(self.shingles[places], kind="stable")]
-        documents = list(map(itemgetter(*_DOCUMENT), excerpts))
-        ranks = np.cumsum([0, *(one != other for one, other in pairwise(documents))])
-        heads = np.repeat(*runs(self.shingles[self.index]))
+        entries = np.sort(codes[places] << 32 | places)
+        index = entries & 0xFFFFFFFF
+        self.holders = self.owners[index]
+        ranks = _group_heads(excerpts, _DOCUMENT).searchsorted(np.arange(len(excerpts)), "right") - 1
+        heads = np.repeat(*runs(entries >> 32))
         self.heads, self.n_earlier = np.zeros((2, len(words)), np.int32)
-        self.heads[self.index] = heads
-        self.n_earlier[self.index] = np.repeat(*runs(heads * len(excerpts) + ranks[self.owners[self.index]])) - heads
-
-    def _sources(self, word: int) -> Iterator[int]:
-        """The excerpts of earlier texts that may have a passage over the word."""
-        rule, own = self.rule, self.owners[word]
-        start, stop = self.starts[own], self.stops[own]
-        firsts = word - rule.reach + 1, word - rule.shingle_words + 1
-        sides = [slice(max(first, start), min(first + rule.reach, stop)) for first in firsts]
-        rarer = min(sides, key=lambda side: self.n_earlier[side].sum())
-        heads, distinct = np.unique(self.heads[rarer], return_index=True)
-        holders = np.unique(self.owners[self.index[ranges(heads, self.n_earlier[rarer][distinct])]])
-        shingles = np.sort(self.shingles[start:stop])
-        around = word - self.centres[own] + np.arange(1 - rule.min_words, rule.span)
-        for first in range(0, len(holders), _SOURCES_AT_A_TIME):
-            sources = holders[first : first + _SOURCES_AT_A_TIME]
-            places = self.centres[sources, None] + around
-            theirs = self.shingles.take(places, mode="clip")
-            is_shared = shingles.take(shingles.searchsorted(theirs), mode="clip") == theirs
-            is_shared &= (places >= self.starts[sources, None]) & (places < self.stops[sources, None])
-            yield from sources[_moving_sums(is_shared, rule.span).max(axis=1) >= rule.min_shared]
+        self.heads[index] = heads
+        self.n_earlier[index] = np.repeat(*runs(heads * len(excerpts) + ranks[self.holders])) - heads
 
-    def _compare(self, own: int, source: int) -> Iterator[tuple[int, int]]:
-        """The ranges of one excerpt that repeat another, with their centres aligned."""
+    def _rarer_sides(self, words: np.ndarray) -> np.ndarray:
+        """For each word, the places on its rarer side; any beyond its excerpt become 0, which has no earlier holder."""
+        rule, own = self.rule, self.owners[words, None, None]
+        sides = words[:, None, None] + [[1 - rule.reach], [1 - rule.shingle_words]] + np.arange(rule.reach)
+        sides[(sides < self.starts[own]) | (sides >= self.stops[own])] = 0
+        return sides[np.arange(len(words)), self.n_earlier[sides].sum(axis=2).argmin(axis=1)]
+
+    def _holders(self, places: np.ndarray, askers: np.ndarray) -> np.ndarray:
+        """For each asking excerpt, which excerpts of earlier texts have the shingle of any of its given places."""
+        is_holder = np.zeros(len(askers) * len(self.starts), bool)
+        _, distinct = np.unique(self.owners[places].astype(np.int64) << 32 | self.heads[places], return_index=True)
+        places = places[distinct]
+        rows, n_earlier = askers.searchsorted(self.owners[places]) * len(self.starts), self.n_earlier[places]
+        for some in _portions(n_earlier):
+            holders = self.holders[ranges(self.heads[places[some]], n_earlier[some])]
+            is_holder[rows[some].repeat(n_earlier[some]) + holders] = True
+        return is_holder.reshape(len(askers), -1)
+
+    def _are_likely(self, sources: np.ndarray, own: int, first: int, stop: int, is_strict: bool = False) -> np.ndarray:
+        """Whether each source has a stretch with enough of an excerpt's shingles, opposite the given places.
+
+        Unless the test ``is_strict``, the shingles of a source's neighbours may count as well.
+        """
+        mine = self.codes_from[self.margin + self.starts[own], : self.stops[own] - self.starts[own]]
+        firsts = self.centres[sources] + (first - self.centres[own])
+        # The centre of a merged window may lie far outside its excerpt.
+        rows = np.minimum(np.maximum(self.margin + firsts, 0), len(self.codes_from) - 1)
+        self.is_own[mine] = 1
+        is_shared = self.is_own.take(self.codes_from[rows, : stop - first])
+        self.is_own[mine] = 0
+        if is_strict:
+            places = firsts[:, None] + np.arange(stop - first)
+            is_shared &= (places >= self.starts[sources, None]) & (places < self.stops[sources, None])
+        return moving_sums(is_shared, self.rule.span).max(axis=1) >= self.rule.min_shared
+
+    def _likely_sources(self, words: np.ndarray, is_holder: np.ndarray) -> Iterator[np.ndarray]:
+        """The holders that may have a passage over any of an excerpt's words, in order and a few at a time."""
+        rule, own = self.rule, self.owners[words[0]]
+        first, stop = max(words[0] - rule.min_words + 1, self.starts[own]), min(words[-1] + rule.span, self.stops[own])
+        holders = is_holder.nonzero()[0]
+        for head in range(0, len(holders), _SOURCES_AT_A_TIME):
+            sources = holders[head : head + _SOURCES_AT_A_TIME]
+            sources = sources[self._are_likely(sources, own, first, stop)]
+            yield from filter(len, (sources[:_FIRST_SOURCES], sources[_FIRST_SOURCES:]))
+
+    def _matches(self, own: np.ndarray, source: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """The matches over any of the words for some pairs of excerpts, with their centres aligned."""
         shift = self.centres[own] - self.centres[source]
-        first = max(self.starts[own], self.starts[source] + shift)
-        stop = min(self.stops[own], self.stops[source] + shift)
-        if stop - first >= self.rule.span:
-            aligned = self.shingles[first:stop], self.shingles[first - shift : stop - shift]
-            for start, end in _similar_ranges(self.rule, *shared_per_stretch(*aligned, self.rule.span)):
-                yield first + start, first + end
-
-    def passages(self) -> Iterator[dict]:
-        """For each doubtful word, try the sources in order until a passage covers it or none is left."""
+        first = np.maximum(self.starts[own], self.starts[source] + shift)
+        stop = np.minimum(self.stops[own], self.stops[source] + shift)
+        found = (found for _, found in _compare(self.rule, self.shingles, first, first - shift, stop - first))
+        pair, start, end = np.concatenate([np.zeros((0, 3), np.int64), *found]).T
+        is_useful = words.searchsorted(start) < words.searchsorted(end)
+        return np.column_stack([own[pair], source[pair], start, end])[is_useful]
+
+    def _take(self, word: int, side: np.ndarray, matches: np.ndarray) -> list[list[int]]:
+        """The matches that clear doubts, of the sources that may cover the word, up to the first one that does."""
+        rule, sources, taken, last_source = self.rule, matches[:, 1], [], None
+        is_holder = np.zeros(len(self.starts), bool)
+        for head, n in set(zip(self.heads[side].tolist(), self.n_earlier[side].tolist(), strict=True)):
+            is_holder[self.holders[head : head + n]] = True
+        is_wanted = is_holder[sources]
+        is_wanted &= self._are_likely(sources, self.owners[word], word - rule.min_words + 1, word + rule.span, True)
+        for match in matches[is_wanted].tolist():
+            _, source, start, end = match
+            if source != last_source and not self.is_doubtful[word]:
+                break
+            if self.is_doubtful[start:end].any():
+                self.is_doubtful[start:end] = False
+                taken.append(match)
+            last_source = source
+        return taken
+
+    def _cover(
+        self, words: np.ndarray, sides: np.ndarray, matches: np.ndarray, more_sources: Iterator[np.ndarray]
+    ) -> Iterator[list[int]]:
+        """For each doubtful word of an excerpt, try the sources in order until a passage covers it or none is left."""
+        for word, side in zip(words.tolist(), sides, strict=True):
+            untried = matches
+            while self.is_doubtful[word]:
+                if len(untried) and (taken := self._take(word, side, untried)):
+                    yield from taken
+                    words = words[self.is_doubtful[words]]
+                    matches = matches[words.searchsorted(matches[:, 2]) < words.searchsorted(matches[:, 3])]
+                if not self.is_doubtful[word] or (sources := next(more_sources, None)) is None:
+                    break
+                untried = self._matches(np.full(len(sources), self.owners[word]), sources, words)
+                matches = np.concatenate([matches, untried])
+            if self.is_doubtful[word] and not len(matches):
+                return
+
+    def _search(self, words: np.ndarray) -> Iterator[list[int]]:
+        """The matches taken for the words of some excerpts, which all meet their first sources in one comparison."""
+        sides, (heads, n_words) = self._rarer_sides(words), runs(self.owners[words])
+        askers, spans = self.owners[words[heads]], list(map(slice, heads, heads + n_words))
+        holders = self._holders(np.flatnonzero(np.bincount(sides[self.n_earlier[sides] > 0])), askers)
+        sources = [self._likely_sources(words[own], is_holder) for own, is_holder in zip(spans, holders, strict=True)]
+        firsts = [next(own, heads[:0]) for own in sources]
+        matches = self._matches(np.repeat(askers, list(map(len, firsts))), np.concatenate(firsts), words)
+        for own, found, more in zip(spans, np.split(matches, matches[:, 0].searchsorted(askers[1:])), sources):
+            yield from self._cover(words[own], sides[own], found, more)
+
+    def passages(self) -> pa.RecordBatch:
+        """Passages over all doubtful words that an earlier text of the same tile covers."""
         hopeful = _hopeful_words(self.rule, self.is_doubtful, self.n_earlier > 0, self.starts, self.stops)
-        for own, words in groupby(hopeful, self.owners.__getitem__):
-            excerpt, tried = self.excerpts[own], set()
-            to_text = excerpt["origin"] - self.starts[own]
-            for word in filter(self.is_doubtful.__getitem__, words):
-                for source in filterfalse(tried.__contains__, self._sources(word)):
-                    tried.add(source)
-                    for start, end in self._compare(own, source):
-                        if self.is_doubtful[start:end].any():
-                            self.is_doubtful[start:end] = False
-                            found = start + to_text, end + to_text, self.excerpts[source]["id"]
-                            yield dict(zip(_PASSAGE, (excerpt["id"], excerpt["variant"], *found), strict=True))
-                    if not self.is_doubtful[word]:
-                        break
+        portions = zip(*runs(self.owners[hopeful] // _EXCERPTS_AT_A_TIME), strict=True)
+        taken = [match for head, n in portions for match in self._search(hopeful[head : head + n])]
+        own, source, start, end = np.array(taken, np.int64).reshape(-1, 4).T
+        ids, variants, origins = (self.excerpts[name].to_numpy() for name in [*_DOCUMENT, "origin"])
+        to_text = origins[own] - self.starts[own]
+        return pa.record_batch([ids[own], variants[own], start + to_text, end + to_text, ids[source]], _PASSAGE)
 
 
 def _search_variants(variants: DataFrame, rule: PassageRule) -> DataFrame:
     """The passages over doubtful words that any earlier variant of the same group has."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = pa.schema(dict.fromkeys(_PASSAGE, pa.int64()))
-        rows = (row for batch in releasing(batches) for row in batch.to_pylist())
-        for _, members in groupby(rows, itemgetter("tile")):
-            if found := list(_Tile(rule, list(members)).passages()):
-                yield pa.RecordBatch.from_pylist(found, schema)
+        tiles = _whole_groups(releasing(batches), ["tile"], _EXCERPTS_AT_A_TIME)
+        return filter(len, (_Tiles(rule, some).passages() for some in tiles))
 
     # Excerpts without doubtful words need not meet each other, so they are one part.
     node = F.xxhash64(*_DOCUMENT, "origin", "centre")
@@ -603,7 +784,7 @@ def _passages(texts: DataFrame, n_bytes: int, rule: PassageRule) -> DataFrame:
     n_portions = 1 if is_small(pages) else _N_PORTIONS
 
     def searched(portion: int) -> DataFrame:
-        return _search_variants(step(lambda: _variants(pages, F.pmod("group", n_portions) == portion, rule)), rule)
+        return _search_variants(step(lambda: _variants(pages, portion, n_portions, rule)), rule)
 
     near = union_all(step(partial(searched, portion)) for portion in range(n_portions))
     unexplained, document = checked.dropna(subset="content").drop("page", "doubtful"), F.struct(*_DOCUMENT)

@@ -159,14 +159,16 @@ def count_hashes(
 
 
 def _sort_entries(entries: np.ndarray, then_by: Sequence[str]) -> np.ndarray:
-    """Sort by hash and further fields; the costly sort by several fields sees only hashes that repeat."""
-    entries = entries.take(np.argsort(entries["hash"], kind="stable"))
-    if then_by:
-        starts, lengths = runs(entries["hash"])
-        places = ranges(starts[lengths > 1], lengths[lengths > 1])
-        tied = entries.take(places)
-        entries[places] = tied.take(np.lexsort([tied[name] for name in [*reversed(then_by), "hash"]]))
-    return entries
+    """Sort by hash and further fields; the costly sort by several fields sees only hashes that begin alike."""
+    # With its place in the lowest bits of each hash, a plain sort gives the order, and is much faster than argsort.
+    n_bits = len(entries).bit_length()
+    ranked = np.sort(entries["hash"] >> n_bits << n_bits | np.arange(len(entries), dtype=np.uint64))
+    order = (ranked & (1 << n_bits) - 1).view(np.int64)
+    is_like_next = (ranked[1:] ^ ranked[:-1]) < 1 << n_bits
+    places = np.flatnonzero(np.append(is_like_next, False) | np.append(False, is_like_next))
+    tied = entries.take(order[places])
+    order[places] = order[places][np.lexsort([tied[name].copy() for name in [*reversed(then_by), "hash"]])]
+    return entries.take(order)
 
 
 def _row_starts(firsts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

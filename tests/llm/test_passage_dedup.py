@@ -1,8 +1,10 @@
 import random
 from collections import Counter
 from itertools import combinations, groupby
+from unittest.mock import Mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -144,5 +146,29 @@ def test_a_common_passage_in_unrelated_texts_sends_no_excerpts_to_the_search(spa
     assert n_excerpts == [0]
 
 
+def test_sequences_compared_together_do_not_run_into_each_other():
+    shingles = np.tile(np.arange(120, dtype=np.uint64) << 8, 2)
+    pairs = np.array([0, 60]), np.array([120, 180]), np.array([60, 60])
+    ((in_full, found),) = passage_dedup._compare(PassageRule(), shingles, *pairs)
+    assert in_full.tolist() == [*range(15), *range(60, 75)]
+    assert found.tolist() == [[0, 0, 64], [1, 60, 124]]
+
+
+def test_a_family_of_variants_is_searched_in_few_comparisons(spark, monkeypatch):
+    # Made-up word hashes: a template of 100 words, and 299 copies with one word changed in the middle.
+    words = np.tile(np.arange(100, dtype=np.uint32), (300, 1))
+    words[1:, 50] = np.arange(1001, 1300)
+    common = {"group": 1, "variant": 0, "origin": 0, "centre": 20, "lead": 0, "held": [1], "asked": [1]}
+    rows = [common | {"id": i, "words": words[i].tobytes(), "doubtful": b"\1" * 100 if i else None} for i in range(300)]
+    variants, comparisons = spark.createDataFrame(pa.Table.from_pylist(rows)), Mock(wraps=shared_per_stretch)
+    monkeypatch.setattr(passage_dedup, "shared_per_stretch", comparisons)
+    monkeypatch.setattr(type(variants), "mapInArrow", lambda frame, task, schema: task)
+    search = passage_dedup._search_variants(variants, PassageRule())
+    batches = pa.Table.from_pylist([row | {"tile": 7} for row in rows]).to_batches(64)
+    found = [row for batch in search(iter(batches)) for row in batch.to_pylist()]
+    assert found == [{"id": i, "variant": 0, "start": 0, "end": 100, "source": 0} for i in range(1, 300)]
+    assert comparisons.call_count < 30
+
+
 def test_an_empty_table_has_no_passages(spark):
     assert remove_repeated_passages(documents(spark, [])).isEmpty()
