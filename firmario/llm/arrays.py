@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import ctypes
+import gc
 import sys
 from collections.abc import Iterable, Iterator
+from functools import cache
 from itertools import pairwise
 from typing import NamedTuple, TypeVar
 
@@ -19,6 +21,8 @@ BLOCK_BYTES = 2 << 20
 # The increment of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
+# So many hashes stay in the processor's cache from one pass over them to the next.
+_CACHED_HASHES = 1 << 13
 WHITE_SPACE = b" \t\n\v\f\r"
 
 Portion = TypeVar("Portion")
@@ -53,6 +57,13 @@ def release_memory() -> None:
         c_library.malloc_trim(0)
 
 
+@cache
+def settle_worker() -> None:
+    """Set the loaded libraries aside, once: a worker collects garbage after each task, and would walk through them."""
+    gc.collect()
+    gc.freeze()
+
+
 def releasing(portions: Iterable[Portion]) -> Iterator[Portion]:
     """The same portions of work, with freed memory handed back after each."""
     for portion in portions:
@@ -85,28 +96,51 @@ def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def _hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Hash non-empty stretches of bytes, eight bytes at a time."""
     eight_bytes = np.ndarray(len(data) + 1, "<u8", np.concatenate([data, np.zeros(8, np.uint8)]), strides=(1,))
-    n_chunks = (ends - starts + 7) >> 3
+
+    def hash_chunks(places: np.ndarray, bytes_left: np.ndarray) -> np.ndarray:
+        chunks = eight_bytes[places]
+        chunks &= _LOW_BYTES.take(np.minimum(bytes_left, 8))
+        chunks += bytes_left.view(np.uint64) * GOLDEN
+        return mix(chunks)
+
+    # Most words are one chunk, so only the longer ones are laid out chunk by chunk.
+    lengths = ends - starts
+    hashes, longer = hash_chunks(starts, lengths), np.flatnonzero(lengths > 8)
+    n_chunks = (lengths[longer] - 1) >> 3
     first_chunks = np.cumsum(n_chunks) - n_chunks
-    places = np.repeat(starts - 8 * first_chunks, n_chunks) + 8 * np.arange(n_chunks.sum())
-    bytes_left = np.repeat(ends, n_chunks) - places
-    chunks = eight_bytes[places] & _LOW_BYTES[np.minimum(bytes_left, 8)]
-    return np.add.reduceat(mix(chunks + bytes_left.view(np.uint64) * GOLDEN), first_chunks)
+    places = np.repeat(starts[longer] + 8 - 8 * first_chunks, n_chunks) + 8 * np.arange(n_chunks.sum())
+    hashes[longer] += np.add.reduceat(hash_chunks(places, np.repeat(ends[longer], n_chunks) - places), first_chunks)
+    return hashes
+
+
+def word_places(data: np.ndarray, offsets: np.ndarray, separators: bytes = WHITE_SPACE) -> tuple[np.ndarray, ...]:
+    """Where the words start and where they end, in the bytes of some texts that begin at the offsets."""
+    in_word, is_separator = np.ones(len(data) + 2, bool), byte_class(separators)
+    in_word[[0, -1]] = False
+    # Comparing with each range of separators is much faster than looking up every byte.
+    for first, length in zip(*runs(is_separator), strict=True):
+        if is_separator[first]:
+            in_word[1:-1] &= data - np.uint8(first) > np.uint8(length - 1)
+    is_edge = in_word[1:] != in_word[:-1]
+    is_edge[offsets] = True
+    return np.flatnonzero(is_edge & in_word[1:]), np.flatnonzero(is_edge & in_word[:-1])
 
 
 def split_words(texts: pa.Array, separators: bytes = WHITE_SPACE) -> Words:
     """Split non-null texts at the separators and hash each word to 64 bits, with A to Z in lower case."""
     data, offsets = utf8_bytes(pc.ascii_lower(texts))
-    in_word = np.concatenate([[False], ~byte_class(separators)[data], [False]])
-    is_edge = in_word[1:] != in_word[:-1]
-    is_edge[offsets] = True
-    starts, ends = np.flatnonzero(is_edge & in_word[1:]), np.flatnonzero(is_edge & in_word[:-1])
+    starts, ends = word_places(data, offsets, separators)
     return Words(_hash_spans(data, starts, ends), np.searchsorted(starts, offsets), starts, ends)
 
 
 def shingle_hashes(words: np.ndarray, width: int) -> np.ndarray:
     """One hash for each ``width`` consecutive word hashes."""
-    n_shingles = max(0, len(words) - width + 1)
-    shingles = np.full(n_shingles, width, np.uint64)
-    for place in range(width):
-        shingles = shingles * GOLDEN + words[place : place + n_shingles]
-    return mix(shingles)
+    shingles = np.full(max(0, len(words) - width + 1), width, np.uint64)
+    for first in range(0, len(shingles), _CACHED_HASHES):
+        some = shingles[first : first + _CACHED_HASHES]
+        own = words[first : first + len(some) + width - 1].astype(np.uint64, copy=False)
+        for place in range(width):
+            some *= GOLDEN
+            some += own[place : place + len(some)]
+        some[:] = mix(some)
+    return shingles

@@ -18,34 +18,57 @@ def _least_somewhere(ranked: np.ndarray, span: int) -> np.ndarray:
     return ranked[runs(ranked)[0]]
 
 
+def _nearest_before(ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each rank, the nearest earlier one that is less, and the nearest that is not greater.
+
+    The first and the last rank are below all others. A search leaps over all that a rank it passes has passed in turn.
+    """
+    lesser, equal = np.arange(-1, len(ranks) - 1), np.zeros(len(ranks), np.int64)
+    searching, reached, excess = lesser[2:].copy(), lesser[1:-1].copy(), ranks[:-2] - ranks[1:-1]
+    while len(passing := (excess >= 0).nonzero()[0]):
+        if len(tied := (excess == 0).nonzero()[0]):
+            equal[searching[tied]] = np.maximum(equal[searching[tied]], reached[tied])
+        searching, reached = searching[passing], lesser[reached[passing]]
+        lesser[searching], excess = reached, ranks[reached] - ranks[searching]
+    return lesser, np.maximum(lesser, equal)
+
+
+def _depths(parents: np.ndarray) -> np.ndarray:
+    """How many steps lead from each node to node 0, which is its own parent."""
+    depths = np.minimum(np.arange(len(parents)), 1)
+    while parents.any():
+        depths, parents = depths + depths[parents], parents[parents]
+    return depths.astype(np.min_scalar_type(depths.max()))
+
+
 def compact_windows(values: np.ndarray, starts: np.ndarray, stops: np.ndarray, span: int) -> np.ndarray:
     """The nodes of each sequence's Cartesian tree that cover ``span`` values or more: rows left, centre and right.
 
     The sequences are ``values[start:stop]``. Every subsequence within ``[left, right)`` that includes ``centre`` has
-    its least value there, judged by the upper 32 bits and, among equals, the leftmost. All trees are built together,
-    level by level; a chain of equal values takes one level, so repetitive text does not make the trees deep.
+    its least value there, judged by the upper 32 bits and, among equals, the leftmost. A node reaches to the nearest
+    lesser value on each side, so all trees are built together without a pass for each level. The nodes are listed
+    level by level, and a chain of equal values takes one level.
     """
-    # No other value can be the centre of so wide a node, so the levels need not look at it.
+    if not (stops - starts >= span).any():
+        return np.zeros((3, 0), np.int64)
+    # No other value can be the centre of so wide a node, or end one.
     ranked = _least_somewhere(values & ~_PLACE | np.arange(len(values), dtype=np.uint64), span)
-    places, ranks = (ranked & _PLACE).view(np.int64), np.append(ranked & ~_PLACE, _PLACE)
-    numbers = np.arange(len(ranks), dtype=np.uint64)
-    from_left, from_right = ranks | numbers, ranks | (_PLACE - numbers)
-    n_before = np.repeat(np.arange(len(ranks), dtype=np.int32), np.diff(places, prepend=-1, append=len(values)))
-    nodes = [np.zeros((3, 0), np.int64)]
-    while (is_wide := stops - starts >= span).any():
-        starts, stops = starts[is_wide], stops[is_wide]
-        cuts = n_before[np.column_stack([starts, stops]).ravel()]
-        first = (np.minimum.reduceat(from_left, cuts)[::2] & _PLACE).view(np.int64)
-        last = (_PLACE - (np.minimum.reduceat(from_right, cuts)[::2] & _PLACE)).view(np.int64)
-        between, subtree = ranges(first, last - first + 1), np.repeat(np.arange(len(starts)), last - first + 1)
-        is_least = ranks[between] == ranks[first][subtree]
-        centres, subtree = places[between[is_least]], subtree[is_least]
-        lefts = np.maximum(starts[subtree], np.append(0, centres[:-1] + 1))
-        nodes.append(np.stack([lefts, centres, stops[subtree]]))
-        starts = np.sort(np.concatenate([lefts, places[last] + 1]), kind="stable")
-        stops = np.sort(np.concatenate([centres, stops]), kind="stable")
-    found = np.concatenate(nodes, axis=1)
-    return found.compress(found[2] - found[0] >= span, axis=1)
+    places = np.concatenate([[-1], (ranked & _PLACE).view(np.int64), [len(values)]])
+    ranks = np.concatenate([[-1], (ranked >> 32).view(np.int64), [-1]])
+    before, bound = _nearest_before(ranks)
+    after = len(ranks) - 1 - _nearest_before(ranks[::-1])[0][::-1]
+
+    firsts = places.searchsorted(starts)
+    counts = np.maximum(places.searchsorted(stops) - firsts, 0)
+    own, starts, stops = ranges(firsts, counts), starts.repeat(counts), stops.repeat(counts)
+    before, after = before[own], after[own]
+    nodes = np.stack([np.maximum(places[bound[own]] + 1, starts), places[own], np.minimum(places[after], stops)])
+    # A node's parent is the greater of those two lesser values, as far as they are in its sequence.
+    before, after = before * (places[before] >= starts), after * (nodes[2] < stops)
+    parents = np.zeros(len(ranks), np.int64)
+    parents[own] = np.where(ranks[before] > ranks[after], before, after)
+    wide = np.flatnonzero(nodes[2] - nodes[0] >= span)
+    return nodes.take(wide[np.argsort(_depths(parents)[own[wide]], kind="stable")], axis=1)
 
 
 def coverage(starts: np.ndarray, stops: np.ndarray, length: int) -> np.ndarray:
@@ -53,19 +76,38 @@ def coverage(starts: np.ndarray, stops: np.ndarray, length: int) -> np.ndarray:
     return np.cumsum(np.bincount(starts, minlength=length + 1) - np.bincount(stops, minlength=length + 1))[:length]
 
 
+def unite(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The intervals ``[start, stop)`` in order, with those that overlap or touch made one."""
+    starts, stops, is_apart = np.sort(starts), np.sort(stops), np.ones(len(starts) + 1, bool)
+    is_apart[1:-1] = starts[1:] > stops[:-1]
+    return starts[is_apart[:-1]], stops[is_apart[1:]]
+
+
 def moving_sums(values: np.ndarray, width: int) -> np.ndarray:
-    """The sum of each ``width`` consecutive zeros and ones along the last axis."""
-    totals = values.cumsum(axis=-1, dtype=np.int32)
-    sums = totals[..., width - 1 :].copy()
-    sums[..., 1:] -= totals[..., :-width]
-    return sums
+    """How many of each ``width`` consecutive values along the last axis are true, in the smallest type that fits."""
+    ones = np.zeros(values.size + width - 1, np.min_scalar_type(width))
+    ones[: values.size] = values.ravel()
+    # Doubling the width takes a few additions of whole arrays, which is faster than one running total.
+    sums, n = ones, 1
+    for bit in f"{width:b}"[1:]:
+        sums, n = sums[:-n] + sums[n:], 2 * n
+        if bit == "1":
+            sums, n = sums[:-1] + ones[n:], n + 1
+    return sums.reshape(values.shape)[..., : max(0, values.shape[-1] - width + 1)]
+
+
+def is_covered(starts: np.ndarray, width: int, length: int) -> np.ndarray:
+    """For each place below ``length``, whether it is among the ``width`` places from any of the starts on."""
+    is_start = np.zeros(length + width - 1, bool)
+    is_start[width - 1 :][starts] = True
+    return moving_sums(is_start, width) > 0
 
 
 def _may_be_among(values: np.ndarray, others: np.ndarray) -> np.ndarray:
     """True for each value that is among the others, and for few of the rest; much cheaper than sorting both."""
     is_taken = np.zeros(_N_SLOTS, bool)
-    is_taken[others & _N_SLOTS - 1] = True
-    return is_taken[values & _N_SLOTS - 1]
+    is_taken[others.view(np.int64) & _N_SLOTS - 1] = True
+    return is_taken[values.view(np.int64) & _N_SLOTS - 1]
 
 
 def shared_per_stretch(own: np.ndarray, source: np.ndarray, span: int) -> tuple[np.ndarray, np.ndarray]:
@@ -84,5 +126,5 @@ def shared_per_stretch(own: np.ndarray, source: np.ndarray, span: int) -> tuple[
     stops = np.minimum(np.minimum(here, there) + 1, n_starts)
     if (is_near := firsts < stops).any():
         is_shared[here[is_near]] = True
-        n_shared += coverage(firsts[is_near], stops[is_near], n_starts)
+        n_shared += coverage(firsts[is_near], stops[is_near], n_starts).astype(n_shared.dtype)
     return n_shared, np.flatnonzero(is_shared)

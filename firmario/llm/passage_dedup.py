@@ -20,7 +20,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import cached_property, partial, reduce
 from itertools import pairwise
 
 import numpy as np
@@ -31,19 +31,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmario.llm.arrays import (
-    list_spans,
     mix,
     permutations,
     ranges,
     releasing,
     runs,
+    settle_worker,
     shingle_hashes,
     split_words,
     text_blocks,
+    utf8_bytes,
+    word_places,
 )
-from firmario.llm.compact_windows import compact_windows, coverage, moving_sums, shared_per_stretch
+from firmario.llm.compact_windows import compact_windows, coverage, is_covered, moving_sums, shared_per_stretch, unite
 from firmario.llm.corpus import NO_ID, filter_by_keys, for_python, row_key, text_or_empty
-from firmario.llm.shards import BYTES_PER_WORD, count_shards, records, repeated_entries
+from firmario.llm.shards import BYTES_PER_WORD, MOSTLY_NUMBERS, count_shards, records, repeated_entries
 from firmario.llm.tiles import assign_tiles
 from firmario.operators.frames import union_all
 from firmario.operators.joins import skew_join
@@ -62,6 +64,7 @@ _SOURCES_AT_A_TIME = 512
 _EXCERPTS_AT_A_TIME = 512
 _WINDOWS_AT_A_TIME = 1 << 15
 _WORDS_AT_A_TIME = 1 << 16
+_TEXT_BYTES_AT_A_TIME = 1 << 19
 # An excerpt is first compared with so many likely sources, and with the others only if it has words left.
 _FIRST_SOURCES = 32
 _STRETCHES_AT_A_TIME = 1 << 14
@@ -137,10 +140,10 @@ def _whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str], n_rows: in
 def _overlaps_itself(words: np.ndarray, width: int) -> np.ndarray:
     """For each shingle, whether it ends as it begins, so that it could occur again before it is over."""
     n_shingles = max(0, len(words) - width + 1)
-    nth = [words[place : place + n_shingles] for place in range(width)]
     overlaps = np.zeros(n_shingles, bool)
     for period in range(1, width):
-        overlaps |= np.all([nth[place] == nth[place - period] for place in range(period, width)], axis=0)
+        recurs = words[period:] == words[:-period]
+        overlaps |= reduce(np.logical_and, (recurs[place : place + n_shingles] for place in range(width - period)))
     return overlaps
 
 
@@ -151,6 +154,7 @@ def _windows(rule: PassageRule, batches: Iterator[pa.RecordBatch]) -> Iterator[n
     cannot tell how two such texts align. So the window of any shingle that could be merged always votes: an empty
     twin makes sure that its hash counts as repeated.
     """
+    settle_worker()
     for block in text_blocks(batches, 1 << 20):
         words = split_words(block["text"])
         shingles = shingle_hashes(words.hashes, rule.shingle_words)
@@ -249,7 +253,7 @@ def _paginate(rule: PassageRule, batches: Iterator[pa.RecordBatch], context: int
 
     It has ``context`` more words on each side, as far as the text goes.
     """
-    for block in text_blocks(batches):
+    for block in text_blocks(batches, _TEXT_BYTES_AT_A_TIME):
         words = split_words(block["text"])
         hashes, n_pages = words.hashes.astype(np.uint32), -(-np.diff(words.bounds) // rule.page_words)
         owner, page = np.repeat(np.arange(len(block)), n_pages), ranges(np.zeros_like(n_pages), n_pages)
@@ -337,7 +341,7 @@ def _verify_pages(rule: PassageRule, pages: pa.RecordBatch) -> Iterator[tuple[np
     voted = _end_to_end(pages["voted"], np.uint8)[0].reshape(len(pages), -1)
     voted = np.hsplit(np.unpackbits(voted, axis=1, count=2 * rule.page_words).view(bool), 2)
     examined, unanimous = (bounds[row] + start for row, start in map(np.nonzero, voted))
-    is_doubtful = coverage(examined, examined + rule.min_words, len(words)) > 0
+    is_doubtful = is_covered(examined, rule.min_words, len(words))
     is_explained = np.zeros(len(words), bool)
 
     owner = np.repeat(np.arange(len(pages)), pages["excerpts"].value_lengths().to_numpy())
@@ -386,7 +390,8 @@ def _pages_to_search(repeated: DataFrame, doubts: DataFrame, texts: DataFrame, r
     places = [(F.col(name) - first).cast("int").alias(name) for name in ("centre", "start", "stop")]
     window = F.struct(F.col("hash").alias("group"), *places, _follows_another_text().alias("follows"))
     windows = filter_by_keys(crowded, asking.select("hash")).select("page_key", *_DOCUMENT, window.alias("window"))
-    listed = materialize(_per_page(windows, F.col("window"), "windows", *(F.min(own).alias(own) for own in _DOCUMENT)))
+    listed = _per_page(windows, F.col("window"), "windows", *(F.min(own).alias(own) for own in _DOCUMENT))
+    listed = materialize(listed, **MOSTLY_NUMBERS)
     involved = filter_by_keys(texts, listed.select(*_DOCUMENT))
     pages = involved.mapInArrow(partial(_paginate, rule, context=rule.context), f"{_longs(*_PAGE)}, words BINARY")
     pages = pages.select("*", _page_key(), first.alias("first")).hint("merge")
@@ -412,7 +417,7 @@ def _hopeful_words(
 ) -> np.ndarray:
     """The doubtful words that a passage could cover if one earlier text had all the known shingles."""
     starts = _known_stretches(rule, is_known, starts, stops)
-    words = np.flatnonzero(is_doubtful & (coverage(starts, starts + rule.min_words, len(is_doubtful)) > 0))
+    words = np.flatnonzero(is_doubtful & is_covered(starts, rule.min_words, len(is_doubtful)))
     is_near = moving_sums(np.pad(is_known, rule.reach - 1), rule.reach) > 0
     return words[is_near[words] & is_near[words + rule.reach - rule.shingle_words]]
 
@@ -453,7 +458,8 @@ class _Pages:
         page, start, stop = self._listed("windows", "start", "stop")
         firsts = self.starts[page] + np.maximum(start - rule.context, 0)
         stops = np.minimum(self.starts[page] + stop + rule.span - 1 + rule.context, self.stops[page])
-        places = np.flatnonzero(coverage(firsts, stops, len(self.owners)))
+        firsts, stops = unite(firsts, stops)
+        places = ranges(firsts, stops - firsts)
         asks = moving_sums(np.pad(self.is_doubtful, rule.min_words), 2 * rule.min_words + 1)[places] > 0
         page = self.owners[places]
         owner = {name: self.pages[name].to_numpy()[page] for name in _PAGE}
@@ -558,7 +564,7 @@ def _narrowed(pages: DataFrame, rule: PassageRule) -> DataFrame:
         return F.when(shingle["n"] <= 2 * _TILE_BLOCK_BYTES // (4 * rule.min_words), shingle["hash"]).otherwise(0)
 
     n_shards = count_shards((pages.agg(F.sum(F.octet_length("words"))).first()[0] or 0) / 4)
-    shingles = repeated_entries(pages, shingles_of, _SHINGLE, n_shards, _DOCUMENT)
+    shingles = repeated_entries(pages, shingles_of, _SHINGLE, n_shards, _DOCUMENT, wanted_by="asks")
     shingles = shingles.withColumn("page", F.col("page").cast("long")).select("*", _page_key())
     known = shingles.filter((F.col("asks") == 1) & _follows_another_text()).select("page_key", "place", "n")
     known = _per_page(known, F.struct("place", "n"), "known")
@@ -627,13 +633,13 @@ class _Tiles:
         codes = pa.array(self.shingles).dictionary_encode().indices.to_numpy().astype(np.int64)
         self.margin = np.diff(bounds).max() + rule.span
         self.codes_from = sliding_window_view(np.pad(codes, self.margin), self.margin)
-        self.is_own = np.zeros(codes.max() + 1, np.int32)
+        self.is_own = np.zeros(codes.max() + 1, bool)
 
         # Earlier texts have the shingle of a place in the ``n_earlier`` excerpts from ``holders[heads[place]]`` on.
         places = ranges(self.starts, self.stops - self.starts)
         entries = np.sort(codes[places] << 32 | places)
         index = entries & 0xFFFFFFFF
-        self.holders = self.owners[index]
+        self.holders = self.owners[index].astype(np.int64)
         ranks = _group_heads(excerpts, _DOCUMENT).searchsorted(np.arange(len(excerpts)), "right") - 1
         heads = np.repeat(*runs(entries >> 32))
         self.heads, self.n_earlier = np.zeros((2, len(words)), np.int32)
@@ -667,9 +673,9 @@ class _Tiles:
         firsts = self.centres[sources] + (first - self.centres[own])
         # The centre of a merged window may lie far outside its excerpt.
         rows = np.minimum(np.maximum(self.margin + firsts, 0), len(self.codes_from) - 1)
-        self.is_own[mine] = 1
+        self.is_own[mine] = True
         is_shared = self.is_own.take(self.codes_from[rows, : stop - first])
-        self.is_own[mine] = 0
+        self.is_own[mine] = False
         if is_strict:
             places = firsts[:, None] + np.arange(stop - first)
             is_shared &= (places >= self.starts[sources, None]) & (places < self.stops[sources, None])
@@ -778,7 +784,7 @@ def _passages(texts: DataFrame, n_bytes: int, rule: PassageRule) -> DataFrame:
         suspects = _with_words(_alignments(_collisions(repeated), rule), texts, rule)
         return suspects.mapInArrow(partial(_verify, rule), f"{_longs(*_PASSAGE, 'content', 'page')}, doubtful BINARY")
 
-    checked = step(verified)
+    checked = step(verified, **MOSTLY_NUMBERS)
     doubts = checked.dropna(subset="doubtful").select(*_PAGE, "doubtful")
     pages = step(lambda: _narrowed(step(lambda: _pages_to_search(repeated, doubts, texts, rule)), rule))
     n_portions = 1 if is_small(pages) else _N_PORTIONS
@@ -796,21 +802,20 @@ def _passages(texts: DataFrame, n_bytes: int, rule: PassageRule) -> DataFrame:
 
 
 def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    span_type = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
-    for block in text_blocks(batches):
-        words, found = split_words(block["text"]), block["found"].flatten()
-        starts, ends = found.field("start").to_numpy(), found.field("end").to_numpy()
-        texts, all_spans, first_byte = [], [], 0
-        for text, own, first_word in zip(block["text"], list_spans(block["found"]), words.bounds[:-1], strict=True):
-            is_repeat = coverage(starts[own], ends[own], ends[own].max()) > 0
-            spans = np.flatnonzero(np.diff(is_repeat, prepend=False, append=False)).reshape(-1, 2)
-            data = text.as_buffer().to_pybytes()
-            resumes = [0, *(words.ends[first_word + spans[:, 1] - 1] - first_byte)]
-            pauses = [*(words.starts[first_word + spans[:, 0]] - first_byte), len(data)]
-            texts.append(b"".join(data[resume:pause] for resume, pause in zip(resumes, pauses, strict=True)))
-            all_spans.append(list(map(tuple, spans.tolist())))
-            first_byte += len(data)
-        cleaned = {"text": pa.array(texts, pa.binary()).view(pa.string()), "spans": pa.array(all_spans, span_type)}
+    for block in text_blocks(batches, _TEXT_BYTES_AT_A_TIME):
+        (data, offsets), found = utf8_bytes(block["text"]), block["found"].flatten()
+        word_starts, word_ends = word_places(data, offsets)
+        # With their text's number in the upper half, the passages of two texts never touch.
+        to_block = np.repeat(np.arange(len(block)) << 32, block["found"].value_lengths().to_numpy())
+        starts, ends = unite(found.field("start").to_numpy() + to_block, found.field("end").to_numpy() + to_block)
+        owner, starts, ends = starts >> 32, starts & 0xFFFFFFFF, ends & 0xFFFFFFFF
+        heads, first_word = owner.searchsorted(np.arange(len(block) + 1)), word_starts.searchsorted(offsets)[owner]
+        spans = pa.ListArray.from_arrays(heads, pa.StructArray.from_arrays([starts, ends], ["start", "end"]))
+        resumes = np.insert(word_ends[first_word + ends - 1], heads[:-1], offsets[:-1])
+        pauses = np.insert(word_starts[first_word + starts], heads[1:], offsets[1:])
+        kept = [data[resume:pause] for resume, pause in zip(resumes.tolist(), pauses.tolist(), strict=True)]
+        texts = [b"".join(kept[first:stop]) for first, stop in pairwise(heads + np.arange(len(heads)))]
+        cleaned = {"text": pa.array(texts, pa.binary()).view(pa.string()), "spans": spans}
         yield pa.record_batch({"doc_id": block["doc_id"], **cleaned, "source_ids": block["source_ids"]})
 
 

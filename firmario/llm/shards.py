@@ -33,6 +33,8 @@ _BYTES_PER_FLUSH = 8 << 20
 _WITNESSES = 4
 _ENTRIES_PER_ROW = 256
 _PARCELS = "shard INT, data BINARY"
+# Parquet stores hashes, ids and places faster as differences than through dictionaries.
+MOSTLY_NUMBERS = {"parquet.writer.version": "v2", "parquet.enable.dictionary": "false"}
 
 # Turns the batches of a task into arrays of moderate size.
 Producer = Callable[[Iterator[pa.RecordBatch]], Iterable[np.ndarray]]
@@ -65,7 +67,7 @@ def records(dtype: np.dtype, **fields: np.ndarray | int) -> np.ndarray:
 
 def pack(values: np.ndarray) -> bytes:
     """Compress an array with its elements' first bytes together, then their second bytes, and so on."""
-    planes = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.dtype.itemsize).T.tobytes()
+    planes = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.dtype.itemsize).T.ravel()
     return len(planes).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
 
 
@@ -75,22 +77,27 @@ def unpack(data: bytes, dtype: np.dtype) -> np.ndarray:
     return planes.reshape(np.dtype(dtype).itemsize, -1).T.copy().view(dtype).ravel()
 
 
+def _joined(arrays: Sequence[np.ndarray]) -> np.ndarray:
+    """Concatenate arrays of one type as plain bytes; NumPy would copy records field by field."""
+    return np.concatenate([np.ascontiguousarray(array).view(np.uint8) for array in arrays]).view(arrays[0].dtype)
+
+
 def _flushes(arrays: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
     pending, n_pending = [], 0
     for array in arrays:
         pending.append(array)
         n_pending += array.nbytes
         if n_pending >= _BYTES_PER_FLUSH:
-            full, pending, n_pending = np.concatenate(pending), [], 0
+            full, pending, n_pending = _joined(pending), [], 0
             yield full
     if n_pending:
-        yield np.concatenate(pending)
+        yield _joined(pending)
 
 
 def _receive(parcels: pa.Table, dtype: np.dtype) -> np.ndarray:
     """The entries of some parcels, in an order that does not depend on how those arrived."""
     release_memory()
-    return np.concatenate([unpack(data, dtype) for data in sorted(parcels["data"].to_pylist())])
+    return _joined([unpack(data, dtype) for data in sorted(parcels["data"].to_pylist())])
 
 
 def _shuffle(rows: DataFrame, entries_of: Producer, route: _Router, dtype: np.dtype, n_shards: int) -> GroupedData:
@@ -158,17 +165,20 @@ def count_hashes(
     return materialize_freeing_shuffles(stored)
 
 
-def _sort_entries(entries: np.ndarray, then_by: Sequence[str]) -> np.ndarray:
-    """Sort by hash and further fields; the costly sort by several fields sees only hashes that begin alike."""
+def _in_order(entries: np.ndarray, is_chosen: np.ndarray, then_by: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The places and hashes of the chosen entries, sorted by hash and further fields.
+
+    The costly sort by several fields sees only hashes that begin alike.
+    """
     # With its place in the lowest bits of each hash, a plain sort gives the order, and is much faster than argsort.
-    n_bits = len(entries).bit_length()
-    ranked = np.sort(entries["hash"] >> n_bits << n_bits | np.arange(len(entries), dtype=np.uint64))
+    n_bits, hashes, chosen = len(entries).bit_length(), entries["hash"].copy(), np.flatnonzero(is_chosen)
+    ranked = np.sort(hashes[chosen] >> n_bits << n_bits | chosen.view(np.uint64))
     order = (ranked & (1 << n_bits) - 1).view(np.int64)
     is_like_next = (ranked[1:] ^ ranked[:-1]) < 1 << n_bits
     places = np.flatnonzero(np.append(is_like_next, False) | np.append(False, is_like_next))
     tied = entries.take(order[places])
     order[places] = order[places][np.lexsort([tied[name].copy() for name in [*reversed(then_by), "hash"]])]
-    return entries.take(order)
+    return order, hashes[order]
 
 
 def _row_starts(firsts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -179,12 +189,18 @@ def _row_starts(firsts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np
 
 
 def repeated_entries(
-    rows: DataFrame, entries_of: Producer, dtype: np.dtype, n_shards: int, first_by: Sequence[str] = ()
+    rows: DataFrame,
+    entries_of: Producer,
+    dtype: np.dtype,
+    n_shards: int,
+    first_by: Sequence[str] = (),
+    wanted_by: str | None = None,
 ) -> DataFrame:
     """One row for each entry whose hash is also that of another entry.
 
     Entries are records with a ``hash`` followed by signed integer fields. The rows have those fields, ``n`` (the
-    entries with that hash) and ``first_<field>`` for the least of them by the fields ``first_by``.
+    entries with that hash) and ``first_<field>`` for the least of them by the fields ``first_by``. A hash may be
+    left out if the field ``wanted_by`` is 0 in all its entries after that first one.
 
     A task that sees a hash often knows that it repeats. It sends the hash's shard a few witnesses and deals the
     other entries out evenly; those get their totals through a join, many entries to a row.
@@ -194,23 +210,32 @@ def repeated_entries(
     entry = pa.struct({name: pa.from_numpy_dtype(dtype[name]) for name in dtype.names[1:]})
     schema = pa.schema({"hash": pa.int64(), "entries": pa.list_(entry), **totals, "leads": pa.bool_()})
 
+    def weigh(entries: np.ndarray) -> np.ndarray:
+        result = np.empty(len(entries), [("entry", f"V{dtype.itemsize}"), ("weight", "i8")])
+        result["entry"], result["weight"] = entries.view(result.dtype["entry"]), 1
+        return result.view(weighted)
+
     def with_weights(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-        for entries in _flushes(entries_of(batches)):
-            yield records(weighted, weight=1, **{name: entries[name] for name in dtype.names})
+        return map(weigh, _flushes(entries_of(batches)))
 
     def route(entries: np.ndarray, within: range) -> tuple[np.ndarray, np.ndarray]:
         """A hash's first witness carries the weight of all its entries, and those dealt out have none."""
-        own = _sort_entries(entries.compress(entries["weight"] > 0), first_by)
-        starts, lengths = runs(own["hash"])
-        n_witnesses, weights = np.minimum(lengths, _WITNESSES), np.add.reduceat(own["weight"], starts)
-        own["weight"] = 1
-        own["weight"][starts] += weights - n_witnesses
-        own["weight"][ranges(starts + n_witnesses, lengths - n_witnesses)] = 0
-        entries = np.concatenate([own, entries.compress(entries["weight"] == 0)])
-        shards, dealt = shard_of(entries["hash"], n_shards), np.flatnonzero(entries["weight"] == 0)
+        carried = entries["weight"].copy()
+        own, hashes = _in_order(entries, carried > 0, first_by)
+        starts, lengths = runs(hashes)
+        weights, shards = np.zeros_like(carried), np.zeros(len(entries), np.int32)
+        weights[: len(own)], shards[: len(own)] = carried[own], shard_of(hashes, n_shards)
+        starts, lengths = starts[lengths > 1], lengths[lengths > 1]
+        places, heads = ranges(starts, lengths), np.cumsum(lengths) - lengths
+        sums = np.add.reduceat(weights[places], heads)
+        weights[places] = places - starts.repeat(lengths) < _WITNESSES
+        weights[starts] += sums - np.minimum(lengths, _WITNESSES)
+        dealt = np.flatnonzero(weights == 0)
         shards[dealt] = within.start + np.arange(len(dealt)) * len(within) // max(1, len(dealt))
         order = np.argsort(shards, kind="stable")
-        return entries.take(order), shards[order]
+        entries = entries.take(np.concatenate([own, np.flatnonzero(carried == 0)])[order])
+        entries["weight"] = weights[order]
+        return entries, shards[order]
 
     def as_rows(entries: np.ndarray, starts: np.ndarray) -> dict[str, pa.Array]:
         """One row for the entries from each start up to the next."""
@@ -220,20 +245,26 @@ def repeated_entries(
 
     def keep_repeated(parcels: pa.Table) -> pa.Table:
         received = _receive(parcels, weighted)
-        own = _sort_entries(received.compress(received["weight"] > 0), first_by)
-        firsts, lengths = runs(own["hash"])
-        n = np.add.reduceat(own["weight"], firsts)
-        own, n = own.compress(np.repeat(n > 1, lengths)), n[n > 1]
-        firsts, lengths = runs(own["hash"])
+        weights = received["weight"].copy()
+        order, hashes = _in_order(received, weights > 0, first_by)
+        firsts, lengths = runs(hashes)
+        n = np.diff(np.cumsum(weights[order])[firsts + lengths - 1], prepend=0)
+        is_kept = n > 1
+        if wanted_by:
+            # Entries that were dealt out are not seen here, and may want their hash.
+            n_wanting = np.cumsum((received[wanted_by] != 0)[order])
+            is_kept &= (n_wanting[firsts + lengths - 1] > n_wanting[firsts]) | (n > lengths)
+        n, lengths = n[is_kept], lengths[is_kept]
+        own, firsts = received.take(order[ranges(firsts[is_kept], lengths)]), np.cumsum(lengths) - lengths
         starts, group = _row_starts(firsts, lengths)
         columns = as_rows(own, starts) | {f"first_{name}": own[name][firsts[group]] for name in first_by}
         columns |= {"n": n[group], "leads": (starts == firsts[group]) & (n > lengths)[group]}
-        dealt = _sort_entries(received.compress(received["weight"] == 0), ())
-        dealt = pa.table(as_rows(dealt, _row_starts(*runs(dealt["hash"]))[0]))
+        order, hashes = _in_order(received, weights == 0, ())
+        dealt = pa.table(as_rows(received.take(order), _row_starts(*runs(hashes))[0]))
         return pa.concat_tables([pa.table(columns, schema), dealt], promote_options="default").combine_chunks()
 
     shards = _shuffle(rows, with_weights, route, weighted, n_shards)
-    found = materialize(shards.applyInArrow(keep_repeated, from_arrow_schema(schema)))
+    found = materialize(shards.applyInArrow(keep_repeated, from_arrow_schema(schema)), **MOSTLY_NUMBERS)
     leaders = found.filter("leads").select("hash", *totals)
     dealt = skew_join(found.filter(F.col("n").isNull()).select("hash", "entries"), leaders, ["hash"])
     complete = found.filter(F.col("n").isNotNull()).drop("leads").unionByName(dealt)

@@ -82,11 +82,11 @@ def materialize_freeing_shuffles(df: DataFrame) -> DataFrame:
         return materialize(df)
 
 
-def materialize_result(spark: SparkSession, job: Callable[[], DataFrame]) -> DataFrame:
+def materialize_result(spark: SparkSession, job: Callable[[], DataFrame], **write_options: str) -> DataFrame:
     """Materialize what a job returns, and free the tables that it materialized on the way."""
     outside = copy_context()
     with scratch_scope(spark):
-        return outside.run(materialize, job())
+        return outside.run(materialize, job(), **write_options)
 
 
 def materialize_counting(df: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:

@@ -65,6 +65,19 @@ def test_repeated_entries_know_their_count_and_first_even_for_a_hot_hash(spark,
     assert_same_rows(repeated_entries(frame, entries_of, dtype, 7, ["owner"]), [row for row in expected if row[2] > 1])
 
 
+def test_repeated_entries_leave_out_only_hashes_that_no_later_entry_wants(spark):
+    unwanted = [(1, 0, 0), (1, 1, 0), (2, 0, 1), (2, 1, 0), (3, 0, 1)]
+    pair, hot = [(4, 0, 0), (4, 1, 1)], [(5, owner, int(owner == 199)) for owner in range(200)]
+    dtype = np.dtype([("hash", "u8"), ("owner", "i4"), ("asks", "i1")])
+
+    def entries_of(batches):
+        return (records(dtype, **{name: batch[name].to_numpy() for name in dtype.names}) for batch in batches)
+
+    frame = literal_frame(spark, unwanted + pair + hot, "hash BIGINT, owner INT, asks INT").repartition(2)
+    expected = [(*row, len(rows), 0) for rows in (pair, hot) for row in rows]
+    assert_same_rows(repeated_entries(frame, entries_of, dtype, 3, ["owner"], wanted_by="asks"), expected)
+
+
 def test_tiles_cover_each_open_pair_once_and_stay_linear_in_the_largest_part(spark):
     rows = [(1, node, 0 if node < 400 else node // 2) for node in range(430)]
     rows += [(2, 1, 0), (2, 2, 0), (3, 1, 0), (3, 429, 214)]

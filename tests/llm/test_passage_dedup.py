@@ -1,4 +1,5 @@
 import random
+import sys
 from collections import Counter
 from itertools import combinations, groupby
 from unittest.mock import Mock
@@ -10,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from firmario.llm import passage_dedup
-from firmario.llm.compact_windows import compact_windows, shared_per_stretch
+from firmario.llm.compact_windows import compact_windows, moving_sums, shared_per_stretch
 from firmario.llm.passage_dedup import PassageRule, remove_repeated_passages
 from firmario.llm.queries import repeated_passages
 from tests.comparison import assert_same_rows
@@ -54,6 +55,24 @@ def test_each_long_subsequence_lies_in_the_one_window_of_its_minimum(sequences,
     assert sorted(row for row in found if row[1] - row[0] >= span) == expected
 
 
+def test_a_deep_tree_is_built_without_a_pass_for_each_level():
+    values, events, profiler = np.arange(5000, dtype=np.uint64) << 32, [], sys.getprofile()
+    sys.setprofile(lambda frame, event, argument: events.append(event))
+    try:
+        windows = compact_windows(values, np.array([0]), np.array([5000]), 46)
+    finally:
+        sys.setprofile(profiler)
+    assert windows.T.tolist() == [[place, place, 5000] for place in range(4955)]
+    assert events.count("c_call") < 500
+
+
+@pytest.mark.parametrize("width", [1, 2, 46, 101, 255, 256, 300, 400])
+def test_moving_sums_neither_overflow_nor_cross_rows(width):
+    rows = [[True] * 300, [place % 7 > 2 for place in range(300)], [False] * 300]
+    expected = [[sum(row[start : start + width]) for start in range(301 - width)] for row in rows]
+    assert moving_sums(np.array(rows), width).tolist() == expected
+
+
 @settings(max_examples=300, deadline=None, database=None)
 @given(st.lists(st.tuples(st.integers(0, 12), st.integers(0, 12)), min_size=4, max_size=12))
 def test_verification_never_overstates_what_two_stretches_share(pairs):
